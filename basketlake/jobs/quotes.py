@@ -7,7 +7,7 @@ from basketlake.operators.quotes import extract_prices, has_price
 from basketlake.sources.folders import Folder, write_report
 
 
-def extract_and_report(quote_pages: DataFrame, output: str, reports: str) -> Folder:
+def extract_quote_prices(quote_pages: DataFrame, output: str, reports: str) -> Folder:
     """Store each page's price, or the cause of its absence, in place of the last run's.
 
     ``<reports>/unpriced_pages`` counts the pages without a price by URL and cause.

@@ -6,7 +6,7 @@ with the text of each page's price element, as an HTML parser finds it.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlake.jobs.quotes import extract_and_report
+from basketlake.jobs.quotes import extract_quote_prices
 from basketlake.operators import quotes
 from basketlake.plans.shared_sql import NUMBER_PATTERN
 from basketlake.plans.workspace import Workspace
@@ -34,7 +34,7 @@ def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_price_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price on every fetched page, or null."""
     lake = Workspace(spark)
-    prices = extract_and_report(load(spark, data_dir, "quote_pages"), lake.output, lake.reports)
+    prices = extract_quote_prices(load(spark, data_dir, "quote_pages"), lake.output, lake.reports)
     return prices.read().select("page_id", "url", "fetched_at", "price")
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlake.jobs.analysis import publish_ticker_master
 from basketlake.operators import families, tickers
-from basketlake.operators.substitutes import nearest_indexes
 from basketlake.plans.workspace import Workspace
 from basketlake.sources.inputs import load
 
@@ -94,8 +93,3 @@ WITH RECURSIVE {_SIMILAR}, reach AS (
 )
 SELECT families.*, min(links) AS link_distance
 FROM families JOIN walks USING (index_code) GROUP BY ALL"""
-
-
-def approx_nearest_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A substitute with nearly the same weights for each index that has one."""
-    return nearest_indexes(load(spark, data_dir, "refined_history"))

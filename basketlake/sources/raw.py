@@ -8,13 +8,21 @@ from pyspark.sql.types import StructType
 
 from basketlake.functions.days import date_of_day_keys, require_day_keys
 from basketlake.schemas import DATE, DAY_KEYS, RAW
+from basketlake.session import small_table
+from basketlake.sources import filesystem
 from basketlake.sources.folders import Folder, partitions_of
 from basketlake.sources.layouts import RAW_TABLE
 
 
 def read_day(spark: SparkSession, day_folder: str) -> DataFrame:
-    """The raw rows in one day's folder, with the day keys that its path gives."""
+    """The raw rows in one day's folder, with the day keys that its path gives.
+
+    A day on which nothing landed has no rows, but a raw table that does not exist is an error.
+    """
     keys = require_day_keys(day_folder)
+    raw_root = day_folder.partition(f"ano={keys['ano']}")[0]
+    if raw_root and filesystem.exists(spark, raw_root) and not filesystem.exists(spark, day_folder):
+        return small_table(spark, [], RAW)
     in_files = StructType([column for column in RAW if column.name not in keys])
     rows = spark.read.schema(in_files).parquet(day_folder)
     return rows.withColumns({key: F.lit(value) for key, value in keys.items()})

@@ -1,7 +1,12 @@
 """Helpers for comparing Spark results with DuckDB and with plain Python."""
 
+import inspect
+import io
 import math
 from collections import Counter
+from collections.abc import Callable
+from contextlib import redirect_stdout
+from functools import cache
 from html.parser import HTMLParser
 from pathlib import Path
 
@@ -41,6 +46,12 @@ def price_text(html: str | None) -> str | None:
     return parser.text
 
 
+def sql_of(plan: Callable) -> str | None:
+    """The DuckDB statement that stands beside a plan, if it has one."""
+    return getattr(inspect.getmodule(plan), f"{plan.__name__.upper()}_SQL", None)
+
+
+@cache
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view per input table, and the table ``page_texts``."""
     database = duckdb.connect()
@@ -97,3 +108,11 @@ def assert_matches_sql(frame: DataFrame, database: duckdb.DuckDBPyConnection, sq
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types, f"{actual.schema} is not {expected.schema}"
     assert_same_rows(_tuples(actual), _tuples(expected))
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Run a DataFrame and describe the physical plan that it ended up with."""
+    frame.toArrow()
+    with redirect_stdout(io.StringIO()) as output:
+        frame.explain()
+    return output.getvalue().split("== Initial Plan ==")[0]
