@@ -25,7 +25,7 @@ from basketlake.jobs import (
 )
 from basketlake.models import clusters, exit_risk, forecast
 from basketlake.plans.registry import run_plan
-from basketlake.session import build_session, release_scratch
+from basketlake.session import build_session, scratch_scope
 from basketlake.sources.catalog import TableAddress
 from basketlake.sources.inputs import read_input, stream_input
 from basketlake.streaming import changes as change_streams
@@ -132,9 +132,5 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run its job in a session of its own."""
     options = build_parser().parse_args(arguments)
-    spark = build_session(f"basketlake {options.job.__name__}")
-    try:
+    with build_session(f"basketlake {options.job.__name__}") as spark, scratch_scope(spark):
         run(spark, options)
-    finally:
-        release_scratch()
-        spark.stop()

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from basketlake.functions.evaluation import let
 
-_NAME_END = r"(?=[\s/>])"
-_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
-_TAG_REST = rf"(?:[\s/]++|{_ATTRIBUTE})*+(?:>|\z)"
+# Java tests a list of characters much faster than a class that contains another, such as \s.
+_SPACE = r" \t\n\f\r"
+_NAME_END = rf"(?=[{_SPACE}/>])"
+_VALUE = rf""""[^"]*+"|'[^']*+'|[^{_SPACE}>]*+"""
+_ATTRIBUTE = rf"[^{_SPACE}/>][^{_SPACE}/>=]*+(?:\s*+=\s*+(?:{_VALUE}))?+"
+_TAG_REST = rf"(?:>|(?:[{_SPACE}/]++|{_ATTRIBUTE})*+(?:>|\z))"
 _COMMENT = r"<!--.*?(?:-->|\z)"
 _SCRIPT_OR_STYLE = "|".join(
     rf"<(?i:{tag}){_NAME_END}{_TAG_REST}.*?(?:</(?i:{tag}){_NAME_END}{_TAG_REST}|\z)"
@@ -37,7 +40,10 @@ def element_text(html: Column, tag: str, attribute: str, value: str) -> Column:
     exact = rf"\Q{value}\E"
     wanted = rf"""(?i:\Q{attribute}\E)\s*+=\s*+(?:"{exact}"|'{exact}'|{exact}(?=[\s>]))"""
     opening = rf"<(?i:{tag}){_NAME_END}(?:[\s/]++|(?!{wanted}){_ATTRIBUTE})*+{wanted}{_TAG_REST}"
-    search = rf"(?s)\A(?:[^<]++|(?!{opening})(?:{_MARKUP}|<))*+{opening}(?:(?<=/>)|(.*))"
+    before = rf"(?:[^<]++|(?!{opening})(?:{_MARKUP}|<))*+"
+    # The content ends at the next tag of its kind if that one closes. Otherwise it takes counting.
+    content = rf"(?:[^<]++|(?!</?(?i:{tag}){_NAME_END})(?:{_MARKUP}|<))*+(?:(?=</)|.*)"
+    search = rf"(?s)\A{before}{opening}(?:(?<=/>)|({content}))"
     rest = F.get(F.regexp_extract_all(html, F.lit(search), 1), 0)
     same_tag = rf"(</?(?i:{tag})){_NAME_END}{_TAG_REST}(?<!/>)"
     return _up_to_closing_tag(F.regexp_replace(rest, rf"(?s){same_tag}|{_MARKUP}", "$1"), tag)

@@ -14,12 +14,14 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 def is_valid_json(text: Column) -> Column:
     """True if the text is exactly one strictly valid JSON value; never null."""
-    # The parser reaches the closing marker only if nothing follows the value. The marker depends
-    # on the text, so the text cannot supply it.
-    marker = F.xxhash64(text).cast("string")
+    # The marker is the second element only if nothing follows the value. It depends on the text,
+    # so the text cannot supply it. Objects are merely skipped over, which is faster than copying.
+    digest = F.xxhash64(text)
+    marker = F.concat(F.lit('{"_end":'), digest.cast("string"), F.lit("}"))
     wrapped = F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]"))
-    values = F.from_json(wrapped, ArrayType(StringType()), _STRICT)
-    return F.get(values, 1).eqNullSafe(marker)
+    after_object = F.get(F.from_json(wrapped, "array<struct<_end: bigint>>", _STRICT), 1)["_end"]
+    after_anything = F.get(F.from_json(wrapped, "array<string>", _STRICT), 1)
+    return F.when(after_object == digest, True).otherwise(after_anything.eqNullSafe(marker))
 
 
 def json_field(text: Column, name: str, data_type: DataType) -> Column:
@@ -32,6 +34,12 @@ def json_elements(text: Column, name: str) -> Column:
     return json_field(text, name, ArrayType(StringType()))
 
 
+def json_length(text: Column, name: str) -> Column:
+    """The length of a top-level array field, or null if there is no such array."""
+    skipped_objects = json_field(text, name, ArrayType(StructType()))
+    return F.coalesce(F.array_size(skipped_objects), F.array_size(json_elements(text, name)))
+
+
 def json_records(text: Column, name: str, record: StructType) -> Column:
     """The elements of a top-level array field as structs; a non-object has only null fields."""
     # A string element that starts with a brace must not pass for an object.
@@ -43,8 +51,9 @@ def json_records(text: Column, name: str, record: StructType) -> Column:
 
 
 def quote_numbers(text: Column) -> Column:
-    """Turn the numbers of a valid document into strings, so that they are read as written."""
-    return F.regexp_replace(text, rf'\G((?:[^"\d-]++|{_STRING})*+)([\d-][\d.eE+-]*+)', '$1"$2"')
+    """Turn the numeric fields of a valid document into strings, so they are read as written."""
+    # A quote after a letter or digit can only close a string, here a field's name.
+    return F.regexp_replace(text, r'("(?<=\w")\s*+:\s*+)(-?\d[\d.eE+-]*+)', '$1"$2"')
 
 
 def blank_strings(text: Column) -> Column:

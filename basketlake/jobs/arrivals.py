@@ -27,7 +27,7 @@ def refine_announced_folders(
     table = Table.ensure(raw_files.sparkSession, refined, REFINED_TABLE)
     folders = materialize(announced_folders(notifications).select("folder", *DAY_KEYS), "folders")
     dated = folders.where(date_of_day_keys().isNotNull())
-    files = uploads.sound(uploads.screen(raw_files)).select("*", folder_of_object())
+    files = uploads.sound(uploads.screen(raw_files.select("*", folder_of_object()), "folder"))
 
     problem = F.when(date_of_day_keys().isNull(), "bad_day_keys").otherwise("no_files")
     skipped = without_keys(folders, files, ["folder"]).withColumn("problem", problem)

@@ -1,5 +1,7 @@
 """Rewriting the small files of the published table into few large ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,19 +59,22 @@ def _inventory(folder: Folder, target_bytes: int) -> DataFrame:
 def _rewrite(folder: Folder, due: DataFrame) -> None:
     old = folder.read(partitions_of(due, folder.keys))
     staged = StagedCopy(folder, old)
-    new = staged.folder.read()
+    new = _one_task_per_file(staged.folder.read(), due, folder.keys)
     if _row_counts(new, folder) != _row_counts(old, folder):
         staged.discard()
         raise RuntimeError(f"The copy of {folder.location} has other row counts; nothing changed")
+    staged.publish(new.repartitionById(due.agg(F.sum("wanted")).first()[0], "task"))
+
 
-    # Every wanted file gets a task of its own. The window sees one row per partition.
-    first_task = F.sum("wanted").over(Window.orderBy(*folder.keys)) - F.col("wanted")
-    tasks = due.select(*folder.keys, "wanted", first_task.alias("first_task"))
-    # A row's place in the copy spreads equal rows too, and is the same if a task runs again.
-    lot = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+def _one_task_per_file(stored: DataFrame, due: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Number the wanted files of all partitions, and give each row one of them as its ``task``."""
+    # The window sees one row per partition.
+    first_task = F.sum("wanted").over(Window.orderBy(*keys)) - F.col("wanted")
+    tasks = materialize(due.select(*keys, "wanted", first_task.alias("first_task")), "tasks")
+    # A row's place in its file spreads equal rows too, and is the same if a task runs again.
+    drawn = stored.withColumn("lot", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
     task = F.col("first_task") + F.pmod("lot", "wanted")
-    placed = attach(new.withColumn("lot", lot), materialize(tasks, "tasks"), folder.keys)
-    staged.publish(placed.repartitionById(due.agg(F.sum("wanted")).first()[0], task.cast("int")))
+    return attach(drawn, tasks, keys).withColumn("task", task.cast("int"))
 
 
 def _row_counts(rows: DataFrame, folder: Folder) -> set[tuple]:

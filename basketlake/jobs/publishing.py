@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlake.sources.catalog import Table, TableAddress
 from basketlake.sources.folders import Folder
-from basketlake.sources.layouts import CSV_EXPORT, CSV_TABLE, RAW_TABLE, REFINED_TABLE
+from basketlake.sources.layouts import CSV_EXPORT, CSV_TABLE, RAW_TABLE, REFINED_TABLE, Layout
 
 DAILY_SECTOR_TOTALS = """
 SELECT data_pregao,
@@ -24,8 +24,19 @@ GROUP BY data_pregao, segmento
 def bootstrap_catalog(
     spark: SparkSession, raw: TableAddress, refined: TableAddress
 ) -> tuple[Table, Table]:
-    """Expose the raw and the refined folders as external tables, unless the tables exist."""
-    return Table.ensure(spark, raw, RAW_TABLE), Table.ensure(spark, refined, REFINED_TABLE)
+    """Expose the raw and the refined folders as external tables.
+
+    An existing table keeps its definition, and only learns of folders that it does not list yet.
+    """
+
+    def expose(address: TableAddress, layout: Layout) -> Table:
+        existed = spark.catalog.tableExists(address.name)
+        table = Table.ensure(spark, address, layout)
+        if existed:
+            table.register_folders()
+        return table
+
+    return expose(raw, RAW_TABLE), expose(refined, REFINED_TABLE)
 
 
 def query_date_range(

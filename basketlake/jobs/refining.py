@@ -63,12 +63,12 @@ def refine_with_quarantine(
     Quarantined rows keep their raw text and get a reason. Both outputs lie in day folders, and
     the input's days are replaced in both, so a corrected day also leaves the quarantine.
     """
-    judged = materialize(refine_with_reasons(raw_snapshot), "judged")
-    days = partitions_of(judged, DAY_KEYS)
+    checked = materialize(refine_with_reasons(raw_snapshot), "checked")
+    days = partitions_of(checked, DAY_KEYS)
     accepted = Folder(raw_snapshot.sparkSession, output, REFINED_DAYS)
-    rejected = Folder.like(judged, quarantine, DAY_KEYS)
-    accepted.overwrite_exactly(judged.where(F.col("reason").isNull()), days)
-    rejected.overwrite_exactly(judged.where(F.col("reason").isNotNull()), days)
+    rejected = Folder.like(checked, quarantine, DAY_KEYS)
+    accepted.overwrite_exactly(checked.where(F.col("reason").isNull()), days)
+    rejected.overwrite_exactly(checked.where(F.col("reason").isNotNull()), days)
     return accepted, rejected
 
 

@@ -63,8 +63,12 @@ def _mean_point() -> Column:
 
 
 def _equal_groups(scaled: DataFrame, clusters: int) -> Centres:
-    one_group = OrderedGroups.of(scaled.withColumn("all", F.lit(True)), ["all"], [FEATURES[0], NAME])
-    ranked = one_group.running(place=row_count()).totals(stocks=row_count()).rows()
+    ranked = (
+        OrderedGroups.of(scaled.withColumn("all", F.lit(True)), ["all"], ["mean_weight", NAME])
+        .running(place=row_count())
+        .totals(stocks=row_count())
+        .rows()
+    )
     group = F.floor((F.col("place") - 1) * clusters / F.col("stocks"))
     means = ranked.groupBy(group).agg(_mean_point()).collect()
     return {cluster: tuple(centre) for cluster, centre in means}

@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.operators.graph import connected_components, distances
+from basketlake.operators.graph import distances_to_smallest
 from basketlake.operators.joins import attach
 from basketlake.operators.overlap import PAIR, candidate_pairs, shared_members, with_remainder
 from basketlake.operators.positions import latest_snapshots
@@ -89,24 +89,13 @@ def similar_indexes(history: DataFrame, min_similarity: Fraction = MIN_SIMILARIT
 def index_families(history: DataFrame, min_similarity: Fraction = MIN_SIMILARITY) -> DataFrame:
     """Each index's family of chained near copies, and its distance from the family's first code."""
     indexes, members = _distinct_memberships(history)
-    links = materialize(_links(members, min_similarity).select("source", "target"), "links")
-    labelled = materialize(
-        attach(
-            indexes.select(INDEX, F.col("representative").alias("node")),
-            connected_components(links),
-            ["node"],
-            "left",
-        ).withColumn("component", F.coalesce("component", "node")),
-        "families",
-    )
-    families = labelled.groupBy("component").agg(
-        F.min(INDEX).alias("family_code"), F.count("*").alias("family_size")
-    )
-    reached = distances(links, families.select(F.col("family_code").alias("node")))
-    is_another = (F.col(INDEX) != F.col("family_code")).cast("int")
-    return attach(attach(labelled, families, ["component"]), reached, ["node"]).select(
-        INDEX,
-        "family_code",
-        "family_size",
-        F.greatest("distance", is_another).alias("link_distance"),
+    reached = distances_to_smallest(_links(members, min_similarity))
+    placed = attach(
+        indexes, reached.withColumnRenamed("node", "representative"), ["representative"], "left"
+    ).withColumn("family_code", F.coalesce("smallest", "representative"))
+    sizes = placed.groupBy("family_code").agg(F.count("*").alias("family_size"))
+    # A copy of the family's first index is one link away from it.
+    at_least = (F.col(INDEX) != F.col("family_code")).cast("int")
+    return attach(placed, sizes, ["family_code"]).select(
+        INDEX, "family_code", "family_size", F.greatest("distance", at_least).alias("link_distance")
     )

@@ -52,16 +52,22 @@ def _drawn(node: str, step: int) -> Column:
     return F.struct(F.xxhash64(F.lit(step), node).alias("lot"), F.col(node).alias("node"))
 
 
-def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each ``node`` that ``starts`` reach, with its least ``distance`` in links from any of them."""
+def distances_to_smallest(edges: DataFrame) -> DataFrame:
+    """Each linked ``node`` with the ``smallest`` node it reaches and its ``distance`` in links.
+
+    A node that has learned of a smaller one tells its neighbours, until no node learns anything.
+    That takes as many steps as the greatest distance in the result.
+    """
     edges = materialize(_both_ways(edges), "edges")
-    rings = [materialize(starts.select("node", F.lit(0).alias("distance")).distinct(), "ring")]
+    smallest = F.least("source", F.min("target"))
+    known = edges.groupBy("source").agg(
+        smallest.alias("smallest"), (smallest != F.col("source")).cast("int").alias("distance")
+    )
     for distance in count(1):
-        leaving = attach(edges, rings[-1].withColumnRenamed("node", "source"), ["source"], "semi")
-        reached = leaving.select(F.col("target").alias("node")).distinct()
-        # Links run both ways, so a neighbour that is not new lies in one of the last two rings.
-        new = reached.join(reduce(DataFrame.union, rings[-2:]), "node", "left_anti")
-        ring = materialize(new.withColumn("distance", F.lit(distance)), "ring")
-        if ring.isEmpty():
-            return reduce(DataFrame.union, rings)
-        rings.append(ring)
+        news = known.where(F.col("distance") == distance)
+        if news.isEmpty():
+            return known.withColumnRenamed("source", "node")
+        told = attach(edges, news, ["source"]).select("target", "smallest", F.lit(distance + 1))
+        best = F.min(F.struct("smallest", "distance")).alias("best")
+        learned = known.union(told).groupBy("source").agg(best).select("source", "best.*")
+        known = materialize(learned, "distances")

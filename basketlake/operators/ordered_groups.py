@@ -7,7 +7,7 @@ small summary per slice carries sums and last rows across the cuts. The sample o
 way a group takes; the results are exact either way.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -21,6 +21,7 @@ DEFAULT_HOT_GROUP_ROWS = 200_000
 
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
 _SLICE = "_slice"
+_PLACE = "_place"
 
 
 @dataclass(frozen=True)
@@ -102,8 +103,9 @@ class OrderedGroups:
             attach(rows, F.broadcast(hot), keys, "left_semi")
             .withColumn("_input", F.spark_partition_id())
             .repartitionByRange(*keys, *order, "_input")
-            .withColumn(_SLICE, F.spark_partition_id())
             .drop("_input")
+            .sortWithinPartitions(*keys, *order)
+            .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
         )
         # The cuts come from a sample, so they are stored for all later steps to see the same ones.
         return cls(tuple(keys), tuple(order), ordinary, materialize(ranges, "slices"))
@@ -112,21 +114,28 @@ class OrderedGroups:
         """All rows, with the columns added so far."""
         if self.sliced is None:
             return self.ordinary
-        return self.ordinary.unionByName(self.sliced.drop(_SLICE))
+        return self.ordinary.unionByName(self.sliced.drop(_SLICE, _PLACE))
 
     def running(self, **folds: Fold) -> "OrderedGroups":
         """Aggregate each group from its first row to the current one."""
-
-        def up_to_here(window: WindowSpec) -> WindowSpec:
-            return window.orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
-
-        earlier_slices = self._slices().rowsBetween(Window.unboundedPreceding, -1)
-        return self._fold(folds, up_to_here, earlier_slices, add_own_slice=True)
+        so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        in_group = _over(folds, so_far.partitionBy(*self.keys).orderBy(*self.order))
+        ordinary = self.ordinary.withColumns(in_group)
+        if self.sliced is None:
+            return replace(self, ordinary=ordinary)
+        in_slice = _over(folds, so_far.partitionBy(_SLICE, *self.keys).orderBy(_PLACE))
+        carried = self._carry(folds, self._slices().rowsBetween(Window.unboundedPreceding, -1))
+        combined = {name: fold.combine(F.col(name), in_slice[name]) for name, fold in folds.items()}
+        sliced = _one_task_each(carried, _SLICE).withColumns(combined)
+        return replace(self, ordinary=ordinary, sliced=_typed_like(sliced, ordinary, folds))
 
     def totals(self, **folds: Fold) -> "OrderedGroups":
         """Aggregate each group as a whole."""
-        all_slices = Window.partitionBy(*self.keys)
-        return self._fold(folds, lambda window: window, all_slices, add_own_slice=False)
+        ordinary = self.ordinary.withColumns(_over(folds, Window.partitionBy(*self.keys)))
+        if self.sliced is None:
+            return replace(self, ordinary=ordinary)
+        sliced = self._carry(folds, Window.partitionBy(*self.keys))
+        return replace(self, ordinary=ordinary, sliced=_typed_like(sliced, ordinary, folds))
 
     def look_back(
         self, depth: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
@@ -137,9 +146,9 @@ class OrderedGroups:
         if self.sliced is None:
             return replace(self, ordinary=ordinary)
         own = self.sliced.withColumn("_reader", F.col(_SLICE))
-        in_slice = Window.partitionBy(*self.keys, "_reader").orderBy(_SLICE, *self.order)
+        in_slice = Window.partitionBy("_reader", *self.keys).orderBy(_PLACE)
         sliced = (
-            own.unionByName(self._last_rows_for_later_slices(max(depth, 1)))
+            _one_task_each(own.union(self._last_rows_for_later_slices(max(depth, 1))), "_reader")
             .withColumns(dict(columns(in_slice)))
             .where(F.col("_reader") == F.col(_SLICE))
             .drop("_reader")
@@ -149,48 +158,41 @@ class OrderedGroups:
     def _slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
+    def _with_summary(
+        self, per_slice: Sequence[Column], across_slices: Mapping[str, Column]
+    ) -> DataFrame:
+        """Join the sliced rows with a summary: a row per shuffle partition and per hot group."""
+        slice_keys = [*self.keys, _SLICE]
+        summary = self.sliced.groupBy(*slice_keys).agg(*per_slice).withColumns(dict(across_slices))
+        return attach(self.sliced, F.broadcast(summary), slice_keys)
+
+    def _carry(self, folds: Mapping[str, Fold], slices: WindowSpec) -> DataFrame:
+        """The sliced rows with each fold's result for a frame of their group's slices."""
+        return self._with_summary(
+            [fold.aggregate(fold.value).alias(name) for name, fold in folds.items()],
+            {name: fold.aggregate(F.col(name)).over(slices) for name, fold in folds.items()},
+        )
+
     def _last_rows_for_later_slices(self, depth: int) -> DataFrame:
         """Copies of each slice's last rows, one for every slice that may have to look at them."""
-        slice_keys = [*self.keys, _SLICE]
         readers = F.collect_list(_SLICE).over(self._slices().rowsBetween(1, depth))
-        slices = self.sliced.groupBy(*slice_keys).agg(F.count("*").alias("_size"))
-        place = F.row_number().over(Window.partitionBy(*slice_keys).orderBy(*self.order))
         return (
-            attach(self.sliced, F.broadcast(slices.withColumn("_readers", readers)), slice_keys)
-            .withColumn("_place", place)
-            .where(F.col("_place") > F.col("_size") - depth)
+            self._with_summary([F.max(_PLACE).alias("_last")], {"_readers": readers})
+            .where(F.col(_PLACE) > F.col("_last") - depth)
             .select(*self.sliced.columns, F.explode("_readers").alias("_reader"))
         )
 
-    def _fold(
-        self,
-        folds: Mapping[str, Fold],
-        frame: Callable[[WindowSpec], WindowSpec],
-        slices: WindowSpec,
-        add_own_slice: bool,
-    ) -> "OrderedGroups":
-        def over(*keys: str) -> dict[str, Column]:
-            window = frame(Window.partitionBy(*keys))
-            return {name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()}
 
-        ordinary = self.ordinary.withColumns(over(*self.keys))
-        if self.sliced is None:
-            return replace(self, ordinary=ordinary)
+def _over(folds: Mapping[str, Fold], window: WindowSpec) -> dict[str, Column]:
+    return {name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()}
 
-        # At most one row per shuffle partition and one more per hot group.
-        slice_keys = [*self.keys, _SLICE]
-        per_slice = [fold.aggregate(fold.value).alias(name) for name, fold in folds.items()]
-        across_slices = [
-            fold.aggregate(F.col(name)).over(slices).alias(f"_carried_{name}")
-            for name, fold in folds.items()
-        ]
-        summary = self.sliced.groupBy(*slice_keys).agg(*per_slice)
-        carried = F.broadcast(summary.select(*slice_keys, *across_slices))
-
-        values = {name: F.col(f"_carried_{name}") for name in folds}
-        if add_own_slice:
-            own = over(*slice_keys)
-            values = {name: fold.combine(values[name], own[name]) for name, fold in folds.items()}
-        typed = {name: value.cast(ordinary.schema[name].dataType) for name, value in values.items()}
-        sliced = attach(self.sliced, carried, slice_keys).withColumns(typed)
-        return replace(self, ordinary=ordinary, sliced=sliced.select(*ordinary.columns, _SLICE))
+
+def _one_task_each(sliced: DataFrame, slice_column: str) -> DataFrame:
+    """Send every slice to a task of its own; hashing would give some tasks several."""
+    return sliced.repartitionById(shuffle_partitions(sliced), slice_column)
+
+
+def _typed_like(sliced: DataFrame, ordinary: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Undo the widening that summing sums of decimals brings."""
+    types = {name: ordinary.schema[name].dataType.simpleString() for name in names}
+    return sliced.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})

@@ -21,7 +21,7 @@ OUTCOMES = ("ok", "empty", "malformed", "http_error")
 def with_outcome(payloads: DataFrame) -> DataFrame:
     """Add each payload's ``outcome``, its ``status_code`` and its ``member_count``."""
     body, failed = F.col("body"), request_failed(F.col("http_status"))
-    listed = F.coalesce(F.array_size(json_text.json_elements(body, "results")), F.lit(0))
+    listed = F.coalesce(json_text.json_length(body, "results"), F.lit(0))
     members = evaluated_once(F.when(~failed & json_text.is_valid_json(body), listed))
     count = F.col("_members")
     outcome = (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from basketlake.functions.days import date_of_day_keys, weekdays_between
 from basketlake.functions.numbers import parse_comma_decimal, parse_grouped_integer
+from basketlake.operators.joins import attach
 from basketlake.operators.ordered_groups import OrderedGroups, max_of, min_of, row_count
 from basketlake.operators.positions import in_index
 from basketlake.operators.refine import refine
@@ -20,6 +21,7 @@ from basketlake.schemas import (
     TICKER,
     WEIGHT,
 )
+from basketlake.session import materialize
 
 
 def _is_blank(column: str) -> Column:
@@ -142,19 +144,21 @@ def stale_snapshots(history: DataFrame) -> DataFrame:
 
 
 def repeated_keys(history: DataFrame) -> DataFrame:
-    """The combinations of index, ticker and date that have more than one row."""
+    """The combinations of index, ticker and date that have more than one row.
+
+    They are found from the key columns alone, and only their rows are compared in full.
+    """
     key = (*SERIES, DATE)
-    versions = _distinct_with_copies(history.where(F.col(TICKER).isNotNull()))
-    # A key has at most one capture day per day of the calendar, so their set is small.
-    capture_days = F.size(F.collect_set(F.concat_ws("-", *DAY_KEYS))).cast("long")
+    counted = history.where(F.col(TICKER).isNotNull()).groupBy(*key).count()
+    repeated = materialize(counted.where(F.col("count") > 1).select(*key), "repeated-keys")
     return (
-        versions.groupBy(*key)
+        _distinct_with_copies(attach(history, repeated, key, "left_semi"))
+        .groupBy(*key)
         .agg(
             F.sum("copies").alias("row_count"),
             F.count("*").alias("version_count"),
-            capture_days.alias("capture_days"),
+            F.count_distinct(*DAY_KEYS).alias("capture_days"),
             F.min(WEIGHT).alias("min_weight"),
             F.max(WEIGHT).alias("max_weight"),
         )
-        .where(F.col("row_count") > 1)
     )

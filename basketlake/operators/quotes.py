@@ -17,6 +17,7 @@ from basketlake.functions.numbers import parse_price
 from basketlake.functions.responses import request_failed
 from basketlake.operators.joins import attach
 from basketlake.operators.ordered_groups import OrderedGroups, sum_of
+from basketlake.session import materialize
 
 # The element that shows the last price: its tag, an attribute and that attribute's value.
 PRICE_ELEMENT = ("div", "data-test", "instrument-price-last")
@@ -76,11 +77,12 @@ def daily_changes(prices: DataFrame, period: int = 3) -> DataFrame:
     )
 
 
-def outages(quote_pages: DataFrame, min_pages: int = 2) -> DataFrame:
+def outages(prices: DataFrame, min_pages: int = 2) -> DataFrame:
     """Runs of consecutive pages of a URL without a price, and when the next price came."""
-    prices = extract_prices(quote_pages).drop("price_text")
+    # Slicing a hot URL reads its input more than once, which must not mean parsing the pages.
+    stored = materialize(prices.select("url", *FETCH_ORDER, "price", "cause"), "prices")
+    pages = OrderedGroups.of(stored, ["url"], FETCH_ORDER)
     priced = has_price().cast("int")
-    pages = OrderedGroups.of(prices, ["url"], FETCH_ORDER, sized_by=quote_pages)
 
     def failing(value: Column) -> Column:
         return F.when(~has_price(), value)

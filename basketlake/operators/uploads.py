@@ -10,11 +10,11 @@ from basketlake.operators.refine import refine, refine_dated
 from basketlake.schemas import DAY_KEYS, INDEX, QUANTITY, SNAPSHOT, TICKER, WEIGHT
 
 
-def screen(raw_files: DataFrame) -> DataFrame:
-    """Add the day keys in each upload's path, and a ``problem`` unless it can be refined."""
+def screen(raw_files: DataFrame, path: str = "object_key") -> DataFrame:
+    """Add the day keys in each upload's ``path``, and a ``problem`` unless it can be refined."""
     no_rows = F.coalesce(F.array_size("members"), F.lit(0)) == 0
     problem = F.when(date_of_day_keys().isNull(), "bad_day_keys").when(no_rows, "no_members")
-    keyed = raw_files.withColumns(day_keys_in_path(F.col("object_key")))
+    keyed = raw_files.withColumns(day_keys_in_path(F.col(path)))
     return keyed.withColumn("problem", problem)
 
 

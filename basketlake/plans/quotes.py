@@ -79,7 +79,7 @@ WINDOW by_day AS (PARTITION BY url ORDER BY quote_date)"""
 
 def quote_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a page kept yielding no price."""
-    return quotes.outages(load(spark, data_dir, "quote_pages"))
+    return quotes.outages(_prices(spark, data_dir))
 
 
 QUOTE_OUTAGES_SQL = f"""

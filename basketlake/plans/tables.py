@@ -10,7 +10,8 @@ from basketlake.jobs.compaction import compact_table
 from basketlake.jobs.landing import register_uploads
 from basketlake.plans.shared_sql import DATE_OF_KEYS, PADDED_KEYS, day_keys_in
 from basketlake.plans.workspace import Workspace
-from basketlake.schemas import DATE, DAY_KEYS, INDEX
+from basketlake.schemas import DATE, DAY_KEYS
+from basketlake.session import shuffle_partitions
 from basketlake.sources.catalog import Table
 from basketlake.sources.folders import Folder
 from basketlake.sources.inputs import load
@@ -18,7 +19,7 @@ from basketlake.sources.layouts import CSV_TABLE, RAW_TABLE, REFINED_TABLE
 
 FIRST_DAY, LAST_DAY = datetime.date(2025, 1, 1), datetime.date(2025, 1, 31)
 
-_WRITERS_BEFORE_COMPACTION = 4
+_FILES_BEFORE_COMPACTION = 3
 
 _AS_CSV_READS_IT = """
 SELECT * REPLACE (nullif(index_code, '') AS index_code, nullif(segmento, '') AS segmento,
@@ -162,11 +163,13 @@ UNION ALL SELECT * FROM upgraded ANTI JOIN refined_history USING (index_code, an
 
 
 def compact_published_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history after compaction, starting from one file per day and group of indexes."""
+    """The history after compaction, starting from several files per partition."""
     lake = Workspace(spark)
     history = load(spark, data_dir, "refined_history")
-    by_index = history.repartition(_WRITERS_BEFORE_COMPACTION, INDEX)
-    Table.ensure(spark, lake.refined, REFINED_TABLE).overwrite(by_index, regroup=False)
+    file_no = F.pmod(F.hash(*history.columns), F.lit(_FILES_BEFORE_COMPACTION))
+    tasks = max(shuffle_partitions(history), _FILES_BEFORE_COMPACTION)
+    spread = history.repartitionById(tasks, F.unix_date(DATE) * _FILES_BEFORE_COMPACTION + file_no)
+    Folder(spark, lake.refined.location, REFINED_TABLE).overwrite(spread, regroup=False)
     return compact_table(spark, lake.refined, lake.reports).read()
 
 

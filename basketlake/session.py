@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -25,7 +26,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-_scratch_by_root: dict[str, OwnFolder] = {}
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def build_session(
@@ -60,17 +61,25 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in this process's own part of the cluster's shared folder."""
-    root = _shared_root(spark)
-    if root not in _scratch_by_root:
-        _scratch_by_root[root] = OwnFolder(spark, root)
-    return f"{_scratch_by_root[root].path}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in the cluster's shared folder.
+
+    Outside a ``scratch_scope`` its files stay, like checkpoints, for the DataFrames that read them.
+    """
+    scope = _scope.get()
+    parent = scope.path if scope else _shared_root(spark).rstrip("/")
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
-def release_scratch() -> None:
-    """Remove this process's scratch folders, once no DataFrame that reads them is needed."""
-    while _scratch_by_root:
-        _scratch_by_root.popitem()[1].remove()
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch files that a block makes when it ends."""
+    folder = OwnFolder(spark, _shared_root(spark))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

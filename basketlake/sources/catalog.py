@@ -7,6 +7,7 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketlake.sources.filesystem import qualified
 from basketlake.sources.folders import EVERYTHING, Folder, Partition, parse_partition
 from basketlake.sources.layouts import Layout
 
@@ -48,14 +49,14 @@ def _shape(layout: Layout) -> str:
     return f"{layout.file_format} by {layout.partition_keys} with {columns}"
 
 
-def _create_statement(address: TableAddress, layout: Layout) -> str:
+def _create_statement(name: str, location: str, layout: Layout) -> str:
     columns = [
         f"{_identifier(column.name)} {column.dataType.simpleString()}"
         + (f" COMMENT {_literal(comment)}" if (comment := layout.comments.get(column.name)) else "")
         for column in layout.schema
     ]
     clauses = [
-        f"CREATE TABLE IF NOT EXISTS {address.name} ({', '.join(columns)})",
+        f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(columns)})",
         f"USING {layout.file_format}",
     ]
     if layout.options:
@@ -63,7 +64,7 @@ def _create_statement(address: TableAddress, layout: Layout) -> str:
         clauses.append(f"OPTIONS ({', '.join(options)})")
     if layout.partition_keys:
         clauses.append(f"PARTITIONED BY ({', '.join(map(_identifier, layout.partition_keys))})")
-    return " ".join([*clauses, f"LOCATION {_literal(address.location)}"])
+    return " ".join([*clauses, f"LOCATION {_literal(location)}"])
 
 
 class Table(Folder):
@@ -101,9 +102,9 @@ class Table(Folder):
         place = address.database_location
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_identifier(address.database)}"
-            + (f" LOCATION {_literal(place)}" if place else "")
+            + (f" LOCATION {_literal(qualified(spark, place))}" if place else "")
         )
-        spark.sql(_create_statement(address, layout))
+        spark.sql(_create_statement(address.name, qualified(spark, address.location), layout))
         table = cls.open(spark, address, layout)
         table.register_folders()
         return table

@@ -10,6 +10,12 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and in full, so that it means the same wherever it is used."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, target = _resolve(spark, path)
@@ -29,6 +35,13 @@ def subfolders(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     return sorted(match.getPath().toString() for match in matches if match.isDirectory())
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders directly in ``path``; none if it does not exist."""
+    file_system, target = _resolve(spark, path)
+    entries = file_system.listStatus(target) if file_system.exists(target) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, whose presence records that a step is complete."""
     file_system, target = _resolve(spark, path)

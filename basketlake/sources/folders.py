@@ -5,9 +5,8 @@ Plain files have no transactions, so a folder must have one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
@@ -56,7 +55,6 @@ class Folder:
         self.layout = layout
         self.keys = layout.partition_keys
         self.columns = layout.schema.names
-        self._publishing = False
 
     @staticmethod
     def like(rows: DataFrame, location: str, keys: Sequence[str] = ()) -> "Folder":
@@ -88,7 +86,8 @@ class Folder:
 
     def files(self) -> DataFrame:
         """The partition, ``path`` and ``length`` of every data file. No file is opened."""
-        schema = StructType([*StructType.fromDDL(_FILE), *(self.layout.schema[k] for k in self.keys)])
+        keys = [self.layout.schema[key] for key in self.keys]
+        schema = StructType([*StructType.fromDDL(_FILE), *keys])
         listing = self.spark.read.format("binaryFile").schema(schema).load(self.location)
         return listing.select(*self.keys, "path", "length")
 
@@ -110,24 +109,17 @@ class Folder:
         ``regroup=False`` saves the shuffle when each task already holds only a few partitions.
         """
         self.recover()
-        writer = self._writer(rows.select(self.columns), self.keys, regroup)
-        writer.option("partitionOverwriteMode", "dynamic").save(self.location)
-        self._register(within)
-
-    def replace(self, rows: DataFrame, partitions: Sequence[Partition] = EVERYTHING) -> None:
-        """Replace each of ``partitions`` as a whole, so that no former subfolder of it remains."""
+        self._overwrite(rows, within, regroup)
 
-        def write(partition: Partition) -> None:
-            own = rows.select(self.columns)
-            for key, value in zip(self.keys, partition):
-                own = own.where(F.col(key).cast("string").eqNullSafe(value)).drop(key)
-            writer = self._writer(own, self.keys[len(partition) :], regroup=True)
-            writer.option("partitionOverwriteMode", "static").save(self.path_of(partition))
+    def replace(
+        self, rows: DataFrame, partitions: Sequence[Partition] = EVERYTHING, regroup: bool = True
+    ) -> None:
+        """Replace each of ``partitions`` as a whole, so that no former subfolder of it remains.
 
+        A folder that holds anything but a table's own files is refused.
+        """
         self.recover()
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            list(pool.map(inheritable_thread_target(self.spark)(write), partitions))
-        self._register(partitions, drop_missing=True)
+        self._replace(rows, partitions, regroup)
 
     def overwrite_exactly(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
         """Like ``overwrite``, but those of ``partitions`` that get no rows end up empty."""
@@ -149,6 +141,10 @@ class Folder:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows`` in place of the stored rows of their partitions with the same ``keys``."""
+        self.recover()
+        if not filesystem.subfolders(self.spark, self.location, f"{self.keys[0]}=*"):
+            self.overwrite(rows)
+            return
         matching = list(dict.fromkeys([*keys, *self.keys]))
         with cached(rows.select(self.columns)) as new:
             self.update(
@@ -161,17 +157,38 @@ class Folder:
 
         Every write does this first. A job that reads rows in order to change them calls it itself.
         """
-        if not self._publishing:
-            StagedCopy.publish_abandoned(self)
-
-    @contextmanager
-    def publishing(self) -> Iterator[None]:
-        """Mark the writes that publish a staged copy, which must not take it for an abandoned one."""
-        self._publishing = True
-        try:
-            yield
-        finally:
-            self._publishing = False
+        StagedCopy.publish_abandoned(self)
+
+    def _overwrite(self, rows: DataFrame, within: Sequence[Partition], regroup: bool) -> None:
+        writer = self._writer(rows.select(self.columns), self.keys, regroup)
+        writer.option("partitionOverwriteMode", "dynamic").save(self.location)
+        self._register(within)
+
+    def _replace(self, rows: DataFrame, partitions: Sequence[Partition], regroup: bool) -> None:
+        def write(partition: Partition) -> None:
+            path, lower_keys = self.path_of(partition), self.keys[len(partition) :]
+            self._require_only_table_files(path, lower_keys)
+            own = rows.select(self.columns)
+            for key, value in zip(self.keys, partition):
+                own = own.where(F.col(key).cast("string").eqNullSafe(value)).drop(key)
+            writer = self._writer(own, lower_keys, regroup)
+            writer.option("partitionOverwriteMode", "static").save(path)
+
+        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+            # Each write gets its own copy of the caller's job group and other properties.
+            writes = [
+                pool.submit(inheritable_thread_target(self.spark)(write), partition)
+                for partition in partitions
+            ]
+        for finished in writes:
+            finished.result()
+        self._register(partitions, drop_missing=True)
+
+    def _require_only_table_files(self, path: str, keys: Sequence[str]) -> None:
+        expected = ("_", ".", "part-", *(f"{key}=" for key in keys[:1]))
+        for name in filesystem.names_in(self.spark, path):
+            if not name.startswith(expected):
+                raise FileExistsError(f"{path} holds {name!r}, which is no part of this table")
 
     def _writer(self, rows: DataFrame, keys: Sequence[str], regroup: bool) -> DataFrameWriter:
         if regroup and keys:
@@ -233,13 +250,12 @@ class StagedCopy:
     @staticmethod
     def _apply(copy: Folder, target: Folder, arranged: DataFrame | None = None) -> None:
         rows = copy.read()
-        with target.publishing():
-            if copy.keys:
-                target.replace(rows, copy.stored_partitions())
-            elif arranged is None:
-                target.overwrite(rows, partitions_of(rows, target.keys))
-            else:
-                target.overwrite(arranged, partitions_of(rows, target.keys), regroup=False)
+        if copy.keys:
+            target._replace(rows, copy.stored_partitions(), regroup=True)
+        elif arranged is None:
+            target._overwrite(rows, partitions_of(rows, target.keys), regroup=True)
+        else:
+            target._overwrite(arranged, partitions_of(rows, target.keys), regroup=False)
 
 
 def write_report(rows: DataFrame, reports: str, name: str) -> DataFrame:

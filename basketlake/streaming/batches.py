@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from basketlake.session import scratch_scope
 from basketlake.sources.folders import Folder
 
 BATCH_ID = "batch_id"
@@ -28,11 +29,16 @@ def start(
 
     The query is named after its ``target``, so Spark refuses a second writer in the same session.
     """
+
+    def apply_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            apply_batch(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.queryName(f"writer of {target}")
         .outputMode("update")
-        .foreachBatch(apply_batch)
+        .foreachBatch(apply_and_tidy_up)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(**trigger)
         .start()

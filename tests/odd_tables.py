@@ -82,7 +82,8 @@ def refined_history(rng: random.Random) -> list[tuple]:
                 quantity = _sometimes(rng, quantity, [None, Decimal(-1), quantity + 1])
                 text = _description(rng, ticker)
                 text[1] = ticker if is_last else text[1]
-                rows.append((index, *text, weight, Decimal(rng.randrange(9)), quantity, *keys, stamp))
+                numbers = (weight, Decimal(rng.randrange(9)), quantity)
+                rows.append((index, *text, *numbers, *keys, stamp))
     return _with_repeats(rng, rows)
 
 
@@ -150,7 +151,8 @@ def notifications(rng: random.Random) -> list[tuple]:
     rows = []
     for notification_id in range(150):
         keys = [_object_key(rng, rng.choice(["ALL", "FOUR"])) for _ in range(rng.choice([1, 1, 3]))]
-        records = [_sometimes(rng, record("landing", quote_plus(k)), odd_records, 0.2) for k in keys]
+        records = [record("landing", quote_plus(key)) for key in keys]
+        records = [_sometimes(rng, each, odd_records, 0.2) for each in records]
         body = json.dumps({"Records": records})
         odd = [None, "", "{}", body[:-1], body + "}", f"[{body}]", body.replace('"', "'")]
         sent_at = _moment(rng, datetime.datetime(2025, 2, 22, 22), 48, 5)
@@ -199,7 +201,8 @@ def export_lines(rng: random.Random) -> list[tuple]:
         numbers = [f"{rng.randrange(4)}.{rng.randrange(3)}", "1.000", f"{rng.randrange(99)}.50"]
         numbers = [_sometimes(rng, number, ODD_NUMBERS[:-4], 0.1) for number in numbers]
         date = _sometimes(rng, "2024-10-01", ["2024-10-1", "2024-02-30", " 2024-10-02", ""], 0.2)
-        values = ["ALL", *_description(rng, rng.choice(TICKERS)), *numbers, "2024", "10", "01", date]
+        text = _description(rng, rng.choice(TICKERS))
+        values = ["ALL", *text, *numbers, "2024", "10", "01", date]
         values[3] = _sometimes(rng, values[3], ODD_TEXTS, 0.3)
         line = ",".join(map(field, values))
         header = ",".join(map(field, INPUT_SCHEMAS["refined_history"].names))

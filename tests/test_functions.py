@@ -22,7 +22,11 @@ from tests.builders import evaluate
 from tests.support import price_text
 
 in_batches = settings(
-    max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=HealthCheck
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
 )
 
 

@@ -146,8 +146,8 @@ def test_a_stopped_merge_loses_no_other_index(spark, lake):
 
 
 def test_repair_drops_emptied_partitions_from_storage_and_catalog(spark, lake):
-    rows = [refined_row("FIRST", 10), refined_row("RERUN", 10, stamp=july(12)), refined_row("A", 11)]
-    lake.store_refined(table(spark, "refined_history", rows))
+    copies = [refined_row("FIRST", 10), refined_row("RERUN", 10, stamp=july(12))]
+    lake.store_refined(table(spark, "refined_history", [*copies, refined_row("A", 11)]))
     untouched = files_outside(lake.refined.location, DAY_10)
     with pytest.raises(Stopped), stop_while_overwriting(lake.refined.location):
         repairs.repair_misdated_rows(spark, lake.refined, lake.reports)
@@ -244,7 +244,8 @@ def test_the_whole_chain_can_be_run_again_after_a_stop(spark, lake, stage):
 
     def run():
         arguments = (responses, lake.raw, lake.refined, lake.output, lake.reports)
-        return rows_of(analysis.land_publish_and_analyse(*arguments).select("nome_acao", "row_count"))
+        top = analysis.land_publish_and_analyse(*arguments)
+        return rows_of(top.select("nome_acao", "row_count"))
 
     with pytest.raises(Stopped), stop_while_overwriting(lake.address(stage).location):
         run()

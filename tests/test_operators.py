@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketlake.operators import composition, payloads, quality, refine, series, summaries
 from basketlake.operators.correlation import member_correlation
 from basketlake.operators.low_weights import explain_low_weights
-from basketlake.schemas import DATE, NAME, QUANTITY, TICKER, WEIGHT
+from basketlake.schemas import DATE, NAME, QUANTITY, SECTOR_WEIGHT, TICKER, WEIGHT
 from basketlake.session import small_table
 from basketlake.sources.inputs import load
 from tests.builders import at, july, raw_row, refined_row, table
@@ -97,7 +97,7 @@ def test_exact_means_decide_the_ranking(spark):
 
 def test_renaming_ignores_case_and_keeps_other_columns(spark):
     raw = small_table(spark, [], "partAcum string, COD string, note string")
-    assert refine.rename_columns(raw).columns == ["percentual_participacao_acumulada", TICKER, "note"]
+    assert refine.rename_columns(raw).columns == [SECTOR_WEIGHT, TICKER, "note"]
 
 
 def test_the_trading_date_can_be_overridden(spark):
@@ -147,7 +147,8 @@ def test_equal_changes_have_no_correlation_however_large(spark):
     rows = [refined_row("EVEN", day, step * day) for day in range(1, 25)]
     rows += [refined_row(ticker, day, step * (day % 3)) for day in range(1, 25) for ticker in "AB"]
     result = member_correlation(table(spark, "refined_history", rows)).drop("index_code")
-    assert_same_rows(result, [("A", "B", 23, 1.0), ("A", "EVEN", 23, None), ("B", "EVEN", 23, None)])
+    expected = [("A", "B", 23, 1.0), ("A", "EVEN", 23, None), ("B", "EVEN", 23, None)]
+    assert_same_rows(result, expected)
 
 
 def test_low_weights_are_put_down_to_their_cause(spark):

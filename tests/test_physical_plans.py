@@ -22,7 +22,7 @@ def shuffles(plan: str) -> int:
 
 @pytest.mark.parametrize(
     "name",
-    ["refine_snapshot", "payload_triage", "payload_flatten", "html_quote_extract", "export_csv_scan"],
+    ["refine_snapshot", "payload_triage", "payload_flatten", "parse_price", "export_csv_scan"],
 )
 def test_parsing_needs_neither_a_shuffle_nor_python(plan_of, name):
     plan = plan_of(name)
@@ -31,7 +31,7 @@ def test_parsing_needs_neither_a_shuffle_nor_python(plan_of, name):
 
 
 def test_a_page_is_searched_once_although_its_price_is_filtered(plan_of):
-    assert plan_of("quote_daily_changes").count("regexp_extract_all(") == 1
+    assert plan_of("quote_daily_changes").count("regexp_extract_all(html") == 1
 
 
 def test_all_series_columns_share_one_shuffle_and_one_sort(spark, odd_dir):
@@ -53,7 +53,8 @@ def test_the_top_of_each_group_is_cut_before_the_shuffle(plan_of, name):
 
 
 def test_date_parameters_prune_partitions(plan_of):
-    assert re.search(r"PartitionFilters: \[[^]]*>= 2025-01-01[^]]*<= 2025-01-31", plan_of("sql_over_refined"))
+    plan = plan_of("sql_over_refined")
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2025-01-01[^]]*<= 2025-01-31", plan)
 
 
 def test_a_range_scan_lists_no_other_day(spark, odd_dir):

@@ -9,7 +9,7 @@ from unittest import mock
 import pytest
 
 from basketlake.operators import families, substitutes
-from basketlake.operators.graph import connected_components, distances
+from basketlake.operators.graph import connected_components, distances_to_smallest
 from basketlake.session import small_table
 from tests.builders import refined_row, table
 from tests.support import assert_same_rows, rows_of
@@ -28,16 +28,18 @@ def history_of(spark, indexes: dict[str, dict[str, float]]):
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     groups = [list(range(300)), list(range(1000, 1200)), [2000, 2001]]
     edges = [*zip(groups[0], groups[0][1:]), *((1100, node) for node in groups[1]), (2001, 2000)]
+    components = connected_components(small_table(spark, edges, "source int, target int"))
     found = {}
-    for node, label in connected_components(small_table(spark, edges, "source int, target int")).collect():
+    for node, label in components.collect():
         found.setdefault(label, []).append(node)
     assert sorted(map(sorted, found.values())) == groups
 
 
 def test_distances_take_the_shorter_way(spark):
-    ring = small_table(spark, [(n, (n + 1) % 7) for n in range(7)], "source int, target int")
-    starts = small_table(spark, [(0,), (99,)], "node int")
-    assert_same_rows(distances(ring, starts), [(99, 0), *((n, min(n, 7 - n)) for n in range(7))])
+    ring = [0, 8, 1, 7, 2, 6, 3, 5, 4]
+    edges = small_table(spark, [*zip(ring, ring[1:] + ring), (21, 20)], "source int, target int")
+    expected = [(node, 0, min(place, 9 - place)) for place, node in enumerate(ring)]
+    assert_same_rows(distances_to_smallest(edges), [*expected, (20, 20, 0), (21, 20, 1)])
 
 
 @pytest.mark.parametrize("bound", [Fraction(4, 5), Fraction(1, 2)])
@@ -61,7 +63,8 @@ def test_no_similar_pair_is_missed(spark, bound):
 def test_a_family_follows_a_chain_and_counts_copies_one_link_away(spark):
     windows = {"A": 0, "A2": 0, "B": 1, "C": 2, "C2": 2, "D": 3, "Z": 50}
     indexes = {name: {f"T{n}": 1 for n in range(at, at + 9)} for name, at in windows.items()}
-    found = {row[0]: row[1:] for row in rows_of(families.index_families(history_of(spark, indexes)))}
+    rows = rows_of(families.index_families(history_of(spark, indexes)))
+    found = {row[0]: row[1:] for row in rows}
     distance = {"A": 0, "A2": 1, "B": 1, "C": 2, "C2": 2, "D": 3}
     assert found == {"Z": ("Z", 1, 0), **{name: ("A", 6, n) for name, n in distance.items()}}
 

@@ -4,6 +4,7 @@ import datetime
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -103,9 +104,24 @@ def test_a_second_csv_export_replaces_the_first(spark, lake):
     assert line.startswith('IX,S,"x,\\"y\\\\",')
 
 
-def test_scratch_space_lies_in_the_shared_folder(spark):
-    (path, *_) = session.materialize(spark.range(3), "numbers").inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in path
+def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        Folder(spark, str(tmp_path), RAW_TABLE).replace(table(spark, "raw_snapshot", []))
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_scratch_files_lie_in_the_shared_folder_until_their_scope_ends(spark):
+    def scratch_file() -> Path:
+        return Path(urlparse(session.materialize(spark.range(3), "numbers").inputFiles()[0]).path)
+
+    lasting = scratch_file()
+    with session.scratch_scope(spark):
+        passing = scratch_file()
+        assert passing.exists()
+    assert lasting.exists() and not passing.exists()
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert lasting.is_relative_to(shared) and passing.is_relative_to(shared)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

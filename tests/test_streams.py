@@ -101,7 +101,8 @@ def test_late_rows_restarts_and_repeats_change_nothing(spark, lake, tmp_path, od
 def test_a_file_that_lands_again_replaces_its_rows_on_its_day_only(spark, lake, tmp_path):
     feed = Feed(spark, lake, tmp_path, "stream_refine_arrivals")
     key, other_day = "ano=2025/mes=07/dia=10/a", "ano=2025/mes=07/dia=11/a"
-    feed.deliver("raw_files", [upload(5, key, "AB"), upload(6, other_day, "C"), upload(7, "k", "X")])
+    first = [upload(5, key, "AB"), upload(6, other_day, "C"), upload(7, "no day", "X")]
+    feed.deliver("raw_files", first)
     untouched = {k: v for k, v in data_files(lake.refined.location).items() if "dia=11" in k}
     feed.deliver("raw_files", [upload(8, key, "D", index="RENAMED"), upload(1, key, "E")])
     assert_same_rows(feed.result().select(TICKER), [("C",), ("D",)])
