@@ -44,6 +44,7 @@ JOBS: Sequence[Callable] = (
     refining.publish_day_by_ticker,
     refining.refine_with_quarantine,
     refining.enrich_new_days,
+    arrivals.publish_announced_days,
     arrivals.refine_announced_folders,
     arrivals.merge_relanded_files,
     repairs.repair_misdated_rows,
@@ -53,6 +54,7 @@ JOBS: Sequence[Callable] = (
     publishing.publish_csv_table,
     publishing.export_csv,
     analysis.analyse_stocks,
+    analysis.analyse_csv_files,
     analysis.analyse_exports,
     analysis.land_publish_and_analyse,
     analysis.publish_ticker_master,

@@ -13,8 +13,11 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 def split_fields(line: Column, count: int) -> Column:
     """A line's fields, still quoted, or null unless it is exactly ``count`` well-formed fields."""
     well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(well_formed, fields)
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    plain = F.split(line, ",")
+    return F.when(line.contains('"'), F.when(well_formed, quoted)).when(
+        F.size(plain) == count, plain
+    )
 
 
 def field_value(field: Column) -> Column:

@@ -1,6 +1,6 @@
 """Analyses whose results are stored for dashboards, charts and later runs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake.functions.days import day_keys_of
@@ -14,6 +14,7 @@ from basketlake.operators.tickers import attribute_history
 from basketlake.schemas import DATE, DAY_KEYS, NAME, QUANTITY, WEIGHT
 from basketlake.session import cached
 from basketlake.sources.catalog import Table, TableAddress
+from basketlake.sources.csv_files import read_export
 from basketlake.sources.folders import Folder, partitions_of, write_report
 from basketlake.sources.layouts import Layout
 
@@ -33,6 +34,11 @@ def analyse_stocks(refined_history: DataFrame, reports: str) -> DataFrame:
     return top
 
 
+def analyse_csv_files(spark: SparkSession, export: str, reports: str) -> DataFrame:
+    """Run the stock analysis on a CSV file or folder that was exported from the published table."""
+    return analyse_stocks(read_export(spark, export), reports)
+
+
 def analyse_exports(export_lines: DataFrame, reports: str) -> DataFrame:
     """Run the stock analysis on the lines of CSV exports, setting malformed lines aside."""
     return analyse_stocks(scan_exports(export_lines, reports), reports)
@@ -54,7 +60,8 @@ def land_publish_and_analyse(
     landed = land_payloads(payloads, raw, reports)
     days = partitions_of(payloads.withColumns(day_keys_of(F.col("captured_at"))), DAY_KEYS)
     published = publish_days(landed.read(days), refined)
-    return analyse_stocks(export_csv(published.read(), export).read(), reports)
+    export_csv(published.read(), export)
+    return analyse_csv_files(payloads.sparkSession, export, reports)
 
 
 def publish_ticker_master(refined_history: DataFrame, master: TableAddress) -> Table:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.functions.days import date_of_day_keys
+from basketlake.jobs.refining import republish
 from basketlake.operators import uploads
 from basketlake.operators.joins import with_keys, without_keys
 from basketlake.operators.notifications import announced_folders, folder_of_object
@@ -11,13 +12,29 @@ from basketlake.schemas import DAY_KEYS, INDEX
 from basketlake.session import materialize
 from basketlake.sources.catalog import Table, TableAddress
 from basketlake.sources.folders import Folder, partitions_of, write_report
-from basketlake.sources.layouts import REFINED_TABLE
+from basketlake.sources.layouts import RAW_TABLE, REFINED_TABLE
+
+
+def publish_announced_days(
+    notifications: DataFrame, raw_root: str, refined: TableAddress, announced_as: str | None = None
+) -> Table:
+    """Publish again each day folder of the raw table that notifications announce, once.
+
+    Only folders below ``announced_as`` count. It is the raw root as notifications spell it,
+    if that differs from the way Spark reaches it.
+    """
+    spark = notifications.sparkSession
+    table = Table.ensure(spark, refined, REFINED_TABLE)
+    below_root = F.col("folder").startswith((announced_as or raw_root).removesuffix("/") + "/")
+    days = announced_folders(notifications).where(below_root).dropna(subset=DAY_KEYS)
+    republish(Folder(spark, raw_root, RAW_TABLE), days, table)
+    return table
 
 
 def refine_announced_folders(
     notifications: DataFrame, raw_files: DataFrame, refined: TableAddress, work_dir: str
 ) -> Table:
-    """Refine and publish each folder that notifications announce, once and as a whole.
+    """Refine and publish the uploads in each folder that notifications announce, as a whole.
 
     Two folders may hold parts of the same index-day. The folders announced so far are therefore
     remembered in ``<work_dir>/announced``, and an index-day is rebuilt from all of them, so that

@@ -5,11 +5,13 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlake.functions.days import padded_day_keys
 from basketlake.operators import series
+from basketlake.operators.joins import with_keys
 from basketlake.operators.quality import refine_with_reasons
 from basketlake.operators.refine import refine, refine_dated
 from basketlake.operators.summaries import BAND, summary_by_class, with_band
-from basketlake.schemas import DATE, DAY_KEYS, REFINED
+from basketlake.schemas import DATE, DAY_KEYS, INDEX, REFINED
 from basketlake.session import cached, materialize
 from basketlake.sources.catalog import Table, TableAddress
 from basketlake.sources.folders import Folder, partitions_of, write_report
@@ -23,13 +25,16 @@ def publish_day(
     day_folder: str,
     refined: TableAddress,
     trade_date: datetime.date | None = None,
+    index_code: str | None = None,
 ) -> Table:
     """Refine one raw day folder and replace that day in the published table.
 
     The day comes from the folder's path, which is checked before anything is written.
-    ``trade_date`` overrides the trading date that the path implies. Nothing is shuffled.
+    ``trade_date`` overrides the trading date that the path implies, and ``index_code`` names the
+    index of files that do not say it. Nothing is shuffled.
     """
-    rows = refine(read_day(spark, day_folder), trade_date)
+    raw = read_day(spark, day_folder).withColumn(INDEX, F.coalesce(INDEX, F.lit(index_code)))
+    rows = refine(raw, trade_date)
     table = Table.ensure(spark, refined, REFINED_TABLE)
     table.overwrite(rows, partitions_of(rows.limit(1), table.keys), regroup=False)
     return table
@@ -42,6 +47,17 @@ def publish_days(raw_snapshot: DataFrame, refined: TableAddress) -> Table:
     return table
 
 
+def republish(raw: Folder, days: DataFrame, published: Table) -> None:
+    """Publish again, in full, each day whose keys occur in ``days`` and that has raw folders."""
+    # The folders mes=2 and mes=02 are parts of the same published day.
+    day = F.concat_ws("-", *padded_day_keys().values()).alias("day")
+    folders = with_keys(raw.partition_table().select("*", day), days.select(day), ["day"])
+    with cached(folders):
+        sources = partitions_of(folders, DAY_KEYS)
+        targets = partitions_of(folders.withColumns(padded_day_keys()), DAY_KEYS)
+    published.overwrite(refine(raw.read(sources)), targets)
+
+
 def backfill(spark: SparkSession, raw_root: str, output: str) -> Folder:
     """Refine all days below a raw root into day folders, leaving other days as they are."""
     folder = Folder(spark, output, REFINED_DAYS)

@@ -21,15 +21,19 @@ def _typed(text: Column, data_type: DataType) -> Column:
     return parse_iso_date(text) if isinstance(data_type, DateType) else text
 
 
+def with_declared_types(text: DataFrame) -> DataFrame:
+    """Turn exported text into the published table's types; unreadable values become null."""
+    return text.withColumns({each.name: _typed(text[each.name], each.dataType) for each in REFINED})
+
+
 def typed_rows(export_lines: DataFrame) -> DataFrame:
-    """One published row per well-formed line that is no header; unreadable values are null."""
+    """One published row per well-formed line that is no header."""
     line = ("export_id", "line_no")
     texts = [field_value(F.col("fields")[place]) for place in range(len(REFINED))]
-    return (
+    return with_declared_types(
         export_lines.select(*line, evaluated_once(_fields()).alias("fields"))
         .where(F.col("fields").isNotNull() & ~texts[0].eqNullSafe(INDEX))
         .select(*line, *(text.alias(name) for text, name in zip(texts, REFINED.names)))
-        .withColumns({each.name: _typed(F.col(each.name), each.dataType) for each in REFINED})
     )
 
 

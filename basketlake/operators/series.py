@@ -63,7 +63,11 @@ DAILY_CHANGES = (previous_values(), differences(), observation_gap())
 
 
 def along_series(
-    rows: DataFrame, *steps: LookBack, keys: Sequence[str] = SERIES, date: str = DATE
+    rows: DataFrame,
+    *steps: LookBack,
+    keys: Sequence[str] = SERIES,
+    date: str = DATE,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of all ``steps``, which share one shuffle and one sort."""
     order = [date, *(column for column in rows.columns if column not in (*keys, date))]
@@ -72,7 +76,7 @@ def along_series(
         return {name: value for step in steps for name, value in step.columns(window).items()}
 
     depth = max(step.depth for step in steps)
-    return OrderedGroups.of(rows, keys, order).look_back(depth, columns).rows()
+    return OrderedGroups.of(rows, keys, order, sized_by).look_back(depth, columns).rows()
 
 
 def continue_series(new: DataFrame, published: DataFrame, *steps: LookBack) -> DataFrame:
@@ -99,4 +103,5 @@ def continue_series(new: DataFrame, published: DataFrame, *steps: LookBack) -> D
     combined = new.withColumn("is_new", F.lit(True)).unionByName(
         context.withColumn("is_new", F.lit(False))
     )
-    return along_series(materialize(combined, "context"), *steps).where("is_new").drop("is_new")
+    in_reach = new.unionByName(published.where(date >= first_date - _RECENT))
+    return along_series(combined, *steps, sized_by=in_reach).where("is_new").drop("is_new")

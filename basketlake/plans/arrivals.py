@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake.functions.days import day_keys_in_path
-from basketlake.jobs.arrivals import merge_relanded_files, refine_announced_folders
+from basketlake.jobs.arrivals import (
+    merge_relanded_files,
+    publish_announced_days,
+    refine_announced_folders,
+)
 from basketlake.jobs.refining import publish_days
 from basketlake.operators import notifications, uploads
 from basketlake.plans.shared_sql import (
@@ -91,6 +95,18 @@ NOTIFICATION_TRIGGERED_REFINE_SQL = "SELECT * FROM " + refined_from(
 )
 
 
+def announced_days_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published table after the raw day folders that any notification names were refined."""
+    lake = Workspace(spark)
+    raw = lake.store_raw(load(spark, data_dir, "raw_snapshot"))
+    messages = load(spark, data_dir, "notifications")
+    return publish_announced_days(messages, raw.location, lake.refined, "s3://").read()
+
+
+ANNOUNCED_DAYS_PUBLISH_SQL = f"""
+SELECT * FROM {REFINED_RAW} SEMI JOIN ({NOTIFICATION_PARTITIONS_SQL}) USING (ano, mes, dia)"""
+
+
 def stream_refine_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published table after refining the uploads as a stream."""
     lake = Workspace(spark)

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlake.session import scratch_scope
-from basketlake.sources.folders import Folder
+from basketlake.sources.folders import Folder, Partition
 
 BATCH_ID = "batch_id"
 BUCKET = "bucket"
@@ -58,13 +58,18 @@ def record(rows: DataFrame, batch_id: int, location: str, keys: Sequence[str] =
 
 def upsert_by_day(rows: DataFrame, location: str, time: str, keys: Sequence[str]) -> None:
     """Replace rows by their keys in a table that is partitioned by the day of ``time``."""
-    filed = rows.withColumn(DAY, day_of(time))
+    filed = with_day(rows, time)
     Folder.like(filed, location, [DAY]).upsert(filed, keys)
 
 
-def day_of(time: str) -> Column:
-    """The date of a timestamp column."""
-    return F.col(time).cast("date")
+def with_day(rows: DataFrame, time: str) -> DataFrame:
+    """Add the day of a timestamp column."""
+    return rows.withColumn(DAY, F.col(time).cast("date"))
+
+
+def on_days(rows: DataFrame, days: Sequence[Partition]) -> DataFrame:
+    """The rows that belong in the given day partitions."""
+    return rows.where(F.col(DAY).cast("string").isin([day for (day,) in days]))
 
 
 def with_bucket(rows: DataFrame, *keys: str) -> DataFrame:

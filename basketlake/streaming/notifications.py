@@ -16,7 +16,7 @@ from basketlake.operators.notifications import (
 from basketlake.schemas import DAY_KEYS
 from basketlake.session import cached
 from basketlake.sources.folders import Folder, Partition, partitions_of
-from basketlake.streaming.batches import DAY, day_of, record, start
+from basketlake.streaming.batches import DAY, on_days, record, start, with_day
 
 BURST_GAP = datetime.timedelta(minutes=5)
 ANNOUNCEMENT_PATIENCE = datetime.timedelta(hours=1)
@@ -61,14 +61,14 @@ def track_trigger_delays(
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumn(DAY, day_of("at"))) as events:
+        with cached(with_day(batch, "at")) as events:
             journal = record(events, batch_id, f"{work_dir}/events", [DAY])
             earliest_upload = (F.col("at") - F.lit(ANNOUNCEMENT_PATIENCE)).cast("date")
             reach = events.select(F.explode(F.array(earliest_upload, DAY)).alias(DAY))
             days = partitions_of(reach, [DAY])
         context = journal.read(list({*days, *map(_next_day, days)}))
-        delays = trigger_delays(context, ANNOUNCEMENT_PATIENCE).withColumn(DAY, day_of("landed_at"))
-        revised = delays.where(F.col(DAY).cast("string").isin([day for (day,) in days]))
+        delays = trigger_delays(context, ANNOUNCEMENT_PATIENCE)
+        revised = on_days(with_day(delays, "landed_at"), days)
         Folder.like(revised, output, [DAY]).overwrite(revised, days)
 
     return start(arrival_events(raw_files, notifications), apply_batch, output, work_dir, interval)

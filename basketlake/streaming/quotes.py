@@ -12,11 +12,12 @@ from basketlake.sources.folders import Folder, partitions_of
 from basketlake.streaming.batches import (
     BUCKET,
     DAY,
-    day_of,
+    on_days,
     record,
     start,
     upsert_by_day,
     with_bucket,
+    with_day,
 )
 
 _QUOTE = ("page_id", "url", "fetched_at", "price")
@@ -31,7 +32,7 @@ def build_candles(
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumn(DAY, day_of("fetched_at"))) as pages:
+        with cached(with_day(batch, "fetched_at")) as pages:
             record(pages.where(~quotes.has_price()), batch_id, f"{work_dir}/unpriced", [DAY])
             priced = pages.where(quotes.has_price()).select(*_QUOTE, DAY)
             history = record(priced, batch_id, f"{work_dir}/prices", [DAY])
@@ -50,7 +51,7 @@ def track_moving_prices(
     """Keep the mean and deviation of each URL's price in sliding windows of one hour.
 
     Windows are never closed, since a page may come at any time: the state is a few numbers per
-    URL and quarter hour, and belongs in the RocksDB state store on a cluster.
+    URL and quarter hour, which the library's session keeps on disk.
     """
 
     def apply_batch(windows: DataFrame, _batch_id: int) -> None:
@@ -99,25 +100,23 @@ def alert_on_price_jumps(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             history = record(batch, batch_id, f"{work_dir}/prices", [DAY])
-            arrived = quotes.daily_closes(history.read(partitions_of(batch, [DAY])))
-            closing = arrived.withColumnRenamed("quote_date", DAY)
-            closes = Folder.like(closing, f"{work_dir}/closes", [DAY])
-            closes.overwrite(closing)
-
-            by_day = Window.partitionBy("url").orderBy(DAY)
-            steps = closes.read().withColumn("next_day", F.lead(DAY).over(by_day))
-            reach = with_keys(steps, batch, ["url", DAY]).select(
-                F.explode(F.array_compact(F.array(DAY, "next_day"))).alias(DAY)
-            )
-            days = partitions_of(reach, [DAY])
-        openers = steps.where(F.col("next_day").cast("string").isin([day for (day,) in days]))
-        prices = history.read(days).select(*_QUOTE, DAY).unionByName(
-            openers.select("url", "close.*", F.col("next_day").alias(DAY))
-        )
-        jumps = quotes.price_jumps(prices, threshold, keys=["url", DAY])
-        alerts = jumps.withColumn(DAY, day_of("fetched_at"))
+            touched = history.read(partitions_of(batch, [DAY]))
+            closes = _update_closes(touched, f"{work_dir}/closes")
+            both_days = F.explode(F.array_compact(F.array(DAY, "next_day"))).alias(DAY)
+            days = partitions_of(with_keys(closes, batch, ["url", DAY]).select(both_days), [DAY])
+        openers = on_days(closes.select("url", "close.*", F.col("next_day").alias(DAY)), days)
+        prices = history.read(days).select(*_QUOTE, DAY).unionByName(openers)
+        alerts = with_day(quotes.price_jumps(prices, threshold, keys=["url", DAY]), "fetched_at")
         Folder.like(alerts, output, [DAY]).overwrite_exactly(alerts, days)
 
-    positive = quotes.extract_prices(quote_pages).where(F.col("price") > 0)
-    stream = positive.select(*_QUOTE, day_of("fetched_at").alias(DAY))
-    return start(stream, apply_batch, output, work_dir, interval)
+    positive = quotes.extract_prices(quote_pages).where(F.col("price") > 0).select(*_QUOTE)
+    return start(with_day(positive, "fetched_at"), apply_batch, output, work_dir, interval)
+
+
+def _update_closes(whole_days: DataFrame, location: str) -> DataFrame:
+    """Store the closes of some days, and return all closes with each URL's ``next_day``."""
+    closing = quotes.daily_closes(whole_days).withColumnRenamed("quote_date", DAY)
+    closes = Folder.like(closing, location, [DAY])
+    closes.overwrite(closing)
+    next_day = F.lead(DAY).over(Window.partitionBy("url").orderBy(DAY))
+    return closes.read().withColumn("next_day", next_day)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketlake.functions.days import padded_day_keys
+from basketlake.jobs.refining import republish
 from basketlake.operators import uploads
-from basketlake.operators.joins import attach, with_keys
-from basketlake.operators.refine import refine, refine_dated
+from basketlake.operators.joins import attach
+from basketlake.operators.refine import refine_dated
 from basketlake.schemas import DATE, DAY_KEYS, INDEX, SNAPSHOT
 from basketlake.session import cached
 from basketlake.sources.catalog import Table, TableAddress
@@ -48,22 +48,17 @@ def follow_raw_folders(
     """Watch the raw table's folders, and publish a day again whenever a new file lands in it.
 
     A batch may hold only part of a day, so it only says which days to read in full. A file that
-    is rewritten under its old name is not noticed; such producers need the notification job.
+    is rewritten under its old name is not noticed; such producers need ``publish_announced_days``.
     """
     raw = Folder(spark, raw_root, RAW_TABLE)
     table = Table.ensure(spark, refined, REFINED_TABLE)
-    # The folders mes=2 and mes=02 are parts of the same published day.
-    published_day = F.concat_ws("-", *padded_day_keys().values()).alias("published_day")
 
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        folders = raw.partition_table().select("*", published_day)
-        with cached(with_keys(folders, batch, ["published_day"])) as touched:
-            rows = refine(raw.read(partitions_of(touched, DAY_KEYS)))
-            table.overwrite(rows, partitions_of(touched.withColumns(padded_day_keys()), DAY_KEYS))
+    def apply_batch(days: DataFrame, _batch_id: int) -> None:
+        republish(raw, days, table)
 
     # A file that is gone by the time it is read was replaced by one that a later batch brings.
     arrivals = stream_input(spark, "raw_snapshot", raw_root, files_per_batch, skip_missing=True)
-    return start(arrivals.select(published_day), apply_batch, table.name, work_dir, interval)
+    return start(arrivals.select(*DAY_KEYS), apply_batch, table.name, work_dir, interval)
 
 
 def serve_current_portfolios(

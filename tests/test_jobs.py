@@ -7,12 +7,14 @@ from collections import Counter
 from pathlib import Path
 from unittest import mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
 from basketlake.jobs import analysis, arrivals, compaction, landing, quotes, refining, repairs
 from basketlake.operators.summaries import stock_stats
-from basketlake.schemas import DATE, INDEX, TICKER
+from basketlake.schemas import DATE, INDEX, MEMBER_FIELDS, TICKER
 from basketlake.sources.catalog import MissingTableError, Table
 from basketlake.sources.inputs import load
 from basketlake.sources.layouts import REFINED_TABLE, Layout
@@ -84,6 +86,36 @@ def test_publishing_a_day_leaves_the_files_of_other_partitions_alone(spark, lake
     assert files_outside(lake.refined.location, "2025-07-10") == before
 
 
+def test_files_of_a_single_index_with_the_apis_spelling_are_published(spark, lake, tmp_path):
+    folder = tmp_path / DAY_10
+    folder.mkdir(parents=True)
+    member = dict(zip(MEMBER_FIELDS, raw_row("A", 10)[1:]), extra=1)
+    pq.write_table(pa.Table.from_pylist([member]), folder / "data.parquet")
+    published = refining.publish_day(spark, str(folder), lake.refined, index_code="IX")
+    assert_same_rows(published.read(), [refined_row("A", 10)])
+
+
+def test_only_announced_days_of_the_raw_table_are_published(spark, lake):
+    raw = lake.store_raw(table(spark, "raw_snapshot", [raw_row("A", 10), raw_row("A", 11)]))
+    keys = [f"raw/{DAY_10}/a", f"raw/{DAY_10}/b", "raw-copy/ano=2025/mes=07/dia=11/a", "raw/a"]
+    messages = table(spark, "notifications", [announcement(*each) for each in enumerate(keys)])
+    root = "s3://landing/raw"
+    published = arrivals.publish_announced_days(messages, raw.location, lake.refined, root)
+    assert_same_rows(published.read(), [refined_row("A", 10)])
+
+
+def test_a_csv_file_is_analysed_by_its_column_names(spark, lake, tmp_path):
+    lines = [
+        "data_pregao,percentual_participacao_acao,note,nome_acao",
+        '2025-07-10,1.5,x,"A ""B"", C"',
+        '2025-07-11,2.5,x,"A ""B"", C"',
+        '2025-07-11,"2,5",x,D',
+    ]
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    top = analysis.analyse_csv_files(spark, str(tmp_path / "export.csv"), lake.reports)
+    assert [row[:4] for row in rows_of(top)] == [(1, 'A "B", C', 2, 2.0), (2, "D", 1, None)]
+
+
 def test_a_day_by_ticker_loses_the_tickers_that_are_gone(spark, lake):
     for rows in ([raw_row("A", 11)], [raw_row("A", 10), raw_row("B", 10)], [raw_row("A/b", 10)]):
         lake.store_raw(table(spark, "raw_snapshot", rows))
