@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from basketlake.functions.days import day_keys_in_path
 from basketlake.operators import payloads as responses
 from basketlake.operators.joins import attach
 from basketlake.schemas import DAY_KEYS, INDEX
-from basketlake.session import cached, small_table
+from basketlake.session import materialize
 from basketlake.sources.catalog import Table, TableAddress
 from basketlake.sources.folders import partitions_of, write_report
 from basketlake.sources.layouts import RAW_TABLE
@@ -23,11 +22,12 @@ def land_payloads(payloads: DataFrame, raw: TableAddress, reports: str) -> Table
     Unusable responses are listed with their outcome in ``<reports>/unusable_payloads``.
     """
     table = Table.ensure(payloads.sparkSession, raw, RAW_TABLE)
-    with cached(responses.with_outcome(payloads)) as triaged:
-        unusable = responses.outcome_report(triaged.where(~responses.is_usable()))
-        write_report(unusable, reports, "unusable_payloads")
-        winners = responses.latest_captures(triaged.where(responses.is_usable()))
-        table.upsert(responses.raw_rows(winners), [INDEX])
+    # Without their bodies the outcomes are small, and each body is checked only once.
+    triaged = materialize(responses.with_outcome(payloads).drop("body"), "triaged")
+    unusable = responses.outcome_report(triaged.where(~responses.is_usable()))
+    write_report(unusable, reports, "unusable_payloads")
+    winners = responses.latest_captures(triaged.where(responses.is_usable()))
+    table.upsert(responses.raw_rows(payloads.join(winners, "payload_id", "left_semi")), [INDEX])
     return table
 
 
@@ -48,13 +48,9 @@ def register_uploads(raw_files: DataFrame, raw: TableAddress) -> DataFrame:
         .groupBy(*table.keys)
         .agg(F.count("*").alias("upload_count"))
     )
-    known = set(table.registered_partitions())
+    known = table.registered_partitions()
     table.add_partitions(partitions_of(named, table.keys))
-    listed = small_table(
-        spark,
-        [(*partition, partition not in known) for partition in table.registered_partitions()],
-        StructType([StructField(key, StringType()) for key in table.keys]).add(
-            "is_new", BooleanType()
-        ),
-    )
-    return attach(listed, named, table.keys, "left").fillna(0, "upload_count")
+    listed = table.as_table(table.registered_partitions())
+    before = table.as_table(known).withColumn("is_new", F.lit(False))
+    described = attach(attach(listed, before, table.keys, "left"), named, table.keys, "left")
+    return described.fillna({"is_new": True, "upload_count": 0})

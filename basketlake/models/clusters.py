@@ -4,7 +4,7 @@ The search starts from equal groups by mean weight and can only improve on them.
 cannot be given such a start, and its random one depends on how the rows are partitioned.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from basketlake.functions.aggregates import exact_mean, sample_deviation
@@ -15,7 +15,7 @@ from basketlake.sources.folders import write_report
 
 FEATURES = ("mean_weight", "weight_deviation", "log_quantity")
 
-Centres = dict[int, tuple[float, ...]]
+Centres = list[list[float]]
 
 _SCALED = tuple(f"scaled_{feature}" for feature in FEATURES)
 # Partial sums arrive in any order. Dropping the last digits makes every run give the same groups.
@@ -38,13 +38,13 @@ def cluster_stocks(refined_history: DataFrame, model_dir: str, clusters: int = 4
             for name, feature, (mean, deviation) in zip(_SCALED, FEATURES, moments)
         }
     )
-    centres = _settle(scaled, _equal_groups(scaled, clusters), clusters)
+    start = _equal_groups(scaled, clusters)
+    centres = _settle(scaled, start, clusters) if start else []
 
     scaling = [(feature, *pair) for feature, pair in zip(FEATURES, moments)]
-    centre_rows = [(cluster, list(centre)) for cluster, centre in centres.items()]
     for name, rows, schema in (
         ("scaling", scaling, "feature string, mean double, deviation double"),
-        ("centres", centre_rows, "cluster_id int, centre array<double>"),
+        ("centres", enumerate(centres), "cluster_id int, centre array<double>"),
     ):
         write_report(small_table(spark, rows, schema).coalesce(1), model_dir, name)
     cluster = _nearest(centres)["cluster"] if centres else F.lit(0)
@@ -70,44 +70,49 @@ def _equal_groups(scaled: DataFrame, clusters: int) -> Centres:
         .rows()
     )
     group = F.floor((F.col("place") - 1) * clusters / F.col("stocks"))
-    means = ranked.groupBy(group).agg(_mean_point()).collect()
-    return {cluster: tuple(centre) for cluster, centre in means}
+    return [centre for _, centre in sorted(ranked.groupBy(group).agg(_mean_point()).collect())]
 
 
 def _nearest(centres: Centres) -> Column:
     """The squared ``distance`` to the nearest centre and its ``cluster``; ties go to the first."""
 
-    def option(cluster: int) -> Column:
-        gaps = [F.col(name) - value for name, value in zip(_SCALED, centres[cluster])]
-        distance = sum(gap * gap for gap in gaps)
-        return F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster"))
-
-    return F.array_min(F.array(*map(option, centres)))
+    def option(centre: Column, cluster: Column) -> Column:
+        distance = sum((F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(_SCALED))
+        return F.struct(distance.alias("distance"), cluster.alias("cluster"))
+
+    return F.array_min(F.transform(F.lit(centres), option))
+
+
+def _groups(scaled: DataFrame, centres: Centres, previous: Centres | None) -> list[Row]:
+    """A summary of the stocks nearest to each centre that has any."""
+    former = _nearest(previous)["cluster"] if previous else F.lit(None)
+    point = F.array(*_SCALED)
+    summary = (
+        scaled.withColumns({"nearest": _nearest(centres), "former": former})
+        .groupBy("nearest.cluster")
+        .agg(
+            _mean_point(),
+            F.count("*").alias("stocks"),
+            F.count_if(F.col("nearest.cluster") == F.col("former")).alias("stayed"),
+            F.max(F.struct("nearest.distance", point.alias("point"))).alias("farthest"),
+            (F.min(point) != F.max(point)).alias("divisible"),
+        )
+    )
+    return sorted(summary.collect())
 
 
 def _settle(scaled: DataFrame, centres: Centres, clusters: int) -> Centres:
     """Move the centres to their stocks' means until hardly any stock would change its group."""
     previous = None
-    for _ in range(_MAX_STEPS if centres else 0):
-        cluster = _nearest(centres)["cluster"]
-        stayed = F.count_if(cluster == _nearest(previous)["cluster"]) if previous else F.lit(0)
-        groups = (
-            scaled.groupBy(cluster.alias("cluster"))
-            .agg(
-                _mean_point(),
-                F.count("*").alias("stocks"),
-                stayed.alias("stayed"),
-                F.max(F.array(_nearest(centres)["distance"], *_SCALED)).alias("farthest"),
-                (F.min(F.struct(*_SCALED)) != F.max(F.struct(*_SCALED))).alias("divisible"),
-            )
-            .collect()
-        )
-        if sum(g.stayed for g in groups) >= _SETTLED_SHARE * sum(g.stocks for g in groups):
+    for _ in range(_MAX_STEPS):
+        groups = _groups(scaled, centres, previous)
+        stayed = sum(group.stayed for group in groups) / sum(group.stocks for group in groups)
+        if stayed >= _SETTLED_SHARE:
             return previous
-        previous, centres = centres, {group.cluster: tuple(group.centre) for group in groups}
+        previous, centres = centres, [group.centre for group in groups]
         outliers = [group.farthest for group in groups if group.divisible]
         if len(centres) < clusters and outliers:
             # A group without stocks starts again from the stock that fits its own group worst.
-            centres[min(set(range(clusters)) - set(centres))] = tuple(max(outliers)[1:])
+            centres.append(max(outliers).point)
             previous = None
     return centres

@@ -58,7 +58,7 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], outcome: Column)
 
 
 def fit_least_absolute(
-    examples: DataFrame, features: Sequence[str], target: Column, passes: int = 5
+    examples: DataFrame, features: Sequence[str], target: Column, passes: int = 3
 ) -> LinearModel:
     """A model without intercept that aims at the least absolute error, so outliers barely count.
 

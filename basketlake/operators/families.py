@@ -6,19 +6,25 @@ large group of copies costs no more than a single index.
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.operators.graph import distances_to_smallest
-from basketlake.operators.joins import attach
-from basketlake.operators.overlap import PAIR, candidate_pairs, shared_members, with_remainder
+from basketlake.operators.joins import attach, multiply
+from basketlake.operators.overlap import (
+    PAIR,
+    candidate_pairs,
+    shared_members,
+    ticker_bit,
+    with_remainder,
+)
 from basketlake.operators.positions import latest_snapshots
 from basketlake.schemas import INDEX, SERIES, TICKER
 from basketlake.session import materialize
 
 MIN_SIMILARITY = Fraction(4, 5)
 
-_COPIES_PER_SALT = 2000
+_COPIES_PER_BLOCK = 500
 
 
 def _distinct_memberships(history: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -27,30 +33,42 @@ def _distinct_memberships(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     members = materialize(latest.select(*SERIES).distinct(), "members")
     # Two independent 64-bit hashes, summed so that the order of the members does not matter.
     sums = [F.sum(F.xxhash64(F.lit(seed), TICKER).cast("decimal(20,0)")) for seed in (1, 2)]
-    hashed = members.groupBy(INDEX).agg(F.count("*").alias("size"), F.struct(*sums).alias("hash"))
+    hashed = members.groupBy(INDEX).agg(
+        F.count("*").alias("size"),
+        F.struct(*sums).alias("hash"),
+        F.bit_xor(ticker_bit()).alias("bits"),
+    )
     groups = hashed.groupBy("size", "hash").agg(
         F.min(INDEX).alias("representative"), F.count("*").alias("copies")
     )
     indexes = materialize(attach(hashed, groups, ["size", "hash"]).drop("hash"), "indexes")
     representatives = indexes.where(F.col(INDEX) == F.col("representative"))
-    return indexes, attach(members, representatives.select(INDEX, "size"), [INDEX])
+    return indexes, attach(members, representatives.drop("representative"), [INDEX])
 
 
 def _links(members: DataFrame, min_similarity: Fraction) -> DataFrame:
     """The pairs of representatives with that Jaccard similarity, decided in whole numbers."""
     shared, either = min_similarity.numerator, min_similarity.denominator
+
+    def suffices(overlap: Column, both_sizes: Column) -> Column:
+        return overlap * (shared + either) >= shared * both_sizes
+
     members = with_remainder(members, F.lit(1))
     remainder, size = F.col("remainder"), F.col("size")
+    as_smaller = members.where(suffices(remainder, 2 * size))
+    as_larger = members.where(remainder * either >= shared * size)
+
     both_sizes = F.col("size_a") + F.col("size_b")
-    candidates = candidate_pairs(
-        members.where(remainder * (shared + either) >= 2 * shared * size),
-        members.where(remainder * either >= shared * size),
-        (F.struct("size_a", PAIR[0]) < F.struct("size_b", PAIR[1]))
-        & (F.least("remainder_a", "remainder_b") * (shared + either) >= shared * both_sizes),
-    )
+    # Each bit in which two signatures differ takes a ticker that only one of the two holds.
+    unshared = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
+    most_shared = F.least("remainder_a", "remainder_b", F.floor((both_sizes - unshared) / 2))
+    in_order = F.struct("size_a", PAIR[0]) < F.struct("size_b", PAIR[1])
+    possible = in_order & suffices(most_shared, both_sizes)
+    candidates = candidate_pairs(as_smaller, as_larger, possible)
     return (
-        shared_members(candidates, members.select(*SERIES, "size"))
-        .groupBy(F.col(PAIR[0]).alias("source"), F.col(PAIR[1]).alias("target"))
+        shared_members(candidates, members.select(*SERIES, "size", "copies"))
+        .withColumnsRenamed(dict(zip(PAIR, ("source", "target"))))
+        .groupBy("source", "target", "copies_a", "copies_b")
         .agg(
             F.count("*").alias("shared_count"),
             (F.max(both_sizes) - F.count("*")).alias("union_count"),
@@ -59,22 +77,32 @@ def _links(members: DataFrame, min_similarity: Fraction) -> DataFrame:
     )
 
 
+def _between_all_copies(links: DataFrame, indexes: DataFrame) -> DataFrame:
+    """Repeat each link for every copy ``one`` of its source and ``other`` of its target.
+
+    The copies are split into blocks, and each task combines one block with one other.
+    """
+
+    def every_block(copies: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.floor(F.col(copies) / _COPIES_PER_BLOCK)))
+
+    tiles = links.withColumn("source_block", every_block("copies_a"))
+    tiles = materialize(tiles.withColumn("target_block", every_block("copies_b")), "tiles")
+    block = F.pmod(F.xxhash64(INDEX), F.floor(F.col("copies") / _COPIES_PER_BLOCK) + 1)
+    copies = indexes.select("representative", block, INDEX)
+    source, target = ("source", "source_block"), ("target", "target_block")
+    ones = attach(tiles, copies.toDF(*source, "one"), source)
+    others = attach(tiles.select(*source, *target), copies.toDF(*target, "other"), target)
+    return multiply(ones, others, [*source, *target])
+
+
 def similar_indexes(history: DataFrame, min_similarity: Fraction = MIN_SIMILARITY) -> DataFrame:
     """Every pair of indexes that share at least that part of the tickers in either."""
     indexes, members = _distinct_memberships(history)
     copied = indexes.where((F.col(INDEX) == F.col("representative")) & (F.col("copies") > 1))
-    links = _links(members, min_similarity).union(copied.select(INDEX, INDEX, "size", "size"))
-
-    salts = F.ceil(F.col("copies") / _COPIES_PER_SALT)
-    sources = indexes.select(F.col("representative").alias("source"), F.col(INDEX).alias("one"))
-    targets = indexes.select(
-        F.col("representative").alias("target"),
-        F.pmod(F.xxhash64(INDEX), salts).alias("salt"),
-        F.col(INDEX).alias("other"),
-    )
-    salted = attach(links, targets.select("target", "salt").distinct(), ["target"])
+    with_themselves = copied.select(INDEX, INDEX, "copies", "copies", "size", "size")
     return (
-        attach(attach(salted, sources, ["source"]), targets, ["target", "salt"])
+        _between_all_copies(_links(members, min_similarity).union(with_themselves), indexes)
         .where((F.col("source") != F.col("target")) | (F.col("one") < F.col("other")))
         .select(
             F.least("one", "other").alias("index_a"),

@@ -5,7 +5,6 @@ step is stored in the shared folder, which keeps plans short and survives lost e
 """
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,14 +59,15 @@ def distances_to_smallest(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(_both_ways(edges), "edges")
     smallest = F.least("source", F.min("target"))
+    is_news = smallest != F.col("source")
     known = edges.groupBy("source").agg(
-        smallest.alias("smallest"), (smallest != F.col("source")).cast("int").alias("distance")
+        smallest.alias("smallest"), is_news.cast("int").alias("distance"), is_news.alias("is_news")
     )
-    for distance in count(1):
-        news = known.where(F.col("distance") == distance)
-        if news.isEmpty():
-            return known.withColumnRenamed("source", "node")
-        told = attach(edges, news, ["source"]).select("target", "smallest", F.lit(distance + 1))
-        best = F.min(F.struct("smallest", "distance")).alias("best")
-        learned = known.union(told).groupBy("source").agg(best).select("source", "best.*")
-        known = materialize(learned, "distances")
+    while not known.where("is_news").isEmpty():
+        told = attach(edges, known.where("is_news"), ["source"]).select(
+            "target", "smallest", F.col("distance") + 1, "is_news"
+        )
+        heard = known.withColumn("is_news", F.lit(False)).union(told)
+        best = F.min(F.struct("smallest", "distance", "is_news")).alias("best")
+        known = materialize(heard.groupBy("source").agg(best).select("source", "best.*"), "known")
+    return known.select(F.col("source").alias("node"), "smallest", "distance")

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlake.session import shuffle_partitions
+
 
 def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Give each of ``rows`` the remaining columns of the ``other`` rows with the same keys."""
@@ -19,6 +21,15 @@ def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(other.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def multiply(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join on salted, non-null keys whose output may be far larger than its input.
+
+    Spark sizes tasks by their input and would merge these into one, so their number is fixed.
+    """
+    tasks = shuffle_partitions(left)
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), list(keys))
+
+
 def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``other``."""
     return attach(rows, other.select(*keys).distinct(), keys, "left_semi")

@@ -17,8 +17,8 @@ from basketlake.operators.joins import attach
 from basketlake.session import materialize, shuffle_partitions, small_table
 
 HOT_GROUP_SETTING = "spark.basketlake.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 200_000
 
+_SMALLEST_HOT_GROUP = 20_000
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
 _SLICE = "_slice"
 _PLACE = "_place"
@@ -56,21 +56,20 @@ def max_of(value: Column) -> Fold:
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys of the groups that are too large for one task, or ``None`` if there are none.
 
-    There are at most as many as shuffle partitions: a group outside that many largest ones is
-    smaller than an average partition, and needs no special care.
+    Unless the session sets a size, a group is hot if it outweighs an average shuffle partition.
+    Either way there are never more hot groups than partitions.
     """
-    spark = rows.sparkSession
-    threshold = int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / threshold)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    largest = (
-        sizes.where(F.col("count") >= threshold * fraction)
-        .orderBy(F.desc("count"))
-        .limit(shuffle_partitions(rows))
-        .select(*keys)
-    )
-    found = largest.collect()
-    return small_table(spark, found, largest.schema) if found else None
+    spark, partitions = rows.sparkSession, shuffle_partitions(rows)
+    chosen_size = spark.conf.get(HOT_GROUP_SETTING, None)
+    least_rows = int(chosen_size or _SMALLEST_HOT_GROUP)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / least_rows)
+    sample = rows.select(*keys).sample(fraction, seed=0).select(F.struct(*keys).alias("group"))
+    # The rollup adds a row without a group, which holds the size of the whole sample.
+    sizes = sample.rollup("group").count().where(F.col("count") >= least_rows * fraction)
+    largest = dict(sizes.orderBy(F.desc("count")).take(partitions + 1))
+    average_partition = largest.pop(None, 0) / partitions
+    hot = [group for group, size in largest.items() if chosen_size or size > average_partition]
+    return small_table(spark, hot, rows.select(*keys).schema) if hot else None
 
 
 @dataclass(frozen=True)

@@ -9,14 +9,14 @@ pairs similarity search").
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.operators.joins import attach
+from basketlake.operators.joins import attach, multiply
 from basketlake.operators.ordered_groups import OrderedGroups, sum_of
 from basketlake.schemas import INDEX, TICKER
 from basketlake.session import materialize
 
 PAIR = (f"{INDEX}_a", f"{INDEX}_b")
 
-_HOLDERS_PER_SALT = 2000
+_HOLDERS_PER_SALT = 500
 
 
 def _side(members: DataFrame, suffix: str) -> DataFrame:
@@ -24,6 +24,11 @@ def _side(members: DataFrame, suffix: str) -> DataFrame:
     return members.withColumnsRenamed({column: f"{column}_{suffix}" for column in own})
 
 
+def ticker_bit() -> Column:
+    """One of 64 bits for the row's ticker, from which to build signatures that rule pairs out."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(TICKER), F.lit(64)))
+
+
 def with_remainder(members: DataFrame, amount: Column) -> DataFrame:
     """Add ``remainder``: the index's total ``amount`` in this ticker and all more common ones."""
     holders = members.groupBy(TICKER).agg(F.count("*").alias("holders"))
@@ -42,7 +47,7 @@ def candidate_pairs(first: DataFrame, second: DataFrame, possible: Column) -> Da
     salts = F.ceil(F.col("holders") / _HOLDERS_PER_SALT)
     everywhere = first.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     spread = second.withColumn("salt", F.pmod(F.xxhash64(INDEX), salts))
-    met = _side(everywhere, "a").join(_side(spread, "b"), [TICKER, "salt"])
+    met = multiply(_side(everywhere, "a"), _side(spread, "b"), [TICKER, "salt"])
     return met.where(possible).select(*PAIR).distinct()
 
 

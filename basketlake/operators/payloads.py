@@ -76,15 +76,11 @@ def raw_rows(valid: DataFrame) -> DataFrame:
 
 
 def latest_captures(usable: DataFrame) -> DataFrame:
-    """Of usable payloads, the last try of each page of each index's latest capture of a day.
-
-    The winners are chosen from the small columns alone, so that no body is shuffled by index.
-    """
+    """The ``payload_id`` of the last try of each page of each index's latest capture of a day."""
     pages = usable.groupBy(*CAPTURE, "page_number").agg(F.max("payload_id").alias("payload_id"))
     day = F.col("captured_at").cast("date").alias("day")
     latest = usable.groupBy(INDEX, day).agg(F.max("captured_at").alias("captured_at"))
-    winners = attach(pages, latest, CAPTURE, "left_semi")
-    return usable.join(winners, "payload_id", "left_semi")
+    return attach(pages, latest, CAPTURE, "left_semi")
 
 
 def capture_completeness(payloads: DataFrame) -> DataFrame:

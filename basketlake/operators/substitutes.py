@@ -5,13 +5,17 @@ large group of copies, in linear time. An exact search then looks only for partn
 beat the first find by more than the tolerance, so the result never depends on luck.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.operators.joins import attach
-from basketlake.operators.overlap import PAIR, candidate_pairs, shared_members, with_remainder
+from basketlake.operators.overlap import (
+    PAIR,
+    candidate_pairs,
+    shared_members,
+    ticker_bit,
+    with_remainder,
+)
 from basketlake.operators.positions import latest_snapshots, positions
 from basketlake.operators.ranking import first_rows_per_group
 from basketlake.schemas import INDEX, SERIES, TICKER, WEIGHT
@@ -31,20 +35,9 @@ def nearest_indexes(
     vectors = with_remainder(_unit_vectors(history), F.col("share") ** 2)
     likely = _same_signature(vectors).union(_with_leader_of_main_ticker(vectors))
     first_finds = materialize(_best(_scored(likely.distinct(), vectors)), "first-finds")
-
-    found = first_finds.select(F.col(PAIR[0]).alias(INDEX), "similarity")
-    needed = F.greatest(F.col("similarity") + tolerance, F.lit(sure_from)) ** 2 - _FLOAT_SLACK
-    offers = vectors.where(F.col("remainder") >= sure_from**2 - _FLOAT_SLACK)
-    best_offers = offers.groupBy(TICKER).agg(F.max("remainder").alias("best_offer"))
-    searches = (
-        attach(attach(offers, best_offers, [TICKER]), found, [INDEX], "left")
-        .withColumn("needed", needed)
-        .where(F.col("remainder") * F.col("best_offer") >= F.col("needed"))
-    )
-    could_be_better = F.col("remainder_a") * F.col("remainder_b") >= F.col("needed_a")
-    later_finds = _scored(candidate_pairs(searches, offers, could_be_better), vectors)
-    best = _best(first_finds.union(later_finds)).where(F.col("similarity") >= report_from)
-    return best.toDF(INDEX, "nearest_index", "similarity")
+    rivals = _possibly_better(vectors, first_finds, sure_from, tolerance)
+    best = _best(first_finds.union(_scored(rivals, vectors)))
+    return best.where(F.col("similarity") >= report_from).toDF(INDEX, "nearest_index", "similarity")
 
 
 def _unit_vectors(history: DataFrame) -> DataFrame:
@@ -55,6 +48,38 @@ def _unit_vectors(history: DataFrame) -> DataFrame:
     return attach(weights, lengths, [INDEX]).select(*SERIES, share)
 
 
+def _possibly_better(
+    vectors: DataFrame, first_finds: DataFrame, sure_from: float, tolerance: float
+) -> DataFrame:
+    """Every pair that could reach ``sure_from`` and beat the first find by the tolerance.
+
+    The square of a similarity is at most the product of the squared shares that two indexes have
+    in the tickers they may have in common.
+    """
+    least = sure_from**2 - _FLOAT_SLACK
+    is_vital = 1 - F.col("share") ** 2 < least
+    signatures = vectors.groupBy(INDEX).agg(
+        F.bit_or(ticker_bit()).alias("held"),
+        F.bit_or(F.when(is_vital, ticker_bit()).otherwise(0)).alias("vital"),
+    )
+    offers = attach(vectors.where(F.col("remainder") >= least), signatures, [INDEX])
+    best_offers = vectors.groupBy(TICKER).agg(F.max("remainder").alias("best_offer"))
+    found = first_finds.select(F.col(PAIR[0]).alias(INDEX), "similarity")
+    to_beat = (F.col("similarity") + tolerance) ** 2 - _FLOAT_SLACK
+    searches = (
+        attach(attach(offers, best_offers, [TICKER]), found, [INDEX], "left")
+        .withColumn("needed", F.greatest(to_beat, F.lit(least)))
+        .where(F.col("remainder") * F.col("best_offer") >= F.col("needed"))
+    )
+
+    def holds_vital_tickers(one: str, other: str) -> Column:
+        return F.col(f"held_{one}").bitwiseAND(F.col(f"vital_{other}")) == F.col(f"vital_{other}")
+
+    enough_left = F.col("remainder_a") * F.col("remainder_b") >= F.col("needed_a")
+    possible = enough_left & holds_vital_tickers("a", "b") & holds_vital_tickers("b", "a")
+    return candidate_pairs(searches, offers, possible)
+
+
 def _same_signature(vectors: DataFrame) -> DataFrame:
     """Pair each index with one that lies on the same sides of some random hyperplanes."""
 
@@ -62,9 +87,8 @@ def _same_signature(vectors: DataFrame) -> DataFrame:
         direction = 2 * F.getbit(F.xxhash64(TICKER), F.lit(plane)) - 1
         return F.when(F.sum(F.col("share") * direction) > 0, 1 << plane).otherwise(0)
 
-    signature = reduce(lambda bits, bit: bits + bit, map(side, range(max(_SIGNATURE_LENGTHS))))
-    # The leading 1 keeps the buckets of different lengths apart.
-    prefixes = [F.col("signature") % (1 << bits) + F.lit(2.0**bits) for bits in _SIGNATURE_LENGTHS]
+    signature = sum(side(plane).cast("long") for plane in range(max(_SIGNATURE_LENGTHS)))
+    prefixes = [F.array(F.lit(bits), F.col("signature") % 2**bits) for bits in _SIGNATURE_LENGTHS]
     placed = (
         vectors.groupBy(INDEX)
         .agg(signature.alias("signature"))
@@ -92,6 +116,5 @@ def _scored(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def _best(scored: DataFrame) -> DataFrame:
-    return first_rows_per_group(scored, [PAIR[0]], [F.desc("similarity"), PAIR[1]], 1).drop(
-        "ranking"
-    )
+    ranked = first_rows_per_group(scored, [PAIR[0]], [F.desc("similarity"), PAIR[1]], 1)
+    return ranked.drop("ranking")

@@ -12,7 +12,8 @@ from basketlake.schemas import DAY_KEYS, INDEX, QUANTITY, SNAPSHOT, TICKER, WEIG
 
 def screen(raw_files: DataFrame, path: str = "object_key") -> DataFrame:
     """Add the day keys in each upload's ``path``, and a ``problem`` unless it can be refined."""
-    no_rows = F.coalesce(F.array_size("members"), F.lit(0)) == 0
+    # Counting one field of the members lets Spark skip the others.
+    no_rows = F.coalesce(F.array_size("members.cod"), F.lit(0)) == 0
     problem = F.when(date_of_day_keys().isNull(), "bad_day_keys").when(no_rows, "no_members")
     keyed = raw_files.withColumns(day_keys_in_path(F.col(path)))
     return keyed.withColumn("problem", problem)

@@ -79,9 +79,13 @@ class Folder:
         return found
 
     def partition_table(self) -> DataFrame:
-        """``stored_partitions`` as typed rows, for choosing partitions with column expressions."""
+        """``stored_partitions`` as rows, for choosing partitions with column expressions."""
+        return self.as_table(self.stored_partitions())
+
+    def as_table(self, partitions: Sequence[Partition]) -> DataFrame:
+        """Full partitions as rows with the types of the partition keys."""
         as_text = StructType([StructField(key, StringType()) for key in self.keys])
-        listed = small_table(self.spark, self.stored_partitions(), as_text)
+        listed = small_table(self.spark, partitions, as_text)
         return listed.select(*(F.col(k).cast(self.layout.schema[k].dataType) for k in self.keys))
 
     def files(self) -> DataFrame:
@@ -123,9 +127,8 @@ class Folder:
 
     def overwrite_exactly(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
         """Like ``overwrite``, but those of ``partitions`` that get no rows end up empty."""
-        with cached(rows):
-            filled = partitions_of(rows, self.keys)
-            self.overwrite(rows, filled)
+        filled = partitions_of(rows, self.keys)
+        self.overwrite(rows, filled)
         self.replace(rows.limit(0), self.existing(list(set(partitions) - set(filled))))
 
     def update(

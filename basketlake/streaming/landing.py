@@ -14,8 +14,6 @@ from basketlake.sources.folders import partitions_of
 from basketlake.sources.layouts import RAW_TABLE
 from basketlake.streaming.batches import BATCH_ID, record, start, upsert_by_day
 
-_INDEX_DAY = (INDEX, *DAY_KEYS)
-
 
 def land_arriving_payloads(
     payloads: DataFrame, raw: TableAddress, work_dir: str, interval: str | None = None
@@ -26,6 +24,7 @@ def land_arriving_payloads(
     up even if they arrive apart. The others are listed in ``<work_dir>/unusable_payloads``.
     """
     table = Table.ensure(payloads.sparkSession, raw, RAW_TABLE)
+    capture_day = day_keys_of(F.col("captured_at"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -34,14 +33,14 @@ def land_arriving_payloads(
             usable = batch.where(responses.is_usable())
             journal = record(usable, batch_id, f"{work_dir}/usable_payloads", DAY_KEYS)
             same_days = journal.read(partitions_of(usable, DAY_KEYS))
-        is_new = F.col(BATCH_ID) == batch_id
-        rivals = with_keys(same_days.drop("body"), same_days.where(is_new), _INDEX_DAY)
-        winners = responses.latest_captures(rivals)
-        changed = with_keys(winners, winners.where(is_new), _INDEX_DAY)
+        arrived = same_days.where(F.col(BATCH_ID) == batch_id)
+        winners = responses.latest_captures(same_days).withColumns(capture_day)
+        new_winners = winners.join(arrived, "payload_id", "left_semi")
+        changed = with_keys(winners, new_winners, [INDEX, *DAY_KEYS])
         to_land = same_days.join(changed, "payload_id", "left_semi")
         table.upsert(responses.raw_rows(to_land), [INDEX])
 
-    triaged = responses.with_outcome(payloads).withColumns(day_keys_of(F.col("captured_at")))
+    triaged = responses.with_outcome(payloads).withColumns(capture_day)
     return start(triaged, apply_batch, table.name, work_dir, interval)
 
 

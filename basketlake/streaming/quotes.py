@@ -106,8 +106,9 @@ def alert_on_price_jumps(
             days = partitions_of(with_keys(closes, batch, ["url", DAY]).select(both_days), [DAY])
         openers = on_days(closes.select("url", "close.*", F.col("next_day").alias(DAY)), days)
         prices = history.read(days).select(*_QUOTE, DAY).unionByName(openers)
-        alerts = with_day(quotes.price_jumps(prices, threshold, keys=["url", DAY]), "fetched_at")
-        Folder.like(alerts, output, [DAY]).overwrite_exactly(alerts, days)
+        jumps = quotes.price_jumps(prices, threshold, keys=["url", DAY])
+        with cached(with_day(jumps, "fetched_at")) as alerts:
+            Folder.like(alerts, output, [DAY]).overwrite_exactly(alerts, days)
 
     positive = quotes.extract_prices(quote_pages).where(F.col("price") > 0).select(*_QUOTE)
     return start(with_day(positive, "fetched_at"), apply_batch, output, work_dir, interval)

@@ -33,6 +33,12 @@ def test_only_large_groups_are_hot(spark, configure):
     assert rows_of(find_hot_groups(rows, ["key"])) == [(None,)]
 
 
+def test_by_default_a_group_is_hot_if_it_outweighs_a_partition(spark):
+    rows = skewed(spark, 6_000_000)
+    assert rows.where("key = 1").count() > 30_000
+    assert rows_of(find_hot_groups(rows, ["key"])) == [(None,)]
+
+
 def test_there_are_no_more_hot_groups_than_partitions(spark, every_large_group_is_hot):
     assert find_hot_groups(skewed(spark, 3_000), ["key"]).count() == 8
 

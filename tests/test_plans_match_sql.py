@@ -1,10 +1,13 @@
 """Every plan that SQL can state gives the columns, types and rows of its DuckDB statement."""
 
 import inspect
+from unittest import mock
 
 import pytest
 
+from basketlake.operators import ordered_groups
 from basketlake.plans.registry import PLANS
+from basketlake.session import materialize
 from tests.support import assert_matches_sql, connect, sql_of
 
 WITH_SQL = [name for name, plan in PLANS.items() if sql_of(plan)]
@@ -41,7 +44,9 @@ def test_on_odd_rows(spark, odd_dir, name):
 
 @pytest.mark.parametrize("name", SLICING_HOT_GROUPS)
 def test_when_groups_are_sliced(spark, odd_dir, every_large_group_is_hot, name):
-    check(spark, name, odd_dir)
+    with mock.patch.object(ordered_groups, "materialize", wraps=materialize) as store_slices:
+        check(spark, name, odd_dir)
+    assert store_slices.called
 
 
 def test_only_estimates_and_models_lack_sql():

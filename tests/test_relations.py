@@ -7,6 +7,7 @@ from itertools import combinations
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketlake.operators import families, substitutes
 from basketlake.operators.graph import connected_components, distances_to_smallest
@@ -55,11 +56,20 @@ def test_no_similar_pair_is_missed(spark, bound):
     ]
     with (
         mock.patch("basketlake.operators.overlap._HOLDERS_PER_SALT", 10),
-        mock.patch("basketlake.operators.families._COPIES_PER_SALT", 2),
+        mock.patch("basketlake.operators.families._COPIES_PER_BLOCK", 2),
     ):
         assert_same_rows(families.similar_indexes(history, bound).drop("similarity"), expected)
 
 
+def test_the_pairs_of_a_crowd_of_copies_are_spread_over_tasks(spark):
+    history = history_of(spark, {f"COPY{n}": {"A": 1, "B": 1} for n in range(400)})
+    with mock.patch("basketlake.operators.families._COPIES_PER_BLOCK", 40):
+        pairs = families.similar_indexes(history)
+    per_task = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 400 * 399 / 2
+    assert max(per_task) < sum(per_task) / 4
+
+
 def test_a_family_follows_a_chain_and_counts_copies_one_link_away(spark):
     windows = {"A": 0, "A2": 0, "B": 1, "C": 2, "C2": 2, "D": 3, "Z": 50}
     indexes = {name: {f"T{n}": 1 for n in range(at, at + 9)} for name, at in windows.items()}
