@@ -36,7 +36,7 @@ def publish_day(
     raw = read_day(spark, day_folder).withColumn(INDEX, F.coalesce(INDEX, F.lit(index_code)))
     rows = refine(raw, trade_date)
     table = Table.ensure(spark, refined, REFINED_TABLE)
-    table.overwrite(rows, partitions_of(rows.limit(1), table.keys), regroup=False)
+    table.overwrite(rows, partitions_of(rows, table.keys), regroup=False)
     return table
 
 
@@ -68,7 +68,7 @@ def backfill(spark: SparkSession, raw_root: str, output: str) -> Folder:
 def publish_day_by_ticker(spark: SparkSession, day_folder: str, output: str) -> None:
     """Refine one raw day folder into folders by trading date and ticker, replacing that date."""
     rows = refine(read_day(spark, day_folder))
-    write_by_ticker(rows, output, partitions_of(rows.limit(1), [DATE]))
+    write_by_ticker(rows, output, partitions_of(rows, [DATE]))
 
 
 def refine_with_quarantine(

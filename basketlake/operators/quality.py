@@ -7,8 +7,8 @@ from basketlake.functions.days import date_of_day_keys, weekdays_between
 from basketlake.functions.numbers import parse_comma_decimal, parse_grouped_integer
 from basketlake.operators.joins import attach
 from basketlake.operators.ordered_groups import OrderedGroups, max_of, min_of, row_count
-from basketlake.operators.positions import in_index
-from basketlake.operators.refine import refine
+from basketlake.operators.positions import in_index, rows_of_snapshots
+from basketlake.operators.refine import refine, refine_dated
 from basketlake.schemas import (
     DATE,
     DAY_KEYS,
@@ -87,6 +87,36 @@ def refine_with_reasons(raw: DataFrame) -> DataFrame:
     return compared.select(*refined.columns, F.coalesce("flaw", repeat).alias("reason"))
 
 
+def publication_backlog(raw: DataFrame, history: DataFrame) -> DataFrame:
+    """Each raw snapshot as ``unpublished``, ``outdated`` or ``current`` in the published table.
+
+    ``rows_to_add`` and ``rows_to_remove`` say what publishing it would change, repeats included.
+    Only the published dates that the raw table has are read.
+    """
+    refined = refine_dated(raw)
+    published = rows_of_snapshots(history, refined.select(*SNAPSHOT).distinct())
+    is_raw, in_raw, in_published = F.col("is_raw"), F.col("in_raw"), F.col("in_published")
+    snapshots = (
+        refined.withColumn("is_raw", F.lit(True))
+        .unionByName(published.withColumn("is_raw", F.lit(False)))
+        .groupBy(*history.columns)
+        .agg(F.count_if(is_raw).alias("in_raw"), F.count_if(~is_raw).alias("in_published"))
+        .groupBy(*SNAPSHOT)
+        .agg(
+            F.sum(in_raw).alias("raw_rows"),
+            F.sum(in_published).alias("published_rows"),
+            F.sum(in_raw - F.least(in_raw, in_published)).alias("rows_to_add"),
+            F.sum(in_published - F.least(in_raw, in_published)).alias("rows_to_remove"),
+        )
+    )
+    status = (
+        F.when(F.col("published_rows") == 0, "unpublished")
+        .when(F.col("rows_to_add") + F.col("rows_to_remove") > 0, "outdated")
+        .otherwise("current")
+    )
+    return snapshots.withColumn("status", status)
+
+
 def weight_totals(history: DataFrame) -> DataFrame:
     """Whether each snapshot's weights add up to 100, within what three decimal places allow."""
     rows, weights, total = F.count("*"), F.count(WEIGHT), F.sum(WEIGHT)

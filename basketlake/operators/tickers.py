@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from basketlake.operators.graph import connected_components
 from basketlake.operators.joins import attach
-from basketlake.schemas import DATE, NAME, SECTOR, SHARE_CLASS, TICKER
+from basketlake.operators.positions import weighted_positions
+from basketlake.schemas import DATE, INDEX, NAME, SECTOR, SHARE_CLASS, SNAPSHOT, TICKER
 from basketlake.session import materialize
 
 _DESCRIPTION = (NAME, SHARE_CLASS, SECTOR)
@@ -65,3 +66,18 @@ def issuer_lineage(history: DataFrame) -> DataFrame:
         F.min(TICKER).alias("issuer_code"), F.count("*").alias("ticker_count"), *span
     )
     return attach(tickers.select(TICKER, "component"), issuers, ["component"]).drop("component")
+
+
+def issuer_weights(history: DataFrame) -> DataFrame:
+    """Each issuer's total weight per snapshot, and its change since the issuer's previous one.
+
+    Unlike a ticker's series, an issuer's adds up its share classes and outlasts a change of code.
+    """
+    issuers = issuer_lineage(history).select(TICKER, "issuer_code")
+    weights = (
+        attach(weighted_positions(history), materialize(issuers, "issuers"), [TICKER])
+        .groupBy(*SNAPSHOT, "issuer_code")
+        .agg(F.count("*").alias("ticker_count"), F.sum("weight").alias("weight"))
+    )
+    previous = F.lag("weight").over(Window.partitionBy(INDEX, "issuer_code").orderBy(DATE))
+    return weights.withColumn("weight_change", F.col("weight") - previous)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlake.operators import quality
-from basketlake.plans.shared_sql import DATE_OF_KEYS, quantity_of, weight_of
+from basketlake.plans.shared_sql import DATE_OF_KEYS, REFINED_RAW, quantity_of, weight_of
 from basketlake.sources.inputs import load
 
 
@@ -23,6 +23,28 @@ SELECT ano, mes, dia, {DATE_OF_KEYS} IS NOT NULL AS real_date, count(*) AS row_c
 FROM raw_snapshot GROUP BY ano, mes, dia"""
 
 
+def publication_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which raw snapshots are missing from the published table, or differ from it."""
+    raw, history = load(spark, data_dir, "raw_snapshot"), load(spark, data_dir, "refined_history")
+    return quality.publication_backlog(raw, history)
+
+
+PUBLICATION_BACKLOG_SQL = f"""
+WITH refined AS (SELECT * FROM {REFINED_RAW} WHERE data_pregao IS NOT NULL), tagged AS (
+    SELECT 'raw' AS kind, * FROM refined
+    UNION ALL SELECT 'published', * FROM refined_history
+    UNION ALL SELECT 'add', * FROM (FROM refined EXCEPT ALL FROM refined_history)
+    UNION ALL SELECT 'remove', * FROM (FROM refined_history EXCEPT ALL FROM refined)
+)
+SELECT index_code, data_pregao, count(*) FILTER (kind = 'raw') AS raw_rows,
+       count(*) FILTER (kind = 'published') AS published_rows,
+       count(*) FILTER (kind = 'add') AS rows_to_add,
+       count(*) FILTER (kind = 'remove') AS rows_to_remove,
+       CASE WHEN published_rows = 0 THEN 'unpublished'
+            WHEN rows_to_add + rows_to_remove > 0 THEN 'outdated' ELSE 'current' END AS status
+FROM tagged GROUP BY index_code, data_pregao HAVING raw_rows > 0"""
+
+
 def weight_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each published snapshot's weights add up to 100."""
     return quality.weight_totals(load(spark, data_dir, "refined_history"))

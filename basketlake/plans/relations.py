@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlake.jobs.analysis import publish_ticker_master
 from basketlake.operators import families, tickers
+from basketlake.plans.shared_sql import POSITIONS
 from basketlake.plans.workspace import Workspace
 from basketlake.sources.inputs import load
 
@@ -67,6 +68,20 @@ FROM issuers JOIN refined_history USING (codigo_acao)
 GROUP BY codigo_acao, issuer_code WINDOW issuer AS (PARTITION BY issuer_code)"""
 
 
+def issuer_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weight of each issuer in each snapshot, over all its tickers, and its change."""
+    return tickers.issuer_weights(load(spark, data_dir, "refined_history"))
+
+
+ISSUER_WEIGHTS_SQL = f"""
+SELECT *, (weight - lag(weight) OVER (PARTITION BY index_code, issuer_code ORDER BY data_pregao))
+              ::DECIMAL(29, 3) AS weight_change
+FROM (SELECT index_code, data_pregao, issuer_code, count(*) AS ticker_count,
+             sum(weight)::DECIMAL(28, 3) AS weight
+      FROM {POSITIONS} JOIN ({ISSUER_LINEAGE_SQL}) USING (codigo_acao)
+      WHERE weight IS NOT NULL GROUP BY ALL)"""
+
+
 def similar_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of indexes that share at least four fifths of their latest members."""
     return families.similar_indexes(load(spark, data_dir, "refined_history"))

@@ -116,6 +116,18 @@ def test_a_repeated_json_field_counts_once_with_its_last_value(spark):
     )
 
 
+def test_the_backlog_tells_missing_changed_and_current_snapshots_apart(spark):
+    raw = [raw_row("A", 1), raw_row("A", 2), raw_row("A", 2), raw_row("A", 3)]
+    published = [refined_row("A", 1), refined_row("A", 2), refined_row("B", 2), refined_row("A", 9)]
+    backlog = quality.publication_backlog(
+        table(spark, "raw_snapshot", raw), table(spark, "refined_history", published)
+    )
+    assert_same_rows(
+        backlog.select(DATE, "rows_to_add", "rows_to_remove", "status"),
+        [(july(1), 0, 0, "current"), (july(2), 1, 1, "outdated"), (july(3), 1, 0, "unpublished")],
+    )
+
+
 def test_a_snapshot_that_returns_after_a_change_is_not_stale(spark):
     contents = {1: "AB", 2: "BAB", 3: "A", 4: "AB", 7: "AB", 8: "AC"}
     rows = [refined_row(ticker, day) for day, tickers in contents.items() for ticker in tickers]
