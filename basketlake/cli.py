@@ -27,6 +27,7 @@ from basketlake.models import clusters, exit_risk, forecast
 from basketlake.plans.registry import run_plan
 from basketlake.session import build_session, scratch_scope
 from basketlake.sources.catalog import TableAddress
+from basketlake.sources.folders import Folder
 from basketlake.sources.inputs import read_input, stream_input
 from basketlake.streaming import changes as change_streams
 from basketlake.streaming import landing as landing_streams
@@ -110,7 +111,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run the job that the options name to its end, and show its result if that is a table."""
+    """Run the job that the options name to its end, and show its result."""
     signature = inspect.signature(options.job)
     read = stream_input if signature.return_annotation is StreamingQuery else read_input
 
@@ -129,6 +130,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.awaitTermination()
     elif isinstance(result, DataFrame):
         result.show()
+    elif isinstance(result, Folder):
+        print(f"Updated {result.location}")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -11,16 +11,14 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def split_fields(line: Column, count: int) -> Column:
-    """A line's fields, still quoted, or null unless it is exactly ``count`` well-formed fields."""
+    """A line's values without their quoting, or null unless it is ``count`` well-formed fields."""
     well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    with_quotes = F.when(well_formed, F.transform(fields, _unquoted))
     plain = F.split(line, ",")
-    return F.when(line.contains('"'), F.when(well_formed, quoted)).when(
-        F.size(plain) == count, plain
-    )
+    return F.when(line.contains('"'), with_quotes).when(F.size(plain) == count, plain)
 
 
-def field_value(field: Column) -> Column:
-    """A field without its quoting; an empty field is null, quoted or not."""
+def _unquoted(field: Column) -> Column:
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
+    return F.when(field.startswith('"'), inside).otherwise(field)

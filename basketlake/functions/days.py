@@ -35,7 +35,7 @@ def day_keys_of(moment: Column) -> dict[str, Column]:
 def day_keys_in_path(path: Column) -> dict[str, Column]:
     """The first of each day key in a path, or null where the path has none."""
     return {
-        key: F.nullif(F.regexp_extract(path, pattern, 1), F.lit(""))
+        key: F.get(F.regexp_extract_all(path, F.lit(pattern), 1), 0)
         for key, pattern in DAY_KEY_PATTERNS.items()
     }
 

@@ -20,6 +20,9 @@ def land_payloads(payloads: DataFrame, raw: TableAddress, reports: str) -> Table
 
     Only the index-days being landed are replaced, so an unusable response never erases a day.
     Unusable responses are listed with their outcome in ``<reports>/unusable_payloads``.
+
+    A run does not know what earlier runs saw, so give it all payloads of an index-day together.
+    For payloads that arrive piecemeal or out of order there is ``land_arriving_payloads``.
     """
     table = Table.ensure(payloads.sparkSession, raw, RAW_TABLE)
     # Without their bodies the outcomes are small, and each body is checked only once.
@@ -37,8 +40,7 @@ def register_uploads(raw_files: DataFrame, raw: TableAddress) -> DataFrame:
     No file is touched. A partition key other than the day keys gets the value ``unknown``.
     Returns every partition in the catalog, whether it is new, and how many uploads name it.
     """
-    spark = raw_files.sparkSession
-    table = Table.open(spark, raw)
+    table = Table.open(raw_files.sparkSession, raw)
     if not table.keys:
         raise ValueError(f"{table.name} has no partition keys")
     other_keys = {key: F.lit(UNKNOWN_KEY_VALUE) for key in table.keys if key not in DAY_KEYS}

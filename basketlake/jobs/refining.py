@@ -43,7 +43,8 @@ def publish_day(
 def publish_days(raw_snapshot: DataFrame, refined: TableAddress) -> Table:
     """Refine any number of raw days and replace those days in the published table."""
     table = Table.ensure(raw_snapshot.sparkSession, refined, REFINED_TABLE)
-    table.overwrite(refine(raw_snapshot))
+    rows = refine(raw_snapshot)
+    table.overwrite(rows, partitions_of(rows, DAY_KEYS))
     return table
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType
 
-from basketlake.functions.csv_text import field_value, split_fields
+from basketlake.functions.csv_text import split_fields
 from basketlake.functions.days import parse_iso_date
 from basketlake.functions.evaluation import evaluated_once
 from basketlake.functions.numbers import parse_decimal
@@ -29,7 +29,7 @@ def with_declared_types(text: DataFrame) -> DataFrame:
 def typed_rows(export_lines: DataFrame) -> DataFrame:
     """One published row per well-formed line that is no header."""
     line = ("export_id", "line_no")
-    texts = [field_value(F.col("fields")[place]) for place in range(len(REFINED))]
+    texts = [F.nullif(F.col("fields")[place], F.lit("")) for place in range(len(REFINED))]
     return with_declared_types(
         export_lines.select(*line, evaluated_once(_fields()).alias("fields"))
         .where(F.col("fields").isNotNull() & ~texts[0].eqNullSafe(INDEX))

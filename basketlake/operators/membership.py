@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from basketlake.functions.aggregates import exact_mean
 from basketlake.operators.joins import attach
 from basketlake.operators.positions import (
+    in_index,
     in_series,
     positions,
     rows_of_snapshots,
@@ -21,46 +22,60 @@ def _dated_positions(history: DataFrame) -> DataFrame:
     return attach(positions(history), snapshot_calendar(history), SNAPSHOT)
 
 
-def _snapshot_steps(history: DataFrame) -> DataFrame:
-    """One row per pair of consecutive snapshots and ticker in either, with both its weights."""
-    is_later = F.col("is_later")
-    # A position is the later side of the step to its date and the earlier side of the next step.
-    sides = F.stack(
-        F.lit(2), DATE, "previous_date", F.lit(True), "next_date", DATE, F.lit(False)
-    ).alias(DATE, "previous_date", "is_later")
-    return (
-        _dated_positions(history)
-        .select(*SERIES, "weight", sides)
-        .dropna(subset=[DATE, "previous_date"])
-        .groupBy(*SNAPSHOT, TICKER, "previous_date")
-        .agg(
-            F.when(F.bool_and(is_later), "entered")
-            .when(F.bool_and(~is_later), "left")
-            .otherwise("kept")
-            .alias("change_kind"),
-            F.max(F.when(is_later, F.col("weight"))).alias("weight_after"),
-            F.max(F.when(~is_later, F.col("weight"))).alias("weight_before"),
-        )
-    )
-
-
 def membership_changes(history: DataFrame) -> DataFrame:
     """The tickers that entered or left each index from one snapshot to the next."""
-    changes = _snapshot_steps(history).where(F.col("change_kind") != "kept")
-    weight = F.coalesce("weight_after", "weight_before").alias("weight")
-    return changes.select(*SNAPSHOT, TICKER, "previous_date", "change_kind", weight)
+    neighbours = positions(history).withColumns(
+        {"last_seen": F.lag(DATE).over(in_series()), "next_seen": F.lead(DATE).over(in_series())}
+    )
+    # A ticker that was there the day before and the day after cannot have entered or left.
+    edges = neighbours.where(~F.datediff("next_seen", "last_seen").eqNullSafe(2))
+    entered = F.when(~F.col("last_seen").eqNullSafe(F.col("previous_date")), "entered")
+    left = F.when(~F.col("next_seen").eqNullSafe(F.col("next_date")), "left")
+    events = F.stack(F.lit(2), DATE, "previous_date", entered, "next_date", DATE, left)
+    return (
+        attach(edges, snapshot_calendar(history), SNAPSHOT)
+        .select(*SERIES, "weight", events.alias(DATE, "previous_date", "change_kind"))
+        .dropna(subset="change_kind")
+        .select(*SNAPSHOT, TICKER, "previous_date", "change_kind", "weight")
+    )
 
 
 def index_turnover(history: DataFrame) -> DataFrame:
-    """The weight that moved between consecutive snapshots, in percentage points."""
-    moved = F.abs(F.zeroifnull("weight_after") - F.zeroifnull("weight_before"))
-    kinds = ("entered", "left", "kept")
+    """The weight that moved between consecutive snapshots, in percentage points.
+
+    If no ticker were kept, all of both snapshots' weight would move. Each kept ticker spares a
+    part of that, so snapshots can be compared by their sums without being joined.
+    """
+    weight = F.zeroifnull("weight")
+    before = F.lag(weight).over(in_series())
+    steps = positions(history).select(
+        *SNAPSHOT,
+        F.abs(weight).alias("size"),
+        F.lag(DATE).over(in_series()).alias("last_seen"),
+        (F.abs(weight) + F.abs(before) - F.abs(weight - before)).alias("spared"),
+    )
+    by_origin = steps.groupBy(*SNAPSHOT, "last_seen").agg(
+        F.count("*").alias("members"), F.sum("size").alias("size"), F.sum("spared").alias("spared")
+    )
+    snapshots = by_origin.groupBy(*SNAPSHOT).agg(
+        F.sum("members").alias("members"),
+        F.sum("size").alias("size"),
+        F.max(F.struct("last_seen", "members", "spared")).alias("freshest"),
+    )
+    previous = F.lag(F.struct(DATE, "members", "size")).over(in_index())
+    kept = F.when(F.col("freshest.last_seen") == F.col("previous")[DATE], F.col("freshest"))
+    kept_count = F.zeroifnull(kept["members"])
+    moved = F.col("size") + F.col("previous.size") - F.zeroifnull(kept["spared"])
     return (
-        _snapshot_steps(history)
-        .groupBy(*SNAPSHOT, "previous_date")
-        .agg(
-            (F.sum(moved) / 2).cast("decimal(28,4)").alias("turnover"),
-            *(F.count_if(F.col("change_kind") == kind).alias(f"{kind}_count") for kind in kinds),
+        snapshots.withColumn("previous", previous)
+        .dropna(subset="previous")
+        .select(
+            *SNAPSHOT,
+            F.col("previous")[DATE].alias("previous_date"),
+            (moved / 2).cast("decimal(28,4)").alias("turnover"),
+            (F.col("members") - kept_count).alias("entered_count"),
+            (F.col("previous.members") - kept_count).alias("left_count"),
+            kept_count.alias("kept_count"),
         )
     )
 

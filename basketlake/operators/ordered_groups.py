@@ -1,10 +1,9 @@
 """Window functions over groups of any size.
 
 A window sorts each group in one task, which fails when a single series, snapshot or URL holds a
-large share of a table. Here a sample finds such hot groups first. All other groups get a plain
-window. A hot group is cut into slices of consecutive rows, each slice gets its own window, and a
-small summary per slice carries sums and last rows across the cuts. The sample only decides which
-way a group takes; the results are exact either way.
+large share of a table. Such a hot group is therefore cut into slices of consecutive rows. Each
+slice gets its own window, and a small summary per slice carries sums and last rows across the
+cuts. All other groups get a plain window. The results are exact either way.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -13,13 +12,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from basketlake.operators.hot_groups import find_hot_groups
 from basketlake.operators.joins import attach
-from basketlake.session import materialize, shuffle_partitions, small_table
+from basketlake.session import materialize, shuffle_partitions
 
-HOT_GROUP_SETTING = "spark.basketlake.hotGroupRows"
-
-_SMALLEST_HOT_GROUP = 20_000
-_SAMPLED_ROWS_PER_HOT_GROUP = 100
 _SLICE = "_slice"
 _PLACE = "_place"
 
@@ -53,25 +49,6 @@ def max_of(value: Column) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
-def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys of the groups that are too large for one task, or ``None`` if there are none.
-
-    Unless the session sets a size, a group is hot if it outweighs an average shuffle partition.
-    Either way there are never more hot groups than partitions.
-    """
-    spark, partitions = rows.sparkSession, shuffle_partitions(rows)
-    chosen_size = spark.conf.get(HOT_GROUP_SETTING, None)
-    least_rows = int(chosen_size or _SMALLEST_HOT_GROUP)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / least_rows)
-    sample = rows.select(*keys).sample(fraction, seed=0).select(F.struct(*keys).alias("group"))
-    # The rollup adds a row without a group, which holds the size of the whole sample.
-    sizes = sample.rollup("group").count().where(F.col("count") >= least_rows * fraction)
-    largest = dict(sizes.orderBy(F.desc("count")).take(partitions + 1))
-    average_partition = largest.pop(None, 0) / partitions
-    hot = [group for group, size in largest.items() if chosen_size or size > average_partition]
-    return small_table(spark, hot, rows.select(*keys).schema) if hot else None
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order``. Each method adds columns to them.

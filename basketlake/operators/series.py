@@ -99,7 +99,7 @@ def continue_series(new: DataFrame, published: DataFrame, *steps: LookBack) -> D
     backwards = [F.desc(column) for column in dict.fromkeys([DATE, *published.columns])]
     last_older = first_rows_per_group(older, SERIES, backwards, depth).select(published.columns)
 
-    context = last_older.unionByName(recent).unionByName(alongside)
+    context = materialize(last_older, "older").unionByName(recent).unionByName(alongside)
     combined = new.withColumn("is_new", F.lit(True)).unionByName(
         context.withColumn("is_new", F.lit(False))
     )

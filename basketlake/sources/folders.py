@@ -4,6 +4,7 @@ Every change goes through Spark's overwrite modes and gives the same result when
 Plain files have no transactions, so a folder must have one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -28,6 +29,8 @@ _ESCAPED_IN_PATHS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _CONCURRENT_WRITES = 8
 
+_log = logging.getLogger(__name__)
+
 
 def partitions_of(rows: DataFrame, keys: Sequence[str]) -> list[Partition]:
     """The distinct values of partition keys. Use it for days and buckets, which are few."""
@@ -237,6 +240,7 @@ class StagedCopy:
         for path in filesystem.subfolders(spark, cls._area(target)):
             ready = filesystem.exists(spark, f"{path}/_READY")
             if ready and not filesystem.exists(spark, f"{path}/_PUBLISHED"):
+                _log.warning("Finishing the change that a stopped run left in %s", path)
                 cls._apply(cls._open(target, path), target)
                 filesystem.write_marker(spark, f"{path}/_PUBLISHED")
 
@@ -254,7 +258,7 @@ class StagedCopy:
     def _apply(copy: Folder, target: Folder, arranged: DataFrame | None = None) -> None:
         rows = copy.read()
         if copy.keys:
-            target._replace(rows, copy.stored_partitions(), regroup=True)
+            target._replace(rows, copy.stored_partitions(), regroup=False)
         elif arranged is None:
             target._overwrite(rows, partitions_of(rows, target.keys), regroup=True)
         else:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from basketlake.schemas import DATE, INDEX, REFINED, TICKER, WEIGHT
-from basketlake.session import shuffle_partitions
+from basketlake.operators.hot_groups import spread_by
+from basketlake.schemas import DATE, REFINED, TICKER
 from basketlake.sources.folders import NULL_PARTITION, Folder, Partition
 from basketlake.sources.layouts import Layout
 
@@ -30,7 +30,7 @@ def write_by_ticker(refined: DataFrame, root: str, dates: Sequence[Partition]) -
         }
     )
     # The cost lies in the number of files, so small tickers must not be merged into one task.
-    spread = filed.repartitionByRange(shuffle_partitions(filed), TICKER, INDEX, WEIGHT)
+    spread = spread_by(filed, [TICKER])
     Folder(refined.sparkSession, root, _LAYOUT).replace(spread, dates, regroup=False)
 
 

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from basketlake.operators.ordered_groups import HOT_GROUP_SETTING
+from basketlake.operators.hot_groups import HOT_GROUP_SETTING
 from basketlake.plans.workspace import Workspace
 from basketlake.session import build_session
 from tests import odd_tables

@@ -1,4 +1,7 @@
-"""Column expressions against known values and against the standard library."""
+"""Column expressions against known values and against the standard library.
+
+All pages and documents here, the broken ones included, are made up for the tests.
+"""
 
 import csv
 import datetime
@@ -153,9 +156,9 @@ def test_csv_fields_read_back(spark, values):
         return line.getvalue().removesuffix("\r\n")
 
     def second_field(line):
-        return csv_text.field_value(csv_text.split_fields(line, 2)[1])
+        return csv_text.split_fields(line, 2)[1]
 
-    assert evaluate(spark, second_field, list(map(line_of, values))) == [v or None for v in values]
+    assert evaluate(spark, second_field, list(map(line_of, values))) == values
 
 
 def test_malformed_csv_lines_are_not_repaired(spark):

@@ -4,16 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from basketlake.operators.hot_groups import HOT_GROUP_SETTING, find_hot_groups, spread_by
 from basketlake.operators.joins import attach
-from basketlake.operators.ordered_groups import (
-    HOT_GROUP_SETTING,
-    OrderedGroups,
-    find_hot_groups,
-    max_of,
-    min_of,
-    row_count,
-    sum_of,
-)
+from basketlake.operators.ordered_groups import OrderedGroups, max_of, min_of, row_count, sum_of
 from tests.support import assert_same_rows, executed_plan, rows_of
 
 
@@ -43,6 +36,13 @@ def test_there_are_no_more_hot_groups_than_partitions(spark, every_large_group_i
     assert find_hot_groups(skewed(spark, 3_000), ["key"]).count() == 8
 
 
+def test_only_hot_groups_are_salted(spark):
+    spread = spread_by(skewed(spark, 300_000), ["key"]).withColumn("task", F.spark_partition_id())
+    tasks = dict(spread.groupBy("key").agg(F.count_distinct("task")).collect())
+    assert tasks.pop(None) == 8
+    assert set(tasks.values()) == {1}
+
+
 def test_a_hot_group_is_cut_evenly_even_among_copies(spark, configure):
     configure({HOT_GROUP_SETTING: 2_000, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     sliced = OrderedGroups.of(skewed(spark, 30_000), ["key"], ["value"]).sliced
