@@ -53,8 +53,9 @@ def _possibly_better(
 ) -> DataFrame:
     """Every pair that could reach ``sure_from`` and beat the first find by the tolerance.
 
-    The square of a similarity is at most the product of the squared shares that two indexes have
-    in the tickers they may have in common.
+    The square of a similarity is at most the product of the two remainders at the first ticker
+    that the indexes share. And a ticker is vital to an index if its other tickers cannot reach
+    ``sure_from`` without it, so that any partner must hold it too.
     """
     least = sure_from**2 - _FLOAT_SLACK
     is_vital = 1 - F.col("share") ** 2 < least

@@ -1,11 +1,12 @@
 """Streams reach the batch result whatever the arrival order, with restarts and repeated batches."""
 
 import random
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import IllegalArgumentException
+from pyspark.errors import IllegalArgumentException, StreamingQueryException
 
 from basketlake.plans.registry import PLANS
 from basketlake.schemas import TICKER
@@ -14,6 +15,7 @@ from basketlake.sources.inputs import stream_input
 from basketlake.sources.layouts import RAW_TABLE
 from basketlake.streaming import changes, landing, notifications, quotes, refining
 from tests.builders import at, data_files, raw_row, refined_row, table, upload
+from tests.failures import stop_while_overwriting
 from tests.odd_tables import as_table
 from tests.support import assert_same_rows, connect, rows_of, sql_of
 
@@ -57,6 +59,12 @@ class Feed:
         pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
         self.run()
 
+    def deliver_and_stop_in_mid_write(self, name: str, rows) -> None:
+        location = getattr(self.target, "location", self.target)
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            with stop_while_overwriting(location):
+                self.deliver(name, rows)
+
     def run(self) -> None:
         streams = [stream_input(self.spark, name, str(self.inbox / name)) for name in self.inputs]
         self.start(*streams, self.target, self.lake.work_dir).awaitTermination()
@@ -76,7 +84,7 @@ class Feed:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_late_rows_restarts_and_repeats_change_nothing(spark, lake, tmp_path, odd_dir, name):
+def test_late_rows_stops_and_repeated_batches_change_nothing(spark, lake, tmp_path, odd_dir, name):
     feed, rng = Feed(spark, lake, tmp_path, name), random.Random(name)
     deliveries = []
     for each in feed.inputs:
@@ -86,10 +94,12 @@ def test_late_rows_restarts_and_repeats_change_nothing(spark, lake, tmp_path, od
         turns = [(0, 2, 1)[3 * place // len(rows)] for place in range(len(rows))]
         turns = [rng.randrange(3) if rng.random() < 0.2 else turn for turn in turns]
         deliveries += [(n, each, rows.filter([turn == n for turn in turns])) for n in range(3)]
-    for number, (_, each, rows) in enumerate(sorted(deliveries, key=lambda entry: entry[0])):
-        feed.deliver(each, rows)
-        if number == 1:
-            feed.repeat_last_batch()
+    first, second, *others = (entry[1:] for entry in sorted(deliveries, key=itemgetter(0)))
+    feed.deliver(*first)
+    feed.deliver_and_stop_in_mid_write(*second)
+    for delivery in others:
+        feed.deliver(*delivery)
+    feed.repeat_last_batch()
 
     files = feed.result().inputFiles()
     feed.run()
