@@ -17,12 +17,13 @@ _ANY_SPACE = r"[\s\p{Z}\x1c-\x1f\x85]*+"
 
 def parse_decimal(text: Column, data_type: DecimalType) -> Column:
     """A number with a decimal point, rounded half away from zero; null if it overflows."""
-    # Even try_cast fails on extreme exponents, so the magnitude is checked as a double first.
+    # try_cast fails on extreme exponents and takes the digits of any script. Text that may have
+    # either must first pass as a double of moderate size.
+    is_plain = (F.octet_length(text) == F.length(text)) & ~text.contains("e") & ~text.contains("E")
     magnitude = F.abs(text.try_cast("double"))
+    is_safe = is_plain | (F.abs(F.log10(magnitude)) < 40)
     is_zero = (magnitude < 1) & text.rlike(rf"\A\s*+{_NUMBER}\s*+\z")
-    return F.when(magnitude.between(1e-40, 1e40), text.try_cast(data_type)).when(
-        is_zero, F.lit(0).cast(data_type)
-    )
+    return F.when(is_safe, text.try_cast(data_type)).when(is_zero, F.lit(0).cast(data_type))
 
 
 def parse_grouped_integer(text: Column) -> Column:
