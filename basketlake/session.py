@@ -5,12 +5,13 @@ import shutil
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,6 +30,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_CONCURRENT_JOBS = 8
+
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -50,6 +53,18 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def run_side_by_side(spark: SparkSession, job: Callable, arguments: Sequence) -> None:
+    """Run one Spark job per argument, several at a time so that small ones fill the cluster."""
+    if len(arguments) == 1:
+        job(arguments[0])
+        return
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        # Each run gets its own copy of the caller's job group and other properties.
+        runs = [pool.submit(inheritable_thread_target(spark)(job), each) for each in arguments]
+    for run in runs:
+        run.result()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

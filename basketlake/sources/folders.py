@@ -7,16 +7,14 @@ Plain files have no transactions, so a folder must have one writer at a time.
 import logging
 import re
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from basketlake.operators.joins import without_keys
-from basketlake.session import cached, small_table
+from basketlake.session import cached, run_side_by_side, small_table
 from basketlake.sources import filesystem
 from basketlake.sources.layouts import Layout
 
@@ -27,7 +25,6 @@ EVERYTHING: Sequence[Partition] = ((),)
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_PATHS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_CONCURRENT_WRITES = 8
 
 _log = logging.getLogger(__name__)
 
@@ -50,7 +47,11 @@ def _folder_name(key: str, value: str | None) -> str:
 
 
 class Folder:
-    """The files of one table, at any location that Spark can write."""
+    """The files of one table, at any location that Spark can write.
+
+    ``overwrite`` and ``replace`` write rows that come from elsewhere. ``update`` and ``upsert``
+    keep some of the stored rows, and so go by way of a ``StagedCopy``.
+    """
 
     def __init__(self, spark: SparkSession, location: str, layout: Layout):
         self.spark = spark
@@ -180,14 +181,7 @@ class Folder:
             writer = self._writer(own, lower_keys, regroup)
             writer.option("partitionOverwriteMode", "static").save(path)
 
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            # Each write gets its own copy of the caller's job group and other properties.
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(write), partition)
-                for partition in partitions
-            ]
-        for finished in writes:
-            finished.result()
+        run_side_by_side(self.spark, write, partitions)
         self._register(partitions, drop_missing=True)
 
     def _require_only_table_files(self, path: str, keys: Sequence[str]) -> None:
