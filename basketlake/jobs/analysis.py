@@ -25,23 +25,29 @@ def analyse_stocks(refined_history: DataFrame, reports: str) -> DataFrame:
     ``reports`` gets ``trading_dates``, ``rows_per_day``, ``stock_stats``, ``top_stocks`` and
     ``chart_data``.
     """
-    with cached(refined_history.select(DATE, NAME, WEIGHT, QUANTITY)) as rows:
-        days = write_report(summaries.rows_per_day(rows), reports, "rows_per_day")
-        write_report(summaries.stock_stats(rows), reports, "stock_stats")
-        top = write_report(summaries.top_stocks(rows), reports, "top_stocks")
+    days = write_report(summaries.rows_per_day(refined_history), reports, "rows_per_day")
     write_report(summaries.trading_dates(days), reports, "trading_dates")
+    with cached(summaries.rankable_stats(refined_history)) as stats:
+        write_report(stats.drop("sort_key"), reports, "stock_stats")
+        top = write_report(summaries.heaviest(stats), reports, "top_stocks")
     write_report(summaries.chart_data(top), reports, "chart_data")
     return top
 
 
+def _analyse_parsed(rows: DataFrame, reports: str) -> DataFrame:
+    """The analysis reads its rows twice, which must not mean parsing their text twice."""
+    with cached(rows.select(DATE, NAME, WEIGHT, QUANTITY)) as needed:
+        return analyse_stocks(needed, reports)
+
+
 def analyse_csv_files(spark: SparkSession, export: str, reports: str) -> DataFrame:
     """Run the stock analysis on a CSV file or folder that was exported from the published table."""
-    return analyse_stocks(read_export(spark, export), reports)
+    return _analyse_parsed(read_export(spark, export), reports)
 
 
 def analyse_exports(export_lines: DataFrame, reports: str) -> DataFrame:
     """Run the stock analysis on the lines of CSV exports, setting malformed lines aside."""
-    return analyse_stocks(scan_exports(export_lines, reports), reports)
+    return _analyse_parsed(scan_exports(export_lines, reports), reports)
 
 
 def scan_exports(export_lines: DataFrame, reports: str) -> DataFrame:

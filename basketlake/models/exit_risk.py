@@ -94,6 +94,7 @@ def _with_features(members: DataFrame) -> DataFrame:
         .rows()
     )
     relative = F.coalesce(ratio(F.col("weight") * F.col("peers"), F.col("total")), F.lit(1.0))
+    # The inverse hyperbolic sine is a logarithm that also takes weights of 0 and below.
     return peers.select(
         *members.columns,
         F.asinh(F.zeroifnull("weight")).alias("log_weight"),

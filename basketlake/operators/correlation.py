@@ -45,7 +45,7 @@ def member_correlation(
         .select(*tile, "block", TICKER, "changes")
     )
     # A tile's output is far larger than its input, so small partitions must not be merged.
-    tiles = tiled.repartition(shuffle_partitions(history), *tile).groupBy(*tile)
+    tiles = tiled.repartition(shuffle_partitions(history.sparkSession), *tile).groupBy(*tile)
     pairs = tiles.applyInArrow(lambda members: _correlate_tile(members, min_common_days), _RESULT)
     return pairs.withColumns(
         {

@@ -24,7 +24,8 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     Unless the session sets a size, a group is hot if it outweighs an average shuffle partition.
     Either way there are never more hot groups than partitions.
     """
-    spark, partitions = rows.sparkSession, shuffle_partitions(rows)
+    spark = rows.sparkSession
+    partitions = shuffle_partitions(spark)
     chosen_size = spark.conf.get(HOT_GROUP_SETTING, None)
     least_rows = int(chosen_size or _SMALLEST_HOT_GROUP)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / least_rows)
@@ -39,7 +40,7 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put each ordinary group into one task, and salt the hot ones over all tasks."""
-    tasks = shuffle_partitions(rows)
+    tasks = shuffle_partitions(rows.sparkSession)
     hot = find_hot_groups(rows, keys)
     if hot is None:
         return rows.repartition(tasks, *keys)

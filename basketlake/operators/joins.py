@@ -26,7 +26,7 @@ def multiply(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFram
 
     Spark sizes tasks by their input and would merge these into one, so their number is fixed.
     """
-    tasks = shuffle_partitions(left)
+    tasks = shuffle_partitions(left.sparkSession)
     return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), list(keys))
 
 

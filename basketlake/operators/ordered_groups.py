@@ -165,7 +165,7 @@ def _over(folds: Mapping[str, Fold], window: WindowSpec) -> dict[str, Column]:
 
 def _one_task_each(sliced: DataFrame, slice_column: str) -> DataFrame:
     """Send every slice to a task of its own; hashing would give some tasks several."""
-    return sliced.repartitionById(shuffle_partitions(sliced), slice_column)
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), slice_column)
 
 
 def _typed_like(sliced: DataFrame, ordinary: DataFrame, names: Iterable[str]) -> DataFrame:

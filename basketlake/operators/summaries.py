@@ -75,7 +75,8 @@ def _mean_and_deviation(*columns: str) -> list[Column]:
     ]
 
 
-def _stats_with_sort_key(history: DataFrame, key: str) -> DataFrame:
+def rankable_stats(history: DataFrame, key: str = NAME) -> DataFrame:
+    """``stock_stats`` with a ``sort_key`` that orders them by their exact mean weight."""
     return (
         history.where(F.col(key).isNotNull())
         .groupBy(key)
@@ -89,13 +90,17 @@ def _stats_with_sort_key(history: DataFrame, key: str) -> DataFrame:
 
 def stock_stats(history: DataFrame, key: str = NAME) -> DataFrame:
     """Mean and sample deviation of weight and quantity per non-null name, or other ``key``."""
-    return _stats_with_sort_key(history, key).drop("sort_key")
+    return rankable_stats(history, key).drop("sort_key")
+
+
+def heaviest(rankable: DataFrame, count: int = TOP_STOCKS, key: str = NAME) -> DataFrame:
+    """The ``rankable_stats`` with the greatest mean weight; ties go by name, nulls come last."""
+    return first_rows(rankable, [F.desc("sort_key"), key], count).drop("sort_key")
 
 
 def top_stocks(history: DataFrame, count: int = TOP_STOCKS, key: str = NAME) -> DataFrame:
-    """The ``stock_stats`` with the greatest exact mean weight; ties go by name, nulls come last."""
-    stats = _stats_with_sort_key(history, key)
-    return first_rows(stats, [F.desc("sort_key"), key], count).drop("sort_key")
+    """The ranked statistics of the stocks with the greatest mean weight."""
+    return heaviest(rankable_stats(history, key), count, key)
 
 
 def chart_data(top: DataFrame, key: str = NAME) -> DataFrame:

@@ -168,7 +168,7 @@ def compact_published_table(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Workspace(spark)
     history = load(spark, data_dir, "refined_history")
     file_no = F.pmod(F.hash(*history.columns), F.lit(_FILES_BEFORE_COMPACTION))
-    tasks = max(shuffle_partitions(history), _FILES_BEFORE_COMPACTION)
+    tasks = max(shuffle_partitions(spark), _FILES_BEFORE_COMPACTION)
     spread = history.repartitionById(tasks, F.unix_date(DATE) * _FILES_BEFORE_COMPACTION + file_no)
     Folder(spark, lake.refined.location, REFINED_TABLE).overwrite(spread, regroup=False)
     return compact_table(spark, lake.refined, lake.reports).read()

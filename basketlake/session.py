@@ -43,9 +43,9 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session of ``rows`` shuffles into."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def ship_with_tasks(module_name: str) -> None:

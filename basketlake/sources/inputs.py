@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlake.schemas import INPUT_SCHEMAS
+from basketlake.session import shuffle_partitions
 from basketlake.sources import filesystem
 
+_BATCH_BYTES_PER_PARTITION = 64 * 1024 * 1024
+
 
 def read_input(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Read the Parquet file or folder at ``path`` as the input table called ``name``."""
@@ -19,11 +22,17 @@ def stream_input(
     files_per_batch: int | None = None,
     skip_missing: bool = False,
 ) -> DataFrame:
-    """Follow the Parquet file or folder at ``path`` as a stream of the input table ``name``."""
+    """Follow the Parquet file or folder at ``path`` as a stream of the input table ``name``.
+
+    A large backlog is worked off in several batches, by default of a size that suits the session.
+    """
     schema = INPUT_SCHEMAS[name]
     reader = spark.readStream.schema(schema).option("ignoreMissingFiles", skip_missing)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        batch_bytes = shuffle_partitions(spark) * _BATCH_BYTES_PER_PARTITION
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if filesystem.is_file(spark, path):
         # A file stream takes a folder or a pattern, so the file becomes a pattern of one name.
         parent, slash, file_name = path.rpartition("/")
