@@ -102,9 +102,12 @@ def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list
         assert all(map(_close, got, wanted)), f"got {got}, not {wanted}"
 
 
-def assert_matches_sql(frame: DataFrame, database: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """A DataFrame has the columns, types and rows of a DuckDB statement."""
-    actual, expected = frame.toArrow(), database.sql(sql).to_arrow_table()
+def assert_matches_sql(
+    result: DataFrame | pa.Table, database: duckdb.DuckDBPyConnection, sql: str
+) -> None:
+    """A result has the columns, types and rows of a DuckDB statement."""
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = database.sql(sql).to_arrow_table()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types, f"{actual.schema} is not {expected.schema}"
     assert_same_rows(_tuples(actual), _tuples(expected))

@@ -1,6 +1,7 @@
 """Every plan that SQL can state gives the columns, types and rows of its DuckDB statement."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from unittest import mock
 
 import pytest
@@ -28,24 +29,35 @@ SLICING_HOT_GROUPS = [
 ]
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    assert_matches_sql(PLANS[name](spark, data_dir), connect(data_dir), sql_of(PLANS[name]))
+@pytest.fixture(scope="module")
+def data_dirs(data_root, odd_dir) -> dict[str, str]:
+    return {"sample": str(data_root / "sf0.001"), "odd": odd_dir}
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_data(spark, data_root, name):
-    check(spark, name, str(data_root / "sf0.001"))
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dirs):
+    """The finished runs of the selected tests. Tiny queries mostly wait, so several run at once."""
+
+    def run(name: str, data: str):
+        return PLANS[name](spark, data_dirs[data]).toArrow()
+
+    selected = [item for item in request.session.items if "runs" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {item.name: pool.submit(run, **item.callspec.params) for item in selected}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+@pytest.mark.parametrize("data", ["sample", "odd"])
+def test_plan_matches_its_sql(request, runs, data_dirs, data, name):
+    result = runs[request.node.name].result()
+    assert_matches_sql(result, connect(data_dirs[data]), sql_of(PLANS[name]))
 
 
 @pytest.mark.parametrize("name", SLICING_HOT_GROUPS)
 def test_when_groups_are_sliced(spark, odd_dir, every_large_group_is_hot, name):
     with mock.patch.object(ordered_groups, "materialize", wraps=materialize) as store_slices:
-        check(spark, name, odd_dir)
+        result = PLANS[name](spark, odd_dir)
+    assert_matches_sql(result, connect(odd_dir), sql_of(PLANS[name]))
     assert store_slices.called
 
 
