@@ -1,7 +1,8 @@
 """Indexes whose latest memberships are nearly the same, as pairs and as families.
 
-Indexes with identical members are reduced to one representative before any are compared, so a
-large group of copies costs no more than a single index.
+Similar indexes that differ at most in tickers which nobody else holds are copies: they compare
+alike with every other index. Copies are reduced to one representative before any are compared, so
+a large group of them costs no more than a single index.
 """
 
 from fractions import Fraction
@@ -27,53 +28,60 @@ MIN_SIMILARITY = Fraction(4, 5)
 _COPIES_PER_BLOCK = 500
 
 
-def _distinct_memberships(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _suffices(shared: Column, both_sizes: Column, similarity: Fraction) -> Column:
+    """Whether two sets that share so many tickers reach a Jaccard similarity, in whole numbers."""
+    return shared * similarity.denominator >= (both_sizes - shared) * similarity.numerator
+
+
+def _distinct_memberships(history: DataFrame, similarity: Fraction) -> tuple[DataFrame, DataFrame]:
     """Each index with its ``representative``, and the members of the representatives."""
     latest = latest_snapshots(history.where(F.col(TICKER).isNotNull()))
     members = materialize(latest.select(*SERIES).distinct(), "members")
+    tickers = members.groupBy(TICKER).agg((F.count("*") > 1).alias("is_common"))
     # Two independent 64-bit hashes, summed so that the order of the members does not matter.
-    sums = [F.sum(F.xxhash64(F.lit(seed), TICKER).cast("decimal(20,0)")) for seed in (1, 2)]
-    hashed = members.groupBy(INDEX).agg(
-        F.count("*").alias("size"),
-        F.struct(*sums).alias("hash"),
-        F.bit_xor(ticker_bit()).alias("bits"),
+    hashes = [F.xxhash64(F.lit(seed), TICKER).cast("decimal(20,0)") for seed in (1, 2)]
+    size, common = F.count("*"), F.count_if("is_common")
+    described = (
+        attach(members, tickers, [TICKER])
+        .groupBy(INDEX)
+        .agg(
+            size.alias("size"),
+            common.alias("common"),
+            F.bit_xor(ticker_bit()).alias("bits"),
+            F.struct(*(F.sum(F.when(F.col("is_common"), each)) for each in hashes)).alias("hash"),
+            F.when(~_suffices(common, 2 * size, similarity), F.col(INDEX)).alias("loner"),
+        )
     )
-    groups = hashed.groupBy("size", "hash").agg(
+    alike = ["size", "hash", "loner"]
+    groups = described.groupBy(*alike).agg(
         F.min(INDEX).alias("representative"), F.count("*").alias("copies")
     )
-    indexes = materialize(attach(hashed, groups, ["size", "hash"]).drop("hash"), "indexes")
+    indexes = materialize(attach(described, groups, alike).drop("hash", "loner"), "indexes")
     representatives = indexes.where(F.col(INDEX) == F.col("representative"))
     return indexes, attach(members, representatives.drop("representative"), [INDEX])
 
 
-def _links(members: DataFrame, min_similarity: Fraction) -> DataFrame:
-    """The pairs of representatives with that Jaccard similarity, decided in whole numbers."""
-    shared, either = min_similarity.numerator, min_similarity.denominator
-
-    def suffices(overlap: Column, both_sizes: Column) -> Column:
-        return overlap * (shared + either) >= shared * both_sizes
-
+def _links(members: DataFrame, similarity: Fraction) -> DataFrame:
+    """The pairs of representatives that reach a Jaccard similarity."""
     members = with_remainder(members, F.lit(1))
     remainder, size = F.col("remainder"), F.col("size")
-    as_smaller = members.where(suffices(remainder, 2 * size))
-    as_larger = members.where(remainder * either >= shared * size)
+    # At best, a larger partner is just as large, and a smaller one is exactly the remainder.
+    as_smaller = members.where(_suffices(remainder, 2 * size, similarity))
+    as_larger = members.where(_suffices(remainder, size + remainder, similarity))
 
     both_sizes = F.col("size_a") + F.col("size_b")
     # Each bit in which two signatures differ takes a ticker that only one of the two holds.
     unshared = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
     most_shared = F.least("remainder_a", "remainder_b", F.floor((both_sizes - unshared) / 2))
     in_order = F.struct("size_a", PAIR[0]) < F.struct("size_b", PAIR[1])
-    possible = in_order & suffices(most_shared, both_sizes)
+    possible = in_order & _suffices(most_shared, both_sizes, similarity)
     candidates = candidate_pairs(as_smaller, as_larger, possible)
     return (
         shared_members(candidates, members.select(*SERIES, "size", "copies"))
         .withColumnsRenamed(dict(zip(PAIR, ("source", "target"))))
         .groupBy("source", "target", "copies_a", "copies_b")
-        .agg(
-            F.count("*").alias("shared_count"),
-            (F.max(both_sizes) - F.count("*")).alias("union_count"),
-        )
-        .where(F.col("shared_count") * either >= shared * F.col("union_count"))
+        .agg(F.count("*").alias("shared_count"), F.max(both_sizes).alias("both_sizes"))
+        .where(_suffices(F.col("shared_count"), F.col("both_sizes"), similarity))
     )
 
 
@@ -98,9 +106,10 @@ def _between_all_copies(links: DataFrame, indexes: DataFrame) -> DataFrame:
 
 def similar_indexes(history: DataFrame, min_similarity: Fraction = MIN_SIMILARITY) -> DataFrame:
     """Every pair of indexes that share at least that part of the tickers in either."""
-    indexes, members = _distinct_memberships(history)
+    indexes, members = _distinct_memberships(history, min_similarity)
     copied = indexes.where((F.col(INDEX) == F.col("representative")) & (F.col("copies") > 1))
-    with_themselves = copied.select(INDEX, INDEX, "copies", "copies", "size", "size")
+    with_themselves = copied.select(INDEX, INDEX, "copies", "copies", "common", 2 * F.col("size"))
+    in_either = F.col("both_sizes") - F.col("shared_count")
     return (
         _between_all_copies(_links(members, min_similarity).union(with_themselves), indexes)
         .where((F.col("source") != F.col("target")) | (F.col("one") < F.col("other")))
@@ -108,15 +117,15 @@ def similar_indexes(history: DataFrame, min_similarity: Fraction = MIN_SIMILARIT
             F.least("one", "other").alias("index_a"),
             F.greatest("one", "other").alias("index_b"),
             "shared_count",
-            "union_count",
-            (F.col("shared_count") / F.col("union_count")).alias("similarity"),
+            in_either.alias("union_count"),
+            (F.col("shared_count") / in_either).alias("similarity"),
         )
     )
 
 
 def index_families(history: DataFrame, min_similarity: Fraction = MIN_SIMILARITY) -> DataFrame:
     """Each index's family of chained near copies, and its distance from the family's first code."""
-    indexes, members = _distinct_memberships(history)
+    indexes, members = _distinct_memberships(history, min_similarity)
     reached = distances_to_smallest(_links(members, min_similarity))
     placed = attach(
         indexes, reached.withColumnRenamed("node", "representative"), ["representative"], "left"

@@ -79,6 +79,32 @@ def test_a_family_follows_a_chain_and_counts_copies_one_link_away(spark):
     assert found == {"Z": ("Z", 1, 0), **{name: ("A", 6, n) for name, n in distance.items()}}
 
 
+@pytest.fixture
+def variants(spark):
+    """Crowds around two cores, each index with a ticker of its own. Only the first is similar."""
+    cores = {"BIG": [f"B{n}" for n in range(8)], "SMALL": [f"S{n}" for n in range(4)]}
+    indexes = {
+        f"{name}{n:02d}": dict.fromkeys([*core, f"OWN-{name}{n}"], 1)
+        for name, core in cores.items()
+        for n in range(30)
+    }
+    return history_of(spark, {**indexes, "THE SMALL CORE": dict.fromkeys(cores["SMALL"], 1)})
+
+
+def test_tickers_of_their_own_count_in_the_similarity_of_variants(variants):
+    counts = families.similar_indexes(variants).groupBy("shared_count", "union_count").count()
+    assert_same_rows(counts, [(8, 10, 30 * 29 // 2), (4, 5, 30)])
+
+
+def test_a_crowd_of_variants_forms_a_family_without_being_linked_pair_by_pair(variants):
+    with mock.patch.object(families, "distances_to_smallest", wraps=distances_to_smallest) as walk:
+        found = families.index_families(variants)
+    assert walk.call_args.args[0].count() == 30
+    big = [("BIG00", 30, 0, 1), ("BIG00", 30, 1, 29)]
+    small = [("SMALL00", 31, 0, 1), ("SMALL00", 31, 1, 1), ("SMALL00", 31, 2, 29)]
+    assert_same_rows(found.groupBy(found.columns[1:]).count(), big + small)
+
+
 def cosine(a: dict, b: dict) -> float:
     dot = sum(weight * b.get(ticker, 0) for ticker, weight in a.items())
     return dot / math.hypot(*a.values()) / math.hypot(*b.values())
