@@ -16,7 +16,8 @@ _SPACE = r" \t\n\f\r"
 _NAME_END = rf"(?=[{_SPACE}/>])"
 _VALUE = rf""""[^"]*+"|'[^']*+'|[^{_SPACE}>]*+"""
 _ATTRIBUTE = rf"[^{_SPACE}/>][^{_SPACE}/>=]*+(?:\s*+=\s*+(?:{_VALUE}))?+"
-_TAG_REST = rf"(?:>|(?:[{_SPACE}/]++|{_ATTRIBUTE})*+(?:>|\z))"
+_ATTRIBUTES = rf"(?:[{_SPACE}]++|{_ATTRIBUTE}|/(?!>))*+"
+_TAG_REST = rf"(?:>|{_ATTRIBUTES}(?:/?>|\z))"
 _COMMENT = r"<!--.*?(?:-->|\z)"
 _SCRIPT_OR_STYLE = "|".join(
     rf"<(?i:{tag}){_NAME_END}{_TAG_REST}.*?(?:</(?i:{tag}){_NAME_END}{_TAG_REST}|\z)"
@@ -39,13 +40,13 @@ def element_text(html: Column, tag: str, attribute: str, value: str) -> Column:
     """
     exact = rf"\Q{value}\E"
     wanted = rf"""(?i:\Q{attribute}\E)\s*+=\s*+(?:"{exact}"|'{exact}'|{exact}(?=[\s>]))"""
-    opening = rf"<(?i:{tag}){_NAME_END}(?:[\s/]++|(?!{wanted}){_ATTRIBUTE})*+{wanted}{_TAG_REST}"
+    opening = rf"<(?i:{tag}){_NAME_END}(?:[\s/]++|(?!{wanted}){_ATTRIBUTE})*+{wanted}"
     before = rf"(?:[^<]++|(?!{opening})(?:{_MARKUP}|<))*+"
     # The content ends at the next tag of its kind if that one closes. Otherwise it takes counting.
     content = rf"(?:[^<]++|(?!</?(?i:{tag}){_NAME_END})(?:{_MARKUP}|<))*+(?:(?=</)|.*)"
-    search = rf"(?s)\A{before}{opening}(?:(?<=/>)|({content}))"
+    search = rf"(?s)\A{before}{opening}{_ATTRIBUTES}(?:/>|>({content}))"
     rest = F.get(F.regexp_extract_all(html, F.lit(search), 1), 0)
-    same_tag = rf"(</?(?i:{tag})){_NAME_END}{_TAG_REST}(?<!/>)"
+    same_tag = rf"(</?(?i:{tag})){_NAME_END}{_ATTRIBUTES}>"
     return _up_to_closing_tag(F.regexp_replace(rest, rf"(?s){same_tag}|{_MARKUP}", "$1"), tag)
 
 

@@ -188,6 +188,7 @@ def text_of_price(html):
         f"<!-- {PRICE_TAG}9</div> -->",
         f"<SCRIPT>'{PRICE_TAG}9</div><!--'</script>",
         "<!-- <script> -->",
+        "<div path=ends/with/a/slash/>",
         *("<div>", "<div/>", "</div>", "</DIV >", "<b>", "</b>", "<br/>", "<!DOCTYPE html>"),
         *("1", "2.0", ",", " ", " < ", ">", "&#44;", "&#x31;", "&nbsp;", "&comma;", " & "),
     )
