@@ -4,13 +4,20 @@ Neighbours are only ever aggregated and joined, never collected, so a hub is no
 step is stored in the shared folder, which keeps plans short and survives lost executors.
 """
 
+import math
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.operators.joins import attach
-from basketlake.session import materialize
+from basketlake.session import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_EDGES_PER_TASK = 500_000
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -24,16 +31,16 @@ def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_into", column)).drop("_into")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
     """Each linked ``node`` with a ``component`` label that it shares with all nodes it reaches.
 
     In each step every node merges into whichever of itself and its neighbours comes first in a
     new pseudo-random order. That removes a quarter of the nodes or more on average, whatever the
     shape of the graph (Bögeholz, Brand and Todor, "In-database connected component analysis").
+    When the steps have shrunk the graph to ``edges_per_task``, one task joins up what is left.
     """
-    edges = materialize(_both_ways(edges), "edges")
-    merges = []
-    while not edges.isEmpty():
+    edges, merges, n_edges = materialize(_both_ways(edges), "edges"), [], math.inf
+    while n_edges > edges_per_task:
         first = F.least(_drawn("source", len(merges)), _drawn("target", len(merges)))
         merged = edges.groupBy(F.col("source").alias("node")).agg(
             F.min(first)["node"].alias("component")
@@ -42,11 +49,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contracted = _relabel(_relabel(edges, "source", merges[-1]), "target", merges[-1])
         remaining = contracted.where(F.col("source") != F.col("target")).distinct()
         edges = materialize(remaining, "edges")
-    if not merges:
-        return edges.toDF("node", "component")
+        n_edges = edges.count()
+    if n_edges:
+        rest = edges.coalesce(1).mapInArrow(_union_find, merges[-1].schema)
+        merges.append(materialize(rest, "merges"))
     return reduce(lambda later, earlier: _relabel(earlier, "component", later), reversed(merges))
 
 
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edges, parents = pa.Table.from_batches(batches), {}
+
+    def root(node):
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for source, target in zip(edges["source"].to_pylist(), edges["target"].to_pylist()):
+        smaller, larger = sorted((root(source), root(target)))
+        parents[larger] = smaller
+    nodes, kind = list(parents), edges["source"].type
+    roots = [root(node) for node in nodes]
+    yield pa.record_batch({"node": pa.array(nodes, kind), "component": pa.array(roots, kind)})
+
+
 def _drawn(node: str, step: int) -> Column:
     return F.struct(F.xxhash64(F.lit(step), node).alias("lot"), F.col(node).alias("node"))
 
