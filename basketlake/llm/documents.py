@@ -1,12 +1,12 @@
 """What the operators share: the identity of a document, and joining findings back to its row."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake.operators.joins import attach
-from basketlake.session import materialize
+from basketlake.session import scratch_folder, scratch_scope
 
 # The digest of the text tells apart documents whose ids are null or repeated.
 KEY = ("doc_id", "digest")
@@ -19,33 +19,32 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def key_columns() -> dict[str, Column]:
-    """How the columns of ``KEY`` follow from a document's row."""
-    return {"doc_id": F.col("doc_id").cast("long"), "digest": F.xxhash64(whole_text())}
-
-
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Expressions under the names that a mapping gives them."""
     return [column.alias(name) for name, column in columns.items()]
 
 
+def _key_columns() -> list[Column]:
+    return named({"doc_id": F.col("doc_id").cast("long"), "digest": F.xxhash64(whole_text())})
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Only ``KEY`` and a non-null ``text``, so that no other column can clash with working ones."""
-    return docs.select(*named(key_columns()), whole_text().alias("text"))
+    return docs.select(*_key_columns(), whole_text().alias("text"))
 
 
-def annotate(
-    docs: DataFrame, findings: DataFrame, keys: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """Give each document the other columns of its row in ``findings``, or nulls if it has none.
+def own_columns(docs: DataFrame, packed: str, replaced: Sequence[str]) -> list[Column]:
+    """The columns of ``docs`` from the struct that they were ``packed`` into, out of harm's way."""
+    names = [name for name in docs.columns if name.lower() not in replaced]
+    return [F.col(packed)[name].alias(name) for name in names]
 
-    ``keys`` derives the key columns of ``findings`` from a document; by default they are ``KEY``.
-    """
-    keys = keys or key_columns()
-    added = [name for name in findings.columns if name not in keys]
-    packed = docs.select(F.struct("*").alias("_document"), *named(keys))
-    own = {name: F.col("_document")[name] for name in docs.columns if name.lower() not in added}
-    return attach(packed, findings, list(keys), "left").select(*named(own), *added)
+
+def annotate(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Give each document the other columns of the row of ``findings`` with its ``KEY``, or nulls."""
+    added = [name for name in findings.columns if name not in KEY]
+    packed = docs.select(F.struct("*").alias("document"), *_key_columns())
+    joined = attach(packed, findings, KEY, "left")
+    return joined.select(*own_columns(docs, "document", added), *added)
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -53,10 +52,22 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 
     Otherwise the shuffles of all steps of an operator stay on disk until a garbage collection.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    return _store_at(rows, scratch_folder(rows.sparkSession, label))
+
+
+def store_outcome(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and remove the tables that it stored on the way."""
+    path = scratch_folder(spark, label)
+    with scratch_scope(spark):
+        return _store_at(compute(), path)
+
+
+def _store_at(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, label)
+        rows.write.parquet(path)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -7,9 +7,20 @@ Each plan takes ``(spark, data_dir)``, where ``data_dir`` holds ``documents.parq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlake.llm.documents import whole_text
+from basketlake.llm.excision import cut_bytes, removal_counts
+from basketlake.llm.language import identify_languages, train_language_model
+from basketlake.llm.license_templates import BASE_PHRASES, TEMPLATES
+from basketlake.llm.licenses import joined_labels, scan_licenses
+from basketlake.llm.mixing import mix_sources
+from basketlake.llm.near_duplicates import near_duplicate_classes
 from basketlake.llm.packing import pack_documents
+from basketlake.llm.quality import judge_quality
+from basketlake.llm.repeated_substrings import repeated_spans
+from basketlake.llm.sentence_spans import remove_repeated_sentences
 from basketlake.llm.token_store import write_token_store
 from basketlake.llm.tokens import tokenizer_file
+from basketlake.llm.vector_search import quantize, top_k_inner_products
 from basketlake.session import scratch_folder
 
 STORE_TOKENIZER = "word_bpe_49k.json"
@@ -21,6 +32,11 @@ def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def order_minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, at a similarity of 0.8 on five-word shingles."""
+    return near_duplicate_classes(load_documents(spark, data_dir))
+
+
 def wavelet_token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, and list them as its files give them back."""
     docs, location = load_documents(spark, data_dir), scratch_folder(spark, "tokens")
@@ -28,6 +44,84 @@ def wavelet_token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def kd_tree_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten greatest inner products of every hundredth vector with all others."""
+    vectors = quantize(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    return top_k_inner_products(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+TOP_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id,
+       row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+       vec_id, score
+FROM scored QUALIFY rank <= 10
+"""
+
+
+def robust_outlier_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether they are usual for its language and source."""
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    judged = judge_quality(load_documents(spark, data_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def sentence_span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages that stood earlier in the corpus."""
+    shortened = remove_repeated_sentences(load_documents(spark, data_dir))
+    return shortened.select("doc_id", "text", *removal_counts())
+
+
+def suffix_automaton_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences in each document, and where the three base phrases stand."""
+    scanned = scan_licenses(load_documents(spark, data_dir))
+    base_numbers = [TEMPLATES.index(phrase) for phrase in BASE_PHRASES]
+    base = F.filter("licenses", lambda span: span["template"].isin(base_numbers))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        joined_labels(base).alias("base_labels"),
+        joined_labels(F.col("licenses")).alias("labels"),
+        "score",
+    )
+
+
+def naive_bayes_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out third of them."""
+    in_third = (F.crc32(F.col("doc_id").cast("string")) % 3) == 1
+    docs = load_documents(spark, data_dir)
+    identified = identify_languages(docs, train_language_model(docs.where(~in_third)))
+    held_out = F.coalesce(in_third, F.lit(False)).alias("held_out")
+    return identified.select("doc_id", held_out, "lang_pred", "score")
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur more than once."""
+    docs = load_documents(spark, data_dir).select("doc_id", "text")
+    return cut_bytes(docs, repeated_spans(docs)).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        *removal_counts(),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def poisson_source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shuffled corpus in which each source's share follows the square root of its size."""
+    return mix_sources(load_documents(spark, data_dir))
+
+
 def sum_of_squares_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     pieces = pack_documents(load_documents(spark, data_dir), tokenizer_file(PACKING_TOKENIZER))
