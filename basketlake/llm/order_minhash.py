@@ -38,7 +38,7 @@ def label_occurrences(shingles: np.ndarray) -> np.ndarray:
     places = np.arange(len(shingles), dtype=np.uint64)
     earlier = np.empty_like(shingles)
     earlier[order] = places - np.maximum.accumulate(places * differs_from_previous(shingles[order]))
-    return mix(mix(shingles) + earlier)
+    return mix(mix(shingles) + earlier + 1)
 
 
 def sketch(labelled: np.ndarray, n_sketches: int, picks: int) -> np.ndarray:

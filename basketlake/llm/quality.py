@@ -14,8 +14,8 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 5
 
-# The 99.99th percentile of the chi-squared distribution with five degrees of freedom.
-_OUTLIER_DISTANCE = 25.745
+# The 99.99th percentile of the chi-squared distribution with six degrees of freedom.
+_OUTLIER_DISTANCE = 27.856
 
 
 def _repeated_words(words: Column) -> Column:
@@ -49,8 +49,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``lang`` and ``source`` of each row, with counts over its whole text.
 
     Words are separated by ASCII white space. The counts are ``n_words``, ``word_chars`` (code
-    points in words), ``n_symbols``, ``n_capitals``, ``n_lines`` (with a word), ``n_dup_lines`` (equal
-    to an earlier line) and ``n_repeat_words``. All are 0 for a null or empty text.
+    points in words), ``n_symbols``, ``n_capitals``, ``n_lines`` (with a word), ``n_dup_lines``
+    (equal to an earlier line), ``n_stutters`` (words equal to the one before) and
+    ``n_repeat_words``. All are 0 for a null or empty text.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     parts = {
@@ -63,9 +64,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+        "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
-        "n_lines": F.size(lines),
+        "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
     }
     as_long = [count.cast("long").alias(name) for name, count in counts.items()]
     return docs.select("doc_id", *GROUP, *named(parts)).select("doc_id", *GROUP, *as_long)
@@ -87,6 +89,7 @@ def _features() -> dict[str, tuple[Column, float]]:
         "capitals": (F.sqrt(ratio("n_capitals", "word_chars")), 0.06),
         "dup_lines": (F.log1p(ratio("n_dup_lines", "n_lines")), 0.08),
         "repeats": (F.log1p(ratio("n_repeat_words", "n_words")), 0.06),
+        "stutters": (F.log1p(ratio("n_stutters", "n_words")), 0.04),
     }
 
 
