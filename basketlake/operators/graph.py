@@ -1,10 +1,12 @@
 """Connected components and distances in graphs given as rows of ``source`` and ``target``.
 
-Neighbours are only ever aggregated and joined, never collected, so a hub is no bottleneck. Each
-step is stored in the shared folder, which keeps plans short and survives lost executors.
+A task holds edges only after they were counted as few. Otherwise neighbours are aggregated and
+joined, so a hub is no bottleneck. Each step is stored in the shared folder, which keeps plans short
+and survives lost executors.
 """
 
 import math
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from functools import reduce
 
@@ -12,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.operators.joins import attach
+from basketlake.operators.joins import attach, without_keys
 from basketlake.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -77,23 +79,54 @@ def _drawn(node: str, step: int) -> Column:
     return F.struct(F.xxhash64(F.lit(step), node).alias("lot"), F.col(node).alias("node"))
 
 
-def distances_to_smallest(edges: DataFrame) -> DataFrame:
+def distances_to_smallest(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
     """Each linked ``node`` with the ``smallest`` node it reaches and its ``distance`` in links.
 
-    A node that has learned of a smaller one tells its neighbours, until no node learns anything.
-    That takes as many steps as the greatest distance in the result.
+    Each component is searched breadth first from its smallest node: within one task if it has at
+    most ``edges_per_task`` edges, and otherwise by one join per distance.
     """
     edges = materialize(_both_ways(edges), "edges")
-    smallest = F.least("source", F.min("target"))
-    is_news = smallest != F.col("source")
-    known = edges.groupBy("source").agg(
-        smallest.alias("smallest"), is_news.cast("int").alias("distance"), is_news.alias("is_news")
+    components = connected_components(edges, edges_per_task).withColumnRenamed("node", "source")
+    labelled = attach(edges, components, ["source"])
+    summaries = labelled.groupBy("component").agg(
+        F.min("source").alias("smallest"), (F.count("*") <= edges_per_task).alias("fits_a_task")
     )
-    while not known.where("is_news").isEmpty():
-        told = attach(edges, known.where("is_news"), ["source"]).select(
-            "target", "smallest", F.col("distance") + 1, "is_news"
-        )
-        heard = known.withColumn("is_news", F.lit(False)).union(told)
-        best = F.min(F.struct("smallest", "distance", "is_news")).alias("best")
-        known = materialize(heard.groupBy("source").agg(best).select("source", "best.*"), "known")
-    return known.select(F.col("source").alias("node"), "smallest", "distance")
+    edges = materialize(attach(labelled, summaries, ["component"]), "components")
+    large = edges.where(~F.col("fits_a_task")).select("source", "target", "smallest")
+    roots = large.select(F.col("smallest").alias("node"), "smallest", F.lit(0).alias("distance"))
+    by_component = edges.where("fits_a_task").groupBy("smallest")
+    searched = by_component.applyInArrow(_search_component, roots.schema.toNullable())
+    return reduce(DataFrame.union, _frontiers(large, roots.distinct()), searched)
+
+
+def _search_component(edges: pa.Table) -> pa.Table:
+    neighbours = defaultdict(list)
+    for source, target in zip(edges["source"].to_pylist(), edges["target"].to_pylist()):
+        neighbours[source].append(target)
+    root = edges["smallest"][0]
+    distances, waiting = {root.as_py(): 0}, deque([root.as_py()])
+    while waiting:
+        node = waiting.popleft()
+        for neighbour in neighbours[node]:
+            if neighbour not in distances:
+                distances[neighbour] = distances[node] + 1
+                waiting.append(neighbour)
+    return pa.table(
+        {
+            "node": pa.array(list(distances), root.type),
+            "smallest": pa.repeat(root, len(distances)),
+            "distance": pa.array(list(distances.values()), pa.int32()),
+        }
+    )
+
+
+def _frontiers(edges: DataFrame, roots: DataFrame) -> Iterator[DataFrame]:
+    """The nodes at each distance. A neighbour is new unless it is in the last two frontiers."""
+    previous = frontier = roots
+    while not frontier.isEmpty():
+        yield frontier
+        leaving = frontier.select(F.col("node").alias("source"), "distance")
+        steps = attach(edges, leaving, ["source"])
+        reached = steps.select("target", "smallest", F.col("distance") + 1).toDF(*roots.columns)
+        new = without_keys(reached.distinct(), frontier.union(previous), ["node"])
+        previous, frontier = frontier, materialize(new, "frontier")

@@ -7,11 +7,21 @@ bounded by the calendar however often its rows were repeated.
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from basketlake.operators.hot_groups import find_hot_groups
 from basketlake.operators.joins import attach
 from basketlake.schemas import DATE, INDEX, QUANTITY, SERIES, SNAPSHOT, TICKER, WEIGHT
 from basketlake.session import materialize
 
 
+def by_series(history: DataFrame) -> DataFrame:
+    """Prepare rows so that reducing them to positions and a window over series share one shuffle.
+
+    If repeated rows make a series hot, nothing is done, and the reduction comes first as usual.
+    """
+    listed = history.where(F.col(TICKER).isNotNull())
+    return listed.repartition(*SERIES) if find_hot_groups(listed, SERIES) is None else listed
+
+
 def positions(history: DataFrame) -> DataFrame:
     """Each index, date and non-null ticker, with its greatest ``weight`` and ``quantity``."""
     return (

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from basketlake.functions.aggregates import ratio
 from basketlake.functions.bands import size_band
-from basketlake.operators.positions import in_series, positions, weighted_positions
+from basketlake.operators.positions import by_series, in_series, positions, weighted_positions
 from basketlake.operators.ranking import first_rows_per_group
 from basketlake.schemas import DATE, SERIES, TICKER
 
 
 def weight_changes(history: DataFrame) -> DataFrame:
     """Each weighted position after the first of its series, with its ``weight_change``."""
-    changes = weighted_positions(history).select(
+    changes = weighted_positions(by_series(history)).select(
         "*",
         F.lag(DATE).over(in_series()).alias("previous_date"),
         (F.col("weight") - F.lag("weight").over(in_series())).alias("weight_change"),
@@ -40,7 +40,7 @@ def calendar_moving_average(history: DataFrame, spans: Sequence[int] = (3, 30))
         total, count = F.sum("quantity").over(frame), F.count("quantity").over(frame)
         averages.append(ratio(total, count).alias(f"mean_{days}_days"))
         averages.append(count.alias(f"values_{days}_days"))
-    numbered = positions(history).withColumn("day", F.unix_date(DATE))
+    numbered = positions(by_series(history)).withColumn("day", F.unix_date(DATE))
     return numbered.select(*SERIES, DATE, "quantity", *averages)
 
 
@@ -51,7 +51,7 @@ def weight_anomalies(
     before = in_series().rowsBetween(-baseline, -1)
     value = F.col("value")
     scored = (
-        weighted_positions(history)
+        weighted_positions(by_series(history))
         .withColumn("value", F.col("weight").cast("double"))
         .select(
             *SERIES,
@@ -73,7 +73,7 @@ def weight_trend(history: DataFrame) -> DataFrame:
     peak = F.max("weight").over(in_series().rowsBetween(Window.unboundedPreceding, 0))
     day = F.unix_date(DATE)
     return (
-        weighted_positions(history)
+        weighted_positions(by_series(history))
         .withColumn("fall", peak - F.col("weight"))
         .groupBy(*SERIES)
         .agg(
@@ -90,7 +90,7 @@ def weight_trend(history: DataFrame) -> DataFrame:
 def band_transitions(history: DataFrame) -> DataFrame:
     """Per month, how often members stepped from one size band to another or to the same."""
     steps = (
-        positions(history)
+        positions(by_series(history))
         .withColumn("to_band", size_band(F.col("quantity")))
         .withColumn("from_band", F.lag("to_band").over(in_series()))
         .dropna(subset="from_band")

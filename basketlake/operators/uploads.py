@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.functions.days import date_of_day_keys, day_keys_in_path
-from basketlake.operators.joins import with_keys
+from basketlake.operators.joins import attach, with_keys
 from basketlake.operators.notifications import OBJECT
 from basketlake.operators.refine import refine, refine_dated
 from basketlake.schemas import DAY_KEYS, INDEX, QUANTITY, SNAPSHOT, TICKER, WEIGHT
+from basketlake.session import materialize
 
 
 def screen(raw_files: DataFrame, path: str = "object_key") -> DataFrame:
@@ -53,10 +54,12 @@ def refined_members(uploads: DataFrame) -> DataFrame:
 
 def correction_diff(raw_snapshot: DataFrame, raw_files: DataFrame) -> DataFrame:
     """The tickers that current uploads add, remove or change in snapshots that exist already."""
-    uploads = current(sound(screen(raw_files)))
-    old, new = refine_dated(raw_snapshot), refined_members(uploads)
-    uploaded = uploads.select(INDEX, date_of_day_keys()).toDF(*SNAPSHOT).distinct()
-    on_both_sides = with_keys(uploaded, old, SNAPSHOT)
+    files = sound(screen(raw_files))
+    latest = materialize(current(files.drop("members")), "current")
+    old = refine_dated(raw_snapshot)
+    new = refined_members(files.join(latest, "file_id", "left_semi"))
+    uploaded = latest.select(INDEX, date_of_day_keys()).toDF(*SNAPSHOT).distinct()
+    on_both_sides = materialize(with_keys(uploaded, old, SNAPSHOT), "snapshots")
     rows = old.withColumn("side", F.lit("old")).unionByName(new.withColumn("side", F.lit("new")))
 
     def greatest(side: str, column: str) -> Column:
@@ -71,7 +74,7 @@ def correction_diff(raw_snapshot: DataFrame, raw_files: DataFrame) -> DataFrame:
         .when(differs(WEIGHT) | differs(QUANTITY), "changed")
     )
     return (
-        with_keys(rows.where(F.col(TICKER).isNotNull()), on_both_sides, SNAPSHOT)
+        attach(rows.where(F.col(TICKER).isNotNull()), on_both_sides, SNAPSHOT)
         .groupBy(*SNAPSHOT, TICKER)
         .agg(
             change_kind.alias("change_kind"),

@@ -40,6 +40,21 @@ def test_all_series_columns_share_one_shuffle_and_one_sort(spark, odd_dir):
     assert (shuffles(plan), plan.count("Sort ["), plan.count("Window [")) == (1, 1, 1)
 
 
+@pytest.mark.parametrize("name", ["weight_trend", "weight_anomalies", "calendar_moving_average"])
+def test_positions_and_their_series_share_one_shuffle(plan_of, name):
+    assert shuffles(plan_of(name)) == 1
+
+
+def test_a_hot_series_is_reduced_before_it_is_gathered(plan_of, every_large_group_is_hot):
+    assert shuffles(plan_of("weight_trend")) == 2
+
+
+def test_the_correction_diff_reads_each_large_table_once(plan_of):
+    plan = plan_of("correction_diff")
+    assert (plan.count("raw_snapshot.parquet"), plan.count("raw_files.parquet")) == (1, 1)
+    assert shuffles(plan) == 1
+
+
 def test_top_stocks_read_three_columns_and_sort_nothing_in_full(plan_of):
     plan = plan_of("top_stocks")
     assert "TakeOrderedAndProject" in plan

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketlake.operators import families, substitutes
 from basketlake.operators.graph import connected_components, distances_to_smallest
-from basketlake.session import small_table
+from basketlake.session import materialize, small_table
 from tests.builders import refined_row, table
 from tests.support import assert_same_rows, rows_of
 
@@ -105,6 +105,20 @@ def test_a_crowd_of_variants_forms_a_family_without_being_linked_pair_by_pair(va
     assert_same_rows(found.groupBy(found.columns[1:]).count(), big + small)
 
 
+def test_large_components_are_searched_by_joins_with_the_same_result(spark):
+    ring = [(node, (node + 1) % 9) for node in range(9)]
+    edges = small_table(spark, [*ring, (21, 20)], "source long, target long")
+    expected = [(node, 0, min(node, 9 - node)) for node in range(9)] + [(20, 20, 0), (21, 20, 1)]
+    assert_same_rows(distances_to_smallest(edges, edges_per_task=4), expected)
+
+
+def test_a_long_chain_takes_no_more_stored_tables_than_a_short_one(spark):
+    edges = small_table(spark, [(n, n + 1) for n in range(400)], "source long, target long")
+    with mock.patch("basketlake.operators.graph.materialize", wraps=materialize) as store:
+        assert_same_rows(distances_to_smallest(edges), [(n, 0, n) for n in range(401)])
+    assert store.call_count <= 6
+
+
 def cosine(a: dict, b: dict) -> float:
     dot = sum(weight * b.get(ticker, 0) for ticker, weight in a.items())
     return dot / math.hypot(*a.values()) / math.hypot(*b.values())
