@@ -21,7 +21,6 @@ _SCALED = tuple(f"scaled_{feature}" for feature in FEATURES)
 # Partial sums arrive in any order. Dropping the last digits makes every run give the same groups.
 _DIGITS = 9
 _SETTLED_SHARE = 0.99
-_MAX_STEPS = 100
 
 
 def cluster_stocks(refined_history: DataFrame, model_dir: str, clusters: int = 4) -> DataFrame:
@@ -102,9 +101,13 @@ def _groups(scaled: DataFrame, centres: Centres, previous: Centres | None) -> li
 
 
 def _settle(scaled: DataFrame, centres: Centres, clusters: int) -> Centres:
-    """Move the centres to their stocks' means until hardly any stock would change its group."""
-    previous = None
-    for _ in range(_MAX_STEPS):
+    """Move the centres to their stocks' means until hardly any stock would change its group.
+
+    Every step lowers the scatter, so the search ends unless rounding makes it go round in circles.
+    """
+    previous, visited = None, []
+    while (previous, centres) not in visited:
+        visited.append((previous, centres))
         groups = _groups(scaled, centres, previous)
         stayed = sum(group.stayed for group in groups) / sum(group.stocks for group in groups)
         if stayed >= _SETTLED_SHARE:
@@ -115,4 +118,4 @@ def _settle(scaled: DataFrame, centres: Centres, clusters: int) -> Centres:
             # A group without stocks starts again from the stock that fits its own group worst.
             centres.append(max(outliers).point)
             previous = None
-    return centres
+    raise ArithmeticError("The cluster centres go round in circles instead of settling")

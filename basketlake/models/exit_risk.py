@@ -21,24 +21,23 @@ from basketlake.sources.folders import write_report
 HORIZON = datetime.timedelta(weeks=4)
 
 _FEATURES = ("log_weight", "log_relative_weight", "rank_share", "is_lightest", "lacks_weight")
-_LOWEST_WEIGHT_FIRST = LinearModel({"log_weight": -1.0})
-_TRAINING_PERIODS = 6
-_MIN_EXAMPLES_PER_OUTCOME = 50
-_MIN_GAIN = 0.02
+_LOWEST_WEIGHT_FIRST = dict.fromkeys(_FEATURES, 0.0) | {"log_weight": -1.0}
+_PRIOR_PRECISION = 4.0
 
 
 def predict_exits(refined_history: DataFrame, as_of: datetime.date, model_dir: str) -> DataFrame:
     """Score each index's members as of a date, using no later data, and add what then happened.
 
-    The labels are the exits in the four-week periods that end by ``as_of``. With too few of them,
-    or a model that ranks them hardly better than weight does, the risk follows weight alone.
+    The labels are the exits in all four-week periods that end by ``as_of``. The fit starts from the
+    belief that the lightest members leave, and departs from it as far as the labels support.
     ``model_dir`` gets the ``coefficients`` and both rankings' ``area_under_curve``.
     """
     spark = refined_history.sparkSession
-    starts = [as_of - period * HORIZON for period in range(_TRAINING_PERIODS + 1)]
+    first_date = min(as_of, refined_history.agg(F.min(DATE)).first()[0] or as_of)
+    starts = [as_of - period * HORIZON for period in range((as_of - first_date) // HORIZON + 1)]
     examples = materialize(_examples(refined_history, starts), "examples")
     with cached(examples.where(F.col("start") < as_of)) as training:
-        model = _train(training)
+        model = fit_logistic(training, F.col("has_left"), _LOWEST_WEIGHT_FIRST, _PRIOR_PRECISION)
     model.save(spark, model_dir)
 
     current = examples.where(F.col("start") == as_of)
@@ -105,15 +104,6 @@ def _with_features(members: DataFrame) -> DataFrame:
     )
 
 
-def _train(examples: DataFrame) -> LinearModel:
-    left = F.col("has_left")
-    if min(examples.agg(F.count_if(left), F.count_if(~left)).first()) < _MIN_EXAMPLES_PER_OUTCOME:
-        return _LOWEST_WEIGHT_FIRST
-    model = fit_logistic(examples, _FEATURES, left)
-    area, baseline_area = _areas(examples, model)
-    return model if area > baseline_area + _MIN_GAIN else _LOWEST_WEIGHT_FIRST
-
-
 def _areas(examples: DataFrame, model: LinearModel) -> tuple[float | None, float | None]:
     """The exact areas under the ROC curves of the model and of ranking by lowest weight.
 

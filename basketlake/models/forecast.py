@@ -7,19 +7,20 @@ carries along and the model learns to take out again.
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from basketlake.models.linear import LinearModel, fit_least_absolute
-from basketlake.operators.positions import in_series, weighted_positions
+from basketlake.operators.positions import by_series, in_series, weighted_positions
 from basketlake.schemas import DATE, SERIES
-from basketlake.session import cached, materialize
+from basketlake.session import cached, materialize, small_table
 from basketlake.sources.folders import write_report
 
 _LAGS = (1, 2, 3)
 _FEATURES = tuple(f"{kind}_{lag}" for kind in ("move", "jump") for lag in _LAGS)
 _LARGEST_MOVE = 0.15
-_VALIDATION = datetime.timedelta(days=14)
+_ONE_DAY = datetime.timedelta(days=1)
+_VALIDATION = 14 * _ONE_DAY
 
 
 def forecast_weights(
@@ -27,12 +28,20 @@ def forecast_weights(
 ) -> DataFrame:
     """Train on the dates before ``first_test_day`` and predict every weight from that day on.
 
-    The last two weeks before it are held out, and a correction that does not beat the average
-    there is not used. ``model_dir`` gets the ``coefficients`` and the test ``errors``.
+    The last third of the training dates, at most two weeks, is held out at first. If the correction
+    beats the average there, it is fitted again on all training dates; otherwise it is not used.
+    ``model_dir`` gets the ``coefficients``, that ``choice`` with its grounds, and test ``errors``.
     """
+    spark = refined_history.sparkSession
     examples = materialize(_examples(refined_history), "examples")
-    model = _train(examples.where(F.col(DATE) < first_test_day), first_test_day - _VALIDATION)
-    model.save(examples.sparkSession, model_dir)
+    past = examples.where(F.col(DATE) < first_test_day)
+    held_out = _validate(past, first_test_day)
+    is_better = held_out.row_count > 0 and held_out.model_error < held_out.baseline_error
+    model = _fit(past) if is_better else LinearModel({})
+    model.save(spark, model_dir)
+    choice = [("corrected_average" if is_better else "plain_average", *held_out)]
+    columns = "chosen string, held_out_rows long, model_error double, baseline_error double"
+    write_report(small_table(spark, choice, columns), model_dir, "choice")
     predictions = _predict(examples.where(F.col(DATE) >= first_test_day), model)
     write_report(_errors(predictions), model_dir, "errors")
     return predictions
@@ -40,7 +49,8 @@ def forecast_weights(
 
 def _examples(history: DataFrame) -> DataFrame:
     lags = [F.lag("weight", lag).over(in_series()).alias(f"weight_{lag}") for lag in _LAGS]
-    return weighted_positions(history).select("*", *lags).dropna(subset=f"weight_{_LAGS[-1]}")
+    series = weighted_positions(by_series(history))
+    return series.select("*", *lags).dropna(subset=f"weight_{_LAGS[-1]}")
 
 
 def _with_features(examples: DataFrame) -> DataFrame:
@@ -55,17 +65,19 @@ def _with_features(examples: DataFrame) -> DataFrame:
     return examples.withColumns(features)
 
 
-def _train(past: DataFrame, first_held_out_day: datetime.date) -> LinearModel:
-    no_correction = LinearModel({})
+def _fit(examples: DataFrame) -> LinearModel:
     miss = (F.col("weight") - F.col("baseline_weight")).alias("miss")
-    fitting = _with_features(past.where(F.col(DATE) < first_held_out_day))
-    with cached(fitting.select(*_FEATURES, miss)) as training:
+    with cached(_with_features(examples).select(*_FEATURES, miss)) as training:
         if not training.agg(F.min("miss") < F.max("miss")).first()[0]:
-            return no_correction
-        model = fit_least_absolute(training, _FEATURES, F.col("miss"))
-    held_out = _errors(_predict(past.where(F.col(DATE) >= first_held_out_day), model)).first()
-    is_better = held_out.row_count > 0 and held_out.model_error < held_out.baseline_error
-    return model if is_better else no_correction
+            return LinearModel({})
+        return fit_least_absolute(training, _FEATURES, F.col("miss"))
+
+
+def _validate(past: DataFrame, first_test_day: datetime.date) -> Row:
+    """The errors on the latest training dates of a model that has seen only the earlier ones."""
+    first, last = (date or first_test_day for date in past.agg(F.min(DATE), F.max(DATE)).first())
+    is_held_out = F.col(DATE) > last - min(_VALIDATION, max(_ONE_DAY, (last - first) / 3))
+    return _errors(_predict(past.where(is_held_out), _fit(past.where(~is_held_out)))).first()
 
 
 def _predict(examples: DataFrame, model: LinearModel) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Linear models that are fitted by MLlib and applied as plain column expressions."""
+"""Linear models that are fitted by Spark aggregations and applied as plain column expressions."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,8 @@ _INTERCEPT = "(intercept)"
 _DIGITS = 6
 _RIDGE = 1e-4
 _SMALLEST_RESIDUAL = 1e-3
+_INTERCEPT_PRECISION = 0.1
+_MAX_NEWTON_STEPS = 50
 
 
 @dataclass(frozen=True)
@@ -44,17 +47,43 @@ class LinearModel:
         return cls(coefficients, intercept)
 
 
-def _fit(examples: DataFrame, features: Sequence[str], **settings) -> LinearModel:
+def _fit_weighted(examples: DataFrame, features: Sequence[str]) -> LinearModel:
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    fitted = GeneralizedLinearRegression(regParam=_RIDGE, **settings).fit(vectors)
-    values = [round(float(value), _DIGITS) for value in fitted.coefficients]
-    return LinearModel(dict(zip(features, values)), round(fitted.intercept, _DIGITS))
+    regression = GeneralizedLinearRegression(regParam=_RIDGE, weightCol="trust", fitIntercept=False)
+    values = [round(float(value), _DIGITS) for value in regression.fit(vectors).coefficients]
+    return LinearModel(dict(zip(features, values)))
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], outcome: Column) -> LinearModel:
-    """A model whose score is the log odds of a boolean outcome."""
-    labelled = examples.withColumn("label", outcome.cast("double"))
-    return _fit(labelled, features, family="binomial", maxIter=15)
+def fit_logistic(
+    examples: DataFrame, outcome: Column, prior: Mapping[str, float], precision: float
+) -> LinearModel:
+    """A model whose score is the log odds of a boolean outcome, by Newton's method.
+
+    ``prior`` gives each feature the coefficient expected of it, and ``precision`` says how firmly.
+    Few examples move the model only a little away from that, and many decide it alone.
+    """
+    inputs = [F.lit(1.0), *map(F.col, prior)]
+    expected = np.array([0.0, *prior.values()])
+    firmness = np.diag([_INTERCEPT_PRECISION] + [precision] * len(prior))
+
+    def model_of(values: np.ndarray) -> LinearModel:
+        return LinearModel(dict(zip(prior, values[1:].tolist())), float(values[0]))
+
+    def sums(weight: Column) -> Column:
+        return F.array(*(F.zeroifnull(F.sum(weight * each)) for each in inputs))
+
+    risk, values = F.col("risk"), np.zeros(len(inputs))
+    slopes = sums(outcome.cast("double") - risk)
+    curvatures = F.array(*(sums(risk * (1 - risk) * each) for each in inputs))
+    for _ in range(_MAX_NEWTON_STEPS):
+        scored = examples.withColumn("risk", 1 / (1 + F.exp(-model_of(values).score())))
+        slope, curvature = map(np.array, scored.agg(slopes, curvatures).first())
+        step = np.linalg.solve(curvature + firmness, slope - firmness @ (values - expected))
+        values += step
+        # The error that remains is about the square of the last step.
+        if np.abs(step).max() ** 2 < 0.1**_DIGITS:
+            return model_of(values.round(_DIGITS))
+    raise ArithmeticError("The logistic regression did not converge")
 
 
 def fit_least_absolute(
@@ -68,5 +97,5 @@ def fit_least_absolute(
     for _ in range(passes):
         residual = F.greatest(F.abs(target - model.score()), F.lit(_SMALLEST_RESIDUAL))
         weighted = examples.withColumns({"label": target, "trust": 1 / residual})
-        model = _fit(weighted, features, weightCol="trust", fitIntercept=False)
+        model = _fit_weighted(weighted, features)
     return model

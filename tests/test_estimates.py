@@ -2,11 +2,14 @@
 
 import datetime
 from bisect import bisect_left, bisect_right
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from basketlake.models import clusters
 from basketlake.models.clusters import FEATURES, cluster_stocks
 from basketlake.models.exit_risk import predict_exits
 from basketlake.models.forecast import forecast_weights
@@ -17,7 +20,7 @@ from basketlake.plans.estimates import EXIT_RISK_DAY, FIRST_FORECAST_DAY
 from basketlake.plans.shared_sql import IN_SERIES, POSITIONS
 from basketlake.schemas import DATE, TICKER, WEIGHT
 from basketlake.sources.inputs import load
-from tests.builders import refined_row, table
+from tests.builders import july, refined_row, table
 from tests.support import assert_matches_sql, assert_same_rows, connect, rows_of
 
 
@@ -192,6 +195,41 @@ def test_exit_risk_beats_ranking_by_weight_without_seeing_later_data(spark, lake
     assert again.count() > len(rows) / 2
 
 
+def test_a_model_is_fitted_even_to_a_few_exits(spark, lake, data_root):
+    history = load(spark, str(data_root / "sf0.001"), "refined_history")
+    predict_exits(history, EXIT_RISK_DAY, lake.output)
+    model = LinearModel.load(spark, lake.output)
+    assert model.intercept != 0 and model.coefficients["rank_share"] != 0
+    assert -1 != model.coefficients["log_weight"] < 0
+
+
+def test_exits_of_long_ago_are_learned_from(spark, lake):
+    def snapshots(periods_ago: int, tickers: str) -> list[tuple]:
+        date = EXIT_RISK_DAY - datetime.timedelta(weeks=4 * periods_ago)
+        weights = {"H": 90, "L": 10}
+        return [refined_row(t, date, weights[t], index=f"I{n}") for t in tickers for n in range(60)]
+
+    rows = snapshots(10, "HL") + snapshots(9, "L") + snapshots(0, "HL") + snapshots(-1, "HL")
+    risks = predict_exits(table(spark, "refined_history", rows), EXIT_RISK_DAY, lake.output)
+    by_ticker = dict(rows_of(risks.select(TICKER, "exit_risk")))
+    assert by_ticker["H"] > 0.5 > by_ticker["L"]
+
+
+def test_a_short_history_is_fitted_and_the_choice_is_reported(spark, lake):
+    rows = [refined_row(f"T{n}", day, 100 + n * day) for n in (1, 2, 3) for day in range(1, 12)]
+    forecast = forecast_weights(table(spark, "refined_history", rows), july(10), lake.output)
+    assert all(abs(row.predicted_weight - float(row.weight)) < 0.1 for row in forecast.collect())
+    choice = spark.read.parquet(f"{lake.output}/choice").first()
+    assert (choice.chosen, choice.held_out_rows) == ("corrected_average", 3)
+
+
+def test_centres_that_never_settle_are_an_error(spark):
+    restless = [Row(centre=[0.0], stocks=10, stayed=0, divisible=False)]
+    with mock.patch.object(clusters, "_groups", return_value=restless):
+        with pytest.raises(ArithmeticError, match="circles"):
+            clusters._settle(spark.range(0), [[1.0]], 1)
+
+
 def test_factors_are_the_leading_singular_vectors(spark, data_dir):
     moves = connect(data_dir).sql(
         f"""SELECT index_code, codigo_acao, data_pregao,
