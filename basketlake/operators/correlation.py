@@ -56,41 +56,61 @@ def member_correlation(
 
 
 def _change_matrix(changes: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The members' changes by day, and a matrix with 1 where a member has one."""
+    """The members' changes by day, and a matrix that says where a member has one."""
     entries = changes.flatten()
     member = changes.value_parent_indices().to_numpy()
     days, day = np.unique(entries.field("day").to_numpy(), return_inverse=True)
     values = np.zeros((len(changes), len(days)), np.int64)
-    present = np.zeros_like(values)
+    present = np.zeros(values.shape, bool)
     values[member, day] = entries.field("size").to_numpy()
-    present[member, day] = 1
-    # Sums must be exact for equal changes to have no variance. Doubles are, up to 2^53.
-    fits_doubles = (int(np.abs(values).max()) * len(days)) ** 2 < 2**53
-    exact_type = np.float64 if fits_doubles else object
-    return values.astype(exact_type), present.astype(exact_type)
+    present[member, day] = True
+    return values, present
+
+
+def _centred(values: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """Each member's changes less their median, so that sums of squares lose no digits to it."""
+    medians = np.nanmedian(np.where(present, values, np.nan), axis=1, keepdims=True)
+    return np.where(present, values - medians.astype(np.int64), 0).astype(np.float64)
+
+
+def _dense_ranks(values: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """Numbers that are equal where a member's changes are, and small enough for exact sums."""
+    order = values.argsort(axis=1)
+    ascending = np.take_along_axis(values, order, axis=1)
+    ranks = np.zeros(values.shape)
+    np.put_along_axis(ranks, order[:, 1:], (np.diff(ascending) != 0).cumsum(axis=1), axis=1)
+    return ranks * present
+
+
+def _scatter(values: np.ndarray, others_days: np.ndarray, days: np.ndarray) -> np.ndarray:
+    """A member's variance on its common days with each other one, times those days squared."""
+    sums = (values @ others_days.T).astype(np.longdouble)
+    return days * ((values * values) @ others_days.T) - sums * sums
 
 
 def _correlate_tile(members: pa.Table, min_common_days: int) -> pa.Table:
     values, present = _change_matrix(members["changes"].combine_chunks())
+    centred, ranks = _centred(values, present), _dense_ranks(values, present)
     block = members["block"].to_numpy()
     row_block, column_block = members["row_block"][0].as_py(), members["column_block"][0].as_py()
     rows, columns = np.flatnonzero(block == row_block), np.flatnonzero(block == column_block)
-    x, has_x, y, has_y = values[rows], present[rows], values[columns].T, present[columns].T
+    x, y = centred[rows], centred[columns]
+    has_x, has_y = present[rows].astype(np.float64), present[columns].astype(np.float64)
 
-    days, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
-    covariance = days * (x @ y) - sum_x * sum_y
-    variances = (days * (x * x @ has_y) - sum_x**2) * (days * (has_x @ (y * y)) - sum_y**2)
+    days = (has_x @ has_y.T).astype(np.longdouble)
+    covariance = days * (x @ y.T) - (x @ has_y.T).astype(np.longdouble) * (has_x @ y.T)
+    variances = _scatter(x, has_y, days) * _scatter(y, has_x, days.T).T
+    is_flat = _scatter(ranks[rows], has_y, days) * _scatter(ranks[columns], has_x, days.T).T == 0
 
     wanted = days >= min_common_days
     pairs = np.nonzero(np.triu(wanted, 1) if row_block == column_block else wanted)
-    spread = np.sqrt(variances[pairs].astype(np.float64))
-    correlation = covariance[pairs].astype(np.float64) / np.where(spread == 0, 1, spread)
+    correlation = (covariance[pairs] / np.sqrt(variances[pairs].clip(min=1))).astype(np.float64)
     return pa.table(
         {
             INDEX: members[INDEX].take(rows[pairs[0]]),
             "ticker_a": members[TICKER].take(rows[pairs[0]]),
             "ticker_b": members[TICKER].take(columns[pairs[1]]),
             "common_days": days[pairs].astype(np.int64),
-            "correlation": pa.array(correlation.clip(-1, 1), mask=spread == 0),
+            "correlation": pa.array(correlation.clip(-1, 1), mask=is_flat[pairs]),
         }
     )

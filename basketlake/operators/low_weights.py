@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from basketlake.functions.aggregates import exact_mean, ratio
 from basketlake.operators.joins import attach
 from basketlake.operators.summaries import TOP_STOCKS, top_stocks
-from basketlake.schemas import NAME, QUANTITY, SNAPSHOT, WEIGHT
+from basketlake.schemas import NAME, QUANTITY, SNAPSHOT, TICKER, WEIGHT
 from basketlake.session import materialize
 
 FACTORS = ("breadth", "quantity", "price")
@@ -24,25 +24,31 @@ FACTORS = ("breadth", "quantity", "price")
 def explain_low_weights(history: DataFrame, leaders: int = TOP_STOCKS) -> DataFrame:
     """Per name outside the ``leaders``, its gap in log weight to them and each factor's part.
 
-    Only rows with a positive weight and quantity can be explained. ``typical_weight`` is their
-    geometric mean, and ``main_factor`` is the factor with the most negative effect.
+    Rows are first reduced to positions, so repeating them changes no explanation. Positions with a
+    positive weight and quantity can be explained; ``typical_weight`` is their geometric mean, and
+    ``main_factor`` is the factor with the most negative effect. A name that cannot be explained
+    has null effects, and ``unexplained`` says why.
     """
-    rows = history.where((F.col(WEIGHT) > 0) & (F.col(QUANTITY) > 0))
-    snapshots = rows.groupBy(*SNAPSHOT).agg(
-        (100 / F.count("*")).alias("even_weight"), exact_mean(QUANTITY).alias("even_quantity")
+    weight, shares = F.col(WEIGHT), F.col(QUANTITY)
+    listed = history.where(F.col(TICKER).isNotNull()).groupBy(*SNAPSHOT, TICKER)
+    members = listed.agg(*(F.max(name).alias(name) for name in (NAME, WEIGHT, QUANTITY)))
+    snapshots = members.groupBy(*SNAPSHOT).agg(
+        (100 / F.count("*")).alias("even_weight"),
+        exact_mean(F.when(shares > 0, shares)).alias("even_quantity"),
     )
-    breadth, quantity = F.ln("even_weight"), F.ln(ratio(F.col(QUANTITY), F.col("even_quantity")))
-    logs = dict(zip(FACTORS, (breadth, quantity, F.ln(WEIGHT) - breadth - quantity)))
-    stocks = materialize(
-        attach(rows.where(F.col(NAME).isNotNull()), snapshots, SNAPSHOT)
+    breadth, quantity = F.ln("even_weight"), F.ln(ratio(shares, F.col("even_quantity")))
+    logs = dict(zip(FACTORS, (breadth, quantity, F.ln(weight) - breadth - quantity)))
+    explained = (
+        attach(members.where((weight > 0) & (shares > 0)), snapshots, SNAPSHOT)
         .groupBy(NAME)
         .agg(
-            F.count("*").alias("row_count"),
-            F.exp(F.avg(F.ln(WEIGHT))).alias("typical_weight"),
+            F.count("*").alias("position_count"),
+            F.exp(F.avg(F.ln(weight))).alias("typical_weight"),
             *(F.avg(log).alias(factor) for factor, log in logs.items()),
-        ),
-        "factors",
+        )
     )
+    names = history.select(NAME).dropna().distinct()
+    stocks = materialize(names.join(explained, NAME, "left"), "factors")
     is_leader = F.col(NAME).isin([row[NAME] for row in top_stocks(history, leaders).collect()])
     benchmark = stocks.where(is_leader).agg(*map(F.avg, FACTORS)).first()
     effects = {name: F.col(name) - F.lit(level) for name, level in zip(FACTORS, benchmark)}
@@ -50,11 +56,13 @@ def explain_low_weights(history: DataFrame, leaders: int = TOP_STOCKS) -> DataFr
     worst = F.least(
         *(F.struct(effect, F.lit(name).alias("name")) for name, effect in effects.items())
     )
+    reason = F.when(F.isnull("position_count"), "no_usable_position")
     return stocks.where(~is_leader).select(
         NAME,
-        "row_count",
+        F.zeroifnull("position_count").alias("position_count"),
         "typical_weight",
         gap.alias("log_weight_gap"),
         *(effect.alias(f"{name}_effect") for name, effect in effects.items()),
         F.when(gap.isNotNull(), worst["name"]).alias("main_factor"),
+        reason.when(gap.isNull(), "no_usable_leader").alias("unexplained"),
     )

@@ -208,19 +208,25 @@ def low_weight_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOW_WEIGHT_FACTORS_SQL = f"""
-WITH logs AS (
-    SELECT nome_acao, ln(percentual_participacao_acao) AS weight,
-           ln(100 / count(*) OVER peers) AS breadth,
-           ln(quantidade_teorica / avg(quantidade_teorica) OVER peers) AS quantity
-    FROM refined_history WHERE percentual_participacao_acao > 0 AND quantidade_teorica > 0
-    WINDOW peers AS (PARTITION BY index_code, data_pregao)
+WITH members AS (
+    SELECT index_code, data_pregao, codigo_acao, max(nome_acao) AS nome_acao,
+           max(percentual_participacao_acao) AS part, max(quantidade_teorica) AS shares
+    FROM refined_history WHERE codigo_acao IS NOT NULL GROUP BY 1, 2, 3
+), logs AS (
+    SELECT nome_acao, ln(part) AS weight, ln(100 / peer_count) AS breadth,
+           ln(shares / peer_shares) AS quantity
+    FROM (SELECT *, count(*) OVER peers AS peer_count,
+                 avg(shares) FILTER (shares > 0) OVER peers AS peer_shares
+          FROM members WINDOW peers AS (PARTITION BY index_code, data_pregao))
+    WHERE part > 0 AND shares > 0
 ), stocks AS (
-    SELECT nome_acao, count(*) AS row_count, avg(weight) AS weight, avg(breadth) AS breadth,
-           avg(quantity) AS quantity,
+    SELECT nome_acao, count(weight) AS position_count, avg(weight) AS weight,
+           avg(breadth) AS breadth, avg(quantity) AS quantity,
            nome_acao IN (SELECT nome_acao FROM ({top_stocks_of("refined_history")})) AS leads
-    FROM logs WHERE nome_acao IS NOT NULL GROUP BY nome_acao
+    FROM (SELECT DISTINCT nome_acao FROM refined_history) LEFT JOIN logs USING (nome_acao)
+    WHERE nome_acao IS NOT NULL GROUP BY nome_acao
 ), effects AS (
-    SELECT nome_acao, row_count, exp(weight) AS typical_weight,
+    SELECT nome_acao, position_count, exp(weight) AS typical_weight,
            weight - avg(weight) FILTER (leads) OVER () AS log_weight_gap,
            breadth - avg(breadth) FILTER (leads) OVER () AS breadth_effect,
            quantity - avg(quantity) FILTER (leads) OVER () AS quantity_effect,
@@ -229,5 +235,7 @@ WITH logs AS (
 )
 SELECT *, CASE least(breadth_effect, quantity_effect, price_effect)
               WHEN breadth_effect THEN 'breadth' WHEN price_effect THEN 'price'
-              WHEN quantity_effect THEN 'quantity' END AS main_factor
+              WHEN quantity_effect THEN 'quantity' END AS main_factor,
+       CASE WHEN position_count = 0 THEN 'no_usable_position'
+            WHEN log_weight_gap IS NULL THEN 'no_usable_leader' END AS unexplained
 FROM effects"""

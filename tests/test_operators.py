@@ -167,8 +167,14 @@ def test_low_weights_are_put_down_to_their_cause(spark):
     stocks = [("LEADER", 80, 800), ("FEW SHARES", 10, 100), ("CHEAP", 10, 800)]
     rows = [refined_row(name, 1, weight, shares, name=name) for name, weight, shares in stocks]
     rows += [refined_row(f"T{n}", 1, 2, index="BROAD", name="IN A CROWD") for n in range(50)]
+    rows += [refined_row("Z", 2, 0, name="WEIGHTLESS")]
     explained = explain_low_weights(table(spark, "refined_history", rows), leaders=1)
+    repeated = explain_low_weights(table(spark, "refined_history", rows + rows[:3] * 30), leaders=1)
+    assert_same_rows(repeated, explained)
+    reasons = rows_of(explained.select(NAME, "unexplained").dropna())
+    assert reasons == [("WEIGHTLESS", "no_usable_position")]
     assert dict(rows_of(explained.select(NAME, "main_factor"))) == {
+        "WEIGHTLESS": None,
         "FEW SHARES": "quantity",
         "CHEAP": "price",
         "IN A CROWD": "breadth",
