@@ -18,7 +18,7 @@ _VALUE = rf""""[^"]*+"|'[^']*+'|[^{_SPACE}>]*+"""
 _ATTRIBUTE = rf"[^{_SPACE}/>][^{_SPACE}/>=]*+(?:\s*+=\s*+(?:{_VALUE}))?+"
 _ATTRIBUTES = rf"(?:[{_SPACE}]++|{_ATTRIBUTE}|/(?!>))*+"
 _TAG_REST = rf"(?:>|{_ATTRIBUTES}(?:/?>|\z))"
-_COMMENT = r"<!--.*?(?:-->|\z)"
+_COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))"
 _SCRIPT_OR_STYLE = "|".join(
     rf"<(?i:{tag}){_NAME_END}{_TAG_REST}.*?(?:</(?i:{tag}){_NAME_END}{_TAG_REST}|\z)"
     for tag in ("script", "style")
@@ -32,13 +32,20 @@ _NAMED_CHARACTERS = {
 _CHARACTER_REFERENCE = r"\A(?:&#\d++;?|&#[xX]\p{XDigit}++;?|&\w++;|&nbsp)"
 
 
+def _any_spelling(character: str) -> str:
+    """A pattern for a character as itself or as a character reference."""
+    names = [name for name, text in html5.items() if text == character and name.endswith(";")]
+    numbers = rf"#0*+{ord(character)}(?!\d);?+", rf"#(?i:x0*+{ord(character):x})(?!\p{{XDigit}});?+"
+    return rf"(?:\Q{character}\E|&(?:{'|'.join([*numbers, *names])}))"
+
+
 def element_text(html: Column, tag: str, attribute: str, value: str) -> Column:
     """All text inside the first ``tag`` whose ``attribute`` is ``value``; null if there is none.
 
     Names ignore case, nested elements count, and comments, scripts and styles are neither
     searched nor part of the text. An element that is never closed runs to the end of the page.
     """
-    exact = rf"\Q{value}\E"
+    exact = "".join(map(_any_spelling, value))
     wanted = rf"""(?i:\Q{attribute}\E)\s*+=\s*+(?:"{exact}"|'{exact}'|{exact}(?=[\s>]))"""
     opening = rf"<(?i:{tag}){_NAME_END}(?:[\s/]++|(?!{wanted}){_ATTRIBUTE})*+{wanted}"
     before = rf"(?:[^<]++|(?!{opening})(?:{_MARKUP}|<))*+"

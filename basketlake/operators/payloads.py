@@ -5,7 +5,7 @@ A capture is the pages that were requested for one index at one time.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType, StructType
 
 from basketlake.functions import json_text
 from basketlake.functions.days import day_keys_of, hour_start
@@ -85,16 +85,16 @@ def latest_captures(usable: DataFrame) -> DataFrame:
 
 def capture_completeness(payloads: DataFrame) -> DataFrame:
     """Per capture, the pages and members received against the totals that the API reports."""
-    paging = F.when(is_usable(), json_text.json_field(F.col("body"), "page", StringType()))
-    triaged = with_outcome(payloads).withColumn("paging", evaluated_once(paging))
-    page = F.struct(
-        "payload_id",
-        "member_count",
-        json_text.json_field(F.col("paging"), "totalPages", LongType()).alias("pages"),
-        json_text.json_field(F.col("paging"), "totalRecords", LongType()).alias("members"),
-    )
+
+    def reported(total: str) -> Column:
+        paging = StructType().add(total, LongType())
+        return json_text.json_field(F.col("body"), "page", paging)[total]
+
+    totals = reported("totalPages").alias("pages"), reported("totalRecords").alias("members")
+    page = F.when(is_usable(), F.struct("payload_id", "member_count", *totals))
+    triaged = with_outcome(payloads).withColumn("page", evaluated_once(page))
     pages = triaged.groupBy(*CAPTURE, "page_number").agg(
-        F.count("*").alias("tries"), F.max(F.when(is_usable(), page)).alias("kept")
+        F.count("*").alias("tries"), F.max("page").alias("kept")
     )
     captures = pages.groupBy(*CAPTURE).agg(
         F.sum("tries").alias("payload_count"),

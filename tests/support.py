@@ -3,6 +3,7 @@
 import inspect
 import io
 import math
+import re
 from collections import Counter
 from collections.abc import Callable
 from contextlib import redirect_stdout
@@ -23,6 +24,11 @@ class _PriceElement(HTMLParser):
         self.text = None
         self.depth = 0
 
+    def parse_comment(self, i, report=True):
+        # The standard closes these at once; the library does so only if no other comment follows.
+        abrupt = re.match("<!---?>", self.rawdata[i : i + 6])
+        return i + abrupt.end() if abrupt else super().parse_comment(i, report)
+
     def handle_starttag(self, tag, attrs):
         if tag == "div" and self.depth:
             self.depth += 1

@@ -187,7 +187,9 @@ def text_of_price(html):
         f"<a title='{PRICE_TAG}'>",
         f"<!-- {PRICE_TAG}9</div> -->",
         f"<SCRIPT>'{PRICE_TAG}9</div><!--'</script>",
-        "<!-- <script> -->",
+        *("<!-- <script> -->", "<!-->", "<!--->", f"<!-- {PRICE_TAG}8 --!>"),
+        '<div data-test="instrument&#45;price&#x2D;l&#097st">',
+        '<div data-test="instrument&#450;price-last">',
         "<div path=ends/with/a/slash/>",
         *("<div>", "<div/>", "</div>", "</DIV >", "<b>", "</b>", "<br/>", "<!DOCTYPE html>"),
         *("1", "2.0", ",", " ", " < ", ">", "&#44;", "&#x31;", "&nbsp;", "&comma;", " & "),
