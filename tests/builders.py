@@ -1,10 +1,12 @@
 """Short ways to write down input rows in tests."""
 
 import datetime
+import json
 import os
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from basketlake.schemas import INPUT_SCHEMAS
@@ -41,6 +43,21 @@ def upload(file_id, key, tickers, index="IX", landed_at=None) -> tuple:
     return (file_id, landed_at or at(20), "landing", key, index, members)
 
 
+def payload(payload_id, captured_at, *tickers, index="IX", page=1, status=200):
+    body = json.dumps({"results": [{"cod": t, "asset": t, "part": "1,5"} for t in tickers]})
+    return (payload_id, captured_at, index, page, status, body)
+
+
+def announcement(notification_id, key):
+    record = {"s3": {"bucket": {"name": "landing"}, "object": {"key": key}}}
+    return (notification_id, at(20), json.dumps({"Records": [record]}))
+
+
+def quote_page(page_id, fetched_at, price, url="url", status=200) -> tuple:
+    html = f'<div data-test="instrument-price-last">{price}</div>'
+    return (page_id, fetched_at, url, status, html)
+
+
 def evaluate(spark: SparkSession, function, texts: list[str | None]) -> list:
     """``function`` of each text, in order."""
     rows = small_table(spark, list(enumerate(texts)), "place int, text string")
@@ -53,3 +70,9 @@ def data_files(location: str) -> dict[str, int]:
     root = Path(location.removeprefix("file:"))
     files = (path for path in root.rglob("part-*") if "_staged" not in path.parts)
     return {str(path.relative_to(root)): os.stat(path).st_mtime_ns for path in files}
+
+
+def rows_written_since(location: str, earlier: dict[str, int]) -> int:
+    """The rows in the data files below a local folder that ``data_files`` did not list earlier."""
+    new = data_files(location).items() - earlier.items()
+    return sum(pq.read_metadata(Path(location, name)).num_rows for name, _ in new)
