@@ -1,12 +1,15 @@
 """Run a job from the command line.
 
 The options of a command are the parameters of its job. An input table is given as the path of its
-Parquet data, and a catalog table as ``database.table`` with a location for the first run.
+Parquet data, and a catalog table as ``database.table`` with a location for the first run. A mapping
+is given as JSON. Spark's default catalog ends with the process, so a command that needs an existing
+table, such as ``register-uploads``, needs a session with a persistent catalog.
 """
 
 import argparse
 import datetime
 import inspect
+import json
 import typing
 from collections.abc import Callable, Sequence
 
@@ -80,6 +83,8 @@ JOBS: Sequence[Callable] = (
     run_plan,
 )
 
+_PARSERS = {datetime.date: datetime.date.fromisoformat, dict[str, str]: json.loads}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
@@ -103,9 +108,11 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif kind is TableAddress:
         command.add_argument(option, required=True, metavar="DATABASE.TABLE")
         command.add_argument(f"{option}-location", metavar="PATH", help="if it must be created")
+    elif kind is bool:
+        command.add_argument(option, action="store_true")
     elif kind is not SparkSession:
         kind = (typing.get_args(kind) or [kind])[0]
-        convert = datetime.date.fromisoformat if kind is datetime.date else kind
+        convert = _PARSERS.get(kind, kind)
         required = parameter.default is inspect.Parameter.empty
         command.add_argument(option, type=convert, required=required, default=parameter.default)
 

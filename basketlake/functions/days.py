@@ -41,8 +41,8 @@ def day_keys_in_path(path: Column) -> dict[str, Column]:
 
 
 def require_day_keys(path: str) -> dict[str, str]:
-    """The day keys in the path of one day's folder; a missing key raises ``ValueError``."""
-    found = {key: re.search(pattern, path) for key, pattern in DAY_KEY_PATTERNS.items()}
+    """The day keys that are whole parts of a day folder's path; a missing one is an error."""
+    found = {key: re.search(f"/{part}/", f"/{path}/") for key, part in DAY_KEY_PATTERNS.items()}
     missing = [key for key, match in found.items() if match is None]
     if missing:
         raise ValueError(

@@ -13,3 +13,14 @@ def object_folder(bucket: Column, key: Column) -> Column:
     """The URI of the folder that holds an object, with a closing slash."""
     parent = F.regexp_extract(key, r"(?s)\A(.*)/", 1)
     return F.concat(F.lit("s3://"), bucket, F.lit("/"), parent, F.lit("/"))
+
+
+def percent_encode_parts(path: Column) -> Column:
+    """A relative path that any file system can hold, and that cannot lead out of its root."""
+
+    def encode(part: Column) -> Column:
+        escaped = F.replace(F.url_encode(part), F.lit("."), F.lit("%2E"))
+        digest = F.concat(F.lit("%%"), F.sha2(part, 256))
+        return F.when(F.length(escaped).between(1, 255), escaped).otherwise(digest)
+
+    return F.array_join(F.transform(F.split(path, "/"), encode), "/")

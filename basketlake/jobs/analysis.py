@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketlake.functions.days import day_keys_of
 from basketlake.jobs.landing import land_payloads
-from basketlake.jobs.publishing import export_csv
+from basketlake.jobs.publishing import export_csv_days
 from basketlake.jobs.refining import publish_days
 from basketlake.operators import exports, summaries
 from basketlake.operators.moments import daily_moments, merge_moments
@@ -40,9 +40,19 @@ def _analyse_parsed(rows: DataFrame, reports: str) -> DataFrame:
         return analyse_stocks(needed, reports)
 
 
-def analyse_csv_files(spark: SparkSession, export: str, reports: str) -> DataFrame:
-    """Run the stock analysis on a CSV file or folder that was exported from the published table."""
-    return _analyse_parsed(read_export(spark, export), reports)
+def analyse_csv_files(
+    spark: SparkSession,
+    export: str,
+    reports: str,
+    rename: dict[str, str] | None = None,
+    splittable: bool = False,
+) -> DataFrame:
+    """Run the stock analysis on a CSV file or folder that was exported from the published table.
+
+    ``rename`` maps the file's column names to the published ones. ``splittable`` promises that no
+    value holds a line break, so that many tasks can share one large file.
+    """
+    return _analyse_parsed(read_export(spark, export, rename, splittable), reports)
 
 
 def analyse_exports(export_lines: DataFrame, reports: str) -> DataFrame:
@@ -62,12 +72,13 @@ def land_publish_and_analyse(
     """Run the whole chain: responses, raw table, published table, CSV export, top 20 stocks.
 
     Every stage replaces what it wrote before, so after a stop the chain is simply run again.
+    Only the days of these payloads are exported; the ranking reads the published Parquet files.
     """
     landed = land_payloads(payloads, raw, reports)
     days = partitions_of(payloads.withColumns(day_keys_of(F.col("captured_at"))), DAY_KEYS)
     published = publish_days(landed.read(days), refined)
-    export_csv(published.read(), export)
-    return analyse_csv_files(payloads.sparkSession, export, reports)
+    export_csv_days(published.read(days), export)
+    return analyse_stocks(published.read().withColumn(NAME, F.nullif(NAME, F.lit(""))), reports)
 
 
 def publish_ticker_master(refined_history: DataFrame, master: TableAddress) -> Table:

@@ -1,34 +1,58 @@
 """Publishing raw files in batches as they land or are announced."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.functions.days import date_of_day_keys
-from basketlake.jobs.refining import republish
+from basketlake.functions.paths import percent_encode_parts
 from basketlake.operators import uploads
 from basketlake.operators.joins import with_keys, without_keys
 from basketlake.operators.notifications import announced_folders, folder_of_object
+from basketlake.operators.refine import refine, with_index, with_trade_date
 from basketlake.schemas import DAY_KEYS, INDEX
 from basketlake.session import materialize
 from basketlake.sources.catalog import Table, TableAddress
+from basketlake.sources.filesystem import qualified
 from basketlake.sources.folders import Folder, partitions_of, write_report
-from basketlake.sources.layouts import RAW_TABLE, REFINED_TABLE
+from basketlake.sources.foreign_files import members_of_folders
+from basketlake.sources.layouts import REFINED_TABLE
+
+_FOLDER = ("folder", *DAY_KEYS)
+_INDEX_DAY = (INDEX, *DAY_KEYS)
 
 
 def publish_announced_days(
-    notifications: DataFrame, raw_root: str, refined: TableAddress, announced_as: str | None = None
+    notifications: DataFrame,
+    raw_root: str,
+    refined: TableAddress,
+    work_dir: str,
+    announced_as: str | None = None,
+    index_code: str | None = None,
+    key_encoding: str = "plain",
 ) -> Table:
-    """Publish again each day folder of the raw table that notifications announce, once.
+    """Read the very folders that notifications announce, and publish the index-days they hold.
 
-    Only folders below ``announced_as`` count. It is the raw root as notifications spell it,
-    if that differs from the way Spark reaches it.
+    Only folders at any depth below ``announced_as`` are read. It is the raw root as notifications
+    spell it, if that differs from the way Spark reaches it. ``key_encoding`` is ``percent`` for a
+    mirror whose folder names are escaped. ``index_code`` names the index of files that lack it.
+    ``work_dir`` is used as in ``refine_announced_folders``.
     """
-    spark = notifications.sparkSession
-    table = Table.ensure(spark, refined, REFINED_TABLE)
-    below_root = F.col("folder").startswith((announced_as or raw_root).removesuffix("/") + "/")
-    days = announced_folders(notifications).where(below_root).dropna(subset=DAY_KEYS)
-    republish(Folder(spark, raw_root, RAW_TABLE), days, table)
-    return table
+    if key_encoding not in ("plain", "percent"):
+        raise ValueError(f"The key encoding is plain or percent, not {key_encoding!r}")
+    prefix, folder = (announced_as or raw_root).removesuffix("/") + "/", F.col("folder")
+    relative = F.substring(folder, len(prefix) + 1, F.length(folder) - len(prefix) - 1)
+    if key_encoding == "percent":
+        relative = percent_encode_parts(relative)
+    is_inside = folder.startswith(prefix) & ~relative.rlike(r"(\A|/)\.\.(/|\z)|\x00")
+    path = F.concat(F.lit(qualified(notifications.sparkSession, raw_root) + "/"), relative)
+
+    def members_of(folders: DataFrame) -> DataFrame:
+        located = folders.where(is_inside).withColumn("path", path)
+        return with_index(members_of_folders(located), index_code)
+
+    return _publish_folders(notifications, members_of, refined, work_dir)
 
 
 def refine_announced_folders(
@@ -36,28 +60,45 @@ def refine_announced_folders(
 ) -> Table:
     """Refine and publish the uploads in each folder that notifications announce, as a whole.
 
-    Two folders may hold parts of the same index-day. The folders announced so far are therefore
-    remembered in ``<work_dir>/announced``, and an index-day is rebuilt from all of them, so that
-    it does not matter how notifications are spread over runs. Folders with bad day keys or
-    without files are listed in ``<work_dir>/skipped_folders``.
+    Two folders may hold parts of the same index-day, and a folder may change its index. So
+    ``<work_dir>/feeds`` remembers which index-days each announced folder has fed, and those are
+    rebuilt from all their folders: it does not matter how notifications are spread over runs.
+    Folders with bad day keys or without files are listed in ``<work_dir>/skipped_folders``.
     """
-    table = Table.ensure(raw_files.sparkSession, refined, REFINED_TABLE)
-    folders = materialize(announced_folders(notifications).select("folder", *DAY_KEYS), "folders")
-    dated = folders.where(date_of_day_keys().isNotNull())
     files = uploads.sound(uploads.screen(raw_files.select("*", folder_of_object()), "folder"))
+    # Files are chosen by their small columns, so that members are not shuffled by object.
+    current = materialize(uploads.current(files.drop("members")), "current")
+
+    def members_of(folders: DataFrame) -> DataFrame:
+        chosen = files.join(with_keys(current, folders, ["folder"]), "file_id", "left_semi")
+        return chosen.select(*_FOLDER, INDEX, F.inline("members"))
+
+    return _publish_folders(notifications, members_of, refined, work_dir)
+
+
+def _publish_folders(
+    notifications: DataFrame,
+    members_of: Callable[[DataFrame], DataFrame],
+    refined: TableAddress,
+    work_dir: str,
+) -> Table:
+    table = Table.ensure(notifications.sparkSession, refined, REFINED_TABLE)
+    folders = materialize(announced_folders(notifications).select(*_FOLDER), "folders")
+    members = materialize(members_of(folders.where(date_of_day_keys().isNotNull())), "members")
+    fed = materialize(members.select(*_FOLDER, INDEX).distinct(), "fed")
 
     problem = F.when(date_of_day_keys().isNull(), "bad_day_keys").otherwise("no_files")
-    skipped = without_keys(folders, files, ["folder"]).withColumn("problem", problem)
+    skipped = without_keys(folders, fed, ["folder"]).withColumn("problem", problem)
     write_report(skipped, work_dir, "skipped_folders")
 
-    announced = Folder.like(dated, f"{work_dir}/announced", DAY_KEYS[:2])
-    announced.upsert(dated, ["folder"])
-    ever_announced = announced.read(partitions_of(dated, announced.keys))
-
-    # Files are chosen by their small columns, so that the members are shuffled only once.
-    current = with_keys(uploads.current(files.drop("members")), ever_announced, ["folder"])
-    due = with_keys(current, with_keys(current, dated, ["folder"]), [INDEX, *DAY_KEYS])
-    table.upsert(uploads.refined_members(files.join(due, "file_id", "left_semi")), [INDEX])
+    with table.writing():
+        feeds = Folder.like(fed, f"{work_dir}/feeds", DAY_KEYS[:2])
+        feeds.upsert(fed, ["folder", INDEX])
+        ever_fed = feeds.read(partitions_of(fed, feeds.keys))
+        due = with_keys(ever_fed, fed, ["folder"])
+        other_folders = without_keys(with_keys(ever_fed, due, _INDEX_DAY), fed, ["folder"])
+        other_parts = with_keys(members_of(other_folders.drop(INDEX).distinct()), due, _INDEX_DAY)
+        table.upsert(refine(members.unionByName(other_parts)), [INDEX], with_trade_date(due))
     return table
 
 

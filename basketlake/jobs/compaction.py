@@ -1,42 +1,40 @@
 """Rewriting the small files of the published table into few large ones."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlake.operators.joins import attach
+from basketlake.operators.joins import attach, with_keys
 from basketlake.session import materialize
 from basketlake.sources.catalog import Table, TableAddress
-from basketlake.sources.folders import Folder, StagedCopy, partitions_of, write_report
+from basketlake.sources.folders import Folder, Partition, StagedCopy, partitions_of, write_report
 from basketlake.sources.layouts import REFINED_TABLE
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
-
-# Rows shrink when they share a file, so the first guess at the number of files can be too high.
-_MAX_PASSES = 5
+STAGED_BYTES = 256 * 1024**3
 
 
 def compact_table(
-    spark: SparkSession, refined: TableAddress, reports: str, target_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession,
+    refined: TableAddress,
+    reports: str,
+    target_bytes: int = TARGET_FILE_BYTES,
+    staged_bytes: int = STAGED_BYTES,
 ) -> Table:
     """Rewrite the partitions whose files are too many or too large, without changing a row.
 
-    Afterwards a partition that fits the target is one file, and no file is over twice the target.
-    Row counts are checked before any old file goes. ``<reports>/file_counts`` lists each
-    partition's files before and after.
+    Afterwards a partition that fits the target is one file, and no file is over twice the target;
+    if that cannot be reached, the job fails. Partitions are copied ``staged_bytes`` at a time.
+    Their rows are counted in the copy before any old file goes, and in the new files before the
+    copy goes. ``<reports>/file_counts`` lists each partition's files before and after.
     """
     table = Table.ensure(spark, refined, REFINED_TABLE)
-    table.recover()
-    if not table.stored_partitions():
-        return table
-    before = after = _inventory(table, target_bytes)
-    for _ in range(_MAX_PASSES):
-        due = after.where("needs_rewrite")
-        if due.isEmpty():
-            break
-        _rewrite(table, due)
-        after = _inventory(table, target_bytes)
+    with table.writing():
+        if not table.stored_partitions():
+            return table
+        before = _inventory(table, target_bytes)
+        after = _compact(table, before, target_bytes, staged_bytes)
     counts = attach(
         before.select(*table.keys, F.col("files").alias("files_before")),
         after.select(*table.keys, F.col("files").alias("files_after")),
@@ -46,24 +44,60 @@ def compact_table(
     return table
 
 
+def _compact(
+    folder: Folder, inventory: DataFrame, target_bytes: int, staged_bytes: int
+) -> DataFrame:
+    """Rewrite until nothing is due. Rows shrink when they share a file, so one pass may not do."""
+    while not (due := inventory.where("excess >= 1")).isEmpty():
+        for partitions in _in_batches(due, folder.keys, staged_bytes):
+            _rewrite(folder, partitions, due)
+        inventory = _inventory(folder, target_bytes)
+        earlier = due.select(*folder.keys, F.col("excess").alias("former_excess"))
+        stuck = attach(inventory, earlier, folder.keys).where("excess >= former_excess")
+        if partitions := partitions_of(stuck, folder.keys):
+            raise RuntimeError(f"Files of {target_bytes} bytes are out of reach for {partitions}")
+    return inventory
+
+
 def _inventory(folder: Folder, target_bytes: int) -> DataFrame:
-    """Per partition, its files and the files it should have."""
+    """Per partition, its files and those it should have. From an ``excess`` of 1 it is due."""
     files, wanted = F.count("*"), F.ceil(F.sum("length") / target_bytes)
-    needs_rewrite = (files >= 2 * wanted) | (F.max("length") > 2 * target_bytes)
+    excess = F.greatest(files / (2 * wanted), F.max("length") / (2 * target_bytes + 1))
     inventory = folder.files().groupBy(*folder.keys).agg(
-        files.alias("files"), wanted.alias("wanted"), needs_rewrite.alias("needs_rewrite")
+        F.sum("length").alias("bytes"),
+        files.alias("files"),
+        wanted.alias("wanted"),
+        excess.alias("excess"),
     )
     return materialize(inventory, "inventory")
 
 
-def _rewrite(folder: Folder, due: DataFrame) -> None:
-    old = folder.read(partitions_of(due, folder.keys))
-    staged = StagedCopy(folder, old)
+def _in_batches(due: DataFrame, keys: Sequence[str], limit: int) -> Iterator[list[Partition]]:
+    batch, size = [], 0
+    listed = due.select("bytes", *(F.col(key).cast("string") for key in keys))
+    for own_size, *values in listed.collect():
+        if batch and size + own_size > limit:
+            yield batch
+            batch, size = [], 0
+        batch.append(tuple(values))
+        size += own_size
+    yield batch
+
+
+def _rewrite(folder: Folder, partitions: list[Partition], inventory: DataFrame) -> None:
+    due = with_keys(inventory, folder.as_table(partitions), folder.keys)
+    expected = _row_counts(folder.read(partitions), folder)
+    staged = StagedCopy(folder, folder.read(partitions))
     new = _one_task_per_file(staged.folder.read(), due, folder.keys)
-    if _row_counts(new, folder) != _row_counts(old, folder):
+    if _row_counts(new, folder) != expected:
         staged.discard()
         raise RuntimeError(f"The copy of {folder.location} has other row counts; nothing changed")
-    staged.publish(new.repartitionById(due.agg(F.sum("wanted")).first()[0], "task"))
+
+    def verify() -> None:
+        if _row_counts(folder.read(partitions), folder) != expected:
+            raise RuntimeError(f"{folder.location} has other row counts; a rerun restores them")
+
+    staged.publish(new.repartitionById(due.agg(F.sum("wanted")).first()[0], "task"), verify)
 
 
 def _one_task_per_file(stored: DataFrame, due: DataFrame, keys: Sequence[str]) -> DataFrame:

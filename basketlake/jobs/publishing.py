@@ -1,9 +1,12 @@
 """Making stored data available to SQL and to readers of CSV."""
 
 import datetime
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from basketlake.schemas import DAY_KEYS
 from basketlake.sources.catalog import Table, TableAddress
 from basketlake.sources.folders import Folder
 from basketlake.sources.layouts import CSV_EXPORT, CSV_TABLE, RAW_TABLE, REFINED_TABLE, Layout
@@ -67,3 +70,15 @@ def export_csv(refined_history: DataFrame, output: str) -> Folder:
     folder = Folder(refined_history.sparkSession, output, CSV_EXPORT)
     folder.replace(refined_history)
     return folder
+
+
+def export_csv_days(refined_history: DataFrame, output: str) -> Folder:
+    """Export whole days as CSV files in one folder per day, and leave other days' files alone.
+
+    Each file has a header and all published columns.
+    """
+    filed = refined_history.withColumn("day", F.concat_ws("-", *DAY_KEYS))
+    layout = replace(CSV_EXPORT, schema=filed.schema, partition_keys=("day",))
+    folder = Folder(filed.sparkSession, output, layout)
+    folder.overwrite(filed, regroup=False)
+    return folder

@@ -9,14 +9,14 @@ from basketlake.functions.days import padded_day_keys
 from basketlake.operators import series
 from basketlake.operators.joins import with_keys
 from basketlake.operators.quality import refine_with_reasons
-from basketlake.operators.refine import refine, refine_dated
+from basketlake.operators.refine import refine, refine_dated, with_index
 from basketlake.operators.summaries import BAND, summary_by_class, with_band
 from basketlake.schemas import DATE, DAY_KEYS, INDEX, REFINED
 from basketlake.session import cached, materialize
 from basketlake.sources.catalog import Table, TableAddress
 from basketlake.sources.folders import Folder, partitions_of, write_report
 from basketlake.sources.layouts import REFINED_DAYS, REFINED_TABLE
-from basketlake.sources.raw import read_all_days, read_day
+from basketlake.sources.raw import read_all_days, read_day, read_partitions
 from basketlake.sources.ticker_folders import write_by_ticker
 
 
@@ -30,13 +30,15 @@ def publish_day(
     """Refine one raw day folder and replace that day in the published table.
 
     The day comes from the folder's path, which is checked before anything is written.
-    ``trade_date`` overrides the trading date that the path implies, and ``index_code`` names the
-    index of files that do not say it. Nothing is shuffled.
+    ``trade_date`` overrides the trading date that the path implies. ``index_code`` names the index
+    of a feed whose files do not say it; the day's other indexes then stay as they are.
     """
-    raw = read_day(spark, day_folder).withColumn(INDEX, F.coalesce(INDEX, F.lit(index_code)))
-    rows = refine(raw, trade_date)
+    rows = refine(with_index(read_day(spark, day_folder), index_code), trade_date)
     table = Table.ensure(spark, refined, REFINED_TABLE)
-    table.overwrite(rows, partitions_of(rows, table.keys), regroup=False)
+    if index_code is None:
+        table.overwrite(rows, partitions_of(rows, table.keys), regroup=False)
+    else:
+        table.upsert(rows, [INDEX])
     return table
 
 
@@ -48,7 +50,7 @@ def publish_days(raw_snapshot: DataFrame, refined: TableAddress) -> Table:
     return table
 
 
-def republish(raw: Folder, days: DataFrame, published: Table) -> None:
+def republish(raw: Folder, days: DataFrame, published: Table, index_code: str | None) -> None:
     """Publish again, in full, each day whose keys occur in ``days`` and that has raw folders."""
     # The folders mes=2 and mes=02 are parts of the same published day.
     day = F.concat_ws("-", *padded_day_keys().values()).alias("day")
@@ -56,7 +58,11 @@ def republish(raw: Folder, days: DataFrame, published: Table) -> None:
     with cached(folders):
         sources = partitions_of(folders, DAY_KEYS)
         targets = partitions_of(folders.withColumns(padded_day_keys()), DAY_KEYS)
-    published.overwrite(refine(raw.read(sources)), targets)
+    rows = refine(with_index(read_partitions(raw, sources), index_code))
+    if index_code is None:
+        published.overwrite(rows, targets)
+    else:
+        published.upsert(rows, [INDEX])
 
 
 def backfill(spark: SparkSession, raw_root: str, output: str) -> Folder:

@@ -1,6 +1,6 @@
 """One-off corrections of the published table. Each can be stopped and run again."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlake.functions.days import date_of_day_keys
@@ -9,7 +9,7 @@ from basketlake.operators.refine import upgrade_legacy, with_trade_date
 from basketlake.schemas import DATE, DAY_KEYS, INDEX
 from basketlake.session import materialize
 from basketlake.sources.catalog import Table, TableAddress
-from basketlake.sources.folders import StagedCopy, partitions_of, write_report
+from basketlake.sources.folders import Partition, StagedCopy, partitions_of, write_report
 from basketlake.sources.layouts import REFINED_TABLE
 
 _CAPTURED_SNAPSHOT = (INDEX, *DAY_KEYS)
@@ -23,34 +23,37 @@ def repair_misdated_rows(spark: SparkSession, refined: TableAddress, reports: st
     moved or removed are listed in ``<reports>/repaired_copies``.
     """
     table = Table.ensure(spark, refined, REFINED_TABLE)
-    table.recover()
-    misdated = F.col(DATE) != date_of_day_keys()
-    days = partitions_of(table.partition_table().where(misdated), DAY_KEYS)
-    if not days:
-        return table
+    with table.writing():
+        if days := partitions_of(table.partition_table().where(_is_misdated()), DAY_KEYS):
+            _repair_days(table, days, reports)
+    return table
+
+
+def _is_misdated() -> Column:
+    return F.col(DATE) != date_of_day_keys()
 
+
+def _repair_days(table: Table, days: list[Partition], reports: str) -> None:
     rows = table.read(days)
     latest = F.max(DATE).over(Window.partitionBy(*_CAPTURED_SNAPSHOT))
-    action = F.when(F.col(DATE) < latest, "removed").when(misdated, "moved").otherwise("kept")
+    action = F.when(F.col(DATE) < latest, "removed").when(_is_misdated(), "moved")
     counted = rows.groupBy(*_CAPTURED_SNAPSHOT, DATE).agg(F.count("*").alias("row_count"))
-    copies = materialize(counted.withColumn("action", action), "copies")
+    copies = materialize(counted.withColumn("action", action.otherwise("kept")), "copies")
     write_report(copies.where(F.col("action") != "kept"), reports, "repaired_copies")
 
     removed = copies.where(F.col("action") == "removed")
     repaired = with_trade_date(attach(rows, removed, [*_CAPTURED_SNAPSHOT, DATE], "left_anti"))
     StagedCopy(table, repaired, whole=DAY_KEYS).publish()
-    return table
 
 
 def merge_legacy_table(legacy_history: DataFrame, refined: TableAddress) -> Table:
     """Add the snapshots of the older, narrower table that the published table lacks."""
     table = Table.ensure(legacy_history.sparkSession, refined, REFINED_TABLE)
-    table.recover()
     upgraded = upgrade_legacy(legacy_history)
-    published = table.read(partitions_of(upgraded, DAY_KEYS))
-    missing = materialize(without_keys(upgraded, published, _CAPTURED_SNAPSHOT), "missing")
-    partitions = partitions_of(missing, table.keys)
-    if partitions:
-        # After a stopped append, half a snapshot would count as published and stay that way.
-        StagedCopy(table, table.read(partitions).unionByName(missing)).publish()
+    with table.writing():
+        published = table.read(partitions_of(upgraded, DAY_KEYS))
+        missing = materialize(without_keys(upgraded, published, _CAPTURED_SNAPSHOT), "missing")
+        if partitions := partitions_of(missing, table.keys):
+            # After a stopped append, half a snapshot would count as published and stay that way.
+            StagedCopy(table, table.read(partitions).unionByName(missing)).publish()
     return table

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlake.functions.aggregates import sample_deviation
 from basketlake.functions.days import hour_start
 from basketlake.functions.evaluation import evaluated_once
 from basketlake.functions.html_text import decode_number_characters, element_text
@@ -23,6 +22,9 @@ from basketlake.session import materialize
 PRICE_ELEMENT = ("div", "data-test", "instrument-price-last")
 FETCH_ORDER = ("fetched_at", "page_id")
 
+_WINDOW_LENGTH = "60 minutes"
+_WINDOW_STEP = "15 minutes"
+
 
 def has_price() -> Column:
     """Whether a row of ``extract_prices`` has a price."""
@@ -120,18 +122,48 @@ def hourly_candles(prices: DataFrame) -> DataFrame:
     )
 
 
-def sliding_statistics(
-    prices: DataFrame, length: str = "60 minutes", step: str = "15 minutes"
-) -> DataFrame:
-    """The mean and deviation of each URL's prices in sliding windows; works on a stream too."""
+def price_moments(prices: DataFrame) -> DataFrame:
+    """Per URL and ``quarter`` of an hour, numbers from which any window's statistics follow."""
+    quarter = F.window("fetched_at", _WINDOW_STEP)
     return (
         prices.where(has_price())
-        .groupBy("url", F.window("fetched_at", length, step))
+        .groupBy("url", quarter["start"].alias("quarter"))
+        .agg(
+            F.count("*").alias("quotes"),
+            F.avg("price").alias("mean"),
+            (F.var_pop("price") * F.count("*")).alias("squares"),
+            F.min("price").alias("low"),
+            F.max("price").alias("high"),
+        )
+    )
+
+
+def in_windows(moments: DataFrame) -> DataFrame:
+    """Repeat ``price_moments`` for each one-hour ``window`` that holds their quarter."""
+    return moments.withColumn("window", F.window("quarter", _WINDOW_LENGTH, _WINDOW_STEP))
+
+
+def sliding_statistics(windowed: DataFrame) -> DataFrame:
+    """The mean and deviation of each URL's prices per window, from moments ``in_windows``.
+
+    The squared deviations are those within the moments plus those between them.
+    """
+    count, total = F.sum("quotes"), F.sum(F.col("quotes") * F.col("mean"))
+    whole = Window.partitionBy("url", "window")
+    offset = F.col("mean") - total.over(whole) / count.over(whole)
+    deviation = (
+        F.when(count < 2, None)
+        .when(F.min("low") == F.max("high"), 0.0)
+        .otherwise(F.sqrt(F.sum("squares") / (count - 1)))
+    )
+    return (
+        windowed.withColumn("squares", F.col("squares") + F.col("quotes") * offset**2)
+        .groupBy("url", "window")
         .agg(
             F.col("window.start").alias("window_start"),
-            F.count("*").alias("quote_count"),
-            F.avg("price").alias("mean_price"),
-            sample_deviation("price").alias("price_deviation"),
+            count.alias("quote_count"),
+            (total / count).alias("mean_price"),
+            deviation.alias("price_deviation"),
         )
         .drop("window")
     )

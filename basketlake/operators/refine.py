@@ -13,6 +13,7 @@ from basketlake.functions.days import date_of_day_keys, padded_day_keys
 from basketlake.functions.numbers import parse_comma_decimal, parse_grouped_integer
 from basketlake.schemas import (
     DATE,
+    INDEX,
     QUANTITY,
     REFINED,
     REFINED_NAMES,
@@ -27,6 +28,11 @@ def rename_columns(raw: DataFrame) -> DataFrame:
     return raw.withColumnsRenamed(REFINED_NAMES)
 
 
+def with_index(raw: DataFrame, index_code: str | None) -> DataFrame:
+    """Name the index of the rows that do not say theirs, as in the files of a single-index feed."""
+    return raw.withColumn(INDEX, F.coalesce(INDEX, F.lit(index_code)))
+
+
 def with_trade_date(rows: DataFrame, trade_date: datetime.date | Column | None = None) -> DataFrame:
     """Add the trading date. By default it is the date that the day keys name, if any.
 

@@ -19,10 +19,10 @@ from basketlake.plans.shared_sql import (
     strict_json,
 )
 from basketlake.plans.workspace import Workspace
-from basketlake.schemas import REFINED
 from basketlake.sources.inputs import load, load_stream
 from basketlake.streaming.notifications import fold_notification_bursts, track_trigger_delays
 from basketlake.streaming.refining import (
+    current_portfolios,
     follow_raw_folders,
     refine_arriving_files,
     serve_current_portfolios,
@@ -96,15 +96,17 @@ NOTIFICATION_TRIGGERED_REFINE_SQL = "SELECT * FROM " + refined_from(
 
 
 def announced_days_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published table after the raw day folders that any notification names were refined."""
+    """The published table after reading the very folders that the notifications announce."""
     lake = Workspace(spark)
-    raw = lake.store_raw(load(spark, data_dir, "raw_snapshot"))
+    buckets = lake.store_uploads(load(spark, data_dir, "raw_files"))
     messages = load(spark, data_dir, "notifications")
-    return publish_announced_days(messages, raw.location, lake.refined, "s3://").read()
+    published = publish_announced_days(
+        messages, buckets, lake.refined, lake.work_dir, announced_as="s3://", key_encoding="percent"
+    )
+    return published.read()
 
 
-ANNOUNCED_DAYS_PUBLISH_SQL = f"""
-SELECT * FROM {REFINED_RAW} SEMI JOIN ({NOTIFICATION_PARTITIONS_SQL}) USING (ano, mes, dia)"""
+ANNOUNCED_DAYS_PUBLISH_SQL = NOTIFICATION_TRIGGERED_REFINE_SQL
 
 
 def stream_refine_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +136,7 @@ def stream_current_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Workspace(spark)
     arriving = load_stream(spark, data_dir, "raw_snapshot")
     serve_current_portfolios(arriving, lake.output, lake.work_dir).awaitTermination()
-    return lake.read_output(REFINED.toDDL())
+    return current_portfolios(spark, lake.output)
 
 
 STREAM_CURRENT_PORTFOLIOS_SQL = f"""

@@ -136,10 +136,7 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Workspace(spark)
     arriving = load_stream(spark, data_dir, "quote_pages")
     streams.serve_latest_quotes(arriving, lake.output, lake.work_dir).awaitTermination()
-    return lake.read_output(
-        "url string, price double, priced_at timestamp_ntz, last_fetched_at timestamp_ntz, "
-        "failures_since bigint"
-    )
+    return streams.latest_quotes(spark, lake.output)
 
 
 STREAM_LATEST_QUOTES_SQL = f"""

@@ -13,7 +13,7 @@ from basketlake.plans.workspace import Workspace
 from basketlake.schemas import DATE, DAY_KEYS
 from basketlake.session import shuffle_partitions
 from basketlake.sources.catalog import Table
-from basketlake.sources.csv_files import read_export
+from basketlake.sources.csv_files import has_line_breaks, read_export
 from basketlake.sources.folders import Folder
 from basketlake.sources.inputs import load
 from basketlake.sources.layouts import CSV_TABLE, RAW_TABLE, REFINED_TABLE
@@ -108,7 +108,8 @@ SELECT ano, mes, dia, count(*) AS row_count FROM refined_history GROUP BY ALL"""
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as read, with its declared types, from the CSV files of a plain export."""
     history = load(spark, data_dir, "refined_history")
-    return read_export(spark, publishing.export_csv(history, Workspace(spark).output).location)
+    export = publishing.export_csv(history, Workspace(spark).output)
+    return read_export(spark, export.location, splittable=not has_line_breaks(history))
 
 
 CSV_SCAN_SQL = _AS_CSV_READS_IT

@@ -3,11 +3,17 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from basketlake.functions.paths import percent_encode_parts
+from basketlake.operators import uploads
+from basketlake.operators.notifications import folder_of_object
 from basketlake.session import scratch_folder
 from basketlake.sources.catalog import Table, TableAddress
+from basketlake.sources.filesystem import qualified
 from basketlake.sources.folders import Folder
+from basketlake.sources.foreign_files import write_member_files
 from basketlake.sources.layouts import RAW_TABLE, REFINED_TABLE, Layout
 
 
@@ -39,6 +45,16 @@ class Workspace:
         folder.replace(raw_snapshot)
         return folder
 
+    def store_uploads(self, raw_files: DataFrame) -> str:
+        """Mirror the buckets: each current upload as a file in its percent-encoded folder."""
+        root = qualified(self.spark, f"{self._root}/buckets")
+        files = uploads.screen(raw_files.select("*", folder_of_object()), "folder")
+        folder = percent_encode_parts(F.regexp_extract("folder", r"(?s)\As3://(.*)/\z", 1))
+        name = F.concat(F.sha2("object_key", 256), F.lit(".parquet"))
+        path = F.concat_ws("/", F.lit(root), folder, name)
+        write_member_files(uploads.current(uploads.sound(files)).withColumn("path", path))
+        return root
+
     def store_refined(self, refined_history: DataFrame) -> Folder:
         """Put refined rows into the folders of the published table, without a catalog entry."""
         folder = Folder(self.spark, self.refined.location, REFINED_TABLE)

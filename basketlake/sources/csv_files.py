@@ -1,5 +1,8 @@
 """Reading CSV exports of the published table, whichever tool made them."""
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,13 +10,30 @@ from basketlake.operators.exports import with_declared_types
 from basketlake.schemas import REFINED
 from basketlake.sources.layouts import CSV_EXPORT
 
+_log = logging.getLogger(__name__)
+
+
+def has_line_breaks(rows: DataFrame) -> bool:
+    """Whether any value would take more than one line of CSV."""
+    return not rows.where(F.concat_ws("", *rows.columns).rlike(r"[\r\n]")).isEmpty()
+
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def read_export(
+    spark: SparkSession,
+    path: str,
+    rename: Mapping[str, str] | None = None,
+    splittable: bool = False,
+) -> DataFrame:
     """Published rows from CSV files that all have the same header.
 
-    Columns are found by name, in any order. Those that the files lack are null, as are values
-    that are unreadable as their declared type.
+    Columns are found by name, in any order; ``rename`` maps other names to the published ones.
+    Those that the files lack are logged and null, and unreadable values are null too.
+    ``splittable`` promises that no value holds a line break, so that many tasks can share a file.
     """
-    text = spark.read.options(**CSV_EXPORT.options, enforceSchema="false").csv(path)
-    absent = {name: F.lit(None).cast("string") for name in set(REFINED.names) - set(text.columns)}
-    return with_declared_types(text.withColumns(absent).select(REFINED.names))
+    options = {**CSV_EXPORT.options, "enforceSchema": False, "multiLine": not splittable}
+    text = spark.read.options(**options).csv(path).withColumnsRenamed(dict(rename or {}))
+    absent = [name for name in REFINED.names if name not in map(str.lower, text.columns)]
+    if absent:
+        _log.warning("%s lacks %s; it has %s", path, ", ".join(absent), ", ".join(text.columns))
+    complete = text.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+    return with_declared_types(complete.select(REFINED.names))

@@ -42,6 +42,19 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
+def modification_times(spark: SparkSession, path: str) -> dict[str, float]:
+    """When each file in the folder ``path`` was last written, in seconds on the storage's clock."""
+    file_system, target = _resolve(spark, path)
+    entries = file_system.listStatus(target)
+    return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
+
+
+def holds_non_ascii_names(spark: SparkSession, path: str) -> bool:
+    """Whether names below ``path`` may be any text. On a local disk the JVM's locale decides."""
+    encoding = spark._jvm.System.getProperty("sun.jnu.encoding")
+    return encoding == "UTF-8" or not qualified(spark, path).startswith("file:")
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, whose presence records that a step is complete."""
     file_system, target = _resolve(spark, path)
@@ -49,7 +62,7 @@ def write_marker(spark: SparkSession, path: str) -> None:
 
 
 class OwnFolder:
-    """A new folder with a random name. It is the only kind of path the library ever removes."""
+    """A new folder with a random name. The library removes only what it has made itself."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str = "basketlake"):
         self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
@@ -59,3 +72,20 @@ class OwnFolder:
     def remove(self) -> None:
         """Remove the folder and everything written into it."""
         self._file_system.delete(self._made, True)
+
+
+class OwnMarker:
+    """A new empty file with a random name, whose age tells whether its maker is still running."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.name = uuid.uuid4().hex
+        self._file_system, self._made = _resolve(spark, f"{parent}/{self.name}")
+        self.renew()
+
+    def renew(self) -> None:
+        """Write the file again."""
+        self._file_system.create(self._made, True).close()
+
+    def remove(self) -> None:
+        """Remove the file."""
+        self._file_system.delete(self._made, False)

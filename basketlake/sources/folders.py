@@ -1,30 +1,34 @@
 """Partitioned folders that are changed one partition at a time.
 
-Every change goes through Spark's overwrite modes and gives the same result when it is repeated.
-Plain files have no transactions, so a folder must have one writer at a time.
+Every change goes through Spark's writer and gives the same result when it is repeated. Plain files
+have no transactions, so a partitioned folder admits one writer at a time and refuses a second.
 """
 
 import logging
 import re
-from collections.abc import Callable, Sequence
+import secrets
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from basketlake.operators.joins import without_keys
-from basketlake.session import cached, run_side_by_side, small_table
+from basketlake.operators.joins import with_keys, without_keys
+from basketlake.session import cached, materialize, run_side_by_side, small_table
 from basketlake.sources import filesystem
 from basketlake.sources.layouts import Layout
+from basketlake.sources.leases import sole_writer
 
 # Values of the leading partition keys, as text. Fewer values stand for everything below them.
 Partition = tuple[str | None, ...]
 EVERYTHING: Sequence[Partition] = ((),)
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_ESCAPED_IN_PATHS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
-_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+ESCAPED_IN_PATHS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 _log = logging.getLogger(__name__)
 
@@ -42,15 +46,15 @@ def parse_partition(path: str, depth: int) -> Partition:
 
 
 def _folder_name(key: str, value: str | None) -> str:
-    escaped = _ESCAPED_IN_PATHS.sub(lambda match: f"%{ord(match[0]):02X}", value or NULL_PARTITION)
+    escaped = ESCAPED_IN_PATHS.sub(lambda match: f"%{ord(match[0]):02X}", value or NULL_PARTITION)
     return f"{key}={escaped}"
 
 
 class Folder:
     """The files of one table, at any location that Spark can write.
 
-    ``overwrite`` and ``replace`` write rows that come from elsewhere. ``update`` and ``upsert``
-    keep some of the stored rows, and so go by way of a ``StagedCopy``.
+    ``overwrite`` and ``replace`` write rows that come from elsewhere. ``upsert`` keeps some of
+    the stored rows, and so goes by way of a ``StagedCopy``.
     """
 
     def __init__(self, spark: SparkSession, location: str, layout: Layout):
@@ -95,7 +99,7 @@ class Folder:
     def files(self) -> DataFrame:
         """The partition, ``path`` and ``length`` of every data file. No file is opened."""
         keys = [self.layout.schema[key] for key in self.keys]
-        schema = StructType([*StructType.fromDDL(_FILE), *keys])
+        schema = StructType([*StructType.fromDDL(FILE_COLUMNS), *keys])
         listing = self.spark.read.format("binaryFile").schema(schema).load(self.location)
         return listing.select(*self.keys, "path", "length")
 
@@ -116,8 +120,8 @@ class Folder:
         ``within`` says where the rows fall, if that is known, to save listing the other folders.
         ``regroup=False`` saves the shuffle when each task already holds only a few partitions.
         """
-        self.recover()
-        self._overwrite(rows, within, regroup)
+        with self.writing():
+            self._overwrite(rows, within, regroup)
 
     def replace(
         self, rows: DataFrame, partitions: Sequence[Partition] = EVERYTHING, regroup: bool = True
@@ -126,45 +130,75 @@ class Folder:
 
         A folder that holds anything but a table's own files is refused.
         """
-        self.recover()
-        self._replace(rows, partitions, regroup)
+        with self.writing():
+            self._replace(rows, partitions, regroup)
 
     def overwrite_exactly(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
         """Like ``overwrite``, but those of ``partitions`` that get no rows end up empty."""
         filled = partitions_of(rows, self.keys)
-        self.overwrite(rows, filled)
-        self.replace(rows.limit(0), self.existing(list(set(partitions) - set(filled))))
+        with self.writing():
+            self._overwrite(rows, filled, regroup=True)
+            self._empty(set(partitions) - set(filled))
 
-    def update(
-        self, partitions: Sequence[Partition], change: Callable[[DataFrame], DataFrame]
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None
     ) -> None:
-        """Overwrite some partitions with a function of their rows that empties none of them."""
-        self.recover()
-        stored = self.existing(partitions)
-        if stored:
-            StagedCopy(self, change(self.read(stored))).publish()
-        elif partitions:
-            self.overwrite(change(self.read([])), partitions)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add ``rows`` in place of the stored rows of their partitions with the same ``keys``."""
-        self.recover()
-        if not filesystem.subfolders(self.spark, self.location, f"{self.keys[0]}=*"):
-            self.overwrite(rows)
-            return
-        matching = list(dict.fromkeys([*keys, *self.keys]))
-        with cached(rows.select(self.columns)) as new:
-            self.update(
-                partitions_of(new, self.keys),
-                lambda stored: without_keys(stored, new, matching).unionByName(new),
-            )
+        """Add ``rows`` in place of the stored rows of their partitions with the same ``keys``.
 
-    def recover(self) -> None:
-        """Finish a change that a stopped run had staged.
-
-        Every write does this first. A job that reads rows in order to change them calls it itself.
+        ``replaced`` lists further keys, with their partitions, whose stored rows go. Only the
+        partitions that lose a row are rewritten; the others just gain a file.
         """
-        StagedCopy.publish_abandoned(self)
+        matching = list(dict.fromkeys([*keys, *self.keys]))
+        with self.writing():
+            if not filesystem.subfolders(self.spark, self.location, f"{self.keys[0]}=*"):
+                self._overwrite(rows, EVERYTHING, regroup=True)
+                return
+            with cached(rows.select(self.columns)) as new:
+                outdated = new.select(matching)
+                if replaced is not None:
+                    outdated = outdated.union(replaced.select(matching))
+                self._exchange(outdated, new)
+
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Be the only writer for a block, after finishing what a stopped run had staged.
+
+        Every write does this. A job that reads rows in order to change them does it around both.
+        """
+        if not self.keys:
+            yield
+            return
+        with sole_writer(self.spark, self.location):
+            StagedCopy.publish_abandoned(self)
+            yield
+
+    def _exchange(self, outdated: DataFrame, new: DataFrame) -> None:
+        touched = partitions_of(outdated, self.keys)
+        losing = partitions_of(with_keys(self.read(touched), outdated, outdated.columns), self.keys)
+        if losing:
+            # The new rows may derive from the stored ones, whose files are about to go.
+            new = materialize(new, "new")
+            staying = without_keys(self.read(losing), outdated, outdated.columns)
+            rewritten = self.as_table(losing)
+            staged = StagedCopy(self, staying.union(with_keys(new, rewritten, self.keys)))
+            emptied = set(losing) - set(staged.partitions)
+            staged.publish()
+            self._empty(emptied)
+            new = without_keys(new, rewritten, self.keys)
+        if gaining := list(set(touched) - set(losing)):
+            self._append(new, gaining)
+
+    def _append(self, rows: DataFrame, within: Sequence[Partition]) -> None:
+        """Rows that a stopped append has left count as outdated when the upsert is repeated."""
+        writer = self._writer(rows, self.keys, regroup=True, mode="append")
+        # Under the usual attempt number, the commit would adopt the task files of a killed run.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.save(self.location)
+        self._register(within)
+
+    def _empty(self, partitions: set[Partition]) -> None:
+        if partitions:
+            self._replace(self.read([]), self.existing(list(partitions)), regroup=False)
 
     def _overwrite(self, rows: DataFrame, within: Sequence[Partition], regroup: bool) -> None:
         writer = self._writer(rows.select(self.columns), self.keys, regroup)
@@ -190,12 +224,14 @@ class Folder:
             if not name.startswith(expected):
                 raise FileExistsError(f"{path} holds {name!r}, which is no part of this table")
 
-    def _writer(self, rows: DataFrame, keys: Sequence[str], regroup: bool) -> DataFrameWriter:
+    def _writer(
+        self, rows: DataFrame, keys: Sequence[str], regroup: bool, mode: str = "overwrite"
+    ) -> DataFrameWriter:
         if regroup and keys:
             # Unlike a repartition, a rebalance spreads a large partition over several tasks.
             rows = rows.hint("rebalance", *keys)
         writer = rows.write.format(self.layout.file_format).options(**self.layout.options)
-        return writer.mode("overwrite").partitionBy(*keys)
+        return writer.mode(mode).partitionBy(*keys)
 
     def _register(self, below: Sequence[Partition], drop_missing: bool = False) -> None:
         """Called after each write, for folders that have a catalog entry to keep current."""
@@ -215,11 +251,23 @@ class StagedCopy:
         self.folder = self._open(target, self._own.path)
         self.folder.replace(rows)
 
-    def publish(self, arranged: DataFrame | None = None) -> None:
-        """Overwrite the target; ``arranged`` is the copy's rows with one task per wanted file."""
+    @cached_property
+    def partitions(self) -> list[Partition]:
+        """The target's partitions for which the copy has rows."""
+        return partitions_of(self.folder.read(), self._target.keys)
+
+    def publish(
+        self, arranged: DataFrame | None = None, verify: Callable[[], None] | None = None
+    ) -> None:
+        """Overwrite the target; ``arranged`` is the copy's rows with one task per wanted file.
+
+        If ``verify`` then raises, the copy stays and the next writer publishes it again.
+        """
         spark = self._target.spark
         filesystem.write_marker(spark, f"{self._own.path}/_READY")
-        self._apply(self.folder, self._target, arranged)
+        self._apply(self.folder, self._target, self.partitions, arranged)
+        if verify:
+            verify()
         filesystem.write_marker(spark, f"{self._own.path}/_PUBLISHED")
         self.discard()
 
@@ -235,7 +283,7 @@ class StagedCopy:
             ready = filesystem.exists(spark, f"{path}/_READY")
             if ready and not filesystem.exists(spark, f"{path}/_PUBLISHED"):
                 _log.warning("Finishing the change that a stopped run left in %s", path)
-                cls._apply(cls._open(target, path), target)
+                cls._apply(cls._open(target, path), target, EVERYTHING)
                 filesystem.write_marker(spark, f"{path}/_PUBLISHED")
 
     @staticmethod
@@ -249,14 +297,15 @@ class StagedCopy:
         return Folder(target.spark, f"{path}/rows", layout)
 
     @staticmethod
-    def _apply(copy: Folder, target: Folder, arranged: DataFrame | None = None) -> None:
-        rows = copy.read()
+    def _apply(
+        copy: Folder, target: Folder, within: Sequence[Partition], arranged: DataFrame | None = None
+    ) -> None:
         if copy.keys:
-            target._replace(rows, copy.stored_partitions(), regroup=False)
+            target._replace(copy.read(), copy.stored_partitions(), regroup=False)
         elif arranged is None:
-            target._overwrite(rows, partitions_of(rows, target.keys), regroup=True)
+            target._overwrite(copy.read(), within, regroup=True)
         else:
-            target._overwrite(arranged, partitions_of(rows, target.keys), regroup=False)
+            target._overwrite(arranged, within, regroup=False)
 
 
 def write_report(rows: DataFrame, reports: str, name: str) -> DataFrame:

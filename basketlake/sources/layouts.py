@@ -30,6 +30,8 @@ def csv_dialect(escape: str) -> dict[str, str]:
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        # Spark cannot split a file that may hold line breaks in values, so files stay moderate.
+        "maxRecordsPerFile": "500000",
     }
 
 

@@ -1,6 +1,8 @@
 """Reading days of the raw table straight from its folders."""
 
 import datetime
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +12,35 @@ from basketlake.functions.days import date_of_day_keys, require_day_keys
 from basketlake.schemas import DATE, DAY_KEYS, RAW
 from basketlake.session import small_table
 from basketlake.sources import filesystem
-from basketlake.sources.folders import Folder, partitions_of
+from basketlake.sources.folders import FILE_COLUMNS, Folder, Partition, partitions_of
+from basketlake.sources.foreign_files import members_of_files
 from basketlake.sources.layouts import RAW_TABLE
 
+_NAMED_BY_SPARK = r"part-\d{5,}-[^/]*c\d{3,}[^/]*$"
+
+
+def _read(
+    spark: SparkSession, paths: list[str], keys: Sequence[str] = (), **options: str
+) -> DataFrame:
+    """The raw columns and partition ``keys`` of some folders, whichever tool wrote their files."""
+    key_columns = [RAW[key] for key in keys]
+    schema = StructType([column for column in RAW if column.name not in DAY_KEYS] + key_columns)
+    rows = spark.read.options(**options).schema(schema).parquet(*paths)
+    if all(re.search(_NAMED_BY_SPARK, path) for path in rows.inputFiles()):
+        return rows
+    is_sparks = F.col("_metadata.file_name").rlike(_NAMED_BY_SPARK)
+    listing = StructType([*StructType.fromDDL(FILE_COLUMNS), *key_columns])
+    others = spark.read.options(**options).load(paths, "binaryFile", listing).where(~is_sparks)
+    foreign = members_of_files(others.select("path", *keys, "content"))
+    return rows.where(is_sparks).unionByName(foreign.drop("path"))
+
+
+def read_partitions(raw: Folder, partitions: Sequence[Partition]) -> DataFrame:
+    """The raw rows of some stored day folders."""
+    if not partitions:
+        return small_table(raw.spark, [], RAW)
+    return _read(raw.spark, list(map(raw.path_of, partitions)), DAY_KEYS, basePath=raw.location)
+
 
 def read_day(spark: SparkSession, day_folder: str) -> DataFrame:
     """The raw rows in one day's folder, with the day keys that its path gives.
@@ -23,14 +51,13 @@ def read_day(spark: SparkSession, day_folder: str) -> DataFrame:
     raw_root = day_folder.partition(f"ano={keys['ano']}")[0]
     if raw_root and filesystem.exists(spark, raw_root) and not filesystem.exists(spark, day_folder):
         return small_table(spark, [], RAW)
-    in_files = StructType([column for column in RAW if column.name not in keys])
-    rows = spark.read.schema(in_files).parquet(day_folder)
+    rows = _read(spark, [day_folder])
     return rows.withColumns({key: F.lit(value) for key, value in keys.items()})
 
 
 def read_all_days(spark: SparkSession, raw_root: str) -> DataFrame:
     """The raw rows of all day folders, with the exact text of their keys."""
-    return spark.read.schema(RAW).parquet(raw_root).select(RAW.names)
+    return _read(spark, [raw_root], DAY_KEYS).select(RAW.names)
 
 
 def read_days(
@@ -42,4 +69,4 @@ def read_days(
     """
     raw = Folder(spark, raw_root, RAW_TABLE)
     days = raw.partition_table().where(date_of_day_keys().between(first_day, last_day))
-    return raw.read(partitions_of(days, DAY_KEYS)).withColumn(DATE, date_of_day_keys())
+    return read_partitions(raw, partitions_of(days, DAY_KEYS)).withColumn(DATE, date_of_day_keys())

@@ -2,27 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from basketlake.operators.hot_groups import spread_by
 from basketlake.schemas import DATE, REFINED, TICKER
-from basketlake.sources.folders import NULL_PARTITION, Folder, Partition
+from basketlake.sources.filesystem import holds_non_ascii_names
+from basketlake.sources.folders import ESCAPED_IN_PATHS, NULL_PARTITION, Folder, Partition
 from basketlake.sources.layouts import Layout
 
 # A ticker that cannot name a folder is filed under its digest and kept in this column.
 _FULL_TICKER = "full_ticker"
-# Printable ASCII that stays below the usual limit of 255 bytes even if all of it is escaped.
-_FITS_A_FOLDER_NAME = r"\A[ -~]{0,80}\z"
+_LONGEST_NAME_BYTES = 255
 
 _LAYOUT = Layout(StructType([*REFINED, StructField(_FULL_TICKER, StringType())]), (DATE, TICKER))
 
 
+def _cannot_name_a_folder(ticker: Column, only_ascii: bool) -> Column:
+    escaped = F.regexp_replace(ticker, ESCAPED_IN_PATHS.pattern, "%XX")
+    too_long = F.octet_length(escaped) > _LONGEST_NAME_BYTES - len(f"{TICKER}=")
+    forbidden = r"[^\x01-\x7f]" if only_ascii else r"\x00"
+    return too_long | ticker.rlike(forbidden) | (ticker == NULL_PARTITION)
+
+
 def write_by_ticker(refined: DataFrame, root: str, dates: Sequence[Partition]) -> None:
-    """Replace the folders of ``dates``, including those of tickers that ``refined`` lacks."""
+    """Replace the folders of ``dates``, including those of tickers that ``refined`` lacks.
+
+    A ticker names its folder unless the file system cannot hold that name. It is then filed under
+    its digest, which only ``read_by_ticker`` turns back into the ticker.
+    """
     ticker = F.col(TICKER)
-    unfit = ~ticker.rlike(_FITS_A_FOLDER_NAME) | (ticker == NULL_PARTITION)
+    unfit = _cannot_name_a_folder(ticker, not holds_non_ascii_names(refined.sparkSession, root))
     filed = refined.withColumns(
         {
             _FULL_TICKER: F.when(unfit, ticker),

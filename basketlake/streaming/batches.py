@@ -1,22 +1,21 @@
 """Running a stream as a series of batches that may each be repeated after a failure."""
 
+import threading
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack, closing, suppress
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlake.session import scratch_scope
 from basketlake.sources.folders import Folder, Partition
+from basketlake.sources.leases import Lease
 
 BATCH_ID = "batch_id"
-BUCKET = "bucket"
 DAY = "day"
 
-# Serving tables are split into this many folders, so that a batch rewrites only some of them.
-# The number is part of their layout and cannot change once they hold rows.
-_BUCKETS = 16
-
 
 def start(
     stream: DataFrame,
@@ -27,22 +26,34 @@ def start(
 ) -> StreamingQuery:
     """Apply batches every ``interval``, or without one until all available input is done.
 
-    The query is named after its ``target``, so Spark refuses a second writer in the same session.
+    The query holds the lease on the folder ``target`` for as long as it runs, so any other stream
+    or job that would write there is refused, in this process or another.
     """
+    spark = stream.sparkSession
 
     def apply_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(stream.sparkSession):
+        with lease.acting(), scratch_scope(spark):
             apply_batch(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.queryName(f"writer of {target}")
-        .outputMode("update")
-        .foreachBatch(apply_and_tidy_up)
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    with ExitStack() as held:
+        lease = held.enter_context(closing(Lease(spark, target)))
+        query = (
+            stream.writeStream.queryName(f"writer of {target}")
+            .outputMode("update")
+            .foreachBatch(apply_and_tidy_up)
+            .option("checkpointLocation", f"{work_dir}/checkpoint")
+            .trigger(**trigger)
+            .start()
+        )
+        threading.Thread(target=_hold_until_end, args=(query, held.pop_all()), daemon=True).start()
+    return query
+
+
+def _hold_until_end(query: StreamingQuery, held: ExitStack) -> None:
+    # A failure is raised to whoever started the query and waits for it.
+    with held, suppress(StreamingQueryException):
+        query.awaitTermination()
 
 
 def record(rows: DataFrame, batch_id: int, location: str, keys: Sequence[str] = ()) -> Folder:
@@ -70,8 +81,3 @@ def with_day(rows: DataFrame, time: str) -> DataFrame:
 def on_days(rows: DataFrame, days: Sequence[Partition]) -> DataFrame:
     """The rows that belong in the given day partitions."""
     return rows.where(F.col(DAY).cast("string").isin([day for (day,) in days]))
-
-
-def with_bucket(rows: DataFrame, *keys: str) -> DataFrame:
-    """Add the folder of a serving table in which each row's keys belong."""
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).cast("int"))

@@ -2,7 +2,7 @@
 
 Each stored row also holds its predecessor's date and values, and a small table holds the latest
 position of each series. Together they supply every predecessor from before a batch's first date,
-so a batch reads the stored days from that date on and never the older history.
+so a batch works on its own series from that date on, and never reads the older history.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketlake.operators.joins import attach, with_keys
 from basketlake.operators.positions import in_series, positions
-from basketlake.operators.ranking import first_rows_per_group
 from basketlake.schemas import DATE, SERIES
-from basketlake.session import cached
+from basketlake.session import cached, materialize
 from basketlake.sources.folders import Folder, partitions_of
-from basketlake.streaming.batches import BUCKET, start, with_bucket
+from basketlake.streaming.batches import start
+from basketlake.streaming.layers import LayeredTable
 
 _OBSERVATION = (DATE, "weight", "quantity")
 _POSITION = (*SERIES, *_OBSERVATION)
@@ -29,42 +29,41 @@ def track_daily_changes(
     A late day revises the row that follows it. Only dates with a changed row are rewritten.
     """
 
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(positions(batch).select(*_POSITION)) as arrived:
+            location = f"{work_dir}/latest_positions"
+            latest = LayeredTable(batch.sparkSession, location, arrived.schema, _latest)
             first_date = arrived.agg(F.min(DATE)).first()[0]
             if first_date is not None:
-                _revise(arrived, F.col(DATE) >= first_date, output, f"{work_dir}/latest_positions")
+                _revise(arrived, F.col(DATE) >= first_date, output, latest.unmerged())
+                latest.add(arrived, batch_id)
 
     return start(refined_history, apply_batch, output, work_dir, interval)
 
 
-def _revise(arrived: DataFrame, in_reach: Column, output: str, latest_location: str) -> None:
+def _revise(arrived: DataFrame, in_reach: Column, output: str, latest: DataFrame) -> None:
     changes = Folder.like(_with_changes(arrived), output, [DATE])
-    bucketed = with_bucket(arrived, *SERIES)
-    latest = Folder.like(bucketed, latest_location, [BUCKET])
-    changes.recover()
-    latest.recover()
-
-    buckets = partitions_of(bucketed, [BUCKET])
-    stored = changes.read(partitions_of(changes.partition_table().where(in_reach), [DATE]))
-    known = (
-        stored.select(*_POSITION)
-        .union(stored.select(*SERIES, "previous.*").where(~in_reach))
-        .union(latest.read(buckets).select(*_POSITION))
-    )
-    revised = _with_changes(_merged(with_keys(known, arrived, SERIES), arrived)).where(in_reach)
-    changes.upsert(attach(revised, stored, changes.columns, "left_anti"), SERIES)
-    latest.update(buckets, lambda before: _latest(_merged(before.select(*_POSITION), arrived)))
-
-
-def _merged(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    with changes.writing():
+        days = changes.read(partitions_of(changes.partition_table().where(in_reach), [DATE]))
+        stored = materialize(with_keys(days, arrived, SERIES), "stored")
+        known = (
+            stored.select(*_POSITION)
+            .union(stored.select(*SERIES, "previous.*").where(~in_reach))
+            .union(_latest(with_keys(latest, arrived, SERIES)))
+        )
+        revised = _with_changes(_merged(known.union(arrived))).where(in_reach)
+        changes.upsert(attach(revised, stored, changes.columns, "left_anti"), SERIES)
+
+
+def _merged(sightings: DataFrame) -> DataFrame:
     """A position's values only ever grow, so seeing it twice or in an older state does no harm."""
     greatest = (F.max("weight").alias("weight"), F.max("quantity").alias("quantity"))
-    return known.union(arrived).groupBy(*SERIES, DATE).agg(*greatest)
+    return sightings.groupBy(*SERIES, DATE).agg(*greatest)
 
 
-def _latest(series: DataFrame) -> DataFrame:
-    return with_bucket(first_rows_per_group(series, SERIES, [F.desc(DATE)], 1), *SERIES)
+def _latest(sightings: DataFrame) -> DataFrame:
+    values = (F.max(F.struct(DATE, name))[name].alias(name) for name in ("weight", "quantity"))
+    return sightings.groupBy(*SERIES).agg(F.max(DATE).alias(DATE), *values)
 
 
 def _with_changes(series: DataFrame) -> DataFrame:

@@ -1,18 +1,19 @@
 """Streams of captured API responses."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketlake.functions.days import day_keys_of
 from basketlake.operators import payloads as responses
 from basketlake.operators.joins import with_keys
-from basketlake.schemas import DAY_KEYS, INDEX
-from basketlake.session import cached
+from basketlake.schemas import INDEX
+from basketlake.session import cached, run_side_by_side
 from basketlake.sources.catalog import Table, TableAddress
-from basketlake.sources.folders import partitions_of
+from basketlake.sources.folders import Partition, partitions_of
 from basketlake.sources.layouts import RAW_TABLE
-from basketlake.streaming.batches import BATCH_ID, record, start, upsert_by_day
+from basketlake.streaming.batches import DAY, on_days, record, start, upsert_by_day, with_day
+from basketlake.streaming.layers import LayeredTable
 
 
 def land_arriving_payloads(
@@ -20,28 +21,40 @@ def land_arriving_payloads(
 ) -> StreamingQuery:
     """Keep each index's latest usable capture of each day in the raw table.
 
-    Usable payloads are kept in ``<work_dir>/usable_payloads``, so that the pages of a capture add
-    up even if they arrive apart. The others are listed in ``<work_dir>/unusable_payloads``.
+    The winning payloads are kept by day in ``<work_dir>/winners``, so that the pages of a capture
+    add up even if they arrive apart. Unusable ones are listed in ``<work_dir>/unusable_payloads``.
+    An index's first capture of a day only adds a file; replacing one rewrites that day.
     """
-    table = Table.ensure(payloads.sparkSession, raw, RAW_TABLE)
-    capture_day = day_keys_of(F.col("captured_at"))
+    spark = payloads.sparkSession
+    table = Table.ensure(spark, raw, RAW_TABLE)
+
+    def winners_of(day: Partition) -> LayeredTable:
+        return LayeredTable(spark, f"{work_dir}/winners/{day[0]}", triaged.schema, _winning)
+
+    def land(usable: DataFrame, days: list[Partition], batch_id: int) -> None:
+        def add_day(day: Partition) -> None:
+            winners_of(day).add(on_days(usable, [day]), batch_id)
+
+        run_side_by_side(spark, add_day, days)
+        kept = reduce(DataFrame.union, (winners_of(day).unmerged() for day in days))
+        with cached(_winning(with_keys(kept, usable, [INDEX, DAY]))) as winners:
+            changed = with_keys(winners, with_keys(winners, usable, ["payload_id"]), [INDEX, DAY])
+            table.upsert(responses.raw_rows(changed), [INDEX])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             unusable = responses.outcome_report(batch.where(~responses.is_usable()))
             record(unusable, batch_id, f"{work_dir}/unusable_payloads")
             usable = batch.where(responses.is_usable())
-            journal = record(usable, batch_id, f"{work_dir}/usable_payloads", DAY_KEYS)
-            same_days = journal.read(partitions_of(usable, DAY_KEYS))
-        arrived = same_days.where(F.col(BATCH_ID) == batch_id)
-        winners = responses.latest_captures(same_days).withColumns(capture_day)
-        new_winners = winners.join(arrived, "payload_id", "left_semi")
-        changed = with_keys(winners, new_winners, [INDEX, *DAY_KEYS])
-        to_land = same_days.join(changed, "payload_id", "left_semi")
-        table.upsert(responses.raw_rows(to_land), [INDEX])
-
-    triaged = responses.with_outcome(payloads).withColumns(capture_day)
-    return start(triaged, apply_batch, table.name, work_dir, interval)
+            if days := partitions_of(usable, [DAY]):
+                land(usable, days, batch_id)
+
+    triaged = with_day(responses.with_outcome(payloads), "captured_at")
+    return start(triaged, apply_batch, table.location, work_dir, interval)
+
+
+def _winning(usable: DataFrame) -> DataFrame:
+    return with_keys(usable, responses.latest_captures(usable), ["payload_id"])
 
 
 def monitor_captures(

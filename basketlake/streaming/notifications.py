@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlake.functions.days import date_of_day_keys, day_keys_in_path
+from basketlake.operators.joins import with_keys
 from basketlake.operators.notifications import (
+    OBJECT,
     arrival_events,
     bursts,
     folder_mentions,
@@ -16,11 +18,13 @@ from basketlake.operators.notifications import (
 from basketlake.schemas import DAY_KEYS
 from basketlake.session import cached
 from basketlake.sources.folders import Folder, Partition, partitions_of
-from basketlake.streaming.batches import DAY, on_days, record, start, with_day
+from basketlake.streaming.batches import DAY, on_days, record, start, upsert_by_day, with_day
 
 BURST_GAP = datetime.timedelta(minutes=5)
 ANNOUNCEMENT_PATIENCE = datetime.timedelta(hours=1)
 
+_UNDATED_SHELVES = 256
+
 
 def fold_notification_bursts(
     notifications: DataFrame, output: str, work_dir: str, interval: str | None = None
@@ -29,22 +33,25 @@ def fold_notification_bursts(
 
     A session window would need a watermark and so drop late notifications, which may join two
     bursts into one. Instead they are filed under the day in their folder's path, and the bursts
-    of the days that a batch touches are worked out again.
+    of the folders that a batch names are worked out again.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(_with_folder_day(batch.distinct())) as mentions:
-            journal = record(mentions, batch_id, f"{work_dir}/mentions", [DAY])
-            days = partitions_of(mentions, [DAY])
-        requests = _with_folder_day(bursts(journal.read(days), BURST_GAP))
-        Folder.like(requests, output, [DAY]).overwrite(requests, days)
+        with cached(_shelved(batch.distinct())) as mentions:
+            journal = record(mentions, batch_id, f"{work_dir}/mentions", ["shelf"])
+            stored = journal.read(partitions_of(mentions, ["shelf"]))
+            requests = _shelved(bursts(with_keys(stored, mentions, ["folder"]), BURST_GAP))
+            Folder.like(requests, output, ["shelf"]).upsert(requests, ["folder"])
 
     return start(folder_mentions(notifications), apply_batch, output, work_dir, interval)
 
 
-def _with_folder_day(rows: DataFrame) -> DataFrame:
+def _shelved(rows: DataFrame) -> DataFrame:
+    """Add the day in a folder's path as its ``shelf``. Folders without one are spread by hash."""
+    undated = F.concat(F.lit("undated-"), F.pmod(F.xxhash64("folder"), F.lit(_UNDATED_SHELVES)))
+    shelf = F.coalesce(date_of_day_keys().cast("string"), undated)
     keyed = rows.withColumns(day_keys_in_path(F.col("folder")))
-    return keyed.withColumn(DAY, date_of_day_keys()).drop(*DAY_KEYS)
+    return keyed.withColumn("shelf", shelf).drop(*DAY_KEYS)
 
 
 def track_trigger_delays(
@@ -66,10 +73,10 @@ def track_trigger_delays(
             earliest_upload = (F.col("at") - F.lit(ANNOUNCEMENT_PATIENCE)).cast("date")
             reach = events.select(F.explode(F.array(earliest_upload, DAY)).alias(DAY))
             days = partitions_of(reach, [DAY])
-        context = journal.read(list({*days, *map(_next_day, days)}))
-        delays = trigger_delays(context, ANNOUNCEMENT_PATIENCE)
-        revised = on_days(with_day(delays, "landed_at"), days)
-        Folder.like(revised, output, [DAY]).overwrite(revised, days)
+            stored = journal.read(list({*days, *map(_next_day, days)}))
+            delays = trigger_delays(with_keys(stored, events, OBJECT), ANNOUNCEMENT_PATIENCE)
+            revised = on_days(with_day(delays, "landed_at"), days)
+            upsert_by_day(revised, output, "landed_at", ["file_id", "object_key"])
 
     return start(arrival_events(raw_files, notifications), apply_batch, output, work_dir, interval)
 

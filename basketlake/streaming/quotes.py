@@ -1,26 +1,20 @@
 """Streams of fetched quote pages."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from basketlake.functions.days import hour_start
 from basketlake.operators import quotes
 from basketlake.operators.joins import with_keys
-from basketlake.session import cached
+from basketlake.session import cached, materialize
 from basketlake.sources.folders import Folder, partitions_of
-from basketlake.streaming.batches import (
-    BUCKET,
-    DAY,
-    on_days,
-    record,
-    start,
-    upsert_by_day,
-    with_bucket,
-    with_day,
-)
+from basketlake.streaming.batches import DAY, record, start, upsert_by_day, with_day
+from basketlake.streaming.layers import LayeredTable
 
 _QUOTE = ("page_id", "url", "fetched_at", "price")
+_URL_DAY = ("url", DAY)
 
 
 def build_candles(
@@ -50,15 +44,21 @@ def track_moving_prices(
 ) -> StreamingQuery:
     """Keep the mean and deviation of each URL's price in sliding windows of one hour.
 
-    Windows are never closed, since a page may come at any time: the state is a few numbers per
-    URL and quarter hour, which the library's session keeps on disk.
+    Windows are never closed, since a page may come at any time. So Spark holds no state for them:
+    each batch files its quarter-hour moments by day in ``<work_dir>/moments``, and the windows that
+    it touches are put together from there.
     """
 
-    def apply_batch(windows: DataFrame, _batch_id: int) -> None:
-        upsert_by_day(windows, output, "window_start", ["url", "window_start"])
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(with_day(quotes.price_moments(batch), "quarter")) as moments:
+            journal = record(moments, batch_id, f"{work_dir}/moments", [DAY])
+            touched = quotes.in_windows(moments)
+            ends = touched.select(F.explode(F.array("window.start", "window.end")).alias("at"))
+            stored = quotes.in_windows(journal.read(partitions_of(with_day(ends, "at"), [DAY])))
+            windows = quotes.sliding_statistics(with_keys(stored, touched, ["url", "window"]))
+            upsert_by_day(windows, output, "window_start", ["url", "window_start"])
 
-    statistics = quotes.sliding_statistics(quotes.extract_prices(quote_pages))
-    return start(statistics, apply_batch, output, work_dir, interval)
+    return start(quotes.extract_prices(quote_pages), apply_batch, output, work_dir, interval)
 
 
 def serve_latest_quotes(
@@ -66,24 +66,29 @@ def serve_latest_quotes(
 ) -> StreamingQuery:
     """Keep one row per URL with its last price and the number of failed fetches since.
 
-    A late price may fall between failures, so the failed pages after each URL's last price are
-    kept in ``<work_dir>/recent_pages``. All earlier pages are forgotten.
+    A late price may fall between failures, so the table stores the pages from each URL's last price
+    on, and a batch adds a layer of its own size. Read it with ``latest_quotes``.
     """
+    recent = _recent_pages(quote_pages.sparkSession, output)
 
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            recent = Folder.like(batch, f"{work_dir}/recent_pages", [BUCKET])
-            buckets = partitions_of(batch, [BUCKET])
-            recent.update(
-                buckets, lambda stored: quotes.since_last_price(stored.union(batch)).distinct()
-            )
-        status = with_bucket(quotes.latest_quotes(recent.read(buckets)), "url")
-        Folder.like(status, output, [BUCKET]).overwrite(status, buckets)
-
-    pages = with_bucket(quotes.extract_prices(quote_pages).select(*_QUOTE), "url")
+            recent.add(batch, batch_id)
+
+    pages = quotes.extract_prices(quote_pages).select(*_QUOTE)
     return start(pages, apply_batch, output, work_dir, interval)
 
 
+def latest_quotes(spark: SparkSession, output: str) -> DataFrame:
+    """The table that ``serve_latest_quotes`` keeps."""
+    return quotes.latest_quotes(_recent_pages(spark, output).read())
+
+
+def _recent_pages(spark: SparkSession, location: str) -> LayeredTable:
+    columns = "page_id long, url string, fetched_at timestamp_ntz, price double"
+    return LayeredTable(spark, location, StructType.fromDDL(columns), quotes.since_last_price)
+
+
 def alert_on_price_jumps(
     quote_pages: DataFrame,
     output: str,
@@ -94,30 +99,31 @@ def alert_on_price_jumps(
     """Keep a table of the quotes that differ from the one before by more than ``threshold``.
 
     A late page may add or withdraw alerts on its own day, and at the start of the URL's next day
-    with quotes. Only those days are worked out again, each from the close that precedes it.
+    with quotes. Only those days of that URL are worked out again, each from the close before it.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             history = record(batch, batch_id, f"{work_dir}/prices", [DAY])
-            touched = history.read(partitions_of(batch, [DAY]))
+            touched = with_keys(history.read(partitions_of(batch, [DAY])), batch, _URL_DAY)
             closes = _update_closes(touched, f"{work_dir}/closes")
             both_days = F.explode(F.array_compact(F.array(DAY, "next_day"))).alias(DAY)
-            days = partitions_of(with_keys(closes, batch, ["url", DAY]).select(both_days), [DAY])
-        openers = on_days(closes.select("url", "close.*", F.col("next_day").alias(DAY)), days)
-        prices = history.read(days).select(*_QUOTE, DAY).unionByName(openers)
-        jumps = quotes.price_jumps(prices, threshold, keys=["url", DAY])
-        with cached(with_day(jumps, "fetched_at")) as alerts:
-            Folder.like(alerts, output, [DAY]).overwrite_exactly(alerts, days)
+            due = materialize(with_keys(closes, batch, _URL_DAY).select("url", both_days), "due")
+        openers = closes.select("url", "close.*", F.col("next_day").alias(DAY))
+        prices = history.read(partitions_of(due, [DAY])).select(*_QUOTE, DAY).unionByName(openers)
+        jumps = quotes.price_jumps(with_keys(prices, due, _URL_DAY), threshold, _URL_DAY)
+        alerts = with_day(jumps, "fetched_at")
+        Folder.like(alerts, output, [DAY]).upsert(alerts, ["url"], replaced=due)
 
     positive = quotes.extract_prices(quote_pages).where(F.col("price") > 0).select(*_QUOTE)
     return start(with_day(positive, "fetched_at"), apply_batch, output, work_dir, interval)
 
 
 def _update_closes(whole_days: DataFrame, location: str) -> DataFrame:
-    """Store the closes of some days, and return all closes with each URL's ``next_day``."""
-    closing = quotes.daily_closes(whole_days).withColumnRenamed("quote_date", DAY)
-    closes = Folder.like(closing, location, [DAY])
-    closes.overwrite(closing)
-    next_day = F.lead(DAY).over(Window.partitionBy("url").orderBy(DAY))
-    return closes.read().withColumn("next_day", next_day)
+    """Store the closes of some days, and return all closes of those URLs with the ``next_day``."""
+    with cached(quotes.daily_closes(whole_days).withColumnRenamed("quote_date", DAY)) as closing:
+        closes = Folder.like(closing, location, [DAY])
+        closes.upsert(closing, ["url"])
+        own = with_keys(closes.read(), closing, ["url"])
+        next_day = F.lead(DAY).over(Window.partitionBy("url").orderBy(DAY))
+        return materialize(own.withColumn("next_day", next_day), "closes")

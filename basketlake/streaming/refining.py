@@ -8,13 +8,14 @@ from basketlake.jobs.refining import republish
 from basketlake.operators import uploads
 from basketlake.operators.joins import attach
 from basketlake.operators.refine import refine_dated
-from basketlake.schemas import DATE, DAY_KEYS, INDEX, SNAPSHOT
+from basketlake.schemas import DATE, DAY_KEYS, INDEX, REFINED, SNAPSHOT
 from basketlake.session import cached
 from basketlake.sources.catalog import Table, TableAddress
 from basketlake.sources.folders import Folder, partitions_of
 from basketlake.sources.inputs import stream_input
 from basketlake.sources.layouts import RAW_TABLE, REFINED_TABLE
-from basketlake.streaming.batches import BATCH_ID, BUCKET, record, start, with_bucket
+from basketlake.streaming.batches import record, start
+from basketlake.streaming.layers import LayeredTable
 
 
 def refine_arriving_files(
@@ -34,7 +35,7 @@ def refine_arriving_files(
             days = partitions_of(uploads.sound(batch), DAY_KEYS)
         table.overwrite(uploads.refined_members(uploads.current(journal.read(days))), days)
 
-    return start(uploads.screen(raw_files), apply_batch, table.name, work_dir, interval)
+    return start(uploads.screen(raw_files), apply_batch, table.location, work_dir, interval)
 
 
 def follow_raw_folders(
@@ -44,21 +45,23 @@ def follow_raw_folders(
     work_dir: str,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    index_code: str | None = None,
 ) -> StreamingQuery:
     """Watch the raw table's folders, and publish a day again whenever a new file lands in it.
 
     A batch may hold only part of a day, so it only says which days to read in full. A file that
     is rewritten under its old name is not noticed; such producers need ``publish_announced_days``.
+    ``index_code`` names the index of a feed whose files do not say it, and spares all others.
     """
     raw = Folder(spark, raw_root, RAW_TABLE)
     table = Table.ensure(spark, refined, REFINED_TABLE)
 
     def apply_batch(days: DataFrame, _batch_id: int) -> None:
-        republish(raw, days, table)
+        republish(raw, days, table, index_code)
 
     # A file that is gone by the time it is read was replaced by one that a later batch brings.
     arrivals = stream_input(spark, "raw_snapshot", raw_root, files_per_batch, skip_missing=True)
-    return start(arrivals.select(*DAY_KEYS), apply_batch, table.name, work_dir, interval)
+    return start(arrivals.select(*DAY_KEYS), apply_batch, table.location, work_dir, interval)
 
 
 def serve_current_portfolios(
@@ -66,18 +69,24 @@ def serve_current_portfolios(
 ) -> StreamingQuery:
     """Keep a serving table with the rows of each index's newest date.
 
-    Equal rows are data here, so each carries its batch, and a repeated batch replaces its own.
+    A batch adds a layer of its own size. Read the table with ``current_portfolios``.
     """
+    serving = _portfolios(raw_snapshot.sparkSession, output)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        def newest_only(stored: DataFrame) -> DataFrame:
-            rows = stored.where(F.col(BATCH_ID) != batch_id).unionByName(arrived)
-            newest = rows.groupBy(INDEX).agg(F.max(DATE).alias(DATE))
-            return attach(rows, newest, SNAPSHOT, "left_semi")
+        with cached(batch):
+            serving.add(batch, batch_id)
+
+    return start(refine_dated(raw_snapshot), apply_batch, output, work_dir, interval)
+
+
+def current_portfolios(spark: SparkSession, output: str) -> DataFrame:
+    """The table that ``serve_current_portfolios`` keeps."""
+    return _portfolios(spark, output).read()
+
 
-        with cached(batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))) as arrived:
-            serving = Folder.like(arrived, output, [BUCKET])
-            serving.update(partitions_of(arrived, [BUCKET]), newest_only)
+def _portfolios(spark: SparkSession, location: str) -> LayeredTable:
+    def newest_only(rows: DataFrame) -> DataFrame:
+        return attach(rows, rows.groupBy(INDEX).agg(F.max(DATE).alias(DATE)), SNAPSHOT, "left_semi")
 
-    stream = with_bucket(refine_dated(raw_snapshot), INDEX)
-    return start(stream, apply_batch, output, work_dir, interval)
+    return LayeredTable(spark, location, REFINED, newest_only)

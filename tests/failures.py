@@ -1,5 +1,6 @@
 """Stopping a job at its worst moments."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest import mock
@@ -13,13 +14,18 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_while_overwriting(location: str) -> Iterator[None]:
-    """Stop the next write to a folder when its old rows are gone and its new ones are not there."""
+    """Stop the next write to a folder when its old rows are gone and its new ones are not there.
+
+    A write that only adds rows is stopped after the first of them.
+    """
     writer = Folder._writer
 
-    def failing_writer(folder: Folder, rows, keys, regroup):
-        if not folder.location.endswith(location):
-            return writer(folder, rows, keys, regroup)
-        if tuple(keys) == folder.keys:
+    def failing_writer(folder: Folder, rows, keys, regroup, mode="overwrite"):
+        if not re.sub(r"/layer-\d+$", "", folder.location).endswith(location):
+            return writer(folder, rows, keys, regroup, mode)
+        if mode == "append":
+            writer(folder, rows.limit(1), keys, regroup, mode).save(folder.location)
+        elif keys and tuple(keys) == folder.keys:
             for partition in partitions_of(rows, keys):
                 empty = rows.limit(0).drop(*keys)
                 empty.write.mode("overwrite").parquet(folder.path_of(partition))

@@ -1,12 +1,12 @@
 """What batch jobs do to storage over several runs, and what they report."""
 
 import datetime
-import json
 import random
 from collections import Counter
 from pathlib import Path
 from unittest import mock
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -14,28 +14,31 @@ from pyspark.sql.types import StructType
 
 from basketlake.jobs import analysis, arrivals, compaction, landing, quotes, refining, repairs
 from basketlake.operators.summaries import stock_stats
-from basketlake.schemas import DATE, INDEX, MEMBER_FIELDS, TICKER
+from basketlake.schemas import DATE, INDEX, MEMBER_FIELDS, QUANTITY, SECTOR, TICKER, WEIGHT
 from basketlake.sources.catalog import MissingTableError, Table
+from basketlake.sources.csv_files import read_export
+from basketlake.sources.filesystem import holds_non_ascii_names
 from basketlake.sources.inputs import load
 from basketlake.sources.layouts import REFINED_TABLE, Layout
 from basketlake.sources.ticker_folders import read_by_ticker
-from tests.builders import at, data_files, july, raw_row, refined_row, table, upload
+from basketlake.streaming.refining import follow_raw_folders
+from tests.builders import (
+    announcement,
+    at,
+    data_files,
+    july,
+    payload,
+    raw_row,
+    refined_row,
+    table,
+    upload,
+)
 from tests.failures import Stopped, stop_while_overwriting
 from tests.support import assert_same_rows, rows_of
 
 DAY_10 = "ano=2025/mes=07/dia=10"
 
 
-def payload(payload_id, captured_at, *tickers, index="IX", page=1, status=200):
-    body = json.dumps({"results": [{"cod": t, "asset": t, "part": "1,5"} for t in tickers]})
-    return (payload_id, captured_at, index, page, status, body)
-
-
-def announcement(notification_id, key):
-    record = {"s3": {"bucket": {"name": "landing"}, "object": {"key": key}}}
-    return (notification_id, at(20), json.dumps({"Records": [record]}))
-
-
 def report(spark, folder, name, *columns):
     return rows_of(spark.read.parquet(f"{folder}/{name}").select(*columns))
 
@@ -68,9 +71,10 @@ def test_partitions_are_registered_in_the_tables_own_key_order(spark, lake):
         assert listed == [("10", "unknown", "2025", "07", is_new, 1)]
 
 
-def test_a_bad_day_folder_fails_before_anything_is_written(spark, lake):
-    with pytest.raises(ValueError, match="mes"):
-        refining.publish_day(spark, f"{lake.raw.location}/ano=2025/mes=7/dia=10", lake.refined)
+@pytest.mark.parametrize("day", ["mes=7/dia=10", "mes=07/dia=031", "mes=07/media=10"])
+def test_a_bad_day_folder_fails_before_anything_is_written(spark, lake, day):
+    with pytest.raises(ValueError, match="lacks (mes|dia)"):
+        refining.publish_day(spark, f"{lake.raw.location}/ano=2025/{day}", lake.refined)
     assert not spark.catalog.databaseExists(lake.refined.database)
 
 
@@ -95,13 +99,68 @@ def test_files_of_a_single_index_with_the_apis_spelling_are_published(spark, lak
     assert_same_rows(published.read(), [refined_row("A", 10)])
 
 
-def test_only_announced_days_of_the_raw_table_are_published(spark, lake):
-    raw = lake.store_raw(table(spark, "raw_snapshot", [raw_row("A", 10), raw_row("A", 11)]))
-    keys = [f"raw/{DAY_10}/a", f"raw/{DAY_10}/b", "raw-copy/ano=2025/mes=07/dia=11/a", "raw/a"]
+def write_as_pandas_does(folder: Path, ticker: str) -> None:
+    """No index, a column of nulls without a type, and numbers as doubles."""
+    folder.mkdir(parents=True)
+    member = {"segment": None, "cod": ticker, "part": 1.5, "theoricalQty": 5e9}
+    pd.DataFrame([member]).to_parquet(folder / "data.parquet")
+
+
+def published_members(spark, lake) -> list[tuple]:
+    columns = INDEX, TICKER, DATE, SECTOR, WEIGHT, QUANTITY
+    rows = rows_of(spark.table(lake.refined.name).select(*columns))
+    assert all(row[3:] == (None, 1.5, 5 * 10**9) for row in rows)
+    return sorted((index, ticker, date.day) for index, ticker, date, *_ in rows)
+
+
+def test_single_index_feeds_written_by_pandas_replace_only_themselves(spark, lake, tmp_path):
+    for feed, index in enumerate("ABA"):
+        write_as_pandas_does(tmp_path / str(feed) / DAY_10, f"T{feed}")
+        refining.publish_day(spark, f"{tmp_path}/{feed}/{DAY_10}", lake.refined, index_code=index)
+    assert published_members(spark, lake) == [("A", "T2", 10), ("B", "T1", 10)]
+
+    own = ("D", None, "OWN", None, None, "1,5", None, "5.000.000.000", "2025", "07", "11")
+    root = lake.store_raw(table(spark, "raw_snapshot", [own])).location
+    write_as_pandas_does(Path(root, DAY_10), "T3")
+    follow_raw_folders(spark, root, lake.refined, lake.work_dir, index_code="B").awaitTermination()
+    spark.catalog.refreshTable(lake.refined.name)
+    assert published_members(spark, lake) == [("A", "T2", 10), ("B", "T3", 10), ("D", "OWN", 11)]
+
+
+def test_exactly_the_announced_folders_below_the_root_are_read(spark, lake, tmp_path):
+    for ticker, feed in {"A": "raw/ação 1", "SILENT": "raw/b", "OUTSIDE": "raw-copy"}.items():
+        write_as_pandas_does(tmp_path / feed / DAY_10, ticker)
+    (tmp_path / "raw/ação 1" / DAY_10 / "_SUCCESS").touch()
+    feeds = ["raw/a%C3%A7%C3%A3o+1", "raw/ação 1", "raw-copy", "raw/../raw-copy", "raw/empty"]
+    keys = [*(f"{feed}/{DAY_10}/a" for feed in feeds), "raw/a"]
     messages = table(spark, "notifications", [announcement(*each) for each in enumerate(keys)])
-    root = "s3://landing/raw"
-    published = arrivals.publish_announced_days(messages, raw.location, lake.refined, root)
-    assert_same_rows(published.read(), [refined_row("A", 10)])
+    arrivals.publish_announced_days(
+        messages, f"{tmp_path}/raw", lake.refined, lake.work_dir, "s3://landing/raw", "IX"
+    )
+    assert published_members(spark, lake) == [("IX", "A", 10)]
+    problems = report(spark, lake.work_dir, "skipped_folders", "problem")
+    assert Counter(problems) == {("bad_day_keys",): 1, ("no_files",): 3}
+
+
+def test_a_key_that_lands_again_under_another_index_leaves_no_old_rows(spark, lake):
+    key, other = f"first/{DAY_10}/a", f"second/{DAY_10}/a"
+    uploads = [upload(1, key, "A"), upload(2, other, "B", "Y"), upload(3, key, "C", "Y")]
+    for landed, keys in ((uploads[:2], [key, other]), (uploads, [key])):
+        messages = table(spark, "notifications", [announcement(1, each) for each in keys])
+        files = table(spark, "raw_files", landed)
+        published = arrivals.refine_announced_folders(messages, files, lake.refined, lake.work_dir)
+    assert_same_rows(published.read().select(INDEX, TICKER), [("Y", "B"), ("Y", "C")])
+
+
+def test_a_ticker_names_its_folder_whenever_the_file_system_can_hold_it(spark, lake):
+    tickers = ["x" * 243, "x" * 244, "/" * 82, "AÇÃO3"]
+    lake.store_raw(table(spark, "raw_snapshot", [raw_row(ticker, 10) for ticker in tickers]))
+    refining.publish_day_by_ticker(spark, f"{lake.raw.location}/{DAY_10}", lake.output)
+    expected = [refined_row(ticker, 10) for ticker in tickers]
+    assert_same_rows(read_by_ticker(spark, lake.output), expected)
+    plain = {ticker for (ticker,) in rows_of(spark.read.parquet(lake.output).select(TICKER))}
+    fits = [True, False, False, holds_non_ascii_names(spark, lake.output)]
+    assert [ticker in plain for ticker in tickers] == fits
 
 
 def test_a_csv_file_is_analysed_by_its_column_names(spark, lake, tmp_path):
@@ -252,6 +311,34 @@ def test_compaction_keeps_the_old_files_if_the_row_counts_differ(spark, lake, fr
     assert data_files(lake.refined.location) == files
 
 
+def test_compaction_stages_a_few_partitions_at_a_time(spark, lake, fragmented):
+    with mock.patch.object(compaction, "_rewrite", wraps=compaction._rewrite) as rewrite:
+        compacted = compaction.compact_table(spark, lake.refined, lake.reports, staged_bytes=1)
+    assert [len(call.args[1]) for call in rewrite.call_args_list] == [1, 1]
+    assert_same_rows(compacted.read(), fragmented)
+
+
+def test_compaction_fails_if_the_target_is_out_of_reach(spark, lake):
+    stored = lake.store_refined(table(spark, "refined_history", [refined_row("A", 10)]))
+    with pytest.raises(RuntimeError, match="out of reach"):
+        compaction.compact_table(spark, lake.refined, lake.reports, target_bytes=500)
+    assert_same_rows(stored.read(), [refined_row("A", 10)])
+
+
+def test_a_second_day_of_the_whole_chain_exports_only_itself(spark, lake):
+    def run(*rows):
+        arguments = (lake.raw, lake.refined, lake.output, lake.reports)
+        top = analysis.land_publish_and_analyse(table(spark, "payloads", list(rows)), *arguments)
+        return rows_of(top.select("nome_acao", "row_count"))
+
+    run(payload(1, at(10), "A", "B", ""))
+    first_day = data_files(lake.output)
+    assert run(payload(2, at(11), "A")) == [("A", 2), ("B", 1)]
+    assert files_outside(lake.output, "2025-07-11") == first_day
+    exported = read_export(spark, lake.output).groupBy(DATE).count()
+    assert_same_rows(exported, [(july(10), 3), (july(11), 1)])
+
+
 def test_incremental_statistics_equal_a_full_recomputation(spark, lake):
     kept = [refined_row("A", 1, "0.1", 10**12 + 1), refined_row("A", 2, "0.1", 10**12 + 2)]
     replaced = [refined_row("B", 3, name="GONE")]

@@ -1,6 +1,8 @@
 """Folders, catalog tables and scratch space."""
 
 import datetime
+import subprocess
+import sys
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,10 +12,12 @@ import pytest
 
 from basketlake import session
 from basketlake.schemas import INDEX, TICKER
+from basketlake.sources import leases
 from basketlake.sources.catalog import MissingTableError, Table
+from basketlake.sources.csv_files import read_export
 from basketlake.sources.folders import Folder
 from basketlake.sources.layouts import CSV_TABLE, RAW_TABLE, REFINED_TABLE
-from tests.builders import data_files, raw_row, refined_row, table
+from tests.builders import data_files, raw_row, refined_row, rows_written_since, table
 from tests.failures import Stopped, stop_while_overwriting
 from tests.support import assert_same_rows
 
@@ -30,6 +34,60 @@ def test_an_upsert_replaces_only_its_keys_and_rewrites_only_its_days(spark, lake
     assert not list(Path(folder.location, "_staged").iterdir())
 
 
+def test_new_keys_only_add_a_file_and_a_stopped_addition_doubles_nothing(spark, lake):
+    stored = [raw_row(f"T{n}", 10, index="OTHER") for n in range(500)]
+    folder = lake.store_raw(table(spark, "raw_snapshot", stored))
+    before = data_files(folder.location)
+    folder.upsert(table(spark, "raw_snapshot", [raw_row("A", 10)]), [INDEX])
+    assert rows_written_since(folder.location, before) == 1
+
+    new = [raw_row(ticker, 10, index="THIRD") for ticker in "ABC"]
+    with pytest.raises(Stopped), stop_while_overwriting(folder.location):
+        folder.upsert(table(spark, "raw_snapshot", new), [INDEX])
+    folder.upsert(table(spark, "raw_snapshot", new), [INDEX])
+    assert_same_rows(folder.read(), [*stored, raw_row("A", 10), *new])
+
+
+def test_an_addition_does_not_adopt_the_task_files_of_a_killed_run(spark, lake):
+    folder = lake.store_raw(table(spark, "raw_snapshot", [raw_row("A", 10)]))
+    left_behind = f"{folder.location}/_temporary/0/task_202507100000_0001_m_000000"
+    lost = table(spark, "raw_snapshot", [raw_row("B", 11)])
+    lost.write.parquet(left_behind, partitionBy=folder.keys)
+    folder.upsert(table(spark, "raw_snapshot", [raw_row("B", 11)]), [INDEX])
+    assert_same_rows(folder.read(), [raw_row("A", 10), raw_row("B", 11)])
+
+
+def test_another_process_is_a_rival_writer_until_it_has_died(spark, tmp_path, monkeypatch):
+    folder = Folder(spark, str(tmp_path / "raw"), RAW_TABLE)
+    rows, marker = table(spark, "raw_snapshot", [raw_row("A", 10)]), tmp_path / "_raw.writers" / "x"
+    marker.parent.mkdir()
+    marker.touch()
+    renewing = "import os, sys, time\nwhile True: os.utime(sys.argv[1]); time.sleep(0.2)"
+    with subprocess.Popen([sys.executable, "-c", renewing, marker]) as rival:
+        try:
+            with pytest.raises(leases.ConcurrentWriterError):
+                folder.overwrite(rows)
+        finally:
+            rival.kill()
+    assert not data_files(folder.location)
+    monkeypatch.setattr(leases, "EXPIRY_SECONDS", 1)
+    folder.overwrite(rows)
+    assert_same_rows(folder.read(), rows)
+    assert list(marker.parent.iterdir()) == [marker]
+
+
+def test_an_export_is_split_over_tasks_renamed_and_checked_for_columns(
+    spark, tmp_path, configure, caplog
+):
+    configure({"spark.sql.files.maxPartitionBytes": 10_000})
+    export = tmp_path / "export.csv"
+    export.write_text("\n".join(["symbol,nome_acao", *(f'T{n},"A, ""B"""' for n in range(3000))]))
+    rows = read_export(spark, str(export), {"symbol": TICKER}, splittable=True)
+    assert rows.rdd.getNumPartitions() > 4
+    assert_same_rows(rows.select(TICKER, "nome_acao"), [(f"T{n}", 'A, "B"') for n in range(3000)])
+    assert "lacks index_code, segmento, nome_tipo_acao," in caplog.text
+
+
 def test_no_rows_replace_nothing(spark, lake):
     folder = lake.store_raw(table(spark, "raw_snapshot", [raw_row("A", 10)]))
     folder.overwrite(table(spark, "raw_snapshot", []))
@@ -39,7 +97,7 @@ def test_no_rows_replace_nothing(spark, lake):
 
 def test_a_stopped_change_is_finished_once_and_cannot_undo_a_later_one(spark, lake):
     other = raw_row("A", 10, index="OTHER")
-    folder = lake.store_raw(table(spark, "raw_snapshot", [other]))
+    folder = lake.store_raw(table(spark, "raw_snapshot", [other, raw_row("OLD", 10)]))
     with pytest.raises(Stopped), stop_while_overwriting(folder.location):
         folder.upsert(table(spark, "raw_snapshot", [raw_row("FIRST", 10)]), [INDEX])
     assert folder.read().isEmpty()
@@ -47,7 +105,7 @@ def test_a_stopped_change_is_finished_once_and_cannot_undo_a_later_one(spark, la
     folder.overwrite(table(spark, "raw_snapshot", [raw_row("A", 11)]))
     assert_same_rows(folder.read(), [other, raw_row("FIRST", 10), raw_row("A", 11)])
     folder.overwrite(table(spark, "raw_snapshot", [raw_row("LATER", 10)]))
-    folder.recover()
+    folder.overwrite(table(spark, "raw_snapshot", []))
     assert_same_rows(folder.read(), [raw_row("LATER", 10), raw_row("A", 11)])
 
 

@@ -6,15 +6,29 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import IllegalArgumentException, StreamingQueryException
+from pyspark.errors import StreamingQueryException
 
+from basketlake.jobs.refining import publish_days
 from basketlake.plans.registry import PLANS
 from basketlake.schemas import TICKER
 from basketlake.sources.folders import Folder
 from basketlake.sources.inputs import stream_input
 from basketlake.sources.layouts import RAW_TABLE
+from basketlake.sources.leases import ConcurrentWriterError
 from basketlake.streaming import changes, landing, notifications, quotes, refining
-from tests.builders import at, data_files, raw_row, refined_row, table, upload
+from basketlake.streaming.layers import LayeredTable
+from tests.builders import (
+    announcement,
+    at,
+    data_files,
+    payload,
+    quote_page,
+    raw_row,
+    refined_row,
+    rows_written_since,
+    table,
+    upload,
+)
 from tests.failures import stop_while_overwriting
 from tests.odd_tables import as_table
 from tests.support import assert_same_rows, connect, rows_of, sql_of
@@ -40,6 +54,10 @@ STREAMS = {
     "stream_latest_quotes": (quotes.serve_latest_quotes, ["quote_pages"], "output"),
     "stream_quote_jumps": (quotes.alert_on_price_jumps, ["quote_pages"], "output"),
 }
+READERS = {
+    "stream_current_portfolios": refining.current_portfolios,
+    "stream_latest_quotes": quotes.latest_quotes,
+}
 TIME_COLUMNS = {"captured_at", "landed_at", "sent_at", "fetched_at", "data_pregao", "dia"}
 
 
@@ -50,6 +68,8 @@ class Feed:
         self.spark, self.lake, self.inbox = spark, lake, inbox
         self.start, self.inputs, target = STREAMS[name]
         self.target = getattr(lake, target)
+        self.location = getattr(self.target, "location", self.target)
+        self.reader = READERS.get(name)
         for each in self.inputs:
             (inbox / each).mkdir()
 
@@ -60,9 +80,8 @@ class Feed:
         self.run()
 
     def deliver_and_stop_in_mid_write(self, name: str, rows) -> None:
-        location = getattr(self.target, "location", self.target)
         with pytest.raises(StreamingQueryException, match="Stopped"):
-            with stop_while_overwriting(location):
+            with stop_while_overwriting(self.location):
                 self.deliver(name, rows)
 
     def run(self) -> None:
@@ -78,6 +97,8 @@ class Feed:
         self.run()
 
     def result(self):
+        if self.reader:
+            return self.reader(self.spark, self.target)
         if isinstance(self.target, str):
             return self.spark.read.parquet(self.target)
         return self.spark.table(self.target.name)
@@ -123,7 +144,7 @@ def test_a_file_that_lands_again_replaces_its_rows_on_its_day_only(spark, lake,
 
 def test_a_late_quote_withdraws_the_only_alert_of_a_later_day(spark, lake, tmp_path):
     def page(day, price):
-        return (day, at(day), "url", 200, f'<div data-test="instrument-price-last">{price}</div>')
+        return quote_page(day, at(day), price)
 
     feed = Feed(spark, lake, tmp_path, "stream_quote_jumps")
     feed.deliver("quote_pages", [page(1, "100"), page(9, "103")])
@@ -156,11 +177,48 @@ def test_following_raw_folders_publishes_whole_days(spark, lake):
     assert land(raw_row("LATE", 1), raw_row("AGAIN", 10)) == ["AGAIN", "B", "LATE"]
 
 
-def test_a_table_has_one_streaming_writer(spark, lake, tmp_path):
+def test_a_running_stream_is_its_tables_only_writer(spark, lake, tmp_path):
+    day = table(spark, "raw_snapshot", [raw_row("A", 10)])
     arriving = stream_input(spark, "raw_files", str(tmp_path))
     first = refining.refine_arriving_files(arriving, lake.refined, lake.work_dir, "1 minute")
     try:
-        with pytest.raises(IllegalArgumentException, match="already active"):
+        with pytest.raises(ConcurrentWriterError):
             refining.refine_arriving_files(arriving, lake.refined, lake.reports)
+        with pytest.raises(ConcurrentWriterError):
+            publish_days(day, lake.refined)
     finally:
         first.stop()
+    assert_same_rows(publish_days(day, lake.refined).read(), [refined_row("A", 10)])
+
+
+ROW_OF_KEY = {
+    "stream_current_portfolios": lambda key, day: raw_row("A", day, index=f"I{key}"),
+    "stream_daily_changes": lambda key, day: refined_row("A", day, index=f"I{key}"),
+    "stream_land_payloads": lambda key, day: payload(key * 50 + day, at(day), "A", index=f"I{key}"),
+    "stream_notification_bursts": lambda key, day: announcement(
+        key * 50 + day, f"{key}/ano=2025/mes=07/dia={day}/a"
+    ),
+    **dict.fromkeys(
+        ("stream_latest_quotes", "stream_quote_moving_average", "stream_quote_jumps"),
+        lambda key, day: quote_page(key * 50 + day, at(day), str(day), f"url{key}"),
+    ),
+}
+
+
+@pytest.mark.parametrize("name", ROW_OF_KEY)
+def test_a_small_batch_into_a_large_table_writes_few_rows(spark, lake, tmp_path, name):
+    feed, row_of = Feed(spark, lake, tmp_path, name), ROW_OF_KEY[name]
+    feed.deliver(feed.inputs[0], [row_of(key, day) for key in range(1000) for day in (10, 11)])
+    before = {location: data_files(location) for location in (feed.location, lake.work_dir)}
+    batch = [row_of(key, 12) for key in range(50)] + [row_of(key, 11) for key in range(1000, 1010)]
+    feed.deliver(feed.inputs[0], batch)
+    assert len(batch) <= sum(rows_written_since(*each) for each in before.items()) <= 5 * len(batch)
+    assert not Path(lake.work_dir, "checkpoint", "state").exists()
+
+
+def test_layers_stay_few_and_a_repeated_batch_counts_once(spark, lake):
+    layered = LayeredTable(spark, lake.output, spark.range(0).schema, lambda rows: rows)
+    for batch_id in [*range(12), 11]:
+        layered.add(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert_same_rows(layered.read(), spark.range(12))
+    assert len(list(Path(lake.output).iterdir())) <= 4
