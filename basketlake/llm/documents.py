@@ -40,7 +40,7 @@ def own_columns(docs: DataFrame, packed: str, replaced: Sequence[str]) -> list[C
 
 
 def annotate(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Give each document the other columns of the row of ``findings`` with its ``KEY``, or nulls."""
+    """Give each document the other columns of the ``findings`` with its ``KEY``, or nulls."""
     added = [name for name in findings.columns if name not in KEY]
     packed = docs.select(F.struct("*").alias("document"), *_key_columns())
     joined = attach(packed, findings, KEY, "left")

@@ -69,7 +69,8 @@ def _sketched_nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
             ]
             yield batch.drop_columns("text").append_column("sketches", pa.array(sketches))
 
-    sketched = map_batches(texts, sketch_all, "doc_id long, fingerprint binary, sketches array<long>")
+    columns = "doc_id long, fingerprint binary, sketches array<long>"
+    sketched = map_batches(texts, sketch_all, columns)
     nodes = sketched.groupBy("fingerprint").agg(
         F.min("doc_id").alias("first_id"), F.first("sketches").alias("sketches")
     )
@@ -79,7 +80,7 @@ def _sketched_nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _members(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` of each shared ``bucket``, with the ``pivot`` that has the most bucket mates."""
+    """Each ``node`` of each shared ``bucket``, with the ``pivot`` that has most bucket mates."""
     entries = nodes.select("node", F.explode("sketches").alias("bucket"))
     shared = entries.groupBy("bucket").count().where("count > 1")
     members = store(attach(entries, shared, ["bucket"]), "members")
@@ -104,7 +105,7 @@ def _profiles(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
 
 
 def _as_end(rows: DataFrame, end: str, shared: tuple[str, ...] = ()) -> DataFrame:
-    """``rows`` with ``node`` renamed to an end of a link, and their other columns named after it."""
+    """``rows`` with ``node`` renamed to an end of a link, and other columns named after it."""
     names = {name: f"{end}_{name}" for name in rows.columns if name not in shared}
     return rows.withColumnsRenamed(names | {"node": end})
 
@@ -162,7 +163,8 @@ def _linkable(profiles: DataFrame, similarity: Similarity) -> DataFrame:
             nodes = np.repeat(batch["node"].to_numpy(), [len(each) for each in labelled])
             yield pa.record_batch({"node": nodes, "shingle": np.concatenate(labelled).view("i8")})
 
-    shingles = map_batches(profiles.select("node", "text"), list_shingles, "node long, shingle long")
+    texts = profiles.select("node", "text")
+    shingles = map_batches(texts, list_shingles, "node long, shingle long")
     owner = F.when(F.count("*") == 1, F.min("node")).alias("node")
     private = shingles.groupBy("shingle").agg(owner).dropna().groupBy("node").count()
     common = (F.col("size") - F.zeroifnull("count")).alias("common")
@@ -181,7 +183,8 @@ def _remaining_pairs(members: DataFrame, profiles: DataFrame, similarity: Simila
     outsiders = hopeful.where("component != largest")
     sources = outsiders.select("bucket", own.alias("row"), every.alias("column"), *facts)
     targets = hopeful.select("bucket", every.alias("row"), own.alias("column"), *facts)
-    pairs = multiply(_as_end(sources, "source", tile), _as_end(targets, "target", tile), tile).where(
+    tiles = multiply(_as_end(sources, "source", tile), _as_end(targets, "target", tile), tile)
+    pairs = tiles.where(
         (F.col("source_component") != F.col("target_component"))
         & _could_align(similarity.threshold, "source_common", "target_common")
     )

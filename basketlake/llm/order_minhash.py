@@ -2,7 +2,7 @@
 
 A text is the sequence of its word shingles. The similarity of two texts is the share of matching
 columns in the best alignment of their shingles: ``m / (len(a) + len(b) - m)`` for ``m`` matches.
-It equals the Jaccard similarity if the common shingles stand in the same order, and is lower if not.
+It equals the Jaccard similarity if the common shingles stand in the same order, else it is lower.
 """
 
 import math

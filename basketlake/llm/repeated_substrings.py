@@ -184,5 +184,5 @@ def repeated_spans(docs: DataFrame, length: int = 200, slice_bytes: int = 1 << 2
 
 
 def remove_repeated_substrings(docs: DataFrame, length: int = 200) -> DataFrame:
-    """The documents with their ``repeated_spans`` cut out of ``text``, as ``without_spans`` does."""
+    """The documents with their ``repeated_spans`` cut out of ``text``; see ``without_spans``."""
     return without_spans(docs, repeated_spans(docs, length))

@@ -1,4 +1,4 @@
-"""The generalised suffix automaton of some word sequences: it accepts every run of words in them."""
+"""The generalised suffix automaton of word sequences: it accepts every run of words in them."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
@@ -73,7 +73,7 @@ class SuffixAutomaton:
 
         Words that end no match of the shortest length are left out.
         """
-        transitions, links, longest, shortest = self._next, self._link, self._longest, self._shortest
+        transitions, links, longest = self._next, self._link, self._longest
         state = length = 0
         for stop, word in enumerate(words, start=1):
             while state and word not in transitions[state]:
@@ -81,7 +81,7 @@ class SuffixAutomaton:
                 length = longest[state]
             if state := transitions[state].get(word, 0):
                 length += 1
-                if length >= shortest:
+                if length >= self._shortest:
                     yield stop, length, state
 
     def maximal_matches(self, words: Iterable[bytes]) -> list[Match]:

@@ -19,7 +19,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +29,9 @@ from basketlake.llm.tokens import ID_TYPE, Encoder, SharedEncoder
 from basketlake.llm.wavelet import WORD_TYPE, WaveletMatrix, words_per_plane
 from basketlake.session import shuffle_partitions, small_table
 from basketlake.sources import filesystem
+from basketlake.sources.foreign_files import arrow_path
 
+_MANIFEST = "file string, start long, n_tokens long"
 _MAGIC = b"BLWM0001"
 _HEADER = "<8sQQQ"
 _DOCUMENTS_PER_BATCH = 512
@@ -73,12 +74,6 @@ class Shard(NamedTuple):
         return cls(pa.array(doc_ids, mask=section(bool, n_docs)), offsets_of(lengths), tokens)
 
 
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    if uri.startswith("file:"):
-        return LocalFileSystem(), uri.removeprefix("file:")
-    return FileSystem.from_uri(uri)
-
-
 def _fill_shards(batches: Batches, encoder: Encoder, end_id: int, size: int) -> Iterator[Shard]:
     """Whole documents in shards, each closed by the document that takes it to ``size`` tokens."""
 
@@ -118,7 +113,7 @@ def write_token_store(
     shards_uri, encoder = written.shards_uri, SharedEncoder(spark, tokenizer)
 
     def write_shards(batches: Batches) -> Batches:
-        files, folder = _open_folder(shards_uri)
+        files, folder = arrow_path(shards_uri)
         files.create_dir(folder)
         part, attempt, start = TaskContext.get().partitionId(), uuid.uuid4().hex, 0
         for number, shard in enumerate(_fill_shards(batches, encoder.get(), end_id, shard_tokens)):
@@ -137,7 +132,7 @@ def write_token_store(
         .repartitionByRange(shuffle_partitions(spark), *order)
         .sortWithinPartitions(*order)
     )
-    entries = map_batches(ordered, write_shards, "part long, file string, start long, n_tokens long")
+    entries = map_batches(ordered, write_shards, f"part long, {_MANIFEST}")
     _with_global_starts(store(entries, "shards")).write.parquet(written.manifest_uri)
     return written
 
@@ -157,13 +152,12 @@ class TokenStore:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.shards_uri = filesystem.qualified(spark, f"{location}/shards").replace("s3a:", "s3:", 1)
+        self.shards_uri = filesystem.qualified(spark, f"{location}/shards")
         self.manifest_uri = f"{location}/manifest"
 
     def manifest(self) -> DataFrame:
         """Each shard's ``file``, ``start`` and ``n_tokens``."""
-        reader = self.spark.read.schema("file string, start long, n_tokens long")
-        return reader.parquet(self.manifest_uri)
+        return self.spark.read.schema(_MANIFEST).parquet(self.manifest_uri)
 
     def _per_shard(
         self, entries: DataFrame, query: Callable[[Shard, int], Iterator[dict]], schema: str
@@ -171,7 +165,7 @@ class TokenStore:
         shards_uri = self.shards_uri
 
         def run(batches: Batches) -> Batches:
-            files, folder = _open_folder(shards_uri)
+            files, folder = arrow_path(shards_uri)
             for entry in (entry for batch in batches for entry in batch.to_pylist()):
                 with files.open_input_file(f"{folder}/{entry['file']}") as file:
                     shard = Shard.from_bytes(file.read())

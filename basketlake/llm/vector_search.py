@@ -124,7 +124,8 @@ def top_k_inner_products(
     home = store(_search(visits(blocks.withColumn("floors", no_floors), True), k), "hits")
     kth = F.when(F.count("*") == k, F.min("score")).alias("floor")
     per_query = home.groupBy("block", "slot").agg(kth).dropna()
-    floors = per_query.groupBy("block").agg(F.collect_list(F.struct("slot", "floor")).alias("floors"))
+    known_floors = F.collect_list(F.struct("slot", "floor")).alias("floors")
+    floors = per_query.groupBy("block").agg(known_floors)
     abroad = _search(visits(blocks.join(floors, "block", "left"), False), k)
     best_first = Window.partitionBy("block", "slot").orderBy(F.desc("score"), "vec_id")
     ranked = home.union(abroad).withColumn("rank", F.row_number().over(best_first))

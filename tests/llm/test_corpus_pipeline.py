@@ -41,7 +41,8 @@ def test_planted_cases_are_handled_stage_by_stage(spark, tmp_path):
     assert all(each["lang"] for each in identified)
     assert ids(identified) - ids(distinct) == {100, 101} and len(distinct) == len(identified) - 3
     assert ids(distinct) - ids(shortened) == {104}
-    assert all(each in shortened for each in [*clean, doc(102, f"{own[0]}0"), doc(103, f"{own[1]}1")])
+    without_passage = [doc(102 + n, f"{text}{n}") for n, text in enumerate(own)]
+    assert all(each in shortened for each in clean + without_passage)
     assert mixed and all(each in shortened for each in mixed)
     n_tokens = sum(len(ids_of(each["text"], plans.PACKING_TOKENIZER)) for each in mixed)
     assert sum(piece["length"] for piece in pieces) == n_tokens and ids(pieces) == ids(mixed)

@@ -16,7 +16,11 @@ from tests.support import assert_same_rows, rows_of
 
 SCANNER = LicenseScanner(TEMPLATES, min_coverage=0.75, max_gap=20)
 WORDS = st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=14)
-BASE = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+BASE = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 
 
 def labels_of(text: str) -> list[str]:
@@ -76,7 +80,8 @@ def test_the_report_equals_a_direct_search(spark, tmp_path, data_root):
     docs += odd_docs() + sample_docs(data_root)
     docs.append(doc(-1, "Under the MIT license, or else the GNU General Public License version 3."))
     rows = rows_of(plans.suffix_automaton_licenses(spark, write_documents(tmp_path, docs)))
-    assert_same_rows([row[:6] for row in rows], [(d["doc_id"], *brute_force(d["text"])) for d in docs])
+    expected = [(each["doc_id"], *brute_force(each["text"])) for each in docs]
+    assert_same_rows([row[:6] for row in rows], expected)
     assert (-1, 13, 1, 0, 0, "mit", "gpl-3,mit", 1.0) in rows
     assert (900, 0, 0, None, None, "", "", 0.0) in rows
     for *_, base_labels, labels, score in rows:

@@ -23,7 +23,8 @@ def inverse_poisson(rate: float, uniform: float) -> int:
 
 
 def test_rates_turn_sizes_into_weights(spark):
-    docs = [doc(1, "x" * 900, source="big"), doc(2, "x" * 99, source=None), doc(3, None, source=None)]
+    docs = [doc(1, "x" * 900, source="big")]
+    docs += [doc(2, "x" * 99, source=None), doc(3, None, source=None)]
     rows = frame(spark, docs)
     assert_same_rows(source_rates(rows), [("big", 900, 0.75, 750 / 900), (None, 100, 0.25, 2.5)])
     chosen = source_rates(rows, {None: 3, "absent": 5}, epochs=2)
@@ -61,7 +62,8 @@ def test_a_hot_source_is_mixed_to_its_weight_in_built_in_functions(spark):
 def test_odd_rows_are_copied_unchanged_however_they_are_partitioned(spark):
     docs = odd_docs()
     mixed = records(mix_sources(frame(spark, docs), smoothing=1, epochs=12))
-    assert mixed == records(mix_sources(frame(spark, docs[::-1]).coalesce(1), smoothing=1, epochs=12))
+    rearranged = frame(spark, docs[::-1]).coalesce(1)
+    assert mixed == records(mix_sources(rearranged, smoothing=1, epochs=12))
     originals = [{name: row[name] for name in docs[0]} | {"copy": "mine"} for row in mixed]
     assert all(each in originals for each in docs) and all(each in docs for each in originals)
 

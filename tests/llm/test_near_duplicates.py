@@ -67,7 +67,8 @@ def test_the_band_widens_for_a_moved_block():
 
 def test_sketches_agree_by_similarity_and_notice_order_and_repetition():
     def agreement(a: np.ndarray, b: np.ndarray) -> float:
-        one, other = (order_minhash.sketch(order_minhash.label_occurrences(x), 2000, 4) for x in (a, b))
+        labelled = map(order_minhash.label_occurrences, (a, b))
+        one, other = (order_minhash.sketch(each, 2000, 4) for each in labelled)
         return (one == other).mean()
 
     text = np.arange(450, dtype=np.uint64)
@@ -110,7 +111,8 @@ def test_links_that_no_pivot_reveals_are_found(spark):
 def test_exactly_one_unchanged_row_of_each_class_stays(spark):
     text, other = prose("original", 200), prose("other", 50)
     staying = [doc(1, text, source="a"), doc(1, other), doc(None, prose("alone", 50)), doc(5, None)]
-    going = [doc(1, text, source="b"), staying[0], doc(2, f"{text} more"), doc(None, other), doc(6, "")]
+    going = [doc(1, text, source="b"), staying[0], doc(2, f"{text} more")]
+    going += [doc(None, other), doc(6, "")]
     kept = records(drop_near_duplicates(frame(spark, going + staying)))
     assert sorted(kept, key=str) == sorted(staying, key=str)
 

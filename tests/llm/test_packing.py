@@ -58,7 +58,8 @@ def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, tmp_path):
         ids, start = ids_of(each["text"], plans.PACKING_TOKENIZER), 0
         while start < len(ids):
             options = unused[each["doc_id"], len(ids), start]
-            piece = next(p for p in options if p["ids_crc32"] == checksum(ids[start:][: p["length"]]))
+            rest = ids[start:]
+            piece = next(p for p in options if p["ids_crc32"] == checksum(rest[: p["length"]]))
             options.remove(piece)
             start += piece["length"]
         assert start == len(ids)

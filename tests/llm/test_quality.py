@@ -43,7 +43,8 @@ def test_statistics_equal_counting_and_verdicts_depend_on_the_group(spark, tmp_p
     docs += [doc(200 + n, " | ".join(words(n, 60)), source="tables") for n in range(30)]
     judged = plans.robust_outlier_quality(spark, write_documents(tmp_path, docs))
     rows = rows_of(judged)
-    assert_same_rows([row[:7] for row in rows], [(d["doc_id"], *brute_force(d["text"])) for d in docs])
+    expected = [(each["doc_id"], *brute_force(each["text"])) for each in docs]
+    assert_same_rows([row[:7] for row in rows], expected)
     assert not any(base_failed and kept for *_, base_failed, kept, _ in rows)
     kept = {doc_id for doc_id, *_, is_kept, _ in rows if is_kept and (doc_id or 0) < 1000}
     assert kept == {*range(60), *range(200, 230), None, *range(904, 909)}

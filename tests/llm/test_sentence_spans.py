@@ -26,7 +26,8 @@ def brute_force(docs: list[dict]) -> list[tuple]:
             stretch = "".join(sentence for _, sentence in run)
             goes = is_covered and len(stretch.split()) >= 20
             kept, n_spans = kept + ("" if goes else stretch), n_spans + goes
-        results.append((each["doc_id"], kept, len(each["text"].encode()) - len(kept.encode()), n_spans))
+        n_removed = len(each["text"].encode()) - len(kept.encode())
+        results.append((each["doc_id"], kept, n_removed, n_spans))
     return results
 
 
