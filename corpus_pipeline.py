@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlake.llm.documents import store_outcome
+from basketlake.llm.documents import named, store_outcome
 from basketlake.llm.language import identify_languages, train_language_model
 from basketlake.llm.mixing import mix_sources
 from basketlake.llm.near_duplicates import drop_near_duplicates
@@ -29,7 +29,8 @@ def _shielded(docs: DataFrame, *inputs: str) -> DataFrame:
 def _restored(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
     """Shielded ``rows`` with the columns of ``docs`` again."""
     changed["text"] = F.col("text")
-    return rows.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
+    columns = {name: changed.get(name, F.col("row")[name]) for name in docs.columns}
+    return rows.select(*named(columns))
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and return its pieces with their ids and places in 2048-token sequences."""
+    """Tokenize every row, and return its pieces with their places in 2048-token sequences."""
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
