@@ -55,6 +55,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     parts = {
+        **{name: F.col(name).cast("string") for name in GROUP},
         "text": whole_text(),
         "words": F.regexp_extract_all(whole_text(), F.lit(_WORD), 0),
         "lines": F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(_WORD)),
@@ -70,7 +71,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
     }
     as_long = [count.cast("long").alias(name) for name, count in counts.items()]
-    return docs.select("doc_id", *GROUP, *named(parts)).select("doc_id", *GROUP, *as_long)
+    return docs.select("doc_id", *named(parts)).select("doc_id", *GROUP, *as_long)
 
 
 def _features() -> dict[str, tuple[Column, float]]:

@@ -54,8 +54,10 @@ def _cuts_by_byte_pair() -> np.ndarray:
     """For each pair of UTF-8 bytes, whether a text may be cut before it and in its middle.
 
     Unicode's other spaces start with C2, E1, E2 or E3, so those bytes are not taken as visible.
+    Nor is ``<``, since white space before a special token is split as at the end of a text.
     """
     visible = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
+    visible.remove(ord("<"))
     letters = list(string.ascii_letters.encode())
     marks = list(string.punctuation.replace("|", "").encode())
     cuts = np.zeros((256, 256), np.uint8)
@@ -98,6 +100,8 @@ class Encoder:
 
     def _word_bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         cuts = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        # The last byte of one text and the first of the next are no pair.
+        cuts[offsets[(offsets > 0) & (offsets < len(data))] - 1] = 0
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[:-2] = cuts & _CUT_BEFORE
         is_bound[1:-1] |= cuts >= _CUT_BETWEEN

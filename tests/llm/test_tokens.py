@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -22,8 +22,8 @@ from tests.llm.corpora import doc, frame, odd_docs, prose, records, write_docume
 from tests.support import assert_same_rows, rows_of
 
 FRAGMENTS = (
-    *(" ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", " ", "　", "\0", "́"),
-    *("a", "The", "é", "Σ", "İ", "字", "😀", "'s", "'", "ll", "12", ".", "!!", "<", "̸", "|"),
+    *(" ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\0", "\u0301"),
+    *("a", "The", "é", "Σ", "İ", "字", "😀", "'s", "'", "ll", "12", ".", "!!", "<", "\u0338", "|"),
     *("<|endoftext|>", "<|startoftext|>"),
 )
 
@@ -48,6 +48,7 @@ def checksum(ids: list[int]) -> int:
 
 @pytest.mark.parametrize("name", [plans.STORE_TOKENIZER, plans.PACKING_TOKENIZER])
 @settings(max_examples=300, deadline=None)
+@example(["a\n\n", "b", "\n\n<|endoftext|>"])
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), min_size=1))
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(name, texts):
     with mock.patch.object(tokens, "_MEMO_WORDS", 40):
