@@ -7,9 +7,11 @@ have no transactions, so a partitioned folder admits one writer at a time and re
 import logging
 import re
 import secrets
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import chain, compress
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -29,6 +31,7 @@ EVERYTHING: Sequence[Partition] = ((),)
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 ESCAPED_IN_PATHS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_CONCURRENT_REQUESTS = 16
 
 _log = logging.getLogger(__name__)
 
@@ -50,6 +53,15 @@ def _folder_name(key: str, value: str | None) -> str:
     return f"{key}={escaped}"
 
 
+def _ask_storage(request: Callable, arguments: Iterable) -> list:
+    """Many requests run side by side, since each takes a round trip on an object store."""
+    arguments = list(arguments)
+    if len(arguments) <= _CONCURRENT_REQUESTS:
+        return list(map(request, arguments))
+    with ThreadPoolExecutor(_CONCURRENT_REQUESTS) as pool:
+        return list(pool.map(request, arguments))
+
+
 class Folder:
     """The files of one table, at any location that Spark can write.
 
@@ -75,16 +87,18 @@ class Folder:
 
     def existing(self, partitions: Sequence[Partition]) -> list[Partition]:
         """Those of ``partitions`` that have a folder."""
-        return [each for each in partitions if filesystem.exists(self.spark, self.path_of(each))]
+        found = _ask_storage(partial(filesystem.exists, self.spark), map(self.path_of, partitions))
+        return list(compress(partitions, found))
 
     def stored_partitions(self, below: Sequence[Partition] = EVERYTHING) -> list[Partition]:
         """The full partitions that have a folder, found without opening any file."""
-        found = []
-        for start in below:
+
+        def folders_below(start: Partition) -> list[str]:
             pattern = "/".join(f"{key}=*" for key in self.keys[len(start) :])
-            paths = filesystem.subfolders(self.spark, self.path_of(start), pattern)
-            found += [parse_partition(path, len(self.keys)) for path in paths]
-        return found
+            return filesystem.subfolders(self.spark, self.path_of(start), pattern)
+
+        paths = chain.from_iterable(_ask_storage(folders_below, below))
+        return [parse_partition(path, len(self.keys)) for path in paths]
 
     def partition_table(self) -> DataFrame:
         """``stored_partitions`` as rows, for choosing partitions with column expressions."""
