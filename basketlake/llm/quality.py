@@ -106,7 +106,7 @@ def judge_quality(
     repeats; it then has no distance. All others define a minimum-covariance-determinant model of
     their language and source, and are kept if their Mahalanobis distance from it is small enough.
     A null language or source is a group like any other. A repeated row counts and is returned as
-    often as it occurs. A group of a handful of texts, or of identical ones, has no outliers.
+    often as it occurs. A group of one or two texts, or of identical ones, has no outliers.
     """
     features = _features()
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")

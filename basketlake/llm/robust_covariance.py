@@ -74,7 +74,8 @@ def _nearest_half(joined: DataFrame, keys: Sequence[str], features: Sequence[str
     sums = [F.sum(moment).alias(name) for name, moment in moments.items()]
     rings = joined.groupBy(*keys, ring.alias("ring")).agg(F.count("*").alias("n"), *sums)
     group = Window.partitionBy(*keys)
-    half = F.floor((F.sum("n").over(group) + len(features) + 1) / 2)
+    # A bare majority will do even in a small group, since the floors keep every model regular.
+    half = F.floor(F.sum("n").over(group) / 2) + 1
     further_in = F.sum("n").over(group.orderBy("ring")) - F.col("n")
     taken = rings.withColumn("share", F.least(F.lit(1.0), (half - further_in) / F.col("n")))
     share = F.col("share")
