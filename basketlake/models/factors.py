@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.functions.aggregates import ratio
-from basketlake.operators.positions import held_positions, in_series
+from basketlake.operators.positions import by_series, held_positions, in_series
 from basketlake.schemas import DATE, SERIES
 from basketlake.session import ship_with_tasks, small_table
 
@@ -28,7 +28,8 @@ def comovement_factors(refined_history: DataFrame, factors: int = 3) -> DataFram
     held = held_positions(refined_history)
     calendar = held.select(DATE).distinct().select(DATE, F.unix_date(DATE).alias("day"))
     dates = sorted(calendar.collect())
-    gram = _gram_matrix(_moves(held), np.array([date.day for date in dates]))
+    moves = _moves(held_positions(by_series(refined_history)))
+    gram = _gram_matrix(moves, np.array([date.day for date in dates]))
 
     strengths, patterns = np.linalg.eigh(gram)
     total = np.trace(gram)

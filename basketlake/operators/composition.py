@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketlake.functions.aggregates import ratio
 from basketlake.operators.ordered_groups import OrderedGroups, max_of, min_of, row_count, sum_of
 from basketlake.operators.positions import (
+    by_series,
     held_positions,
     in_series,
     positions,
@@ -141,7 +142,7 @@ def ticker_index_exposure(history: DataFrame) -> DataFrame:
 def quantity_events(history: DataFrame) -> DataFrame:
     """Splits, issues and buybacks: dates on which a ticker's quantity changed in most indexes."""
     quantity, previous = F.col("quantity"), F.lag("quantity").over(in_series())
-    steps = positions(history.where(F.col(QUANTITY) > 0)).select(
+    steps = positions(by_series(history.where(F.col(QUANTITY) > 0))).select(
         *_TICKER_DAY,
         INDEX,
         ratio(quantity, previous).alias("ratio"),

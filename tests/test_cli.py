@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from basketlake import cli
 from basketlake.schemas import INPUT_SCHEMAS
+from basketlake.streaming.quotes import latest_quotes
 from tests.builders import july, raw_row, refined_row, table
 from tests.support import assert_same_rows
 
@@ -40,7 +41,7 @@ def test_publishing_a_day_and_querying_it(spark, lake, capsys):
 def test_a_stream_runs_until_its_input_is_done(spark, lake, odd_dir):
     options = f"--output {lake.output} --work-dir {lake.work_dir}"
     run(spark, f"serve-latest-quotes --quote-pages {odd_dir}/quote_pages.parquet {options}")
-    assert spark.read.parquet(lake.output).count() == 4
+    assert latest_quotes(spark, lake.output).count() == 4
 
 
 def test_plans_run_by_name(spark, lake, odd_dir):
