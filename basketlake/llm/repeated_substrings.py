@@ -92,7 +92,8 @@ def _cut_segments(batches: Batches) -> Batches:
 
 
 def _fetch(texts: DataFrame, segments: DataFrame) -> DataFrame:
-    key = F.struct(*KEY).alias("key")
+    # With keys that differ even in nullability, the join would shuffle the texts a second time.
+    key = F.struct(*KEY).cast("struct<doc_id: long, digest: long>").alias("key")
     wanted = F.collect_set(F.struct("bucket", "start", "size", "slices")).alias("wanted")
     distinct = texts.groupBy(key).agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     requests = distinct.join(segments.groupBy(key).agg(wanted), "key")

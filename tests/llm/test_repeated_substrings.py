@@ -9,12 +9,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from basketlake.llm import plans
+from basketlake.llm import plans, repeated_substrings
+from basketlake.llm.documents import keyed_texts, store
 from basketlake.llm.excision import cut_bytes
 from basketlake.llm.repeated_substrings import remove_repeated_substrings, repeated_spans
 from basketlake.llm.suffix_sort import sort_suffixes
 from tests.llm.corpora import doc, frame, odd_docs, prose, records, sample_docs, write_documents
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plan
 
 
 def brute_force(docs: list[dict], length: int) -> list[tuple]:
@@ -89,5 +90,13 @@ def test_shortened_texts_hold_whole_characters_and_keep_their_other_columns(spar
     assert found == [each | {"text": text, "removed_spans": spans} for each, text, spans in changes]
 
 
+def test_fetching_segments_shuffles_each_side_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    texts = keyed_texts(frame(spark, [doc(1, "a"), doc(2, "b")]))
+    segments = texts.selectExpr("doc_id", "digest", "0L bucket", "0 start", "1 size", "1 slices")
+    fetched = repeated_substrings._fetch(texts, store(segments, "segments"))
+    assert executed_plan(fetched).count("Exchange ") == 2
+
+
 def test_an_empty_table_has_no_repeats(spark, empty_dir):
     assert plans.suffix_array_dedup(spark, empty_dir).isEmpty()
