@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlake.operators import payloads as responses
-from basketlake.operators.joins import with_keys
+from basketlake.operators.joins import attach, with_keys
 from basketlake.schemas import INDEX
-from basketlake.session import cached, run_side_by_side
+from basketlake.session import materialize, run_side_by_side
 from basketlake.sources.catalog import Table, TableAddress
 from basketlake.sources.folders import Partition, partitions_of
 from basketlake.sources.layouts import RAW_TABLE
@@ -37,24 +37,26 @@ def land_arriving_payloads(
 
         run_side_by_side(spark, add_day, days)
         kept = reduce(DataFrame.union, (winners_of(day).unmerged() for day in days))
-        with cached(_winning(with_keys(kept, usable, [INDEX, DAY]))) as winners:
-            changed = with_keys(winners, with_keys(winners, usable, ["payload_id"]), [INDEX, DAY])
-            table.upsert(responses.raw_rows(changed), [INDEX])
+        rivals = materialize(with_keys(kept, usable, [INDEX, DAY]), "rivals")
+        winners = materialize(_winning(rivals.drop("body")), "winners")
+        changed = with_keys(winners, with_keys(winners, usable, ["payload_id"]), [INDEX, DAY])
+        table.upsert(responses.raw_rows(with_keys(rivals, changed, ["payload_id"])), [INDEX])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            unusable = responses.outcome_report(batch.where(~responses.is_usable()))
-            record(unusable, batch_id, f"{work_dir}/unusable_payloads")
-            usable = batch.where(responses.is_usable())
-            if days := partitions_of(usable, [DAY]):
-                land(usable, days, batch_id)
+        stored = materialize(batch, "triaged")
+        unusable = responses.outcome_report(stored.where(~responses.is_usable()))
+        record(unusable, batch_id, f"{work_dir}/unusable_payloads")
+        usable = stored.where(responses.is_usable())
+        if days := partitions_of(usable, [DAY]):
+            land(usable, days, batch_id)
 
     triaged = with_day(responses.with_outcome(payloads), "captured_at")
     return start(triaged, apply_batch, table.location, work_dir, interval)
 
 
 def _winning(usable: DataFrame) -> DataFrame:
-    return with_keys(usable, responses.latest_captures(usable), ["payload_id"])
+    winning_ids = responses.latest_captures(usable).select("payload_id").distinct()
+    return attach(usable, winning_ids, ["payload_id"])
 
 
 def monitor_captures(

@@ -33,6 +33,8 @@ class LayeredTable:
     """The rows of all batches, less those that ``merge`` drops as superseded.
 
     ``merge`` must give the same result whether or not it was applied to parts of the rows first.
+    It should use no semi-join, which Spark would repeat for every layer.
+
     A layer counts once its marker is written, and until another layer's marker covers its batches.
     Its folder is then free for reuse, so a stop at any moment leaves the old or the new table.
     """

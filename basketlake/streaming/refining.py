@@ -87,6 +87,6 @@ def current_portfolios(spark: SparkSession, output: str) -> DataFrame:
 
 def _portfolios(spark: SparkSession, location: str) -> LayeredTable:
     def newest_only(rows: DataFrame) -> DataFrame:
-        return attach(rows, rows.groupBy(INDEX).agg(F.max(DATE).alias(DATE)), SNAPSHOT, "left_semi")
+        return attach(rows, rows.groupBy(INDEX).agg(F.max(DATE).alias(DATE)), SNAPSHOT)
 
     return LayeredTable(spark, location, REFINED, newest_only)
