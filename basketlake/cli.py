@@ -12,6 +12,7 @@ import inspect
 import json
 import typing
 from collections.abc import Callable, Sequence
+from types import UnionType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +21,7 @@ from basketlake.jobs import (
     analysis,
     arrivals,
     compaction,
+    imports,
     landing,
     publishing,
     quotes,
@@ -51,8 +53,11 @@ JOBS: Sequence[Callable] = (
     arrivals.publish_announced_days,
     arrivals.refine_announced_folders,
     arrivals.merge_relanded_files,
+    imports.publish_feeds,
+    imports.import_exports,
     repairs.repair_misdated_rows,
     repairs.merge_legacy_table,
+    repairs.publish_standardized,
     compaction.compact_table,
     publishing.query_date_range,
     publishing.publish_csv_table,
@@ -111,7 +116,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif kind is bool:
         command.add_argument(option, action="store_true")
     elif kind is not SparkSession:
-        kind = (typing.get_args(kind) or [kind])[0]
+        kind = typing.get_args(kind)[0] if isinstance(kind, UnionType) else kind
         convert = _PARSERS.get(kind, kind)
         required = parameter.default is inspect.Parameter.empty
         command.add_argument(option, type=convert, required=required, default=parameter.default)

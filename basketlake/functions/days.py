@@ -40,6 +40,15 @@ def day_keys_in_path(path: Column) -> dict[str, Column]:
     }
 
 
+def day_keys_of_file(path: Column) -> dict[str, Column]:
+    """The keys of the day folder that a file lies in, padded or not; all null if it is in none."""
+    pattern = r"/ano=([0-9]{4})/mes=([0-9]{1,2})/dia=([0-9]{1,2})/[^/]*\z"
+    return {
+        key: F.nullif(F.regexp_extract(path, pattern, group), F.lit(""))
+        for group, key in enumerate(DAY_KEYS, 1)
+    }
+
+
 def require_day_keys(path: str) -> dict[str, str]:
     """The day keys that are whole parts of a day folder's path; a missing one is an error."""
     found = {key: re.search(f"/{part}/", f"/{path}/") for key, part in DAY_KEY_PATTERNS.items()}

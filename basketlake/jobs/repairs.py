@@ -1,4 +1,4 @@
-"""One-off corrections of the published table. Each can be stopped and run again."""
+"""Corrections of the published history. Each can be stopped and run again."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from basketlake.functions.days import date_of_day_keys
 from basketlake.operators.joins import attach, without_keys
 from basketlake.operators.refine import upgrade_legacy, with_trade_date
+from basketlake.operators.standardize import standardize
 from basketlake.schemas import DATE, DAY_KEYS, INDEX
 from basketlake.session import materialize
 from basketlake.sources.catalog import Table, TableAddress
+from basketlake.sources.filesystem import reads_from
 from basketlake.sources.folders import Partition, StagedCopy, partitions_of, write_report
-from basketlake.sources.layouts import REFINED_TABLE
+from basketlake.sources.layouts import REFINED_TABLE, STANDARDIZED_TABLE
 
 _CAPTURED_SNAPSHOT = (INDEX, *DAY_KEYS)
 
@@ -57,3 +59,16 @@ def merge_legacy_table(legacy_history: DataFrame, refined: TableAddress) -> Tabl
             # After a stopped append, half a snapshot would count as published and stay that way.
             StagedCopy(table, table.read(partitions).unionByName(missing)).publish()
     return table
+
+
+def publish_standardized(refined_history: DataFrame, standardized: TableAddress) -> Table:
+    """Publish a copy of the history with one spelling per text and missing descriptions filled in.
+
+    Statistics over this table no longer split a stock by case, spacing or Unicode form. The history
+    itself stays as it is: a target that holds its files is refused.
+    """
+    if standardized.location and reads_from(refined_history, standardized.location):
+        raise ValueError(f"{standardized.location} holds the history; choose a separate location")
+    table = Table.ensure(refined_history.sparkSession, standardized, STANDARDIZED_TABLE)
+    table.overwrite(standardize(refined_history))
+    return table

@@ -6,21 +6,19 @@ from pyspark.sql import functions as F
 from basketlake.operators.graph import connected_components
 from basketlake.operators.joins import attach
 from basketlake.operators.positions import weighted_positions
-from basketlake.schemas import DATE, INDEX, NAME, SECTOR, SHARE_CLASS, SNAPSHOT, TICKER
+from basketlake.schemas import DATE, DESCRIPTION, INDEX, NAME, SNAPSHOT, TICKER
 from basketlake.session import materialize
 
-_DESCRIPTION = (NAME, SHARE_CLASS, SECTOR)
-
 
 def attribute_history(history: DataFrame) -> DataFrame:
     """Validity periods of each ticker's name, class and sector; ``valid_to`` is exclusive.
 
     On each date the description that most rows give wins, so one index's typo starts no period.
     """
-    by_votes = F.struct(-F.col("count"), F.struct(*_DESCRIPTION).alias("description"))
+    by_votes = F.struct(-F.col("count"), F.struct(*DESCRIPTION).alias("description"))
     daily = (
-        history.dropna(subset=[TICKER, *_DESCRIPTION])
-        .groupBy(TICKER, DATE, *_DESCRIPTION)
+        history.dropna(subset=[TICKER, *DESCRIPTION])
+        .groupBy(TICKER, DATE, *DESCRIPTION)
         .count()
         .groupBy(TICKER, DATE)
         .agg(F.min(by_votes)["description"].alias("description"))

@@ -164,6 +164,49 @@ SELECT * FROM refined_history
 UNION ALL SELECT * FROM upgraded ANTI JOIN refined_history USING (index_code, ano, mes, dia)"""
 
 
+def standardize_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history as a separate table, with standard spellings and its gaps filled."""
+    standardized = Workspace(spark).address("refined", "standardized")
+    history = load(spark, data_dir, "refined_history")
+    return repairs.publish_standardized(history, standardized).read()
+
+
+def _spelled(column: str) -> str:
+    """DuckDB upper-cases letter by letter, so the sharp s is expanded beforehand."""
+    spaced = rf"regexp_replace({column}, '[\t-\r\x85\p{{Z}}]+', ' ', 'g')"
+    return f"nullif(nfc_normalize(upper(replace(trim({spaced}), 'ß', 'ss'))), '')"
+
+
+def _daily_winners(column: str) -> str:
+    return f"""(
+    SELECT ticker, data_pregao, first({column} ORDER BY votes DESC, {column}) AS known
+    FROM (SELECT ticker, data_pregao, {column}, count(*) AS votes FROM cleaned GROUP BY ALL)
+    WHERE {column} IS NOT NULL GROUP BY ALL)"""
+
+
+STANDARDIZE_HISTORY_SQL = f"""
+WITH cleaned AS (
+    SELECT *, {_spelled("codigo_acao")} AS ticker, {_spelled("nome_acao")} AS issuer,
+           {_spelled("nome_tipo_acao")} AS share_class, {_spelled("segmento")} AS sector
+    FROM refined_history
+)
+SELECT index_code, coalesce(sector, s.known) AS segmento, cleaned.ticker AS codigo_acao,
+       coalesce(issuer, i.known) AS nome_acao, coalesce(share_class, c.known) AS nome_tipo_acao,
+       percentual_participacao_acao, percentual_participacao_acumulada, quantidade_teorica,
+       ano, mes, dia, cleaned.data_pregao,
+       (cleaned.ticker IS DISTINCT FROM cleaned.codigo_acao)::INTEGER
+           + (issuer IS DISTINCT FROM cleaned.nome_acao)::INTEGER
+           + (share_class IS DISTINCT FROM cleaned.nome_tipo_acao)::INTEGER
+           + (sector IS DISTINCT FROM cleaned.segmento)::INTEGER AS respelled_count,
+       (issuer IS NULL AND i.known IS NOT NULL)::INTEGER
+           + (share_class IS NULL AND c.known IS NOT NULL)::INTEGER
+           + (sector IS NULL AND s.known IS NOT NULL)::INTEGER AS filled_count
+FROM cleaned
+ASOF LEFT JOIN {_daily_winners("issuer")} i USING (ticker, data_pregao)
+ASOF LEFT JOIN {_daily_winners("share_class")} c USING (ticker, data_pregao)
+ASOF LEFT JOIN {_daily_winners("sector")} s USING (ticker, data_pregao)"""
+
+
 def compact_published_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after compaction, starting from several files per partition."""
     lake = Workspace(spark)

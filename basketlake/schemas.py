@@ -29,6 +29,9 @@ DATE = "data_pregao"
 SNAPSHOT = (INDEX, DATE)
 SERIES = (INDEX, TICKER)
 
+# What the feed says about a ticker, whichever index holds it.
+DESCRIPTION = (NAME, SHARE_CLASS, SECTOR)
+
 WEIGHT_TYPE = DecimalType(18, 3)
 QUANTITY_TYPE = DecimalType(18, 0)
 
@@ -60,6 +63,8 @@ REFINED = StructType(
     + _fields(DateType(), DATE)
 )
 
+STANDARDIZED = StructType([*REFINED, *_fields(IntegerType(), "respelled_count", "filled_count")])
+
 LEGACY = StructType(
     _text(INDEX, TICKER, NAME, SHARE_CLASS)
     + _fields(DecimalType(18, 2), QUANTITY, WEIGHT)

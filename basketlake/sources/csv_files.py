@@ -1,15 +1,30 @@
 """Reading CSV exports of the published table, whichever tool made them."""
 
+import csv
+import io
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import batched, chain, islice, zip_longest
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from basketlake.functions.days import padded_day_keys
 from basketlake.operators.exports import with_declared_types
+from basketlake.operators.joins import attach
 from basketlake.schemas import REFINED
+from basketlake.session import ship_with_tasks
+from basketlake.sources.foreign_files import arrow_path, spread_by_path
 from basketlake.sources.layouts import CSV_EXPORT
 
+ship_with_tasks(__name__)
+
+_PUBLISHED = REFINED.names
+_RECORDS_PER_BATCH = 4096
+_LONGEST_STRING = 2**31 - 1
+
 _log = logging.getLogger(__name__)
 
 
@@ -37,3 +52,94 @@ def read_export(
         _log.warning("%s lacks %s; it has %s", path, ", ".join(absent), ", ".join(text.columns))
     complete = text.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
     return with_declared_types(complete.select(REFINED.names))
+
+
+def _records(uri: str) -> Iterator[list[str]]:
+    """The records of a file from its header on, read as they are needed. Blank lines are none."""
+    files, path = arrow_path(uri)
+    csv.field_size_limit(_LONGEST_STRING)
+    with io.TextIOWrapper(files.open_input_stream(path), "utf-8-sig", "replace", "") as text:
+        yield from filter(None, csv.reader(text))
+
+
+def export_layouts(
+    spark: SparkSession, folder: str, rename: Mapping[str, str] | None = None
+) -> DataFrame:
+    """One row per CSV file in a folder, with its URI ``file`` and ``path``, from its ``header``.
+
+    ``places`` holds each published column's place in the file, or null. ``absent_columns`` names
+    those that the file lacks, and ``unknown_columns`` the headers that are not used. Names are
+    compared in any case and after ``rename``; of several headers for one column, the first counts.
+    """
+    renamed = {old.lower(): new.lower() for old, new in (rename or {}).items()}
+    texts = pa.list_(pa.string())
+    schema = pa.schema(
+        {
+            "file": pa.string(),
+            "path": pa.string(),
+            "header": texts,
+            "places": pa.list_(pa.int32()),
+            "absent_columns": texts,
+            "unknown_columns": texts,
+        }
+    )
+
+    def describe(file: str, path: str) -> dict:
+        header = next(_records(path), [])
+        names = [renamed.get(name, name) for name in map(str.lower, header)]
+        places = [names.index(name) if name in names else None for name in _PUBLISHED]
+        absent = [name for name in _PUBLISHED if name not in names]
+        unknown = [name for place, name in enumerate(header) if place not in places]
+        return dict(zip(schema.names, (file, path, header, places, absent, unknown)))
+
+    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([describe(**row) for row in batch.to_pylist()], schema)
+
+    listing = spark.read.format("binaryFile").load(folder)
+    files = listing.select(F.col("_metadata.file_path").alias("file"), "path")
+    return spread_by_path(files).mapInArrow(describe_all, from_arrow_schema(schema))
+
+
+def _fields_by_line(folder: str, layouts: DataFrame) -> DataFrame:
+    """One scan reads all files by position; each record picks its fields by its file's places."""
+    width = layouts.agg(F.max(F.size("header"))).first()[0] or 1
+    fields = [f"field_{place}" for place in range(width)]
+    reader = layouts.sparkSession.read.options(**{**CSV_EXPORT.options, "multiLine": False})
+    records = reader.csv(folder, ", ".join(f"{field} string" for field in fields)).select(
+        F.col("_metadata.file_path").alias("file"), F.array(*fields).alias("fields")
+    )
+    picked = [F.get("fields", F.col("places")[n]).alias(name) for n, name in enumerate(_PUBLISHED)]
+    placed = attach(records, layouts.select("file", "places", "absent_columns"), ["file"])
+    return placed.select(*picked, "absent_columns")
+
+
+def _fields_by_file(layouts: DataFrame) -> DataFrame:
+    """Each file streams through one task, since a record's start cannot be told from within it.
+
+    Spark's multi-line reader would do the same, but it rewrites the line breaks inside values.
+    """
+    schema = pa.schema(dict.fromkeys([*_PUBLISHED, "absent_columns"], pa.string()))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+            for records in batched(islice(_records(file["path"]), 1, None), _RECORDS_PER_BATCH):
+                by_place = dict(enumerate(zip_longest(*records)))
+                picked = [by_place.get(place, [None] * len(records)) for place in file["places"]]
+                absent = [file["absent_columns"]] * len(records)
+                yield pa.record_batch([*picked, absent], schema=schema)
+
+    files = spread_by_path(layouts.select("path", "places", "absent_columns"))
+    return files.mapInArrow(read, from_arrow_schema(schema))
+
+
+def read_by_layout(folder: str, layouts: DataFrame, splittable: bool = False) -> DataFrame:
+    """Published rows and their ``absent_columns``, from files with the given ``export_layouts``.
+
+    Empty and missing fields are null, and so are unreadable numbers and dates. ``splittable``
+    promises that no value holds a line break, so that many tasks can share a file.
+    """
+    layouts = layouts.withColumn("absent_columns", F.array_join("absent_columns", ","))
+    fields = _fields_by_line(folder, layouts) if splittable else _fields_by_file(layouts)
+    texts = fields.withColumns({name: F.nullif(name, F.lit("")) for name in _PUBLISHED})
+    return with_declared_types(texts).withColumns(padded_day_keys())

@@ -1,8 +1,9 @@
 """Folder listings and marker files on any file system that Spark can reach."""
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -16,6 +17,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toString()
 
 
+def reads_from(rows: DataFrame, folder: str) -> bool:
+    """Whether any of the files behind ``rows`` lies below ``folder``."""
+    prefix = f"{qualified(rows.sparkSession, folder)}/"
+    # Spark lists files as escaped URIs, in which an absent host leaves two more slashes.
+    paths = (unquote(uri).replace(":///", ":/", 1) for uri in rows.inputFiles())
+    return any(path.startswith(prefix) for path in paths)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, target = _resolve(spark, path)

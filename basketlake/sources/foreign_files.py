@@ -4,8 +4,10 @@ pandas stores a column of nulls without a type and a column of numbers as double
 one table need not agree in their types. Spark's own reader wants one schema for all of them.
 """
 
+import posixpath
 from collections.abc import Iterator
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +15,7 @@ from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from basketlake.schemas import INDEX, RAW, RAW_COLUMNS
+from basketlake.schemas import INDEX, QUANTITY, RAW, RAW_COLUMNS, REFINED_NAMES
 from basketlake.session import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
@@ -31,24 +33,56 @@ def arrow_path(uri: str) -> tuple[FileSystem, str]:
     return files, f"{root.rstrip('/')}/{path}"
 
 
-def _as_feed_text(values: pa.Array) -> pa.Array:
-    """Numbers get a decimal comma, since a point in a raw quantity separates thousands."""
-    if not (pa.types.is_floating(values.type) or pa.types.is_decimal(values.type)):
-        return values.cast(pa.string())
-    plain = [n if n is None else f"{Decimal(str(n)).normalize():f}" for n in values.to_pylist()]
-    return pa.array([text and text.replace(".", ",") for text in plain], pa.string())
+def _as_feed_text(values: pa.Array, whole: bool) -> pa.Array:
+    """Values as the feed would write them, or nulls if their type has no text, like a list.
+
+    A number takes its shortest decimal form, with a comma, since a point in a raw quantity
+    separates thousands. ``whole`` rounds it, halves away from zero, since a quantity has no comma.
+    """
+
+    def with_comma(text: str) -> str:
+        number = Decimal(text).to_integral_value(ROUND_HALF_UP) if whole else Decimal(text)
+        return f"{number.normalize():f}".replace(".", ",")
+
+    try:
+        texts = values.cast(pa.string())
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+        return pa.nulls(len(values), pa.string())
+    if pa.types.is_floating(values.type) or pa.types.is_decimal(values.type):
+        return pa.array([text and with_comma(text) for text in texts.to_pylist()], pa.string())
+    return texts
 
 
 def _members(file: pa.NativeFile, origin: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """A file's raw columns in any case of their names, after the columns of the row ``origin``."""
-    for batch in pq.ParquetFile(file).iter_batches():
-        found = dict(zip(map(str.lower, batch.schema.names), batch.columns))
+    """A file's raw columns in any case of their names, after the columns of the row ``origin``.
+
+    Of names that differ only in case, the first in code point order counts.
+    """
+    for batch in pq.ParquetFile(file).iter_batches(use_threads=False):
+        by_name = sorted(zip(batch.schema.names, batch.columns), key=itemgetter(0))
+        found = {name.lower(): values for name, values in reversed(by_name)}
         rows = origin.take(pa.repeat(0, len(batch)))
         for name in _IN_FILES:
-            rows = rows.append_column(name, _as_feed_text(found.get(name, pa.nulls(len(batch)))))
+            values = found.get(name, pa.nulls(len(batch)))
+            whole = REFINED_NAMES.get(name) == QUANTITY
+            rows = rows.append_column(name, _as_feed_text(values, whole))
         yield rows
 
 
+def _data_files(files: FileSystem, folder: str, recursive: bool = False) -> Iterator[str]:
+    """The paths of a folder's files, relative to it. Hidden and empty ones are not data."""
+    for entry in files.get_file_info(FileSelector(folder, recursive=recursive)):
+        name = entry.path.removeprefix(folder).lstrip("/")
+        is_hidden = any(part.startswith(("_", ".")) for part in name.split("/"))
+        if entry.is_file and entry.size and not is_hidden:
+            yield name
+
+
+def spread_by_path(rows: DataFrame) -> DataFrame:
+    """Rows that name a ``path``, over all tasks: they are tiny, but each stands for much work."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "path")
+
+
 def _with_raw_columns(rows: DataFrame) -> StructType:
     return StructType([*rows.schema, *(RAW[name] for name in _IN_FILES)])
 
@@ -79,13 +113,39 @@ def members_of_folders(folders: DataFrame) -> DataFrame:
                 files, path = arrow_path(uri)
                 if files.get_file_info(path).type != FileType.Directory:
                     continue
-                for entry in files.get_file_info(FileSelector(path)):
-                    if entry.is_file and entry.size and not entry.base_name.startswith(("_", ".")):
-                        with files.open_input_file(entry.path) as file:
-                            yield from _members(file, origins.slice(row, 1))
+                for name in _data_files(files, path):
+                    with files.open_input_file(posixpath.join(path, name)) as file:
+                        yield from _members(file, origins.slice(row, 1))
+
+    return spread_by_path(folders).mapInArrow(read, _with_raw_columns(folders.drop("path")))
+
+
+def files_below(folders: DataFrame) -> DataFrame:
+    """Each folder's row once per data file at any depth below it, with that file's ``path``."""
+
+    def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, uri in enumerate(batch["path"].to_pylist()):
+                names = _data_files(*arrow_path(uri), recursive=True)
+                paths = pa.array([posixpath.join(uri, name) for name in names], pa.string())
+                rows = batch.take(pa.repeat(row, len(paths)))
+                yield rows.set_column(rows.schema.get_field_index("path"), "path", paths)
+
+    return spread_by_path(folders).mapInArrow(list_all, folders.schema)
+
+
+def members_at(files: DataFrame) -> DataFrame:
+    """One row per member in the file at each ``path``, with the file's other columns."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            origins = batch.drop_columns("path")
+            for row, uri in enumerate(batch["path"].to_pylist()):
+                storage, path = arrow_path(uri)
+                with storage.open_input_file(path) as file:
+                    yield from _members(file, origins.slice(row, 1))
 
-    spread = folders.repartition(shuffle_partitions(folders.sparkSession), "path")
-    return spread.mapInArrow(read, _with_raw_columns(folders.drop("path")))
+    return spread_by_path(files).mapInArrow(read, _with_raw_columns(files.drop("path")))
 
 
 def write_member_files(uploads: DataFrame) -> None:
@@ -101,5 +161,5 @@ def write_member_files(uploads: DataFrame) -> None:
                     pq.write_table(rows.append_column(INDEX, pa.repeat(index, len(rows))), file)
             yield batch.select(["path"])
 
-    spread = uploads.repartition(shuffle_partitions(uploads.sparkSession), "path")
-    spread.select("path", INDEX, "members").mapInArrow(write, "path string").count()
+    spread = spread_by_path(uploads.select("path", INDEX, "members"))
+    spread.mapInArrow(write, "path string").count()

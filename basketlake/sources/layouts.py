@@ -5,7 +5,15 @@ from dataclasses import dataclass, field
 
 from pyspark.sql.types import StructType
 
-from basketlake.schemas import DATE, DAY_KEYS, RAW, RAW_COMMENTS, REFINED, REFINED_COMMENTS
+from basketlake.schemas import (
+    DATE,
+    DAY_KEYS,
+    RAW,
+    RAW_COMMENTS,
+    REFINED,
+    REFINED_COMMENTS,
+    STANDARDIZED,
+)
 
 
 @dataclass(frozen=True)
@@ -37,6 +45,7 @@ def csv_dialect(escape: str) -> dict[str, str]:
 
 RAW_TABLE = Layout(RAW, DAY_KEYS, comments=RAW_COMMENTS)
 REFINED_TABLE = Layout(REFINED, (*DAY_KEYS, DATE), comments=REFINED_COMMENTS)
+STANDARDIZED_TABLE = Layout(STANDARDIZED, (*DAY_KEYS, DATE), comments=REFINED_COMMENTS)
 REFINED_DAYS = Layout(REFINED, DAY_KEYS)
 CSV_TABLE = Layout(REFINED, DAY_KEYS, "csv", csv_dialect(escape="\\"), REFINED_COMMENTS)
 CSV_EXPORT = Layout(REFINED, (), "csv", csv_dialect(escape='"'))
