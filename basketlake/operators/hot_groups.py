@@ -1,41 +1,91 @@
-"""Finding the few groups that hold a large share of a table.
+"""Dealing groups out to tasks of a bounded size, and finding the few that are too large for one.
 
-They are found in a sample, which only decides how rows are spread over tasks and never what a
+Sizes come from a sample, which only decides how rows are spread over tasks and never what a
 result contains.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake.operators.joins import attach
 from basketlake.session import shuffle_partitions, small_table
 
 HOT_GROUP_SETTING = "spark.basketlake.hotGroupRows"
+TASK_ROWS_SETTING = "spark.basketlake.taskRows"
 
 _SMALLEST_HOT_GROUP = 20_000
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
+_TASK_ROWS = 500_000
 
 
-def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys of the groups that are too large for one task, or ``None`` if there are none.
+def tasks_for(spark: SparkSession, row_count: float) -> int:
+    """The number of tasks among which so many rows can be sorted or aggregated in memory.
 
-    Unless the session sets a size, a group is hot if it outweighs an average shuffle partition.
-    Either way there are never more hot groups than partitions.
+    Spark never goes above the session's shuffle partitions, and merges them by compressed bytes,
+    which for narrow rows are a small fraction of the memory that they take.
     """
-    spark = rows.sparkSession
-    partitions = shuffle_partitions(spark)
-    chosen_size = spark.conf.get(HOT_GROUP_SETTING, None)
-    least_rows = int(chosen_size or _SMALLEST_HOT_GROUP)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / least_rows)
-    sample = rows.select(*keys).sample(fraction, seed=0).select(F.struct(*keys).alias("group"))
-    # The rollup adds a row without a group, which holds the size of the whole sample.
-    sizes = sample.rollup("group").count().where(F.col("count") >= least_rows * fraction)
-    largest = dict(sizes.orderBy(F.desc("count")).take(partitions + 1))
-    average_partition = largest.pop(None, 0) / partitions
-    hot = [group for group, size in largest.items() if chosen_size or size > average_partition]
-    return small_table(spark, hot, rows.select(*keys).schema) if hot else None
+    needed = math.ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, None) or _TASK_ROWS))
+    if needed <= 1:
+        return 1
+    at_once = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return math.ceil(needed / at_once) * at_once
+
+
+@dataclass(frozen=True)
+class GroupSizes:
+    """The ``tasks`` that a table needs, and the keys of its ``hot`` groups if it has any."""
+
+    keys: tuple[str, ...]
+    tasks: int
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "GroupSizes":
+        """Sample ``rows``.
+
+        Unless the session sets a size, a group is hot if it outweighs an average task. Either way
+        there are never more hot groups than shuffle partitions.
+        """
+        spark = rows.sparkSession
+        partitions = shuffle_partitions(spark)
+        chosen_size = spark.conf.get(HOT_GROUP_SETTING, None)
+        least_rows = int(chosen_size or _SMALLEST_HOT_GROUP)
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / least_rows)
+        keyed = rows.select(*keys)
+        sample = keyed.sample(fraction, seed=0).select(F.struct(*keys).alias("group"))
+        # The rollup adds a row without a group, which holds the size of the whole sample.
+        sizes = sample.rollup("group").count().where(F.col("count") >= least_rows * fraction)
+        largest = dict(sizes.orderBy(F.desc("count")).take(partitions + 1))
+        sampled = largest.pop(None, 0)
+        tasks = tasks_for(spark, sampled / fraction)
+        average_task = sampled / max(partitions, tasks)
+        hot = [group for group, size in largest.items() if chosen_size or size > average_task]
+        return cls(tuple(keys), tasks, small_table(spark, hot, keyed.schema) if hot else None)
+
+    def ordinary_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows outside the hot groups."""
+        if self.hot is None:
+            return rows
+        return attach(rows, F.broadcast(self.hot), self.keys, "left_anti")
+
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of the hot groups, of which there must be some."""
+        return attach(rows, F.broadcast(self.hot), self.keys, "left_semi")
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Put each group into one task. Spark chooses their number only for a small table."""
+        if self.tasks == 1:
+            return rows.repartition(*self.keys)
+        return rows.repartition(self.tasks, *self.keys)
+
+
+def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys of the groups that are too large for one task, or ``None`` if there are none."""
+    return GroupSizes.of(rows, keys).hot
 
 
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

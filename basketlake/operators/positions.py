@@ -7,7 +7,7 @@ bounded by the calendar however often its rows were repeated.
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from basketlake.operators.hot_groups import find_hot_groups
+from basketlake.operators.hot_groups import GroupSizes
 from basketlake.operators.joins import attach
 from basketlake.schemas import DATE, INDEX, QUANTITY, SERIES, SNAPSHOT, TICKER, WEIGHT
 from basketlake.session import materialize
@@ -16,10 +16,16 @@ from basketlake.session import materialize
 def by_series(history: DataFrame) -> DataFrame:
     """Prepare rows so that reducing them to positions and a window over series share one shuffle.
 
-    If repeated rows make a series hot, nothing is done, and the reduction comes first as usual.
+    A longer history gets more tasks, not larger ones. A series that repeated rows make hot is
+    reduced to one row per date before it is gathered.
     """
-    listed = history.where(F.col(TICKER).isNotNull())
-    return listed.repartition(*SERIES) if find_hot_groups(listed, SERIES) is None else listed
+    listed = history.where(F.col(TICKER).isNotNull()).select(*SERIES, DATE, WEIGHT, QUANTITY)
+    sizes = GroupSizes.of(listed, SERIES)
+    if sizes.hot is None:
+        return sizes.gather(listed)
+    greatest = (F.max(column).alias(column) for column in (WEIGHT, QUANTITY))
+    reduced = sizes.hot_rows(listed).groupBy(*SERIES, DATE).agg(*greatest)
+    return sizes.gather(sizes.ordinary_rows(listed).unionByName(reduced))
 
 
 def positions(history: DataFrame) -> DataFrame:
