@@ -71,3 +71,7 @@ def test_no_task_gathers_much_more_than_its_share(spark, history, use_small_task
 
 def test_top_movers_are_found_in_small_tasks(assert_scales):
     assert_scales(trends.top_weight_movers, "index_code, codigo_acao")
+
+
+def test_anomalies_are_found_in_small_tasks(assert_scales):
+    assert_scales(trends.weight_anomalies, "index_code, codigo_acao")
