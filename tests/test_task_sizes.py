@@ -75,3 +75,7 @@ def test_top_movers_are_found_in_small_tasks(assert_scales):
 
 def test_anomalies_are_found_in_small_tasks(assert_scales):
     assert_scales(trends.weight_anomalies, "index_code, codigo_acao")
+
+
+def test_calendar_averages_are_taken_in_small_tasks(assert_scales):
+    assert_scales(trends.calendar_moving_average, "index_code, codigo_acao")
