@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from basketlake.operators.hot_groups import find_hot_groups
+from basketlake.operators.hot_groups import GroupSizes
 from basketlake.operators.joins import attach
 from basketlake.session import materialize, shuffle_partitions
 
@@ -60,6 +60,7 @@ class OrderedGroups:
     order: tuple[Column | str, ...]
     ordinary: DataFrame
     sliced: DataFrame | None = None
+    slice_count: int = 0
 
     @classmethod
     def of(
@@ -70,21 +71,25 @@ class OrderedGroups:
         sized_by: DataFrame | None = None,
     ) -> "OrderedGroups":
         """Group ``rows``. ``sized_by`` is cheaper to sample and has groups at least as large."""
-        hot = find_hot_groups(rows if sized_by is None else sized_by, keys)
-        if hot is None:
-            return cls(tuple(keys), tuple(order), rows)
-        ordinary = attach(rows, F.broadcast(hot), keys, "left_anti")
+        sizes = GroupSizes.of(rows if sized_by is None else sized_by, keys)
+        ordinary = sizes.ordinary_rows(rows)
+        if sizes.tasks > 1:
+            ordinary = sizes.gather(ordinary)
+        if sizes.hot is None:
+            return cls(tuple(keys), tuple(order), ordinary)
+        slice_count = max(sizes.tasks, shuffle_partitions(rows.sparkSession))
+        fixed_count = [slice_count] if sizes.tasks > 1 else []
         # The input partition separates equal rows, and stays the same when a task runs again.
         ranges = (
-            attach(rows, F.broadcast(hot), keys, "left_semi")
+            sizes.hot_rows(rows)
             .withColumn("_input", F.spark_partition_id())
-            .repartitionByRange(*keys, *order, "_input")
+            .repartitionByRange(*fixed_count, *keys, *order, "_input")
             .drop("_input")
             .sortWithinPartitions(*keys, *order)
             .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
         )
         # The cuts come from a sample, so they are stored for all later steps to see the same ones.
-        return cls(tuple(keys), tuple(order), ordinary, materialize(ranges, "slices"))
+        return cls(tuple(keys), tuple(order), ordinary, materialize(ranges, "slices"), slice_count)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
@@ -102,7 +107,7 @@ class OrderedGroups:
         in_slice = _over(folds, so_far.partitionBy(_SLICE, *self.keys).orderBy(_PLACE))
         carried = self._carry(folds, self._slices().rowsBetween(Window.unboundedPreceding, -1))
         combined = {name: fold.combine(F.col(name), in_slice[name]) for name, fold in folds.items()}
-        sliced = _one_task_each(carried, _SLICE).withColumns(combined)
+        sliced = self._one_task_each(carried, _SLICE).withColumns(combined)
         return replace(self, ordinary=ordinary, sliced=_typed_like(sliced, ordinary, folds))
 
     def totals(self, **folds: Fold) -> "OrderedGroups":
@@ -123,14 +128,19 @@ class OrderedGroups:
             return replace(self, ordinary=ordinary)
         own = self.sliced.withColumn("_reader", F.col(_SLICE))
         in_slice = Window.partitionBy("_reader", *self.keys).orderBy(_PLACE)
+        borrowed = self._last_rows_for_later_slices(max(depth, 1))
         sliced = (
-            _one_task_each(own.union(self._last_rows_for_later_slices(max(depth, 1))), "_reader")
+            self._one_task_each(own.union(borrowed), "_reader")
             .withColumns(dict(columns(in_slice)))
             .where(F.col("_reader") == F.col(_SLICE))
             .drop("_reader")
         )
         return replace(self, ordinary=ordinary, sliced=sliced)
 
+    def _one_task_each(self, sliced: DataFrame, slice_column: str) -> DataFrame:
+        """Send every slice to a task of its own; hashing would give some tasks several."""
+        return sliced.repartitionById(self.slice_count, slice_column)
+
     def _slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
@@ -163,11 +173,6 @@ def _over(folds: Mapping[str, Fold], window: WindowSpec) -> dict[str, Column]:
     return {name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()}
 
 
-def _one_task_each(sliced: DataFrame, slice_column: str) -> DataFrame:
-    """Send every slice to a task of its own; hashing would give some tasks several."""
-    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), slice_column)
-
-
 def _typed_like(sliced: DataFrame, ordinary: DataFrame, names: Iterable[str]) -> DataFrame:
     """Undo the widening that summing sums of decimals brings."""
     types = {name: ordinary.schema[name].dataType.simpleString() for name in names}

@@ -6,8 +6,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from basketlake.operators import trends
+from basketlake.operators import composition, trends
 from basketlake.operators.hot_groups import HOT_GROUP_SETTING, TASK_ROWS_SETTING
+from basketlake.operators.ordered_groups import OrderedGroups, row_count
 from basketlake.operators.positions import by_series
 from basketlake.session import materialize
 from tests.builders import july, refined_row, table
@@ -79,3 +80,17 @@ def test_anomalies_are_found_in_small_tasks(assert_scales):
 
 def test_calendar_averages_are_taken_in_small_tasks(assert_scales):
     assert_scales(trends.calendar_moving_average, "index_code, codigo_acao")
+
+
+def test_quantity_ratios_and_their_medians_are_taken_in_small_tasks(assert_scales):
+    keys = ("index_code, codigo_acao", "codigo_acao, data_pregao")
+    assert_scales(composition.quantity_events, *keys)
+
+
+def test_a_hot_group_gets_as_many_slices_as_it_needs(spark, use_small_tasks):
+    use_small_tasks()
+    rows = spark.range(ROWS).withColumn("key", F.col("id") % 2)
+    groups = OrderedGroups.of(rows, ["key"], ["id"])
+    assert groups.sliced.select("_slice").distinct().count() >= ROWS / TASK_ROWS
+    expected = [(n, n % 2, n // 2 + 1) for n in range(ROWS)]
+    assert_same_rows(groups.running(place=row_count()).rows(), expected)
