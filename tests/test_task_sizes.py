@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from basketlake.models import forecast
 from basketlake.operators import composition, trends
 from basketlake.operators.hot_groups import HOT_GROUP_SETTING, TASK_ROWS_SETTING
 from basketlake.operators.ordered_groups import OrderedGroups, row_count
@@ -94,3 +95,7 @@ def test_a_hot_group_gets_as_many_slices_as_it_needs(spark, use_small_tasks):
     assert groups.sliced.select("_slice").distinct().count() >= ROWS / TASK_ROWS
     expected = [(n, n % 2, n // 2 + 1) for n in range(ROWS)]
     assert_same_rows(groups.running(place=row_count()).rows(), expected)
+
+
+def test_forecast_examples_are_built_in_small_tasks(assert_scales):
+    assert_scales(forecast._examples, "index_code, codigo_acao")
