@@ -99,3 +99,7 @@ def test_a_hot_group_gets_as_many_slices_as_it_needs(spark, use_small_tasks):
 
 def test_forecast_examples_are_built_in_small_tasks(assert_scales):
     assert_scales(forecast._examples, "index_code, codigo_acao")
+
+
+def test_band_steps_are_found_in_small_tasks(assert_scales):
+    assert_scales(trends.band_transitions, "index_code, codigo_acao")
