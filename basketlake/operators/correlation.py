@@ -10,10 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlake.operators.hot_groups import tasks_for
 from basketlake.operators.joins import attach
 from basketlake.operators.trends import weight_changes
 from basketlake.schemas import DATE, INDEX, SERIES, TICKER
-from basketlake.session import ship_with_tasks, shuffle_partitions
+from basketlake.session import materialize, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
@@ -26,18 +27,23 @@ def member_correlation(
     history: DataFrame, min_common_days: int = 20, tile_members: int = 512
 ) -> DataFrame:
     """Pearson correlation for each two members with changes on enough common dates."""
+    spark = history.sparkSession
     thousandths = (F.col("weight_change") * 1000).cast("long")
     change = F.struct(F.unix_date(DATE).alias("day"), thousandths.alias("size"))
-    series = (
+    series = materialize(
         weight_changes(history)
         .groupBy(*SERIES)
-        .agg(F.collect_list(change).alias("changes"))
-        .where(F.size("changes") >= min_common_days)
+        .agg(F.collect_list(change).alias("changes"), F.count("*").alias("days"))
+        .where(F.col("days") >= min_common_days),
+        "changes",
     )
-    blocks = series.groupBy(INDEX).agg(F.ceil(F.count("*") / tile_members).alias("blocks"))
+    blocks = series.groupBy(INDEX).agg(
+        F.ceil(F.count("*") / tile_members).alias("blocks"), F.sum("days").alias("entries")
+    )
+    tiled_entries = blocks.agg(F.sum(F.col("blocks") * F.col("entries"))).first()[0] or 0
     tile = (INDEX, "row_block", "column_block")
     tiled = (
-        attach(series, blocks, [INDEX])
+        attach(series, blocks.hint("shuffle_hash"), [INDEX])
         .withColumn("block", F.pmod(F.xxhash64(TICKER), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("row_block", F.least("block", "other"))
@@ -45,7 +51,8 @@ def member_correlation(
         .select(*tile, "block", TICKER, "changes")
     )
     # A tile's output is far larger than its input, so small partitions must not be merged.
-    tiles = tiled.repartition(shuffle_partitions(history.sparkSession), *tile).groupBy(*tile)
+    tasks = max(shuffle_partitions(spark), tasks_for(spark, tiled_entries))
+    tiles = tiled.repartition(tasks, *tile).groupBy(*tile)
     pairs = tiles.applyInArrow(lambda members: _correlate_tile(members, min_common_days), _RESULT)
     return pairs.withColumns(
         {

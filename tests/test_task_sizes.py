@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlake.models import forecast
-from basketlake.operators import composition, trends
+from basketlake.operators import composition, correlation, trends
 from basketlake.operators.hot_groups import HOT_GROUP_SETTING, TASK_ROWS_SETTING
 from basketlake.operators.ordered_groups import OrderedGroups, row_count
 from basketlake.operators.positions import by_series
@@ -103,3 +103,7 @@ def test_forecast_examples_are_built_in_small_tasks(assert_scales):
 
 def test_band_steps_are_found_in_small_tasks(assert_scales):
     assert_scales(trends.band_transitions, "index_code, codigo_acao")
+
+
+def test_tiles_are_correlated_in_small_tasks(assert_scales):
+    assert_scales(correlation.member_correlation, "index_code, row_block, column_block")
