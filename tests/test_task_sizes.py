@@ -2,11 +2,12 @@
 
 import datetime
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from basketlake.models import forecast
+from basketlake.models import factors, forecast
 from basketlake.operators import composition, correlation, trends
 from basketlake.operators.hot_groups import HOT_GROUP_SETTING, TASK_ROWS_SETTING
 from basketlake.operators.ordered_groups import OrderedGroups, row_count
@@ -107,3 +108,12 @@ def test_band_steps_are_found_in_small_tasks(assert_scales):
 
 def test_tiles_are_correlated_in_small_tasks(assert_scales):
     assert_scales(correlation.member_correlation, "index_code, row_block, column_block")
+
+
+def test_the_moves_behind_the_factors_are_found_in_small_tasks(history, use_small_tasks):
+    expected = rows_of(factors.comovement_factors(history).select("factor_no", "explained_share"))
+    use_small_tasks()
+    with mock.patch.object(factors, "_moves", wraps=factors._moves) as moves:
+        result = factors.comovement_factors(history)
+    assert_enough_tasks(moves.call_args.args[0], "index_code, codigo_acao")
+    assert_same_rows(result.select("factor_no", "explained_share"), expected)
