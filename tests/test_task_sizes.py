@@ -117,3 +117,7 @@ def test_the_moves_behind_the_factors_are_found_in_small_tasks(history, use_smal
         result = factors.comovement_factors(history)
     assert_enough_tasks(moves.call_args.args[0], "index_code, codigo_acao")
     assert_same_rows(result.select("factor_no", "explained_share"), expected)
+
+
+def test_trends_are_fitted_in_small_tasks(assert_scales):
+    assert_scales(trends.weight_trend, "index_code, codigo_acao")
