@@ -15,6 +15,7 @@ from basketlake.sources.folders import Partition, StagedCopy, partitions_of, wri
 from basketlake.sources.layouts import REFINED_TABLE, STANDARDIZED_TABLE
 
 _CAPTURED_SNAPSHOT = (INDEX, *DAY_KEYS)
+_COPY = (*_CAPTURED_SNAPSHOT, DATE)
 
 
 def repair_misdated_rows(spark: SparkSession, refined: TableAddress, reports: str) -> Table:
@@ -39,13 +40,14 @@ def _repair_days(table: Table, days: list[Partition], reports: str) -> None:
     rows = table.read(days)
     latest = F.max(DATE).over(Window.partitionBy(*_CAPTURED_SNAPSHOT))
     action = F.when(F.col(DATE) < latest, "removed").when(_is_misdated(), "moved")
-    counted = rows.groupBy(*_CAPTURED_SNAPSHOT, DATE).agg(F.count("*").alias("row_count"))
-    copies = materialize(counted.withColumn("action", action.otherwise("kept")), "copies")
-    write_report(copies.where(F.col("action") != "kept"), reports, "repaired_copies")
-
-    removed = copies.where(F.col("action") == "removed")
-    repaired = with_trade_date(attach(rows, removed, [*_CAPTURED_SNAPSHOT, DATE], "left_anti"))
-    StagedCopy(table, repaired, whole=DAY_KEYS).publish()
+    counted = rows.groupBy(*_COPY).agg(F.count("*").alias("row_count"))
+    copies = materialize(counted.withColumn("action", action).dropna(subset="action"), "copies")
+    write_report(copies, reports, "repaired_copies")
+
+    # Stored alone, these keys show their true size, so that a few of them cause no shuffle.
+    removed = materialize(copies.where(F.col("action") == "removed").select(*_COPY), "removed")
+    repaired = with_trade_date(attach(rows, removed, _COPY, "left_anti"))
+    StagedCopy(table, repaired, whole=days).publish()
 
 
 def merge_legacy_table(legacy_history: DataFrame, refined: TableAddress) -> Table:

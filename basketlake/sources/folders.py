@@ -256,14 +256,16 @@ class StagedCopy:
 
     Rows that come from the partitions themselves would be lost if a run stopped halfway through
     the overwrite. With a complete copy at hand, the next run repeats the overwrite instead.
-    ``whole`` names leading partition keys whose folders are replaced with all their subfolders.
+    ``whole`` lists folders of one depth that hold all ``rows`` and are replaced with all their
+    subfolders. Each is copied on its own, so its rows are neither shuffled nor sorted.
     """
 
-    def __init__(self, target: Folder, rows: DataFrame, whole: Sequence[str] = ()):
+    def __init__(self, target: Folder, rows: DataFrame, whole: Sequence[Partition] = ()):
+        depth = len(whole[0]) if whole else 0
         self._target = target
-        self._own = filesystem.OwnFolder(target.spark, self._area(target), f"depth{len(whole)}")
+        self._own = filesystem.OwnFolder(target.spark, self._area(target), f"depth{depth}")
         self.folder = self._open(target, self._own.path)
-        self.folder.replace(rows)
+        self.folder.replace(rows, whole or EVERYTHING)
 
     @cached_property
     def partitions(self) -> list[Partition]:

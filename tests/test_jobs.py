@@ -18,6 +18,7 @@ from basketlake.schemas import DATE, INDEX, MEMBER_FIELDS, QUANTITY, SECTOR, TIC
 from basketlake.sources.catalog import MissingTableError, Table
 from basketlake.sources.csv_files import read_export
 from basketlake.sources.filesystem import holds_non_ascii_names
+from basketlake.sources.folders import Folder
 from basketlake.sources.inputs import load
 from basketlake.sources.layouts import REFINED_TABLE, Layout
 from basketlake.sources.ticker_folders import read_by_ticker
@@ -34,7 +35,7 @@ from tests.builders import (
     upload,
 )
 from tests.failures import Stopped, stop_while_overwriting
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, executed_plan, rows_of
 
 DAY_10 = "ano=2025/mes=07/dia=10"
 
@@ -256,6 +257,26 @@ def test_repair_drops_emptied_partitions_from_storage_and_catalog(spark, lake):
     assert data_files(lake.refined.location) == after
 
 
+def test_repair_shuffles_none_of_the_rows_that_it_rewrites(spark, lake):
+    first_runs = [refined_row("FIRST", day) for day in (10, 11)]
+    reruns = [refined_row("RERUN", day, stamp=july(12)) for day in (10, 11)]
+    lake.store_refined(table(spark, "refined_history", first_runs + reruns))
+    plans, writer = [], Folder._writer
+
+    def recording_writer(folder, rows, keys, regroup):
+        if TICKER in rows.columns:
+            assert not (regroup and keys)
+            plans.append(executed_plan(rows))
+        return writer(folder, rows, keys, regroup)
+
+    with mock.patch.object(Folder, "_writer", recording_writer):
+        with mock.patch("basketlake.session._CONCURRENT_JOBS", 1):
+            repaired = repairs.repair_misdated_rows(spark, lake.refined, lake.reports)
+    assert plans
+    assert not any("Exchange hashpartitioning" in plan for plan in plans)
+    assert_same_rows(repaired.read(), [refined_row("RERUN", day) for day in (10, 11)])
+
+
 def test_merging_the_legacy_table_twice_changes_nothing(spark, lake):
     lake.store_refined(table(spark, "refined_history", [refined_row("A", 10)]))
     rows = [(index, "OLD", None, None, None, None, None, 2025, 7, 10) for index in ("IX", "Y")]
