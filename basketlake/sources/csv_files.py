@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import DateType, NumericType
 
 from basketlake.functions.days import padded_day_keys
 from basketlake.operators.exports import with_declared_types
@@ -24,13 +25,16 @@ ship_with_tasks(__name__)
 _PUBLISHED = REFINED.names
 _RECORDS_PER_BATCH = 4096
 _LONGEST_STRING = 2**31 - 1
+_ON_ONE_LINE = (NumericType, DateType)
 
 _log = logging.getLogger(__name__)
 
 
 def has_line_breaks(rows: DataFrame) -> bool:
     """Whether any value would take more than one line of CSV."""
-    return not rows.where(F.concat_ws("", *rows.columns).rlike(r"[\r\n]")).isEmpty()
+    texts = [each.name for each in rows.schema if not isinstance(each.dataType, _ON_ONE_LINE)]
+    joined = F.concat_ws("", *texts)
+    return not rows.where(joined.contains("\n") | joined.contains("\r")).isEmpty()
 
 
 def read_export(
@@ -102,7 +106,11 @@ def export_layouts(
 
 
 def _fields_by_line(folder: str, layouts: DataFrame) -> DataFrame:
-    """One scan reads all files by position; each record picks its fields by its file's places."""
+    """One scan reads all files by position; each record picks its fields by its file's places.
+
+    The reader itself gives null for empty fields. Testing the picked ones again would make the
+    code for a record too long for the JVM to compile, and several times slower.
+    """
     width = layouts.agg(F.max(F.size("header"))).first()[0] or 1
     fields = [f"field_{place}" for place in range(width)]
     reader = layouts.sparkSession.read.options(**{**CSV_EXPORT.options, "multiLine": False})
@@ -130,7 +138,8 @@ def _fields_by_file(layouts: DataFrame) -> DataFrame:
                 yield pa.record_batch([*picked, absent], schema=schema)
 
     files = spread_by_path(layouts.select("path", "places", "absent_columns"))
-    return files.mapInArrow(read, from_arrow_schema(schema))
+    fields = files.mapInArrow(read, from_arrow_schema(schema))
+    return fields.withColumns({name: F.nullif(name, F.lit("")) for name in _PUBLISHED})
 
 
 def read_by_layout(folder: str, layouts: DataFrame, splittable: bool = False) -> DataFrame:
@@ -140,6 +149,5 @@ def read_by_layout(folder: str, layouts: DataFrame, splittable: bool = False) ->
     promises that no value holds a line break, so that many tasks can share a file.
     """
     layouts = layouts.withColumn("absent_columns", F.array_join("absent_columns", ","))
-    fields = _fields_by_line(folder, layouts) if splittable else _fields_by_file(layouts)
-    texts = fields.withColumns({name: F.nullif(name, F.lit("")) for name in _PUBLISHED})
+    texts = _fields_by_line(folder, layouts) if splittable else _fields_by_file(layouts)
     return with_declared_types(texts).withColumns(padded_day_keys())

@@ -3,6 +3,7 @@
 import csv
 import json
 import random
+import re
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,10 +11,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from basketlake import cli
 from basketlake.jobs.imports import import_exports, publish_feeds
 from basketlake.schemas import DATE, INDEX, NAME, QUANTITY, REFINED, TICKER, WEIGHT
+from basketlake.session import materialize
+from basketlake.sources.csv_files import export_layouts, has_line_breaks, read_by_layout
 from tests.builders import july
 from tests.support import assert_same_rows
 
@@ -122,5 +126,24 @@ def test_any_text_survives_whichever_way_lines_end(spark, lake, tmp_path):
     assert_same_rows(rows.select(NAME, TICKER), expected * 2)
 
 
+def test_the_code_for_a_record_is_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    (tmp_path / "export.csv").write_text(",".join(REFINED.names) + "\nIX\n")
+    layouts = materialize(export_layouts(spark, str(tmp_path)), "layouts")
+    rows = read_by_layout(str(tmp_path), layouts, splittable=True)
+    assert rows.collect() == [("IX", *[None] * 11, "")]
+    rows.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
+@pytest.mark.parametrize("name", ["A B", "A\nB", "A\rB", None])
+def test_line_breaks_are_sought_without_formatting_numbers(spark, name):
+    rows = spark.range(1).select(
+        F.lit(name).cast("string").alias(NAME),
+        F.raise_error("a number was read").cast("int").alias(QUANTITY),
+    )
+    assert has_line_breaks(rows) == (name in ("A\nB", "A\rB"))
+
+
 def test_an_empty_folder_imports_no_rows(spark, lake, tmp_path):
     assert import_exports(spark, str(tmp_path), lake.output, lake.reports).read().isEmpty()
