@@ -5,7 +5,7 @@ result contains.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +82,14 @@ class GroupSizes:
             return rows.repartition(*self.keys)
         return rows.repartition(self.tasks, *self.keys)
 
+    def summarize(self, rows: DataFrame, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Run aggregations and windows that stay within a group, all after a single shuffle.
+
+        Hot groups are not gathered: each of the ``steps`` spreads them by its own, finer keys.
+        """
+        ordinary = steps(self.gather(self.ordinary_rows(rows)))
+        return ordinary if self.hot is None else ordinary.unionByName(steps(self.hot_rows(rows)))
+
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys of the groups that are too large for one task, or ``None`` if there are none."""

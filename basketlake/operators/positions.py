@@ -28,18 +28,21 @@ def by_series(history: DataFrame) -> DataFrame:
     return sizes.gather(sizes.ordinary_rows(listed).unionByName(reduced))
 
 
-def positions(history: DataFrame) -> DataFrame:
-    """Each index, date and non-null ticker, with its greatest ``weight`` and ``quantity``."""
+def positions(history: DataFrame, *carried: str) -> DataFrame:
+    """Each index, date and non-null ticker, with its greatest ``weight`` and ``quantity``.
+
+    ``carried`` names further columns to keep, on which all rows of a position agree.
+    """
     return (
         history.where(F.col(TICKER).isNotNull())
-        .groupBy(*SNAPSHOT, TICKER)
+        .groupBy(*SNAPSHOT, TICKER, *carried)
         .agg(F.max(WEIGHT).alias("weight"), F.max(QUANTITY).alias("quantity"))
     )
 
 
-def weighted_positions(history: DataFrame) -> DataFrame:
+def weighted_positions(history: DataFrame, *carried: str) -> DataFrame:
     """The positions that have a weight, without their quantity."""
-    return positions(history.where(F.col(WEIGHT).isNotNull())).drop("quantity")
+    return positions(history.where(F.col(WEIGHT).isNotNull()), *carried).drop("quantity")
 
 
 def held_positions(history: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlake.operators.graph import connected_components
+from basketlake.operators.hot_groups import GroupSizes
 from basketlake.operators.joins import attach
 from basketlake.operators.positions import weighted_positions
-from basketlake.schemas import DATE, DESCRIPTION, INDEX, NAME, SNAPSHOT, TICKER
+from basketlake.schemas import DATE, DESCRIPTION, INDEX, NAME, SNAPSHOT, TICKER, WEIGHT
 from basketlake.session import materialize
 
 
@@ -71,9 +72,16 @@ def issuer_weights(history: DataFrame) -> DataFrame:
 
     Unlike a ticker's series, an issuer's adds up its share classes and outlasts a change of code.
     """
-    issuers = issuer_lineage(history).select(TICKER, "issuer_code")
+    issuers = materialize(issuer_lineage(history).select(TICKER, "issuer_code"), "issuers")
+    weighted = history.dropna(subset=[TICKER, WEIGHT])
+    # A task holds only its share of the tickers; a merge join would sort the history.
+    owned = attach(weighted, issuers.hint("shuffle_hash"), [TICKER])
+    return GroupSizes.of(weighted, [INDEX]).summarize(owned, _sum_up_issuers)
+
+
+def _sum_up_issuers(owned: DataFrame) -> DataFrame:
     weights = (
-        attach(weighted_positions(history), materialize(issuers, "issuers"), [TICKER])
+        weighted_positions(owned, "issuer_code")
         .groupBy(*SNAPSHOT, "issuer_code")
         .agg(F.count("*").alias("ticker_count"), F.sum("weight").alias("weight"))
     )

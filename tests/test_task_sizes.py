@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlake.models import factors, forecast
-from basketlake.operators import composition, correlation, trends
+from basketlake.operators import composition, correlation, tickers, trends
 from basketlake.operators.hot_groups import HOT_GROUP_SETTING, TASK_ROWS_SETTING
 from basketlake.operators.ordered_groups import OrderedGroups, row_count
 from basketlake.operators.positions import by_series
@@ -121,3 +121,13 @@ def test_the_moves_behind_the_factors_are_found_in_small_tasks(history, use_smal
 
 def test_trends_are_fitted_in_small_tasks(assert_scales):
     assert_scales(trends.weight_trend, "index_code, codigo_acao")
+
+
+def test_issuers_are_summed_up_in_small_tasks(assert_scales):
+    assert_scales(tickers.issuer_weights, "index_code")
+
+
+def test_hot_indexes_have_the_same_issuer_weights(history, configure):
+    expected = rows_of(tickers.issuer_weights(history))
+    configure({HOT_GROUP_SETTING: 2})
+    assert_same_rows(tickers.issuer_weights(history), expected)
