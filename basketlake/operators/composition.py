@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlake.functions.aggregates import ratio
+from basketlake.operators.hot_groups import GroupSizes
 from basketlake.operators.ordered_groups import OrderedGroups, max_of, min_of, row_count, sum_of
 from basketlake.operators.positions import (
     by_series,
@@ -85,6 +86,10 @@ def capped_weights(history: DataFrame, cap: float = 20.0) -> DataFrame:
 
 def sector_weights(history: DataFrame) -> DataFrame:
     """Each snapshot's weight per sector, against the feed's figure and the sector's last one."""
+    return GroupSizes.of(history, [INDEX, SECTOR]).summarize(history, _sum_up_sectors)
+
+
+def _sum_up_sectors(history: DataFrame) -> DataFrame:
     sectors = (
         history.distinct()
         .groupBy(*SNAPSHOT, SECTOR)

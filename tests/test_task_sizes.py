@@ -131,3 +131,14 @@ def test_hot_indexes_have_the_same_issuer_weights(history, configure):
     expected = rows_of(tickers.issuer_weights(history))
     configure({HOT_GROUP_SETTING: 2})
     assert_same_rows(tickers.issuer_weights(history), expected)
+
+
+def test_sectors_are_summed_up_in_small_tasks_after_one_shuffle(history, assert_scales):
+    assert_scales(composition.sector_weights, "index_code, segmento")
+    assert executed_plan(composition.sector_weights(history)).count("Exchange ") == 1
+
+
+def test_hot_sectors_have_the_same_weights(history, configure):
+    expected = rows_of(composition.sector_weights(history))
+    configure({HOT_GROUP_SETTING: 2})
+    assert_same_rows(composition.sector_weights(history.union(history)), expected)
