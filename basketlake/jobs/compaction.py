@@ -14,6 +14,8 @@ from basketlake.sources.layouts import REFINED_TABLE
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 STAGED_BYTES = 256 * 1024**3
 
+_SMALLEST_TASK_BYTES = 256 * 1024
+
 
 def compact_table(
     spark: SparkSession,
@@ -88,8 +90,8 @@ def _rewrite(folder: Folder, partitions: list[Partition], inventory: DataFrame)
     due = with_keys(inventory, folder.as_table(partitions), folder.keys)
     expected = _row_counts(folder.read(partitions), folder)
     staged = StagedCopy(folder, folder.read(partitions))
-    new = _one_task_per_file(staged.folder.read(), due, folder.keys)
-    if _row_counts(new, folder) != expected:
+    copied = staged.folder.read()
+    if _row_counts(copied, folder) != expected:
         staged.discard()
         raise RuntimeError(f"The copy of {folder.location} has other row counts; nothing changed")
 
@@ -97,18 +99,21 @@ def _rewrite(folder: Folder, partitions: list[Partition], inventory: DataFrame)
         if _row_counts(folder.read(partitions), folder) != expected:
             raise RuntimeError(f"{folder.location} has other row counts; a rerun restores them")
 
-    staged.publish(new.repartitionById(due.agg(F.sum("wanted")).first()[0], "task"), verify)
+    staged.publish(_one_task_per_file(copied, due, folder.keys), verify)
 
 
 def _one_task_per_file(stored: DataFrame, due: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Number the wanted files of all partitions, and give each row one of them as its ``task``."""
+    """Send the rows of each wanted file to one task. Tiny partitions share their tasks."""
+    share = F.least(F.col("wanted"), F.col("bytes") / _SMALLEST_TASK_BYTES)
     # The window sees one row per partition.
-    first_task = F.sum("wanted").over(Window.orderBy(*keys)) - F.col("wanted")
+    earlier = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    first_task = F.floor(F.zeroifnull(F.sum(share).over(earlier)))
     tasks = materialize(due.select(*keys, "wanted", first_task.alias("first_task")), "tasks")
     # A row's place in its file spreads equal rows too, and is the same if a task runs again.
     drawn = stored.withColumn("lot", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-    task = F.col("first_task") + F.pmod("lot", "wanted")
-    return attach(drawn, tasks, keys).withColumn("task", task.cast("int"))
+    task = (F.col("first_task") + F.pmod("lot", "wanted")).cast("int")
+    task_count = tasks.agg(F.max(F.col("first_task") + F.col("wanted"))).first()[0]
+    return attach(drawn, tasks, keys).withColumn("task", task).repartitionById(task_count, "task")
 
 
 def _row_counts(rows: DataFrame, folder: Folder) -> set[tuple]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketlake.jobs import publishing, repairs
 from basketlake.jobs.compaction import compact_table
 from basketlake.jobs.landing import register_uploads
+from basketlake.operators.hot_groups import tasks_for
 from basketlake.plans.shared_sql import DATE_OF_KEYS, PADDED_KEYS, day_keys_in
 from basketlake.plans.workspace import Workspace
 from basketlake.schemas import DATE, DAY_KEYS
@@ -212,7 +213,8 @@ def compact_published_table(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Workspace(spark)
     history = load(spark, data_dir, "refined_history")
     file_no = F.pmod(F.hash(*history.columns), F.lit(_FILES_BEFORE_COMPACTION))
-    tasks = max(shuffle_partitions(spark), _FILES_BEFORE_COMPACTION)
+    needed = tasks_for(spark, history.count())
+    tasks = max(shuffle_partitions(spark), needed, _FILES_BEFORE_COMPACTION)
     spread = history.repartitionById(tasks, F.unix_date(DATE) * _FILES_BEFORE_COMPACTION + file_no)
     Folder(spark, lake.refined.location, REFINED_TABLE).overwrite(spread, regroup=False)
     return compact_table(spark, lake.refined, lake.reports).read()

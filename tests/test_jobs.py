@@ -339,6 +339,15 @@ def test_compaction_stages_a_few_partitions_at_a_time(spark, lake, fragmented):
     assert_same_rows(compacted.read(), fragmented)
 
 
+def test_compaction_writes_tiny_partitions_in_one_task(spark, lake):
+    rows = [refined_row(ticker, day) for ticker in "AB" for day in range(1, 6)]
+    writer = table(spark, "refined_history", rows).write.option("maxRecordsPerFile", 1)
+    writer.partitionBy(*REFINED_TABLE.partition_keys).parquet(lake.refined.location)
+    assert_same_rows(compaction.compact_table(spark, lake.refined, lake.reports).read(), rows)
+    tasks = [Path(name).name.split("-")[1] for name in data_files(lake.refined.location)]
+    assert tasks == ["00000"] * 5
+
+
 def test_compaction_fails_if_the_target_is_out_of_reach(spark, lake):
     stored = lake.store_refined(table(spark, "refined_history", [refined_row("A", 10)]))
     with pytest.raises(RuntimeError, match="out of reach"):
