@@ -1,11 +1,14 @@
 """Operators keep nothing that matters on executors, and give their disks back between steps."""
 
+import multiprocessing
+from concurrent.futures import ProcessPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from basketlake.llm import plans
 from basketlake.llm.repeated_substrings import repeated_spans
+from basketlake.session import build_session
 from tests.llm.corpora import doc, frame, odd_docs, prose, write_documents
 from tests.support import assert_same_rows, rows_of
 
@@ -24,14 +27,29 @@ def test_a_finished_search_leaves_only_its_result(spark):
     assert len(set(shared.iterdir()) - earlier_tables) == 1
 
 
+def run_and_lose_shuffle_files(settings: dict, plan, data_dir: str) -> tuple[list, list, list]:
+    """A plan's rows, the shuffle files that were then lost, and its rows after that."""
+    with build_session("basketlake recovery", settings) as spark:
+        result = plan(spark, data_dir).repartition(4, "doc_id")
+        earlier_files = shuffle_files(spark)
+        undisturbed = rows_of(result)
+        written = shuffle_files(spark) - earlier_files
+        lost = sorted(path for path in written if path.suffix == ".data")[::2]
+        for path in lost:
+            path.unlink()
+        return undisturbed, lost, rows_of(result)
+
+
 @pytest.mark.parametrize("plan", [plans.poisson_source_mixing, plans.sum_of_squares_packing])
 def test_losing_part_of_every_shuffle_changes_no_row(spark, tmp_path, plan):
     docs = odd_docs() + [doc(n % 9, prose(n % 9, 500), source=f"s{n % 3}") for n in range(60)]
-    result = plan(spark, write_documents(tmp_path, docs)).repartition(4, "doc_id")
-    earlier_files = shuffle_files(spark)
-    undisturbed = rows_of(result)
-    lost = sorted(path for path in shuffle_files(spark) - earlier_files if path.suffix == ".data")
-    for path in lost[::2]:
-        path.unlink()
+    copied = ("spark.master", "spark.driver.memory", "spark.checkpoint.", "spark.sql.", "spark.ui.")
+    settings = {key: value for key, value in spark.conf.getAll.items() if key.startswith(copied)}
+    data_dir = write_documents(tmp_path, docs)
+    # After a failed fetch, a local session's only executor cannot register again: large results
+    # get lost, and failed heartbeats end the JVM. So this happens in a process of its own.
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
+        run = process.submit(run_and_lose_shuffle_files, settings, plan, data_dir)
+    undisturbed, lost, recovered = run.result()
     assert lost
-    assert_same_rows(result, undisturbed)
+    assert_same_rows(recovered, undisturbed)
