@@ -25,9 +25,10 @@ class _PriceElement(HTMLParser):
         self.depth = 0
 
     def parse_comment(self, i, report=True):
-        # The standard closes these at once; the library does so only if no other comment follows.
-        abrupt = re.match("<!---?>", self.rawdata[i : i + 6])
-        return i + abrupt.end() if abrupt else super().parse_comment(i, report)
+        # The standard closes "<!-->" and "<!--->" at once, and any comment at "--!>". The library
+        # does the first only if no other comment follows, and the second only in later releases.
+        closed = re.match("(?s)<!--(-?>|.*?--!?>)", self.rawdata[i:])
+        return i + closed.end() if closed else super().parse_comment(i, report)
 
     def handle_starttag(self, tag, attrs):
         if tag == "div" and self.depth:
