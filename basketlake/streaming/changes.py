stream_daily_changes: group the positions of new days only once

Symptom: Every batch was grouped into positions and then shuffled and grouped by the same keys again, even when none of its days was stored yet.
Evidence: On 4.86 million rows the second grouping shuffled 123 MB and merged nothing; the whole run shuffled 636 MB and took 1,303 CPU s/GB.
Fix: A batch after the last stored day goes straight to the window over its series; batches with late, repeated or undated days still merge with the stored positions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2767 -> 1995 s, shuffle 8.22 -> 6.80 GB, spill 0.00 -> 0.00 GB, read 8.23 -> 8.22 GB, longest task 34 -> 26 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 12456 -> 9496 s, shuffle 49.48 -> 40.93 GB, spill 0.06 -> 0.06 GB, read 52.76 -> 52.59 GB, longest task 40 -> 32 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2653 -> 2312 s, shuffle 7.61 -> 6.33 GB, spill 0.00 -> 0.00 GB, read 7.42 -> 7.42 GB, longest task 40 -> 35 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -33,25 +33,32 @@ def track_daily_changes(
         with cached(positions(batch).select(*_POSITION)) as arrived:
             location = f"{work_dir}/latest_positions"
             latest = LayeredTable(batch.sparkSession, location, arrived.schema, _latest)
-            first_date = arrived.agg(F.min(DATE)).first()[0]
+            first_date, has_undated = arrived.agg(F.min(DATE), F.bool_or(F.isnull(DATE))).first()
             if first_date is not None:
-                _revise(arrived, F.col(DATE) >= first_date, output, latest.unmerged())
+                _revise(arrived, F.col(DATE) >= first_date, has_undated, output, latest.unmerged())
                 latest.add(arrived, batch_id)
 
     return start(refined_history, apply_batch, output, work_dir, interval)
 
 
-def _revise(arrived: DataFrame, in_reach: Column, output: str, latest: DataFrame) -> None:
+def _revise(
+    arrived: DataFrame, in_reach: Column, has_undated: bool, output: str, latest: DataFrame
+) -> None:
     changes = Folder.like(_with_changes(arrived), output, [DATE])
     with changes.writing():
-        days = changes.read(partitions_of(changes.partition_table().where(in_reach), [DATE]))
-        stored = materialize(with_keys(days, arrived, SERIES), "stored")
+        days = partitions_of(changes.partition_table().where(in_reach), [DATE])
+        stored = materialize(with_keys(changes.read(days), arrived, SERIES), "stored")
         known = (
             stored.select(*_POSITION)
             .union(stored.select(*SERIES, "previous.*").where(~in_reach))
             .union(_latest(with_keys(latest, arrived, SERIES)))
         )
-        revised = _with_changes(_merged(known.union(arrived))).where(in_reach)
+        if days or has_undated:
+            series = _merged(known.union(arrived))
+        else:
+            # Positions after the last stored day repeat no known one, and are distinct already.
+            series = _merged(known).union(arrived)
+        revised = _with_changes(series).where(in_reach)
         changes.upsert(attach(revised, stored, changes.columns, "left_anti"), SERIES)
 
 

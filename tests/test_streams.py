@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from basketlake.jobs.refining import publish_days
 from basketlake.plans.registry import PLANS
-from basketlake.schemas import TICKER
+from basketlake.schemas import DATE, INDEX, TICKER
 from basketlake.sources.folders import Folder
 from basketlake.sources.inputs import stream_input
 from basketlake.sources.layouts import RAW_TABLE
@@ -21,6 +21,7 @@ from tests.builders import (
     announcement,
     at,
     data_files,
+    july,
     payload,
     quote_page,
     raw_row,
@@ -165,6 +166,46 @@ def test_a_late_day_rewrites_only_itself_and_the_day_after(spark, lake, tmp_path
     assert_same_rows(changed, [(None, None), (2, 2), (5, 5), (12, 12)])
 
 
+def test_positions_of_new_days_are_not_grouped_a_second_time(spark, lake, tmp_path, monkeypatch):
+    def counting_merge(sightings, merge=changes._merged):
+        regrouped.append(sightings.count())
+        return merge(sightings)
+
+    regrouped = []
+    monkeypatch.setattr(changes, "_merged", counting_merge)
+    feed = Feed(spark, lake, tmp_path, "stream_daily_changes")
+    for days in ((1, 1, 2), (4, 7, 7)):
+        feed.deliver("refined_history", [refined_row("A", day) for day in days])
+    assert regrouped == [0, 1]
+    assert_same_rows(feed.result().select("gap_days"), [(None,), (1,), (2,), (3,)])
+
+
+def test_repeats_and_nulls_merge_within_a_batch_and_across_batches(spark, lake, tmp_path):
+    feed = Feed(spark, lake, tmp_path, "stream_daily_changes")
+    feed.deliver("refined_history", [refined_row(None, 1)])
+    assert not data_files(lake.output)
+
+    repeats = [refined_row("A", 2, *values) for values in ((1, 30), (2, None), (2, None))]
+    undated = (*refined_row("B", 2, 1, 1)[:-1], None)
+    no_index = refined_row("A", 2, None, None, index=None)
+    feed.deliver("refined_history", [*repeats, undated, no_index, refined_row(None, 2)])
+    later = [refined_row("A", 5, 7, 50), refined_row("B", 5, 3, 3), refined_row("A", 5, index=None)]
+    undated_again = (*refined_row("B", 2, 2, 0)[:-1], None)
+    feed.deliver("refined_history", [*later, *later, undated_again])
+    feed.deliver("refined_history", [refined_row("A", 5, 9, 40), refined_row("A", 5, None, 45)])
+    columns = (INDEX, TICKER, DATE, "weight_change", "quantity_change", "gap_days")
+    assert_same_rows(
+        feed.result().select(*columns),
+        [
+            ("IX", "A", july(2), None, None, None),
+            ("IX", "A", july(5), 7, 20, 3),
+            ("IX", "B", july(5), 1, 2, None),
+            (None, "A", july(2), None, None, None),
+            (None, "A", july(5), None, None, 3),
+        ],
+    )
+
+
 def test_following_raw_folders_publishes_whole_days(spark, lake):
     def land(*rows):
         raw.overwrite(table(spark, "raw_snapshot", list(rows)))
