feed_files_publish: let small raw files share an Arrow batch

Symptom: Reading feeds spent about as much Python time on wrapping each small file for Spark as on decoding it.
Evidence: The read stage took 35 of 89 task seconds for 48,342 files of nine rows on average; each file had eight casts, a batch rebuilt eight times and its own hand-over to the JVM.
Fix: Text columns pass as they are, and small files share batches of up to 1,024 rows; names and types are still resolved per file, and larger parts pass uncopied.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1344 -> 916 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 7570 -> 5716 s, shuffle 6.57 -> 6.57 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.13 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 979 -> 846 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -5,10 +5,11 @@ one table need not agree in their types. Spark's own reader wants one schema for
 """
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from decimal import ROUND_HALF_UP, Decimal
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
@@ -22,6 +23,12 @@ ship_with_tasks(__name__)
 
 _IN_FILES = (INDEX, *RAW_COLUMNS)
 
+# Handing a batch to Spark costs about as much as decoding a small file, so small files share one.
+_SHARED_BATCH_ROWS = 1024
+
+# Some members of one file, as an array of texts for each of ``_IN_FILES``.
+_Members = list[pa.Array]
+
 
 def arrow_path(uri: str) -> tuple[FileSystem, str]:
     """How a task reaches what Spark calls ``uri``: on a shared disk, HDFS or an object store."""
@@ -44,6 +51,8 @@ def _as_feed_text(values: pa.Array, whole: bool) -> pa.Array:
         number = Decimal(text).to_integral_value(ROUND_HALF_UP) if whole else Decimal(text)
         return f"{number.normalize():f}".replace(".", ",")
 
+    if isinstance(values, pa.StringArray):
+        return values
     try:
         texts = values.cast(pa.string())
     except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
@@ -53,20 +62,46 @@ def _as_feed_text(values: pa.Array, whole: bool) -> pa.Array:
     return texts
 
 
-def _members(file: pa.NativeFile, origin: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """A file's raw columns in any case of their names, after the columns of the row ``origin``.
+def _members(file: pa.NativeFile) -> Iterator[_Members]:
+    """A file's raw columns in any case of their names.
 
     Of names that differ only in case, the first in code point order counts.
     """
     for batch in pq.ParquetFile(file).iter_batches(use_threads=False):
         by_name = sorted(zip(batch.schema.names, batch.columns), key=itemgetter(0))
         found = {name.lower(): values for name, values in reversed(by_name)}
-        rows = origin.take(pa.repeat(0, len(batch)))
-        for name in _IN_FILES:
-            values = found.get(name, pa.nulls(len(batch)))
-            whole = REFINED_NAMES.get(name) == QUANTITY
-            rows = rows.append_column(name, _as_feed_text(values, whole))
-        yield rows
+        absent = pa.nulls(len(batch), pa.string())
+        yield [
+            _as_feed_text(found.get(name, absent), whole=REFINED_NAMES.get(name) == QUANTITY)
+            for name in _IN_FILES
+        ]
+
+
+def _shared_batches(
+    origins: pa.RecordBatch, members_by_origin: Iterable[Iterable[_Members]]
+) -> Iterator[pa.RecordBatch]:
+    """The members of each row of ``origins``, after its columns. Large parts pass uncopied."""
+
+    def combine(parts: list[tuple[int, int, _Members]]) -> list[pa.RecordBatch]:
+        places, sizes, members = zip(*parts)
+        repeated = origins.take(np.repeat(places, sizes))
+        columns = [*repeated.columns, *map(pa.chunked_array, zip(*members))]
+        return pa.table(columns, [*origins.schema.names, *_IN_FILES]).combine_chunks().to_batches()
+
+    waiting, waiting_rows = [], 0
+    for place, parts in enumerate(members_by_origin):
+        for members in parts:
+            size = len(members[0])
+            if waiting and waiting_rows + size > _SHARED_BATCH_ROWS:
+                yield from combine(waiting)
+                waiting, waiting_rows = [], 0
+            if size > _SHARED_BATCH_ROWS:
+                yield from combine([(place, size, members)])
+            else:
+                waiting.append((place, size, members))
+                waiting_rows += size
+    if waiting:
+        yield from combine(waiting)
 
 
 def _data_files(files: FileSystem, folder: str, recursive: bool = False) -> Iterator[str]:
@@ -87,16 +122,25 @@ def _with_raw_columns(rows: DataFrame) -> StructType:
     return StructType([*rows.schema, *(RAW[name] for name in _IN_FILES)])
 
 
+def _read_members(
+    rows: DataFrame, source: str, read: Callable[[pa.Scalar], Iterable[_Members]]
+) -> DataFrame:
+    """One row per member that ``read`` finds from a row's ``source``, with its other columns."""
+
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _shared_batches(batch.drop_columns(source), map(read, batch[source]))
+
+    return rows.mapInArrow(read_all, _with_raw_columns(rows.drop(source)))
+
+
 def members_of_files(files: DataFrame) -> DataFrame:
     """One row per member in each file's binary ``content``, with the file's other columns."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            origins = batch.drop_columns("content")
-            for row, content in enumerate(batch["content"]):
-                yield from _members(pa.BufferReader(content.as_buffer()), origins.slice(row, 1))
+    def read(content: pa.Scalar) -> Iterator[_Members]:
+        return _members(pa.BufferReader(content.as_buffer()))
 
-    return files.mapInArrow(read, _with_raw_columns(files.drop("content")))
+    return _read_members(files, "content", read)
 
 
 def members_of_folders(folders: DataFrame) -> DataFrame:
@@ -106,18 +150,15 @@ def members_of_folders(folders: DataFrame) -> DataFrame:
     does not exist has no members. Hidden and empty files are markers, not data.
     """
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            origins = batch.drop_columns("path")
-            for row, uri in enumerate(batch["path"].to_pylist()):
-                files, path = arrow_path(uri)
-                if files.get_file_info(path).type != FileType.Directory:
-                    continue
-                for name in _data_files(files, path):
-                    with files.open_input_file(posixpath.join(path, name)) as file:
-                        yield from _members(file, origins.slice(row, 1))
+    def read(uri: pa.Scalar) -> Iterator[_Members]:
+        files, path = arrow_path(uri.as_py())
+        if files.get_file_info(path).type != FileType.Directory:
+            return
+        for name in _data_files(files, path):
+            with files.open_input_file(posixpath.join(path, name)) as file:
+                yield from _members(file)
 
-    return spread_by_path(folders).mapInArrow(read, _with_raw_columns(folders.drop("path")))
+    return _read_members(spread_by_path(folders), "path", read)
 
 
 def files_below(folders: DataFrame) -> DataFrame:
@@ -137,15 +178,12 @@ def files_below(folders: DataFrame) -> DataFrame:
 def members_at(files: DataFrame) -> DataFrame:
     """One row per member in the file at each ``path``, with the file's other columns."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            origins = batch.drop_columns("path")
-            for row, uri in enumerate(batch["path"].to_pylist()):
-                storage, path = arrow_path(uri)
-                with storage.open_input_file(path) as file:
-                    yield from _members(file, origins.slice(row, 1))
+    def read(uri: pa.Scalar) -> Iterator[_Members]:
+        storage, path = arrow_path(uri.as_py())
+        with storage.open_input_file(path) as file:
+            yield from _members(file)
 
-    return spread_by_path(files).mapInArrow(read, _with_raw_columns(files.drop("path")))
+    return _read_members(spread_by_path(files), "path", read)
 
 
 def write_member_files(uploads: DataFrame) -> None:

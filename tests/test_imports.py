@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from basketlake import cli
 from basketlake.jobs.imports import import_exports, publish_feeds
 from basketlake.schemas import DATE, INDEX, NAME, QUANTITY, REFINED, TICKER, WEIGHT
-from basketlake.session import materialize
+from basketlake.session import materialize, small_table
 from basketlake.sources.csv_files import export_layouts, has_line_breaks, read_by_layout
+from basketlake.sources.foreign_files import members_at
 from tests.builders import july
 from tests.support import assert_same_rows
 
@@ -28,6 +29,57 @@ def write_page(feed: Path, day: str, page: int = 1, **columns) -> None:
     pq.write_table(pa.table(columns), folder / f"page{page}.parquet")
 
 
+def write_numbered_files(spark, folder: Path, tables: list[dict]):
+    for number, columns in enumerate(tables):
+        pq.write_table(pa.table(columns), folder / f"{number}.parquet")
+    listed = [(f"file:{folder}/{number}.parquet", number) for number in range(len(tables))]
+    return small_table(spark, listed, "path string, number int")
+
+
+def test_small_files_reach_spark_in_shared_batches(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": 1, "spark.sql.adaptive.enabled": "false"})
+    sizes = [*[15] * 100, 3000, 1, 1]
+    tables = [{"cod": [f"T{number}"] * size} for number, size in enumerate(sizes)]
+    members = members_at(write_numbered_files(spark, tmp_path, tables))
+    assert_same_rows(
+        [(row.number, row.cod) for row in members.collect()],
+        [(number, f"T{number}") for number, size in enumerate(sizes) for _ in range(size)],
+    )
+    reader = members._jdf.queryExecution().executedPlan()
+    bytes_received = reader.metrics().apply("pythonDataReceived").value()
+    # Each batch comes with a header of several hundred bytes.
+    assert bytes_received - members.toArrow().nbytes < 100 * len(sizes)
+
+
+def test_an_odd_file_does_not_affect_those_that_share_its_batch(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": 1})
+    tables = [
+        {"cod": ["A", "A", None, ""], "part": ["1,5", "1,5", None, ""]},
+        {"cod": pa.array([], pa.string())},
+        # These bytes are made up for the test, to be invalid as UTF-8.
+        {"cod": [b"\xff"], "part": [2.5]},
+        {"cod": [b"B"], "part": [2.5]},
+        {"COD": pa.array(["C"], pa.large_string()), "part": [None]},
+        {"cod": pa.array(["D"]).dictionary_encode()},
+        {"other": [1]},
+    ]
+    files = write_numbered_files(spark, tmp_path, tables)
+    assert_same_rows(
+        members_at(files).select("number", "cod", "part"),
+        [
+            *[(0, "A", "1,5")] * 2,
+            (0, None, None),
+            (0, "", ""),
+            (2, None, "2,5"),
+            (3, "B", "2,5"),
+            (4, "C", None),
+            (5, "D", None),
+            (6, None, None),
+        ],
+    )
+    assert members_at(files.where("number = 1")).isEmpty()
+
+
 def test_files_of_one_folder_may_differ_in_columns_and_types(spark, lake, tmp_path):
     write_page(tmp_path, "01", 1, cod=["A", "B"], part=[1.0005, 1e300], theoricalQty=[1234.0, -2.5])
     write_page(tmp_path, "01", 2, COD=["C"], cod=["no"], part=["1,5"], theoricalqty=["1.5"], x=[1])
