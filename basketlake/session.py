ticker_partitioned_write: read many ticker folders in each task

Symptom: Reading a day back from its ticker folders took more CPU than writing it, mostly to start tasks that had almost nothing to do.
Evidence: For 68,919 rows in 5,776 folders Spark ran 5,776 listing tasks and 1,444 scan tasks, since it lists one folder per task and counts each file of a few kilobytes as 4 MB.
Fix: read_by_ticker lists with the session's number of tasks and counts a file as its size plus 128 KB; this holds for that read only, large files are still split, and settings made by the caller win.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2790 -> 1707 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 14045 -> 10341 s, shuffle 5.28 -> 5.28 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 3.39 GB, longest task 80 -> 57 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 2748 -> 2255 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -48,6 +48,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def read_with_defaults(
+    spark: SparkSession, defaults: Mapping[str, str], read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """What ``read`` opens, listed and scanned under ``defaults`` unless the session sets them.
+
+    Spark has no per-read form of its file settings, but a scan follows the session that opened
+    its files. So a copy of the session opens them; the result belongs to ``spark``, left unchanged.
+    """
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, default in defaults.items():
+        copy.conf.set(key, spark.conf.get(key, default))
+    plan = read(copy)._jdf.logicalPlan()
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(spark._jsparkSession, plan), spark)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with their tasks, so executors need not have the library."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from basketlake.operators.hot_groups import spread_by
 from basketlake.schemas import DATE, REFINED, TICKER
+from basketlake.session import read_with_defaults, shuffle_partitions
 from basketlake.sources.filesystem import holds_non_ascii_names
 from basketlake.sources.folders import ESCAPED_IN_PATHS, NULL_PARTITION, Folder, Partition
 from basketlake.sources.layouts import Layout
@@ -16,6 +17,9 @@ from basketlake.sources.layouts import Layout
 _FULL_TICKER = "full_ticker"
 _LONGEST_NAME_BYTES = 255
 
+# Spark counts each file as 4 MB when it fills a task, but a ticker's day is a few kilobytes.
+_FILE_OPEN_COST = "128k"
+
 _LAYOUT = Layout(StructType([*REFINED, StructField(_FULL_TICKER, StringType())]), (DATE, TICKER))
 
 
@@ -46,6 +50,14 @@ def write_by_ticker(refined: DataFrame, root: str, dates: Sequence[Partition]) -
 
 
 def read_by_ticker(spark: SparkSession, root: str) -> DataFrame:
-    """All rows below ``root`` with their exact tickers; an empty ticker comes back as null."""
-    filed = Folder(spark, root, _LAYOUT).read()
+    """All rows below ``root`` with their exact tickers; an empty ticker comes back as null.
+
+    A task lists many folders and reads many small files. Large files are still split by size.
+    """
+    listing_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    defaults = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.openCostInBytes": _FILE_OPEN_COST,
+    }
+    filed = read_with_defaults(spark, defaults, lambda own: Folder(own, root, _LAYOUT).read())
     return filed.withColumn(TICKER, F.coalesce(_FULL_TICKER, TICKER)).drop(_FULL_TICKER)
